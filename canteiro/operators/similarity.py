@@ -9,8 +9,11 @@ pairing its members costs no more than a constant per member. No qualifying pair
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,10 @@ _NAMES_PER_TILE = 500
 # Keeps floating-point error from making a bound one too strict.
 _SLACK = 1e-9
 
+_CLEAN_NAME = r"\A[ 0-9A-Z]{3,}\z"
+_ALPHABET = np.frombuffer(f" {string.digits}{string.ascii_uppercase}".encode(), np.uint8)
+_TRIGRAMS = len(_ALPHABET) ** 3
+
 
 def similar_names(
     left: DataFrame,
@@ -37,19 +44,19 @@ def similar_names(
 ) -> DataFrame:
     """``left_name``, ``right_name`` and ``similarity`` of all pairs whose trigrams' Jaccard index reaches ``threshold``.
 
-    Both inputs have a column ``name`` as ``clean_name`` gives it. Only names that agree in the ``within`` columns are
-    paired, and those columns lead the result.
+    Both inputs have a column ``name`` as ``clean_name`` gives it; any other text, or less than three characters,
+    matches nothing. Only names that agree in the ``within`` columns are paired, and those columns lead the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     entry = F.struct(*within, "name").alias("entry")
     sides = [names.select(entry, F.lit(is_left).alias("is_left")) for names, is_left in ((left, True), (right, False))]
-    entries = materialize(union_all(sides).where(F.length("entry.name") >= 3).distinct(), "names")
+    entries = materialize(union_all(sides).where(F.col("entry.name").rlike(_CLEAN_NAME)).distinct(), "names")
     members = _rare_first(entries).withColumns(
         {"bucket": F.xxhash64(F.lit(0), *(F.col("entry")[name] for name in within)), "position": F.lit(0)}
     )
 
-    candidates = []
+    matches = []
     for shared in range(1, MAX_SPLITS + 1):
         members = materialize(_split_buckets(members, shared, threshold), "name-buckets")
         buckets, seen = materialize_measuring(
@@ -60,30 +67,42 @@ def similar_names(
         members = join_spread(members, buckets, ["bucket"], "inner")
         # A name so short that the trigrams shared so far could be enough may have no further one to split by.
         could_be_enough = _least_overlap(threshold) <= shared
-        candidates.append(_pair_up(members.where(~F.col("crowded") | could_be_enough), shared, threshold))
+        matches.append(_match(members.where(~F.col("crowded") | could_be_enough), shared, threshold, within))
         if not seen["crowded"]:
             break
         members = members.where("crowded")
 
-    common = F.size(F.array_intersect(trigrams("left.name"), trigrams("right.name")))
-    scored = union_all(candidates).distinct().withColumn("common", common)
-    for name in within:
-        scored = scored.where(F.col("left")[name].eqNullSafe(F.col("right")[name]))
-    return scored.select(
+    return union_all(matches).distinct().select(
         *(F.col("left")[name].alias(name) for name in within),
         F.col("left.name").alias("left_name"),
         F.col("right.name").alias("right_name"),
-        (F.col("common") / (F.col("sizes") - F.col("common"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+        "similarity",
+    )
 
 
 def _rare_first(entries: DataFrame) -> DataFrame:
-    """Add ``grams``: the entry's trigrams, in one order for all entries that puts rare ones first."""
-    grams = entries.withColumn("gram", F.explode(trigrams("entry.name")))
-    # Clean names use 37 characters, so there are at most 50,653 trigrams to broadcast.
-    frequencies = F.broadcast(grams.where(F.col("gram").rlike(r"\A[A-Z0-9 ]{3}\z")).groupBy("gram").count())
-    in_order = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return grams.join(frequencies, "gram", "left").groupBy("entry", "is_left").agg(in_order.alias("grams"))
+    """Add ``grams``: the entry's distinct trigrams, each as its rank from the rarest, in ascending order."""
+    # There are only 50,653 possible trigrams, which bounds both what is collected and what is sent to the tasks.
+    counted = entries.select(F.explode(trigrams("entry.name")).alias("gram")).groupBy("gram").count().toArrow()
+    frequencies = np.zeros(_TRIGRAMS, np.int64)
+    frequencies[_trigram_codes(counted["gram"].to_pylist())[1]] = counted["count"].to_numpy()
+    ranks = np.argsort(np.argsort(frequencies, kind="stable")).astype(np.int32)
+
+    def ranked(names: pa.Array) -> pa.Array:
+        rows, codes = _trigram_codes(names.to_pylist())
+        rows, grams = np.divmod(np.unique(rows * _TRIGRAMS + ranks[codes]), _TRIGRAMS)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(names) + 1)), grams.astype(np.int32))
+
+    return entries.withColumn("grams", F.arrow_udf(ranked, "array<int>")("entry.name"))
+
+
+def _trigram_codes(names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every trigram in ``names``: the index of its name, and its three letters as one number."""
+    letters = np.searchsorted(_ALPHABET, np.frombuffer("".join(names).encode(), np.uint8))
+    rows = np.repeat(np.arange(len(names)), np.array([len(name) for name in names], np.int64))
+    codes = (letters[:-2] * len(_ALPHABET) + letters[1:-1]) * len(_ALPHABET) + letters[2:]
+    within_one_name = rows[:-2] == rows[2:]
+    return rows[2:][within_one_name], codes[within_one_name]
 
 
 def _least_overlap(threshold: float) -> Column:
@@ -112,16 +131,19 @@ def _bucket_sizes(members: DataFrame, pairs_per_member: int, may_split: bool) ->
     )
 
 
-def _pair_up(members: DataFrame, shared: int, threshold: float) -> DataFrame:
-    """The pairs in each bucket that have enough trigrams left to reach the threshold."""
+def _match(members: DataFrame, shared: int, threshold: float, within: Sequence[str]) -> DataFrame:
+    """The similar pairs in each bucket. Only those with enough trigrams left to reach the threshold are compared."""
 
     def side(name: str, rows: DataFrame) -> DataFrame:
-        size = F.size("grams")
-        figures = size.alias(f"{name}_size"), (size - F.col("position")).alias(f"{name}_rest")
-        return rows.select("bucket", "tiles", F.col("entry").alias(name), *figures)
+        rest = (F.size("grams") - F.col("position")).alias(f"{name}_rest")
+        return rows.select("bucket", "tiles", F.col("entry").alias(name), F.col("grams").alias(f"{name}_grams"), rest)
 
     left, right = side("left", members.where("is_left")), side("right", members.where(~F.col("is_left")))
     pairs = join_tiled(left, right, ["bucket"], "left", "right", F.col("tiles"))
-    sizes = F.col("left_size") + F.col("right_size")
+    sizes = F.size("left_grams") + F.size("right_grams")
     reachable = shared + F.least("left_rest", "right_rest") >= sizes * (threshold / (1 + threshold)) - _SLACK
-    return pairs.where(reachable).select("left", "right", sizes.alias("sizes"))
+    for name in within:
+        reachable &= F.col("left")[name].eqNullSafe(F.col("right")[name])
+    common = F.when(reachable, F.size(F.array_intersect("left_grams", "right_grams")))
+    similar = pairs.where(common >= sizes * (threshold / (1 + threshold)) - _SLACK)
+    return similar.select("left", "right", (common / (sizes - common)).alias("similarity"))

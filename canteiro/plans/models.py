@@ -8,12 +8,12 @@ and keeps the models small however many values there are.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, HashingTF
@@ -26,7 +26,7 @@ from canteiro.functions.numbers import amount
 from canteiro.operators.register import filter_status, filter_valid_keys, partner_counts
 from canteiro.operators.skew import join_spread
 from canteiro.schemas import OK
-from canteiro.scratch import materialize, materialize_measuring
+from canteiro.scratch import materialize, materialize_measuring, new_folder
 from canteiro.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -52,9 +52,9 @@ def company_size_model(companies: DataFrame, partners: DataFrame) -> Scored:
     log_capital = F.when((capital > 0) & (capital < float("inf")), F.log(capital))
     age = F.datediff(F.col("data_consulta").cast("date"), "data_abertura") / 365.25
     features = {
-        **_with_missing_flag("log_capital", log_capital),
-        **_with_missing_flag("age", F.when(age.between(0, 200), age)),
-        "log_partners": F.log1p(F.coalesce("partner_rows", F.lit(0))),
+        **_measure("log_capital", log_capital),
+        **_measure("decades", F.when(age.between(0, 200), age / 10)),
+        **_measure("log_partners", F.log1p("partner_rows")),
         "legal_form": F.col("natureza_juridica"),
         "establishment": F.col("tipo_estabelecimento"),
     }
@@ -62,8 +62,7 @@ def company_size_model(companies: DataFrame, partners: DataFrame) -> Scored:
     # The eighth digit ends the firm's part of the key, so branches fall on the same side of the split.
     split = _split(F.col("porte"), F.substring("cnpj", 8, 1))
     examples = materialize(known.withColumns(features).select("cnpj", split, "porte", *features), "examples")
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4)
-    return _classify(_hash_columns(examples, list(features)), "cnpj", "porte", model)
+    return _classify(examples, "cnpj", "porte", lambda train: _fit_logistic(train, list(features)))
 
 
 def work_purpose_model(works: DataFrame, areas: DataFrame) -> Scored:
@@ -75,8 +74,8 @@ def work_purpose_model(works: DataFrame, areas: DataFrame) -> Scored:
     traits = F.array(F.concat_ws("=", F.lit("size"), size_band), F.concat_ws("=", F.lit("role"), "owner_role"))
     split = _split(F.col("purpose"), F.substring("work_id", -1, 1))
     examples = described.select("work_id", split, "purpose", F.array_union(words, traits).alias("terms"))
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**15).transform(materialize(examples, "examples"))
-    return _classify(hashed, "work_id", "purpose", NaiveBayes())
+    steps = [HashingTF(inputCol="terms", outputCol="features", numFeatures=2**15), NaiveBayes()]
+    return _classify(materialize(examples, "examples"), "work_id", "purpose", Pipeline(stages=steps).fit)
 
 
 def halt_risk_model(works: DataFrame, companies: DataFrame) -> Scored:
@@ -87,25 +86,28 @@ def halt_risk_model(works: DataFrame, companies: DataFrame) -> Scored:
     owners = companies.select("cnpj", "situacao_cadastral", "porte", "status_consulta")
     # Areas beyond a square kilometre are typing errors, which should not pull on the fit.
     log_area = F.when(amount("total_area") <= 1e6, F.log1p(amount("total_area")))
-    measures = _with_missing_flag("log_area", log_area)
+    measures = _measure("log_area", log_area)
     features = [*measures, "owner_role", "situacao_cadastral", "porte", "status_consulta"]
     split = _split(F.col("halted"), F.substring("work_id", -1, 1))
     examples = join_spread(described, owners, ["cnpj"], keyed_like=keyed).withColumns(measures)
     examples = materialize(examples.select("work_id", split, "halted", *features), "examples")
-    examples = _hash_columns(examples, features).withColumn("label", F.col("halted").cast("double"))
+    examples = examples.withColumn("label", F.col("halted").cast("double"))
 
     train = examples.where(F.col("split") == "train")
     share = train.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         scored = examples.withColumn("risk", F.lit(0.5 if share is None else share))
     else:
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(train)
-        scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
-    rows = materialize(scored.select("work_id", "split", "halted", "risk"), "risks")
-
-    test = rows.where(F.col("split") == "test").withColumn("label", F.col("halted").cast("double"))
-    figures = [F.count("*").alias("test_rows"), F.avg("label").alias("halted_share"), F.avg("risk").alias("mean_risk")]
-    quality = test.agg(*figures).first().asDict()
+        scored = _fit_logistic(train, features).transform(examples).withColumn("risk", vector_to_array("probability")[1])
+    in_test = F.col("split") == "test"
+    rows, quality = materialize_measuring(
+        scored.select("work_id", "split", "halted", "risk"),
+        "risks",
+        test_rows=F.count_if(in_test),
+        halted_share=F.avg(F.when(in_test, F.col("halted").cast("double"))),
+        mean_risk=F.avg(F.when(in_test, F.col("risk"))),
+    )
+    test = rows.where(in_test).withColumn("label", F.col("halted").cast("double"))
     comparable = quality["halted_share"] not in (None, 0.0, 1.0)
     quality["auc"] = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(test) if comparable else None
     log.info("halt risk: %s", quality)
@@ -163,12 +165,20 @@ def _split(label: Column, digit: Column) -> Column:
     return F.when(label.isNull(), "unlabelled").when(digit.isin("0", "1"), "test").otherwise("train").alias("split")
 
 
-def _with_missing_flag(name: str, value: Column) -> dict[str, Column]:
-    return {name: F.coalesce(value, F.lit(0.0)), f"no_{name}": value.isNull().cast("double")}
+def _measure(name: str, value: Column) -> dict[str, Column]:
+    """A number as two features: itself to one decimal, so that many rows are alike, and whether it is missing."""
+    return {name: F.coalesce(F.rint(value * 10) / 10, F.lit(0.0)), f"no_{name}": value.isNull().cast("double")}
 
 
-def _hash_columns(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=2**12).transform(examples)
+def _fit_logistic(train: DataFrame, columns: Sequence[str]) -> PipelineModel:
+    """Logistic regression on hashed ``columns``. It iterates over the distinct rows, weighted, not over all rows."""
+    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=2**10)
+    cells = hasher.transform(materialize(train.groupBy("label", *columns).count(), "training-cells"))
+    fitted = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(cells)
+    # A freshly fitted model holds on to the session, which cannot be sent to tasks; a saved one does not.
+    path = new_folder(train.sparkSession, "model")
+    fitted.save(path)
+    return PipelineModel([hasher, LogisticRegressionModel.load(path)])
 
 
 def _one_row_per_work(works: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -178,15 +188,15 @@ def _one_row_per_work(works: DataFrame, columns: Sequence[str], *aggregates: Col
     return chosen.select("*", "_row.*").drop("_row")
 
 
-def _classify(examples: DataFrame, key: str, label: str, estimator: Estimator) -> Scored:
-    """Fit ``estimator`` to the text ``label`` of the train rows, and predict it for all."""
+def _classify(examples: DataFrame, key: str, label: str, fit: Callable[[DataFrame], PipelineModel]) -> Scored:
+    """``fit`` a model to the text ``label`` of the train rows, and predict it for all."""
     train = examples.where(F.col("split") == "train")
     commonest = train.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_CLASSES)
     classes = [row[label] for row in commonest.collect()]
     names = F.lit(classes).cast("array<string>")
     if len(classes) > 1:
         numbered = train.withColumn("label", F.array_position(names, F.col(label)) - 1)
-        scored = estimator.fit(numbered.where(F.col("label") >= 0)).transform(examples)
+        scored = fit(numbered.where(F.col("label") >= 0)).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0))
     predicted = F.get(names, F.col("prediction").cast("int")).alias(f"predicted_{label}")

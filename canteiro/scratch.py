@@ -66,4 +66,4 @@ def materialize_measuring(rows: DataFrame, label: str, **metrics: Column) -> tup
     """Like :func:`materialize`, and evaluate the aggregates in ``metrics`` during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    return materialize(observed, label), observation.get
+    return materialize(observed, label), dict(observation.get)
