@@ -49,7 +49,9 @@ def with_previous(
     inherited = endings.select(
         *group, F.struct(*(last_before(F.col(name), ["_key"], ["_slice"]).alias(name) for name in values)).alias("_in")
     )
-    previous = {name: F.coalesce(last_before(value, group, order), F.col("_in")[name]) for name, value in values.items()}
+    previous = {
+        name: F.coalesce(last_before(value, group, order), F.col("_in")[name]) for name, value in values.items()
+    }
     return sliced.join(inherited, group).withColumns(previous).drop(*group, "_in")
 
 

@@ -20,6 +20,11 @@ def filter_since(works: DataFrame, cutoff: date = CUTOFF, column: str = "registe
     return works.where(register_date(named(column)) >= F.lit(cutoff))
 
 
+def with_registration_day(works: DataFrame, column: str = "registered_on") -> DataFrame:
+    """Add ``registered``, the text ``column`` as a date, which is null if it is unreadable."""
+    return works.withColumn("registered", register_date(named(column)))
+
+
 def with_company_key(works: DataFrame, column: str = "owner_id") -> DataFrame:
     """Add ``cnpj``, the owner's company key, which is null for people and broken ids."""
     return works.withColumn("cnpj", company_key(named(column)))

@@ -42,7 +42,7 @@ def similar_names(
     within: Sequence[str] = (),
     pairs_per_member: int = PAIRS_PER_MEMBER,
 ) -> DataFrame:
-    """``left_name``, ``right_name`` and ``similarity`` of all pairs whose trigrams' Jaccard index reaches ``threshold``.
+    """All ``left_name`` and ``right_name`` whose ``similarity``, the Jaccard index of trigrams, reaches ``threshold``.
 
     Both inputs have a column ``name`` as ``clean_name`` gives it; any other text, or less than three characters,
     matches nothing. Only names that agree in the ``within`` columns are paired, and those columns lead the result.

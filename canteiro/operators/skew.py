@@ -1,9 +1,10 @@
-"""Joins that stay balanced when one key, or the null key, holds a large share of the rows."""
+"""Joins and helpers that stay balanced when one key, or the null key, holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from canteiro.functions.names import named
 
 # Below this many bytes of input, no key can overload a task and measuring skew would only cost time.
 SMALL_INPUT_SETTING = "spark.canteiro.smallInputBytes"
-SMALL_INPUT_BYTES = 16 * 2**20
+SMALL_INPUT_BYTES = 4 * 2**20
 
 _HOT_KEY_CANDIDATES = 1_000
 _SKETCH_SIZE = 20_000
@@ -73,6 +74,19 @@ def join_spread(
     return rows.join(lookup, keys, how).select(*columns)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies that lie close together, without a shuffle or any state. Some copies remain.
+
+    A stream's ``dropDuplicates`` has no map-side step, so without this all copies of a row would go to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def join_tiled(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str, tiles: Column
 ) -> DataFrame:

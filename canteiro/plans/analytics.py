@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from canteiro.functions.dates import register_date
 from canteiro.functions.identifiers import firm_of
 from canteiro.functions.numbers import amount, area_sum
-from canteiro.operators.register import filter_since, filter_status, filter_valid_keys, partner_counts, with_company_key
+from canteiro.operators.register import (
+    filter_since,
+    filter_status,
+    filter_valid_keys,
+    partner_counts,
+    with_company_key,
+    with_registration_day,
+)
 from canteiro.operators.skew import join_spread
-from canteiro.plans.base import base_amounts, base_rows
+from canteiro.plans.base import base_amounts, base_rows, owner_totals
 from canteiro.schemas import OK
 from canteiro.sources.tables import read_table, working_store
 
@@ -34,7 +41,8 @@ def works_with_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works of each firm, head office and branches together."""
-    base = _company_base(spark, data_dir).withColumn("registered", register_date("registered_on"))
+    works = filter_valid_keys(read_table(spark, data_dir, "works"))
+    base = base_amounts(with_registration_day(works), read_table(spark, data_dir, "work_areas"))
     portfolios = base.groupBy(firm_of("cnpj").alias("firm")).agg(
         F.count_distinct("cnpj").alias("establishments"),
         F.count("*").alias("base_rows"),
@@ -106,7 +114,7 @@ def area_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works and area behind each partner, over all the companies that list the partner."""
     seats = read_table(spark, data_dir, "partners").select(*PARTNER, "cnpj").dropna(subset=PARTNER)
-    built = _company_base(spark, data_dir).groupBy("cnpj").agg(F.count("*").alias("rows"), F.sum("amount").alias("area"))
+    built = owner_totals(read_table(spark, data_dir, "works"), read_table(spark, data_dir, "work_areas"))
     return (
         join_spread(seats.distinct(), built, ["cnpj"], keyed_like=seats)
         .groupBy(*PARTNER)
@@ -151,10 +159,4 @@ def partners_at_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _company_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base's works that a company owns, with ``cnpj`` and the day they were ``registered``."""
-    works = filter_valid_keys(filter_since(read_table(spark, data_dir, "works")))
-    return works.withColumn("registered", register_date("registered_on"))
-
-
-def _company_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    works = filter_valid_keys(read_table(spark, data_dir, "works"))
-    return base_amounts(works, read_table(spark, data_dir, "work_areas"))
+    return with_registration_day(filter_valid_keys(filter_since(read_table(spark, data_dir, "works"))))

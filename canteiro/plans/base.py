@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from canteiro.functions.numbers import amount
 from canteiro.operators.latest import left_join_latest
-from canteiro.operators.register import CUTOFF, filter_since
+from canteiro.operators.register import CUTOFF, filter_since, filter_valid_keys
 from canteiro.operators.skew import join_spread
 from canteiro.sources.csv_folders import read_csv_folders
 from canteiro.sources.store import Store
 from canteiro.sources.tables import read_table, working_store
 
 
-def base_rows(works: DataFrame, areas: DataFrame, cutoff: date = CUTOFF, keys: Sequence[str] = ("work_id",)) -> DataFrame:
+def base_rows(
+    works: DataFrame, areas: DataFrame, cutoff: date = CUTOFF, keys: Sequence[str] = ("work_id",)
+) -> DataFrame:
     """All columns of the kept works, then those of their last area record. Areas never change the row count."""
     return left_join_latest(filter_since(works, cutoff).drop("load_ord"), areas, keys, "load_ord")
 
@@ -32,6 +34,12 @@ def base_amounts(works: DataFrame, areas: DataFrame, cutoff: date = CUTOFF) -> D
     return join_spread(filter_since(works, cutoff), last, ["work_id"])
 
 
+def owner_totals(works: DataFrame, areas: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
+    """For each owning company ``cnpj``, its number of base ``rows`` and the sum of their ``area``."""
+    base = base_amounts(filter_valid_keys(works), areas, cutoff)
+    return base.groupBy("cnpj").agg(F.count("*").alias("rows"), F.sum("amount").alias("area"))
+
+
 def base_from_csv_folders(store: Store, works_folder: str, areas_folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Publish two folders of CSV dumps together as the raw ``works`` and ``work_areas``, then store their base."""
     raw = store.publish(read_csv_folders(store.spark, {"works": works_folder, "work_areas": areas_folder}))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.operators.ordering import with_previous
-from canteiro.plans.ingest import LANDING_ORDER, TABLE_KEY, WORKS_TABLE, stage_archives
+from canteiro.plans.ingest import LANDING_ORDER, TABLE_KEY, stage_archives
+from canteiro.schemas import WORK_ID_HEADER, WORKS_TABLE
 from canteiro.sources.csv_files import CsvLoad, column_index
 from canteiro.sources.tables import read_table
 
 
-def changed_rows(load: CsvLoad, table: str = WORKS_TABLE, key: str = "Obra") -> DataFrame:
+def changed_rows(load: CsvLoad, table: str = WORKS_TABLE, key: str = WORK_ID_HEADER) -> DataFrame:
     """The keys added, removed or changed from each dump of ``table`` to its feed's next one.
 
     A key stands for its last record, and records are compared under the headers that both dumps have. Both sides

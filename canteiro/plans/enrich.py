@@ -7,9 +7,10 @@ that stops can simply be started again. Companies and partners always change in
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from canteiro.operators.ordering import number_rows
 from canteiro.operators.register import anti_join_new, distinct_keys, filter_since, filter_status, partner_counts
 from canteiro.operators.skew import join_spread
 from canteiro.schemas import COMPANIES, FAILED, NOT_FOUND, OK, PARTNER_DETAILS, PARTNERS
-from canteiro.scratch import materialize, materialize_measuring, scratch_scope
+from canteiro.scratch import materialize_measuring, scratch_scope
 from canteiro.sources.fetch import Provider, recorded_provider
 from canteiro.sources.store import Snapshot, Store
 from canteiro.sources.tables import read_table, working_store
@@ -38,6 +39,9 @@ RETRY_PASS = 2
 REPLAY_TIME = datetime(2026, 2, 1)
 REFRESH_BEFORE = datetime(2025, 7, 1)
 
+# Hears, after each commit, how many keys are done and how many there are.
+Progress = Callable[[int, int], None]
+
 
 @dataclass(frozen=True)
 class LookupCounts:
@@ -74,26 +78,16 @@ def enrich_new(
     max_attempts: int = FIRST_ATTEMPTS,
     now: datetime | None = None,
     batch_size: int | None = None,
-    on_progress: Callable[[int, int], None] | None = None,
+    on_progress: Progress | None = None,
 ) -> LookupCounts:
     """Look up the owners of ``works`` that have no company row, insert their rows and append their partners.
 
     With a ``batch_size``, that many keys are committed at a time, so a stop loses one batch of calls at most.
-    ``on_progress`` then hears the keys done and the keys in all after each commit.
     """
     snapshot = store.ensure_tables(TARGETS)
     keys = anti_join_new(distinct_keys(works), snapshot.read("companies")).select("cnpj")
-    done = LookupCounts()
-    with scratch_scope(store.spark):
-        for batch, total in _batches(keys, batch_size):
-            outcomes, counts = look_up(batch, provider, max_attempts)
-            added = {"companies": project_company(outcomes, now), "partners": explode_partners(outcomes)}
-            snapshot = store.publish({name: Delta(rows) for name, rows in added.items()}, snapshot)
-            done += counts
-            log.info("new keys: %d of %d processed", done.keys, total)
-            if on_progress:
-                on_progress(done.keys, total)
-    return done
+    job = _LookupJob("new", provider, max_attempts, partial(_additions, now=now), batch_size, on_progress)
+    return job.run(store, snapshot, keys)
 
 
 def retry_failed(
@@ -102,17 +96,12 @@ def retry_failed(
     max_attempts: int = RETRY_ATTEMPTS,
     now: datetime | None = None,
     batch_size: int | None = None,
+    on_progress: Progress | None = None,
 ) -> LookupCounts:
     """Look up the failed keys again. Each gets a new company row; those that succeed also get new partners."""
     snapshot = store.ensure_tables(TARGETS)
-    done = LookupCounts()
-    with scratch_scope(store.spark):
-        for batch, total in _batches(_failed_keys(snapshot), batch_size):
-            outcomes, counts = look_up(batch, provider, max_attempts)
-            snapshot = store.publish(_replacements(outcomes, now), snapshot)
-            done += counts
-            log.info("retried keys: %d of %d processed", done.keys, total)
-    return done
+    job = _LookupJob("retried", provider, max_attempts, partial(_replacements, now=now), batch_size, on_progress)
+    return job.run(store, snapshot, _failed_keys(snapshot))
 
 
 def retry_in_passes(
@@ -220,6 +209,10 @@ def _failed_keys(snapshot: Snapshot) -> DataFrame:
     return filter_status(snapshot.read("companies"), FAILED).select("cnpj")
 
 
+def _additions(outcomes: DataFrame, now: datetime | None) -> dict[str, Delta]:
+    return {"companies": Delta(project_company(outcomes, now)), "partners": Delta(explode_partners(outcomes))}
+
+
 def _replacements(outcomes: DataFrame, now: datetime | None) -> dict[str, Delta]:
     return {
         "companies": Delta(project_company(outcomes, now), KEY),
@@ -227,13 +220,39 @@ def _replacements(outcomes: DataFrame, now: datetime | None) -> dict[str, Delta]
     }
 
 
-def _batches(keys: DataFrame, batch_size: int | None) -> Iterator[tuple[DataFrame, int]]:
-    """``keys`` in non-empty batches, each with the total. They are stored in order, so a batch reads only its own."""
-    if batch_size is not None:
-        require_at_least(1, batch_size=batch_size)
-        keys = number_rows(keys, KEY, "place")
-    pending, counts = materialize_measuring(keys, "pending-keys", total=F.count("*"))
-    total = counts["total"]
-    for done in range(0, total, batch_size or total or 1):
-        batch = pending.where(F.col("place").between(done + 1, done + batch_size)) if batch_size else pending
-        yield batch.select("cnpj"), total
+@dataclass(frozen=True)
+class _LookupJob:
+    """Looks up keys and publishes the ``changes`` that their outcomes call for, one batch at a time."""
+
+    label: str
+    provider: Provider
+    max_attempts: int
+    changes: Callable[[DataFrame], dict[str, Delta]]
+    batch_size: int | None
+    on_progress: Progress | None
+
+    def run(self, store: Store, snapshot: Snapshot, keys: DataFrame) -> LookupCounts:
+        require_at_least(1, max_attempts=self.max_attempts)
+        done = LookupCounts()
+        with scratch_scope(store.spark):
+            batches, total = self._split(keys)
+            log.info("%d %s keys to look up", total, self.label)
+            for batch in batches:
+                outcomes, counts = look_up(batch, self.provider, self.max_attempts)
+                snapshot = store.publish(self.changes(outcomes), snapshot)
+                done += counts
+                log.info("%d of %d %s keys processed", done.keys, total, self.label)
+                if self.on_progress:
+                    self.on_progress(done.keys, total)
+        return done
+
+    def _split(self, keys: DataFrame) -> tuple[Iterable[DataFrame], int]:
+        """The non-empty batches and the number of keys. Keys are stored in order, so a batch reads only its own."""
+        size = self.batch_size
+        if size is None:
+            pending, counted = materialize_measuring(keys, "pending-keys", keys=F.count("*"))
+            return [pending] if counted["keys"] else [], counted["keys"]
+        require_at_least(1, batch_size=size)
+        pending, counted = materialize_measuring(number_rows(keys, KEY, "place"), "pending-keys", keys=F.count("*"))
+        places = (F.col("place").between(done + 1, done + size) for done in range(0, counted["keys"], size))
+        return (pending.where(batch).drop("place") for batch in places), counted["keys"]

@@ -8,7 +8,7 @@ plan, they share three stored tables:
 ``raw_records``
     One row per record: feed, table, ``record_no`` and the array ``cells``.
 ``archive_runs``
-    One row per archive seen, with the ``reasons`` for refusing it, if any.
+    One row per archive seen, with the ``reasons`` for refusing it or else the ``tables`` that it holds.
 
 :func:`read_raw_table` presents one feed's table with ordinary named columns.
 """
@@ -16,7 +16,6 @@ plan, they share three stored tables:
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -28,6 +27,7 @@ from canteiro.operators.latest import last_per_key
 from canteiro.operators.merge import Delta, upsert_newest
 from canteiro.operators.ordering import with_previous
 from canteiro.operators.skew import join_spread
+from canteiro.schemas import AREAS_TABLE, WORKS_TABLE
 from canteiro.scratch import materialize, materialize_measuring, scratch_scope
 from canteiro.sources.archives import FETCH_FAILURES, ArchiveLimits, list_entries, member_blocks, validate_archives
 from canteiro.sources.csv_files import CsvLoad, describe_files, explode_cells, null_cells, stage_blocks
@@ -36,9 +36,6 @@ from canteiro.sources.tables import read_table, working_store
 
 log = logging.getLogger(__name__)
 
-WORKS_TABLE = "obras"
-AREAS_TABLE = "obras_areas"
-
 TABLE_KEY = ["feed_id", "table_name"]
 LANDING_ORDER = ["landed_at", "archive_id"]
 _MEMBER_KEY = ["archive_id", "member_no"]
@@ -74,15 +71,15 @@ def stage_archives(archives: DataFrame, limits: ArchiveLimits = ArchiveLimits())
 
     names = entries.select(*_MEMBER_KEY, "feed_id", "landed_at", "table_name")
     members = materialize(describe_files(blocks, _MEMBER_KEY).join(names, _MEMBER_KEY), "archive-members")
-    faults = members.where(F.col("fault").isNotNull()).groupBy("archive_id").agg(F.collect_set("fault").alias("faults"))
-    runs, counts = materialize_measuring(
-        verdicts.join(faults, "archive_id", "left").select(
-            "archive_id", "feed_id", "landed_at", F.coalesce(F.array_sort("faults"), "rules").alias("reasons")
-        ),
-        "archive-runs",
-        archives=F.count("*"),
-        refused=F.count_if(_is_refused()),
+    contents = members.groupBy("archive_id").agg(
+        F.sort_array(F.collect_set("fault")).alias("faults"), F.sort_array(F.collect_set("table_name")).alias("tables")
+    )
+    runs = (
+        verdicts.join(contents, "archive_id", "left")
+        .select("archive_id", "feed_id", "landed_at", F.coalesce("faults", "rules").alias("reasons"), "tables")
+        .withColumn("tables", F.when(~_is_refused(), F.col("tables")))
     )
+    runs, counts = materialize_measuring(runs, "archive-runs", archives=F.count("*"), refused=F.count_if(_is_refused()))
     good = members.join(runs.where(_is_refused()).select("archive_id"), "archive_id", "left_anti")
     return StagedArchives(runs, CsvLoad(_MEMBER_KEY, blocks, good), **counts)
 
@@ -98,11 +95,11 @@ def publish_archives(store: Store, staged: StagedArchives) -> IngestReport:
     else:
         newest = last_per_key(staged.load.files, TABLE_KEY, LANDING_ORDER)
     newest, counts = materialize_measuring(newest, "newest-members", tables_loaded=F.count("*"))
-    changes = {
-        "raw_records": Delta(staged.load.records(newest).select(*TABLE_KEY, "record_no", "cells"), TABLE_KEY, newest),
-        "raw_tables": Delta(newest.select(*TABLE_KEY, *LANDING_ORDER, "header"), TABLE_KEY),
-        "archive_runs": Delta(staged.runs, ["archive_id"]),
-    }
+    changes = {"archive_runs": Delta(staged.runs, ["archive_id"])}
+    if counts["tables_loaded"] or "raw_tables" not in before:
+        records = staged.load.records(newest).select(*TABLE_KEY, "record_no", "cells")
+        changes["raw_records"] = Delta(records, TABLE_KEY, drops=newest)
+        changes["raw_tables"] = Delta(newest.select(*TABLE_KEY, *LANDING_ORDER, "header"), TABLE_KEY)
     store.publish(changes, before)
     report = IngestReport(staged.archives, staged.refused, **counts)
     log.info("loaded %d tables from %d archives", report.tables_loaded, report.archives)
@@ -117,35 +114,36 @@ def ingest(store: Store, archives: DataFrame, limits: ArchiveLimits = ArchiveLim
         return publish_archives(store, stage_archives(archives, limits))
 
 
+def not_yet_loaded(archives: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The archives that no earlier run has accepted. Refused ones stay, since the limits may have changed."""
+    if "archive_runs" not in snapshot:
+        return archives
+    accepted = snapshot.read("archive_runs").where(~_is_refused())
+    return archives.join(accepted.select("archive_id"), "archive_id", "left_anti")
+
+
 def extract_outcomes(
-    staged: StagedArchives,
-    before: Snapshot,
-    allow_stale: bool = False,
-    required: Sequence[str] = (WORKS_TABLE, AREAS_TABLE),
+    snapshot: Snapshot, allow_stale: bool = False, works_table: str = WORKS_TABLE, areas_table: str = AREAS_TABLE
 ) -> DataFrame:
-    """Judge each archive as one extract run of its feed: ``refreshed``, ``stale`` or ``failed``.
+    """Judge each archive that the store has seen as one extract run: ``refreshed``, ``stale`` or ``failed``.
 
-    A run is stale only if the caller allows it, nothing was fetched, and the feed already serves every ``required``
-    table, from an earlier archive or from ``before``. A column per required table names the archive served afterwards.
+    A run is stale only if the caller allows it, nothing was fetched, and its feed already served both tables.
+    ``works_archive_id`` and ``areas_archive_id`` name the archives that the feed served afterwards.
     """
-    supplies = [F.max(F.when(F.col("table_name") == name, F.col("archive_id"))).alias(name) for name in required]
-    runs = staged.runs.join(staged.load.files.groupBy("archive_id").agg(*supplies), "archive_id", "left")
-    if "raw_tables" in before:
-        require_readable(before, "raw_tables", "raw_records")
-        served = before.read("raw_tables").groupBy("feed_id", *LANDING_ORDER).agg(*supplies)
-        runs = runs.unionByName(served.join(staged.runs, "archive_id", "left_anti"), allowMissingColumns=True)
-    runs = with_previous(runs, ["feed_id"], LANDING_ORDER, {f"_earlier_{name}": F.col(name) for name in required})
-
-    can_fall_back = F.lit(allow_stale) & F.arrays_overlap("reasons", F.lit(list(FETCH_FAILURES)))
-    for name in required:
-        can_fall_back &= F.col(f"_earlier_{name}").isNotNull()
-    outcome = F.when(~_is_refused(), "refreshed").when(can_fall_back, "stale").otherwise("failed")
-    return runs.where(F.col("reasons").isNotNull()).select(
+    if allow_stale:
+        require_readable(snapshot, "raw_tables", "raw_records")
+    works = F.when(F.array_contains("tables", works_table), F.col("archive_id"))
+    areas = F.when(F.array_contains("tables", areas_table), F.col("archive_id"))
+    runs = with_previous(snapshot.read("archive_runs"), ["feed_id"], LANDING_ORDER, {"works": works, "areas": areas})
+    fetch_failed = F.arrays_overlap("reasons", F.lit(list(FETCH_FAILURES)))
+    falls_back = F.lit(allow_stale) & fetch_failed & F.col("works").isNotNull() & F.col("areas").isNotNull()
+    return runs.select(
         "archive_id",
         "feed_id",
         "landed_at",
-        outcome.alias("outcome"),
-        *(F.coalesce(name, f"_earlier_{name}").alias(name) for name in required),
+        F.when(~_is_refused(), "refreshed").when(falls_back, "stale").otherwise("failed").alias("outcome"),
+        F.coalesce(works, "works").alias("works_archive_id"),
+        F.coalesce(areas, "areas").alias("areas_archive_id"),
     )
 
 
@@ -155,26 +153,26 @@ def require_readable(snapshot: Snapshot, *names: str) -> None:
         snapshot.read(name).head()
 
 
-def refused_archives(snapshot: Snapshot) -> DataFrame:
-    """One row per refused archive and reason."""
-    return snapshot.read("archive_runs").select("archive_id", "feed_id", F.explode("reasons").alias("reason"))
-
-
 def raw_records(snapshot: Snapshot, tables: DataFrame | None = None) -> DataFrame:
     """Published records with the columns of their ``raw_tables`` row. ``tables`` picks and annotates such rows."""
     tables = snapshot.read("raw_tables") if tables is None else tables
     return join_spread(snapshot.read("raw_records"), tables, TABLE_KEY, "inner")
 
 
-def read_raw_table(snapshot: Snapshot, feed_id: Any, table_name: str) -> DataFrame:
-    """One feed's table with a text column per header field, after ``load_ord``, the record's place in its file."""
-    chosen = (F.col("feed_id") == feed_id) & (F.col("table_name") == table_name)
-    table = snapshot.read("raw_tables").where(chosen).first()
+def raw_header(snapshot: Snapshot, feed_id: Any, table_name: str) -> list[str | None]:
+    """The header of one feed's table."""
+    table = snapshot.read("raw_tables").where(_is_table(feed_id, table_name)).first()
     if table is None:
         raise KeyError(f"feed {feed_id!r} has no table {table_name!r}")
-    names = unique_names(["load_ord", *table.header])[1:]
-    cells = (F.col("cells")[place].alias(name) for place, name in enumerate(names))
-    return snapshot.read("raw_records").where(chosen).select(F.col("record_no").alias("load_ord"), *cells)
+    return table.header
+
+
+def read_raw_table(snapshot: Snapshot, feed_id: Any, table_name: str) -> DataFrame:
+    """One feed's table with a text column per header field, after ``load_ord``, the record's place in its file."""
+    header = raw_header(snapshot, feed_id, table_name)
+    records = snapshot.read("raw_records").where(_is_table(feed_id, table_name))
+    cells = (F.col("cells")[place] for place in range(len(header)))
+    return records.select("record_no", *cells).toDF(*unique_names(["load_ord", *header]))
 
 
 def raw_table_sizes(snapshot: Snapshot) -> DataFrame:
@@ -188,28 +186,47 @@ def raw_table_sizes(snapshot: Snapshot) -> DataFrame:
     return tables.join(counts, TABLE_KEY, "left").fillna(0, ["record_count", "null_cells"])
 
 
-def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed archives, and return every field of the published tables."""
+def load_landed_archives(spark: SparkSession, data_dir: str) -> Store:
+    """A new store with all landed archives loaded."""
     store = working_store(spark, data_dir)
     ingest(store, read_table(spark, data_dir, "landed_archives"))
-    return explode_cells(raw_records(store.snapshot()), *TABLE_KEY, "archive_id")
+    return store
+
+
+def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed archives, and return every field of the published tables."""
+    return explode_cells(raw_records(load_landed_archives(spark, data_dir).snapshot()), *TABLE_KEY, "archive_id")
 
 
 def ingest_with_stale_fallback(spark: SparkSession, data_dir: str, allow_stale: bool = True) -> DataFrame:
     """Load all landed archives, and tell for each whether it refreshed its feed and what the feed then served."""
-    store = working_store(spark, data_dir)
-    before = store.snapshot()
-    staged = stage_archives(read_table(spark, data_dir, "landed_archives"))
-    publish_archives(store, staged)
-    require_readable(store.snapshot(), "raw_tables", "raw_records")
-    return extract_outcomes(staged, before, allow_stale).select(
-        "archive_id",
-        "feed_id",
-        "outcome",
-        F.col(WORKS_TABLE).alias("works_archive_id"),
-        F.col(AREAS_TABLE).alias("areas_archive_id"),
+    return extract_outcomes(load_landed_archives(spark, data_dir).snapshot(), allow_stale).drop("landed_at")
+
+
+def refused_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reason for which a load would refuse an archive, including those that only unpacking reveals."""
+    runs = stage_archives(read_table(spark, data_dir, "landed_archives")).runs
+    return runs.select("archive_id", "feed_id", F.explode("reasons").alias("reason"))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed archives, and tell how far behind each feed is and whether its two tables are of one dump."""
+    runs = extract_outcomes(load_landed_archives(spark, data_dir).snapshot(), allow_stale=True)
+    refreshed, newest = F.col("outcome") == "refreshed", F.struct(*LANDING_ORDER)
+    last_refresh = F.max(F.when(refreshed, F.col("landed_at")))
+    return runs.groupBy("feed_id").agg(
+        F.count("*").alias("runs"),
+        F.count_if(refreshed).alias("refreshes"),
+        F.max_by("outcome", newest).alias("last_outcome"),
+        last_refresh.alias("last_refreshed_at"),
+        F.datediff(F.max("landed_at").cast("date"), last_refresh.cast("date")).alias("days_behind"),
+        F.max_by(F.col("works_archive_id") == F.col("areas_archive_id"), newest).alias("from_one_dump"),
     )
 
 
+def _is_table(feed_id: Any, table_name: str) -> Column:
+    return (F.col("feed_id") == feed_id) & (F.col("table_name") == table_name)
+
+
 def _is_refused() -> Column:
     return F.size("reasons") > 0

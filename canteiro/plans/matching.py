@@ -21,7 +21,7 @@ PERSON_NAME_SIMILARITY = 0.6
 
 
 def suggest_owners(works: DataFrame, companies: DataFrame, threshold: float = COMPANY_NAME_SIMILARITY) -> DataFrame:
-    """``owner_name``, ``cnpj`` and ``similarity``: the companies whose legal name is like that of an owner without a key."""
+    """``owner_name``, ``cnpj`` and ``similarity``: the companies that are named like an owner without a key."""
     unknown = works.where(company_key("owner_id").isNull() & F.col("owner_name").isNotNull())
     owners = materialize(unknown.select("owner_name").distinct().withColumn("name", clean_name("owner_name")), "owners")
     known = materialize(filter_status(companies, OK).select("cnpj", clean_name("razao_social").alias("name")), "known")
@@ -31,7 +31,9 @@ def suggest_owners(works: DataFrame, companies: DataFrame, threshold: float = CO
     return matches.select("owner_name", "cnpj", "similarity")
 
 
-def identify_partners(partners: DataFrame, companies: DataFrame, threshold: float = PERSON_NAME_SIMILARITY) -> DataFrame:
+def identify_partners(
+    partners: DataFrame, companies: DataFrame, threshold: float = PERSON_NAME_SIMILARITY
+) -> DataFrame:
     """One row per company and partner as listed, with a ``partner_id`` that is equal for the same person or company.
 
     ``basis`` says how the id was found, from strongest to weakest:

@@ -6,10 +6,12 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canteiro.arguments import require_one_of
 from canteiro.operators.conform import conform_schema
 from canteiro.operators.merge import Delta, append_children, insert_ignore, replace_children, upsert_replace
+from canteiro.operators.ordering import with_previous
 from canteiro.operators.register import filter_status
 from canteiro.plans.enrich import KEY, TARGETS
 from canteiro.schemas import COMPANIES, OK, PARTNERS
@@ -81,6 +83,18 @@ def replace_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.publish({"partners": _partner_replacement(partners, companies)}).read("partners")
 
 
+def standing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a company's standing over its successful lookups, which an upsert would overwrite."""
+    stored = read_table(spark, data_dir, "companies")
+    lookups = filter_status(stored.unionByName(conform_companies(spark, data_dir), allowMissingColumns=True), OK)
+    seen = lookups.select("cnpj", "data_consulta", "row_no", F.col("situacao_cadastral").alias("new_standing"))
+    earlier = {"old_standing": F.col("new_standing"), "last_seen_at": F.col("data_consulta")}
+    dated = seen.dropna(subset=["data_consulta", "new_standing"])
+    changes = with_previous(dated, KEY, ["data_consulta", "row_no"], earlier).where("old_standing != new_standing")
+    changed_by = F.col("data_consulta").alias("changed_by")
+    return changes.select("cnpj", "old_standing", "new_standing", "last_seen_at", changed_by)
+
+
 def _partner_replacement(partners: DataFrame, companies: DataFrame) -> Delta:
     return replace_children(conform_schema(partners, PARTNERS, keep=[BATCH]), filter_status(companies, OK), KEY, BATCH)
 

@@ -98,7 +98,8 @@ def halt_risk_model(works: DataFrame, companies: DataFrame) -> Scored:
     if share in (None, 0.0, 1.0):
         scored = examples.withColumn("risk", F.lit(0.5 if share is None else share))
     else:
-        scored = _fit_logistic(train, features).transform(examples).withColumn("risk", vector_to_array("probability")[1])
+        model = _fit_logistic(train, features)
+        scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
     in_test = F.col("split") == "test"
     rows, quality = materialize_measuring(
         scored.select("work_id", "split", "halted", "risk"),

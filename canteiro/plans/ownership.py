@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canteiro.functions.dates import register_date
 from canteiro.functions.identifiers import firm_of, is_company_key, is_masked_id
+from canteiro.functions.numbers import amount, area_sum
 from canteiro.operators.graph import connected_components, follow_links, shortest_paths
 from canteiro.operators.merge import union_all
 from canteiro.operators.skew import join_spread, join_tiled
+from canteiro.plans.base import owner_totals
 from canteiro.scratch import materialize
 from canteiro.sources.tables import read_table
 
@@ -43,7 +46,7 @@ def economic_groups(companies: DataFrame, partners: DataFrame) -> DataFrame:
     by_holding = held.select(firm_of("cnpj").alias("a"), firm_of("holder").alias("b"))
     components = connected_components(by_person.unionByName(by_holding))
 
-    mentioned = union_all([companies.select("cnpj"), partners.select("cnpj"), held.select(F.col("holder").alias("cnpj"))])
+    mentioned = union_all([companies.select("cnpj"), partners.select("cnpj"), held.select("holder").toDF("cnpj")])
     members = join_spread(mentioned.distinct().withColumn("node", firm_of("cnpj")), components, ["node"])
     members = materialize(members.select("cnpj", F.coalesce("component", "node").alias("component")), "group-members")
     groups = members.groupBy("component").agg(F.min("cnpj").alias("group_id"), F.count("*").alias("group_size"))
@@ -60,7 +63,7 @@ def work_roots(works: DataFrame) -> DataFrame:
     resolved = materialize(join_spread(linked, targets, ["link"]), "resolved-links")
     walks = follow_links(resolved.unionByName(nodes.where(F.col("link").isNull()), allowMissingColumns=True))
 
-    dangling = resolved.where(F.col("next").isNull()).select(F.col("node").alias("end"), F.lit("dangling").alias("ending"))
+    dangling = resolved.where(F.col("next").isNull()).select("node", F.lit("dangling")).toDF("end", "ending")
     ending = F.when(F.col("end").isNull(), "ring").otherwise(F.coalesce("ending", F.lit("root")))
     return join_spread(walks, dangling, ["end"]).select(
         F.col("node").alias("work_id"), F.col("end").alias("root_id"), F.col("hops").cast("int"), ending.alias("ending")
@@ -106,3 +109,37 @@ def companies_sharing_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_work_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every work with the original registration that it continues."""
     return work_roots(read_table(spark, data_dir, "works"))
+
+
+def group_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base's works and area per economic group, which shows concentration that single companies hide."""
+    works, areas = read_table(spark, data_dir, "works"), read_table(spark, data_dir, "work_areas")
+    owners = materialize(owner_totals(works, areas), "owners")
+    companies = read_table(spark, data_dir, "companies").select("cnpj").union(owners.select("cnpj"))
+    groups = economic_groups(companies, read_table(spark, data_dir, "partners"))
+    return (
+        owners.join(groups, "cnpj")
+        .groupBy("group_id", "group_size")
+        .agg(F.count("*").alias("owners"), F.sum("rows").alias("base_rows"), area_sum("area").alias("area_sum"))
+    )
+
+
+def site_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stages of each site counted together, under its original registration. Works in rings have no site."""
+    works = read_table(spark, data_dir, "works")
+    stages = works.groupBy("work_id").agg(
+        F.min(register_date("registered_on")).alias("registered"), F.max(amount("total_area")).alias("declared")
+    )
+    return (
+        work_roots(works)
+        .where(F.col("root_id").isNotNull())
+        .join(stages, "work_id")
+        .groupBy("root_id")
+        .agg(
+            F.count("*").alias("stages"),
+            F.max("hops").alias("longest_chain"),
+            F.min("registered").alias("first_registered"),
+            F.max("registered").alias("last_registered"),
+            area_sum("declared").alias("declared_area"),
+        )
+    )

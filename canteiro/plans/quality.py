@@ -69,8 +69,8 @@ def new_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_backlog(spark: SparkSession, data_dir: str, today: date = REPLAY_TIME.date()) -> DataFrame:
     """The failed keys in the order to retry them: most base rows first, then longest wait."""
     failed = filter_status(read_table(spark, data_dir, "companies"), FAILED).select("cnpj", "data_consulta")
-    owners = distinct_keys(filter_since(read_table(spark, data_dir, "works"))).withColumnRenamed("work_rows", "base_rows")
-    waiting = failed.join(owners, "cnpj", "left").fillna(0, ["base_rows"])
+    owners = distinct_keys(filter_since(read_table(spark, data_dir, "works")))
+    waiting = failed.join(owners, "cnpj", "left").withColumn("base_rows", F.coalesce("work_rows", F.lit(0)))
     ranked = number_rows(waiting, [F.desc("base_rows"), "data_consulta", "cnpj"], "priority")
     days = F.datediff(F.lit(today), F.col("data_consulta").cast("date"))
     return ranked.select("cnpj", days.alias("days_waiting"), "base_rows", "priority")

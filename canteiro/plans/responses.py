@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,8 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a retry run against the logged answers: every call it would make, and how long it would wait."""
     keys = filter_status(read_table(spark, data_dir, "companies"), FAILED).select("cnpj")
     attempts = recorded_attempts(read_table(spark, data_dir, "lookup_responses"), RETRY_PASS, RETRY_ATTEMPTS)
-    no_waiting = Pace(jitter_seconds=0, sleep=lambda seconds: None)
-    calls = fetch_by_key(with_recorded_answers(keys, attempts, RETRY_ATTEMPTS), replay_answer, RETRY_ATTEMPTS, no_waiting)
+    scripted = with_recorded_answers(keys, attempts, RETRY_ATTEMPTS)
+    calls = fetch_by_key(scripted, replay_answer, RETRY_ATTEMPTS, Pace(jitter_seconds=0, sleep=lambda seconds: None))
     return calls.select("cnpj", "attempt", "http_status", "verdict", "wait_seconds")
 
 
@@ -67,7 +69,7 @@ def flatten_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_value_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts in successful payloads that should be dates or amounts, but that enrichment cannot read."""
 
-    def rejected(holder: Column, field: str, read) -> Column:
+    def rejected(holder: Column, field: str, read: Callable[[Column], Column]) -> Column:
         text = F.try_variant_get(holder, f"$.{field}", "string")
         is_string = json_type(F.try_variant_get(holder, f"$.{field}", "variant")) == "string"
         finding = F.struct(F.lit(field).alias("field"), text.alias("raw_value"))
@@ -157,7 +159,8 @@ def partner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = materialize(_first_successes(spark, data_dir).join(known, "cnpj").select("cnpj", "payload"), "fresh")
     partner = ["cnpj", "nome_socio", "cnpj_cpf_do_socio"]
     old = join_spread(read_table(spark, data_dir, "partners"), fresh.select("cnpj"), ["cnpj"], "left_semi")
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(explode_partners(fresh).withColumn("is_new", F.lit(True)))
+    new = explode_partners(fresh)
+    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     roles = (
         sides.where(F.coalesce("nome_socio", "cnpj_cpf_do_socio").isNotNull())
         .groupBy(*partner, "qualificacao_socio")

@@ -62,7 +62,8 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     """Every non-null value that holds ``min_share`` of the rows, and perhaps some just below, with estimated counts."""
     threshold = 0.9 * min_share
     candidates = math.ceil(1 / threshold)
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(candidates), F.lit(candidates * _COUNTERS_PER_CANDIDATE))
+    counters = candidates * _COUNTERS_PER_CANDIDATE
+    top = F.call_function("approx_top_k", F.col("value"), F.lit(candidates), F.lit(counters))
     summary = rows.select(value.alias("value")).dropna().agg(top.alias("top"), F.count("*").alias("total_rows"))
     listed = summary.select(F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
     return listed.where(F.col("estimated_rows") >= threshold * F.col("total_rows"))

@@ -5,14 +5,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.arguments import require_at_least, require_one_of
 from canteiro.functions.identifiers import strip_non_digits
+from canteiro.functions.names import unique_names
 from canteiro.operators.lookups import FIRST_ATTEMPTS, RETRY_ATTEMPTS
 from canteiro.operators.register import CUTOFF
+from canteiro.operators.skew import join_spread
 from canteiro.plans.base import base_rows
 from canteiro.plans.enrich import (
     FIRST_PASS,
@@ -26,16 +30,16 @@ from canteiro.plans.enrich import (
     retry_failed,
 )
 from canteiro.plans.ingest import (
-    AREAS_TABLE,
     LANDING_ORDER,
-    WORKS_TABLE,
     extract_outcomes,
-    publish_archives,
+    ingest,
+    load_landed_archives,
+    not_yet_loaded,
+    raw_header,
     raw_records,
     require_readable,
-    stage_archives,
 )
-from canteiro.scratch import scratch_scope
+from canteiro.schemas import AREA_HEADER, AREAS_TABLE, OWNER_HEADER, REGISTERED_HEADER, WORK_ID_HEADER, WORKS_TABLE
 from canteiro.sources.archives import ArchiveLimits
 from canteiro.sources.csv_files import column_index
 from canteiro.sources.fetch import Provider
@@ -57,9 +61,9 @@ class DumpLayout:
 
     works_table: str = WORKS_TABLE
     areas_table: str = AREAS_TABLE
-    work_id: str = "Obra"
-    registered_on: str = "Data de registro"
-    owner_id: str = "NI do responsável"
+    work_id: str = WORK_ID_HEADER
+    registered_on: str = REGISTERED_HEADER
+    owner_id: str = OWNER_HEADER
 
 
 @dataclass(frozen=True)
@@ -128,20 +132,21 @@ def extract(store: Store, archives: DataFrame | None, settings: Settings = Setti
         _require_fallback(before, settings)
         log.warning("the source is unavailable; the raw load was not refreshed")
         return 0
-    with scratch_scope(store.spark):
-        staged = stage_archives(archives, settings.limits)
-        report = publish_archives(store, staged)
-        if settings.strict and report.refused:
-            required = (settings.layout.works_table, settings.layout.areas_table)
-            runs = extract_outcomes(staged, before, settings.allow_stale, required)
-            newest = runs.groupBy("feed_id").agg(F.max_by("outcome", F.struct(*LANDING_ORDER)).alias("outcome"))
-            if failed := newest.where(F.col("outcome") == "failed").count():
-                raise ExtractFailed(f"the newest archive of {failed} feeds was refused; see table archive_runs")
+    report = ingest(store, not_yet_loaded(archives, before), settings.limits)
+    if settings.strict and report.refused:
+        layout = settings.layout
+        runs = extract_outcomes(store.snapshot(), settings.allow_stale, layout.works_table, layout.areas_table)
+        newest = runs.groupBy("feed_id").agg(F.max_by("outcome", F.struct(*LANDING_ORDER)).alias("outcome"))
+        feeds = dict(newest.groupBy("outcome").count().collect())
+        if "failed" in feeds:
+            raise ExtractFailed(f"the newest archive of {feeds['failed']} feeds was refused; see table archive_runs")
+        if "stale" in feeds:
+            log.warning("%d feeds are unavailable; their raw load was not refreshed", feeds["stale"])
     return report.tables_loaded
 
 
 def transform(store: Store, settings: Settings = Settings()) -> DataFrame:
-    """Replace the base table from the raw load: the feeds' tables if there are any, else ``works`` and ``work_areas``."""
+    """Replace the base table, from the feeds' tables if there are any, else from ``works`` and ``work_areas``."""
     raw = store.snapshot()
     if "raw_tables" in raw:
         base = feed_base_rows(raw, settings.cutoff, settings.layout)
@@ -153,8 +158,8 @@ def transform(store: Store, settings: Settings = Settings()) -> DataFrame:
 def feed_base_rows(raw: Snapshot, cutoff: date = CUTOFF, layout: DumpLayout = DumpLayout()) -> DataFrame:
     """The base rows of all feeds. A feed that lacks one of the layout's tables or headers adds nothing.
 
-    The three known columns are named. All fields are kept in ``work_cells`` and ``area_cells``, under the feed's
-    headers in ``raw_tables``.
+    The three known columns are named. All fields are kept in ``work_cells`` and ``area_cells``, which
+    :func:`read_feed_base` turns back into columns.
     """
     tables = raw.read("raw_tables")
 
@@ -175,10 +180,30 @@ def feed_base_rows(raw: Snapshot, cutoff: date = CUTOFF, layout: DumpLayout = Du
     return base_rows(works, areas, cutoff, keys=("feed_id", "work_id"))
 
 
+def read_feed_base(snapshot: Snapshot, feed_id: Any, layout: DumpLayout = DumpLayout()) -> DataFrame:
+    """One feed's base rows under its own headers: all columns of its works, then those of its areas but the id."""
+    if snapshot.published_in("base") < snapshot.published_in("raw_tables"):
+        raise ValueError("the base is older than the raw load, whose headers may differ; run the transform stage")
+    works, areas = (raw_header(snapshot, feed_id, table) for table in (layout.works_table, layout.areas_table))
+    added = [place for place in range(len(areas)) if place != areas.index(layout.work_id)]
+    cells = [F.col("work_cells")[place] for place in range(len(works))] + [F.col("area_cells")[at] for at in added]
+    names = unique_names(works + [areas[place] for place in added])
+    return snapshot.read("base").where(F.col("feed_id") == feed_id).select(*cells).toDF(*names)
+
+
 def run_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """A run's counts as a table of ``metric`` and ``total``."""
-    rows = [F.struct(F.lit(name).alias("metric"), F.lit(total).cast("long").alias("total")) for name, total in counts.items()]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return spark.createDataFrame(pa.table({"metric": list(counts), "total": list(counts.values())}))
+
+
+def build_feed_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from landed archives to the base table of every feed, and return each row's key fields and last area."""
+    store = load_landed_archives(spark, data_dir)
+    base = transform(store)
+    area_tables = store.read("raw_tables").where(F.col("table_name") == AREAS_TABLE)
+    located = join_spread(base, area_tables.select("feed_id", column_index(AREA_HEADER).alias("area_at")), ["feed_id"])
+    area = F.get("area_cells", F.col("area_at")).alias("area")
+    return located.select("feed_id", "work_id", "registered_on", "owner_id", area)
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,14 @@ NOT_FOUND = "nao_encontrado"
 FAILED = "erro"
 RETRY = "retry"
 
+# What the dumps call the two tables that matter, and the headers that the jobs rely on.
+WORKS_TABLE = "obras"
+AREAS_TABLE = "obras_areas"
+WORK_ID_HEADER = "Obra"
+REGISTERED_HEADER = "Data de registro"
+OWNER_HEADER = "NI do responsável"
+AREA_HEADER = "Metragem"
+
 
 def _layout(names: str, **types: DataType) -> StructType:
     """Columns in the order of ``names``, all text except those in ``types``."""

@@ -36,7 +36,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fully qualified path, not yet created, that nothing else uses."""
     path = f"{_scope.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-    return FileSystem(spark, path).qualify(path)
+    return FileSystem(spark, path).location
 
 
 @contextmanager

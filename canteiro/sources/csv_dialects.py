@@ -26,6 +26,10 @@ from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces
 STYLES = (Quoting('"'), Quoting('"', backslash=True), Quoting("'"), Quoting("'", backslash=True), Quoting(""))
 _UNQUOTED = len(STYLES) - 1
 
+# In place of a width: the line breaks the style's rules, or it opens a quoted field that goes on in the next line.
+_BROKEN = 0
+_OPENS_FIELD = -1
+
 # Numbers, dates, times and ids: what a column name does not look like.
 _VALUE_LIKE = r"\A\s*[-+]?\d[\d\s.,:/-]*\z"
 
@@ -51,29 +55,33 @@ def load_inferring_dialect(files: DataFrame, key: str = "file_id") -> InferredLo
     blocks = join_spread(blocks, winners, [key], "inner")
     records = materialize(union_all([_read(blocks, key, style) for style in range(len(STYLES))]), "dialect-records")
 
-    opening = F.min(F.when(F.col("fits"), F.struct("record_no", "cells")))
-    openings = records.groupBy(key).agg(opening.alias("opening"))
+    sound = records.where(F.col("cells").isNotNull())
+    shapes = sound.groupBy(key, F.size("cells").alias("width")).agg(
+        F.count("*").alias("lines"), F.min(F.struct("record_no", "cells")).alias("opening")
+    )
+    openings = shapes.groupBy(key).agg(F.max_by("opening", F.struct(_support(), "width")).alias("opening"))
     names = F.col("opening.cells")
     has_header = F.coalesce(~F.exists(F.array_compact(names), lambda name: name.rlike(_VALUE_LIKE)), F.lit(False))
-    dialects = winners.join(openings, key).select(
+    made_up_names = F.transform(names, lambda _, place: F.concat(F.lit("column"), place))
+    dialects = winners.join(openings, key, "left").select(
         key,
         "encoding",
         "delimiter",
         F.get(F.lit([style.quote or None for style in STYLES]), F.col("style")).alias("quote"),
         F.get(F.lit([_escape_name(style) for style in STYLES]), F.col("style")).alias("escape"),
-        (F.col("opening.record_no") - 1).alias("preamble_records"),
+        F.coalesce(F.col("opening.record_no") - 1, F.lit(0)).alias("preamble_records"),
         has_header.alias("has_header"),
-        F.transform(names, lambda name, at: F.when(has_header, name).otherwise(F.concat(F.lit("column"), at))).alias("header"),
+        F.when(has_header, names).otherwise(made_up_names).alias("header"),
     )
     dialects = materialize(dialects, "dialects")
     after_preamble = F.col("record_no") - F.col("preamble_records")
     role = (
         F.when(after_preamble < 1, "preamble")
         .when((after_preamble == 1) & F.col("has_header"), "header")
-        .when(F.col("fits"), "data")
+        .when(F.array_size("cells") == F.array_size("header"), "data")
         .otherwise("rejected")
     )
-    return InferredLoad(dialects, join_spread(records, dialects, [key], "inner").withColumn("role", role).drop("fits"))
+    return InferredLoad(dialects, join_spread(records, dialects, [key], "inner").withColumn("role", role))
 
 
 def _cut(files: DataFrame, key: str) -> DataFrame:
@@ -84,46 +92,57 @@ def _cut(files: DataFrame, key: str) -> DataFrame:
     return stage_blocks(expand_rows(files, cut, BLOCK_COLUMNS, [key]))
 
 
+def _support() -> Column:
+    """What the ``lines`` of one ``width`` count for. Any text is a table of one column, so that counts for less."""
+    return F.when(F.col("width") > 1, F.col("lines")).when(F.col("width") == 1, F.col("lines") / 4)
+
+
 def _vote(blocks: DataFrame, key: str) -> DataFrame:
-    """Each file's best ``delimiter``, quoting ``style`` and ``width``."""
-    line, delimiter = F.col("line"), F.col("delimiter")
+    """Each file's best ``delimiter`` and quoting ``style``."""
+    line, delimiter, width = F.col("line"), F.col("delimiter"), F.col("width")
     lines = blocks.select(key, F.explode(split_records(F.col("data").cast("string"), STYLES[_UNQUOTED])).alias("line"))
     # A line without any delimiter votes once, for a table of one column.
     present = F.filter(F.lit(list(DELIMITERS.values())), lambda candidate: line.contains(candidate))
     trials = lines.withColumn("delimiter", F.explode_outer(present)).fillna(DELIMITERS["comma"], ["delimiter"])
-    trials = trials.withColumn("plain_width", F.length(line) - F.length(F.replace(line, delimiter)) + 1)
+    trials = trials.withColumn("plain", F.octet_length(line) - F.octet_length(F.replace(line, delimiter)) + 1)
+
+    def reading(style: Quoting) -> Column:
+        """The line's width in a style whose quote it holds, or what else it is; null if it holds none."""
 
-    def ballot(style: Quoting) -> Column:
-        quoted = line.contains(style.quote) if style.quote else F.lit(False)
-        sound = is_well_formed(F.concat(line, F.lit("\r\n")), delimiter, quoting=style)
-        width = F.when(~quoted, F.col("plain_width")).when(sound, F.size(split_fields(line, delimiter, style)))
-        return F.struct(width.alias("width"), quoted.alias("quoted"))
+        def sound(before: str, after: str) -> Column:
+            return is_well_formed(F.concat(F.lit(before), line, F.lit(f"{after}\r\n")), delimiter, quoting=style)
 
-    ballots = trials.select(key, "delimiter", F.posexplode(F.array(*map(ballot, STYLES))).alias("style", "ballot"))
-    tallies = ballots.groupBy(key, "delimiter", "style", "ballot.width").agg(
-        F.count("ballot.width").alias("lines"), F.count_if("ballot.quoted").alias("quoted_lines")
+        return (
+            F.when(~line.contains(style.quote) if style.quote else F.lit(True), None)
+            .when(sound("", ""), F.size(split_fields(line, delimiter, style)))
+            .when(sound("", style.quote), _OPENS_FIELD)
+            .otherwise(_BROKEN)
+        )
+
+    alike = trials.groupBy(key, "delimiter", "plain", F.array(*map(reading, STYLES)).alias("readings")).count()
+    ballots = alike.select("*", F.posexplode("readings").alias("style", "reading"))
+    tallies = ballots.groupBy(key, "delimiter", "style", F.coalesce("reading", "plain").alias("width")).agg(
+        F.sum("count").alias("lines"), F.bool_or(F.col("reading") != _BROKEN).alias("quoted")
+    )
+    multi_line_records = F.sum(F.when(width == _OPENS_FIELD, F.col("lines")).otherwise(0))
+    # Quotes rarely stand at the edges of fields by chance, so a style that explains some counts double.
+    score = (F.coalesce(F.max(_support()), F.lit(0)) + multi_line_records) * F.when(F.bool_or("quoted"), 2).otherwise(1)
+    scores = tallies.groupBy(key, "delimiter", "style").agg(
+        score.alias("score"), F.max_by(width, _support()).alias("width")
     )
-    # Quotes that enclose whole fields rarely do so by chance, and any text at all is a table of one column.
-    weight = F.when(F.col("quoted_lines") > 0, 2).otherwise(1) * F.when(F.col("width") > 1, 4).otherwise(1)
     preference = F.array_position(F.lit(list(DELIMITERS.values())), delimiter)
-    merit = F.struct(F.col("lines") * weight, -F.col("style"), "width", -preference)
-    best = tallies.groupBy(key).agg(F.max_by(F.struct("delimiter", "style", "width"), merit).alias("best"))
-    return best.select(key, "best.*")
+    merit = F.struct("score", -F.col("style"), "width", -preference)
+    return scores.groupBy(key).agg(F.max_by(F.struct("delimiter", "style"), merit).alias("best")).select(key, "best.*")
 
 
 def _read(blocks: DataFrame, key: str, style: int) -> DataFrame:
-    """The records of the files in one quoting style, and whether each ``fits`` its file's width."""
+    """The records of the files in one quoting style. One with broken quoting has no ``cells``."""
     quoting, text, delimiter = STYLES[style], F.col("text"), F.col("delimiter")
     pieces = F.posexplode(split_records(decode_text(F.col("data"), F.col("encoding")), quoting)).alias("_at", "text")
-    records = blocks.where(F.col("style") == style).select(key, "first_record", "delimiter", "width", pieces)
+    records = blocks.where(F.col("style") == style).select(key, "first_record", "delimiter", pieces)
     sound = is_well_formed(F.concat(text, F.lit("\r\n")), delimiter, quoting=quoting)
-    return records.withColumn("cells", F.when(sound, split_fields(text, delimiter, quoting))).select(
-        key,
-        (F.col("first_record") + F.col("_at")).alias("record_no"),
-        "text",
-        "cells",
-        F.coalesce(F.size("cells") == F.col("width"), F.lit(False)).alias("fits"),
-    )
+    cells = F.when(sound, split_fields(text, delimiter, quoting))
+    return records.select(key, (F.col("first_record") + F.col("_at")).alias("record_no"), "text", cells.alias("cells"))
 
 
 def _escape_name(style: Quoting) -> str | None:

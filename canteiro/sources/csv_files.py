@@ -23,7 +23,7 @@ from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces
 log = logging.getLogger(__name__)
 
 # Small row groups let the next scan split a large file's blocks, and bound what one read batch holds.
-_BLOCK_STORAGE = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 4}
+_BLOCK_STORAGE = {"parquet.block.size": 4 * 2**20, "parquet.page.size.row.check.min": 4}
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,7 +88,8 @@ def judge_files(blocks: DataFrame, keys: Sequence[str]) -> CsvLoad:
 def describe_files(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The load report. Every byte has a say in the encoding, so a misleading start does no harm."""
     # Quotes, delimiters and line ends are ASCII, so the structure can be checked before the encoding is known.
-    header, text, delimiter = _unmarked(F.col("header").cast("string")), F.col("data").cast("string"), F.col("delimiter")
+    header, text = _unmarked(F.col("header").cast("string")), F.col("data").cast("string")
+    delimiter = F.col("delimiter")
     block_fault = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(header.isNull(), F.when(text.contains('"'), "broken_quoting").otherwise("no_header"))
@@ -147,4 +148,4 @@ def explode_cells(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A﻿", "")
+    return F.regexp_replace(text, r"\A\ufeff", "")

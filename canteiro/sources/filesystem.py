@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def exactly(path: str) -> str:
+    """The glob pattern that matches only ``path``. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
-    """The Hadoop file system that holds ``path``. For bookkeeping only: table data is moved by Spark."""
+    """The Hadoop file system that holds ``path``. For bookkeeping only: table data is moved by Spark.
+
+    ``location`` is that path with its scheme and authority spelt out, so that it means the same inside a task.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def qualify(self, path: str) -> str:
-        """``path`` with its scheme and authority spelt out, so that it means the same inside a task."""
-        return self._fs.makeQualified(self._path(path)).toString()
+        self._fs = self._path(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._fs.makeQualified(self._path(str(path))).toString()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern."""
         matches = self._fs.globStatus(self._path(pattern))

@@ -58,7 +58,8 @@ class HttpLookup:
 
     def _exchange(self, call: Call) -> Answer:
         url = urlsplit(self.url_template.replace("{cnpj}", quote(call.cnpj, safe="")))
-        self._connection.request("GET", urlunsplit(("", "", url.path or "/", url.query, "")), headers=dict(self.headers))
+        target = urlunsplit(("", "", url.path or "/", url.query, ""))
+        self._connection.request("GET", target, headers=dict(self.headers))
         with self._connection.getresponse() as response:
             body = response.read().decode("utf-8-sig", "replace")
             return Answer(response.status, body, response.getheader("Retry-After"))

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canteiro.operators.merge import Delta, combine_deltas
-from canteiro.sources.filesystem import FileSystem
+from canteiro.sources.filesystem import FileSystem, exactly
 
-# A table's deltas are folded into one when it has this many parts, which keeps its read plan small.
-MAX_PARTS = 16
+# This many deltas are folded into one, as are this many folded ones, and so on. The parts to read and the times a row
+# is rewritten then both grow only with the logarithm of the number of publishes.
+PARTS_PER_FOLD = 8
 
 
 class ConcurrentPublish(RuntimeError):
@@ -78,8 +79,8 @@ class Snapshot:
         key_schema = StructType([schema[column] for column in key])
         deltas = []
         for part in table["parts"][from_part:]:
-            rows = self.spark.read.schema(schema).parquet(part["rows"])
-            drops = self.spark.read.schema(key_schema).parquet(part["drops"]) if "drops" in part else None
+            rows = self.spark.read.schema(schema).parquet(exactly(part["rows"]))
+            drops = self.spark.read.schema(key_schema).parquet(exactly(part["drops"])) if "drops" in part else None
             deltas.append(Delta(rows, key if drops is not None else (), drops))
         return combine_deltas(deltas)
 
@@ -89,12 +90,12 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._files = FileSystem(spark, str(root))
-        self.root = self._files.qualify(str(root))
+        self._files = FileSystem(spark, root)
+        self.root = self._files.location
 
     def snapshot(self) -> Snapshot:
         """The latest published state. Read several tables from one snapshot to see them consistent."""
-        latest = self._files.last_match(f"{self.root}/versions/*.json")
+        latest = self._files.last_match(f"{exactly(self.root)}/versions/*.json")
         return Snapshot(self.spark, **json.loads(self._files.read_text(latest))) if latest else Snapshot(self.spark)
 
     def read(self, name: str) -> DataFrame:
@@ -146,6 +147,15 @@ class Store:
         snapshot = self.snapshot()
         return self.publish({name: snapshot.read(name) for name in names}, snapshot)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not need, for a retention job to remove.
+
+        The store removes none itself: it cannot know who still reads an old snapshot or is staging a new one.
+        """
+        parts = [part for table in self.snapshot().tables.values() for part in table["parts"]]
+        used = {part["rows"].rpartition("/")[0] for part in parts}
+        return [folder for folder in self._files.matches(f"{exactly(self.root)}/data/*") if folder not in used]
+
     def _stage(self, after: Snapshot, name: str, change: Change, path: str) -> dict[str, Any]:
         """Write one table's change and return its new manifest entry."""
         if isinstance(change, StructType) and name in after:
@@ -155,7 +165,7 @@ class Store:
         if isinstance(change, StructType):
             return {"schema": change.jsonValue(), "key": [], "parts": []}
         if isinstance(change, Existing):
-            adopted = FileSystem(self.spark, change.path).qualify(change.path)
+            adopted = FileSystem(self.spark, change.path).location
             return {"schema": change.schema.jsonValue(), "key": [], "parts": [{"rows": adopted}]}
         if isinstance(change, Delta) and name in after:
             return self._stage_delta(after, name, change, path)
@@ -170,10 +180,18 @@ class Store:
         key = table["key"] or list(delta.key)
         if delta.key and list(delta.key) != key:
             raise ValueError(f"table {name!r} is merged by {key}, not by {list(delta.key)}")
-        parts = table["parts"]
-        if len(parts) >= MAX_PARTS:
-            parts = [parts[0], self._write(after.changes(name, from_part=1), f"{path}-folded")]
-        return {**table, "key": key, "parts": [*parts, self._write(delta, path)]}
+        return {**table, "key": key, "parts": [*self._fold(after, name, f"{path}-folded"), self._write(delta, path)]}
+
+    def _fold(self, after: Snapshot, name: str, path: str) -> list[dict[str, Any]]:
+        """A table's parts, the latest written as one if enough have gathered. The first part is never rewritten."""
+        parts = after.tables[name]["parts"]
+        levels = [part.get("level", 0) for part in parts[1:]]
+        while len(levels) >= PARTS_PER_FOLD and len(set(levels[-PARTS_PER_FOLD:])) == 1:
+            levels[-PARTS_PER_FOLD:] = [levels[-1] + 1]
+        kept = len(levels)
+        if kept >= len(parts) - 1:
+            return parts
+        return [*parts[:kept], {**self._write(after.changes(name, from_part=kept), path), "level": levels[-1]}]
 
     @staticmethod
     def _write(delta: Delta, path: str) -> dict[str, str]:

@@ -20,7 +20,7 @@ def transcode_files(files: DataFrame, folder: str, key: str = "file_id") -> Data
 
     Line ends stay as they are. Undecodable input becomes U+FFFD, which ``replaced`` counts.
     """
-    folder = FileSystem(files.sparkSession, str(folder)).qualify(str(folder))
+    folder = FileSystem(files.sparkSession, folder).location
 
     def transcode(file: Record) -> Iterator[Record]:
         codec = "utf-8-sig" if file["source_encoding"] == "utf-8" else file["source_encoding"]

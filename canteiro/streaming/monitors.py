@@ -20,7 +20,7 @@ from canteiro.functions.responses import RETRYABLE_STATUSES, THROTTLED_STATUS
 from canteiro.operators.lookups import FIRST_ATTEMPTS, RETRY_ATTEMPTS, with_verdicts
 from canteiro.operators.merge import Delta
 from canteiro.operators.ordering import with_previous
-from canteiro.operators.skew import join_spread
+from canteiro.operators.skew import join_spread, thin_copies
 from canteiro.plans.enrich import FIRST_PASS
 from canteiro.plans.responses import CALL_KEY
 from canteiro.schemas import FAILED, RETRY
@@ -66,7 +66,7 @@ def start_health_monitor(
 ) -> StreamingQuery:
     """Keep the table ``lookup_health``: calls, throttling, failures and latency per window of time."""
     status = F.col("http_status")
-    calls = responses.select(*CALL_KEY, "responded_at", status, "latency_ms").dropDuplicates(CALL_KEY)
+    calls = _each_call_once(responses.select(*CALL_KEY, "responded_at", status, "latency_ms"))
     figures = calls.groupBy(floor_time("responded_at", window).alias("window_start")).agg(
         F.count("*").alias("calls"),
         F.count_if(status.isin(200, 404)).alias("answered"),
@@ -91,7 +91,7 @@ def start_outage_monitor(
     status = F.col("http_status")
     kind = F.when(status == THROTTLED_STATUS, "throttled").otherwise("failing")
     failures = responses.where(status.isNull() | status.isin(*RETRYABLE_STATUSES))
-    calls = failures.select(*CALL_KEY, "responded_at", kind.alias("kind")).dropDuplicates(CALL_KEY)
+    calls = _each_call_once(failures.select(*CALL_KEY, "responded_at", kind.alias("kind")))
     slot = floor_time("responded_at", max(gap, timedelta.resolution))
     slots = calls.groupBy("kind", slot.alias("slot"), "cnpj").agg(
         F.min("responded_at").alias("started_at"), F.max("responded_at").alias("ended_at"), F.count("*").alias("calls")
@@ -132,6 +132,10 @@ def stream_outage_spans(spark: SparkSession, data_dir: str, gap: timedelta = OUT
     return outage_spans(store.compact("failure_slots").read("failure_slots"), gap)
 
 
+def _each_call_once(answers: DataFrame) -> DataFrame:
+    return thin_copies(answers).dropDuplicates(CALL_KEY)
+
+
 def _upsert_stream(
     updates: DataFrame, store: Store, table: str, key: Sequence[str], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:

@@ -19,8 +19,13 @@ from canteiro.sources.filesystem import FileSystem
 Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = {"availableNow": True}
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it belongs on disk rather than on the heap, and is saved as changes, not in full.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_batches(
@@ -33,7 +38,7 @@ def start_batches(
             commit(batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint))
-    with _state_on_disk(stream.sparkSession):
+    with _defaulting_to(stream.sparkSession, _STATE_SETTINGS):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
@@ -50,8 +55,8 @@ def replay_table(
     with scratch_scope(spark):
         folder = new_folder(spark, "replay")
         files = FileSystem(spark, folder)
-        scattered = F.pmod(F.xxhash64(*table.columns), F.lit(sittings * batches_per_sitting))
-        parts = table.withColumns({"sitting": scattered % sittings, "part": scattered})
+        scattered = F.monotonically_increasing_id() % (sittings * batches_per_sitting)
+        parts = table.withColumn("part", scattered).withColumn("sitting", F.col("part") % sittings)
         parts.write.partitionBy("sitting", "part").parquet(f"{folder}/pending")
         files.make_folder(f"{folder}/inbox")
         for sitting in range(sittings):
@@ -61,18 +66,18 @@ def replay_table(
             else:
                 table.limit(0).write.parquet(f"{landed}/empty")
             per_batch = math.ceil(files.count_matches(f"{landed}/*/*.parquet") / batches_per_sitting)
-            reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
-            start(reader.parquet(f"{folder}/inbox"), f"{folder}/progress").awaitTermination()
+            reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
+            start(reader.schema(table.schema).parquet(f"{folder}/inbox"), f"{folder}/progress").awaitTermination()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in the block keep their state in RocksDB, off the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the ``settings`` that the session has not made itself, for streams started inside the block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from canteiro.operators.conform import conform_schema
-from canteiro.operators.latest import last_per_key
 from canteiro.operators.merge import Delta, upsert_newest
 from canteiro.operators.register import CUTOFF, filter_since
 from canteiro.operators.skew import join_spread
@@ -73,21 +72,19 @@ def start_base_upkeep(
 ) -> StreamingQuery:
     """Keep the table ``live_base`` at each work's last-loaded record in a stream of areas.
 
-    It starts as the kept ``works`` without areas, and remembers the ``load_ord`` that each row's area came with.
+    It starts as the kept ``works`` without areas, so a restart must be given the same ones, and it remembers the
+    ``load_ord`` that each row's area came with. A batch reads only that and the id from it.
     """
-    details = [field for field in areas.schema if field.name != "work_id"]
+    kept = filter_since(works, cutoff).drop("load_ord")
     if "live_base" not in store.snapshot():
-        blanks = {field.name: F.lit(None).cast(field.dataType) for field in details}
-        store.replace_table("live_base", filter_since(works, cutoff).withColumns(blanks))
+        blanks = {field.name: F.lit(None).cast(field.dataType) for field in areas.schema if field.name != "work_id"}
+        store.replace_table("live_base", kept.withColumns(blanks))
 
     def commit(batch: DataFrame) -> None:
         before = store.snapshot()
-        latest = last_per_key(batch, ["work_id"], ["load_ord"])
-        arrived = latest.select("work_id", F.struct(*(field.name for field in details)).alias("arrived"))
-        touched = join_spread(before.read("live_base"), arrived, ["work_id"], "inner")
-        is_later = F.col("load_ord").isNull() | (F.col("arrived.load_ord") > F.col("load_ord"))
-        updated = touched.where(is_later).select(*works.columns, "arrived.*")
-        store.publish({"live_base": Delta(updated, ["work_id"])}, before)
+        applied = before.read("live_base").groupBy("work_id").agg(F.max("load_ord").alias("load_ord"))
+        later = upsert_newest(applied, batch, ["work_id"], ["load_ord"]).rows
+        store.publish({"live_base": Delta(join_spread(kept, later, ["work_id"], "inner"), ["work_id"])}, before)
 
     return start_batches(areas, commit, checkpoint, trigger)
 
@@ -112,7 +109,8 @@ def start_company_upserts(
 def stream_enrich_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the works through streaming enrichment, and return the company table."""
     store = working_store(spark, data_dir, *TARGETS)
-    start = partial(start_enrichment, store=store, provider=logged_answers(spark, data_dir, FIRST_PASS), now=REPLAY_TIME)
+    provider = logged_answers(spark, data_dir, FIRST_PASS)
+    start = partial(start_enrichment, store=store, provider=provider, now=REPLAY_TIME)
     replay_table(read_table(spark, data_dir, "works"), start)
     return companies_with_partner_counts(store.snapshot())
 

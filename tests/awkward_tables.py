@@ -17,20 +17,27 @@ NAMES = (
 ).split()
 
 KEYS = [f"{firm:08d}{branch:04d}99" for firm in range(1, 25) for branch in (1, 2)]
-WORK_IDS = [f"{number:04d}" for number in range(70)] + [None, "", "1", "0001 ", "é", "😀", "￮"]
+WORK_IDS = [f"{number:04d}" for number in range(70)] + [None, "", "1", "0001 ", "é", "😀", "\uffee"]
 DAYS = [
     *("2020-01-01", "2019-12-31", "2021-3-4", "2022/03/04", "2021-03-31", "2024-02-29", "2023-02-29", "9999-12-31"),
-    *(" \t2021-03-04\n", "2021-03-04T9:30 x\ny", "2021-03-04 9:3", "2021-03-04 rev", "2021/03-04", "2021-03-04 "),
+    *(" \t2021-03-04\n", "2021-03-04T9:30 x\ny", "2021-03-04 9:3", "2021-03-04 rev", "2021/03-04", "2021-03-04\u00a0"),
     *("0000-01-01", "0001-01-01", "1582-10-10", "2021", "20210304", "２０２１-03-04", "12021-03-04", "", None),
 ]
 AMOUNTS = ["10", "10.5", "0.00", "999999999999.99", "1234567890123", "1.234", "1,5", "-3", " 4", "5\n", "5.", "", None]
-NUMBERS = ["1500.5", " 7 ", "1e3", "-.5E-1", "+2.", "INF", "-Infinity", "nan", "1,5", "1d", "0x10", "1_0", "", " ", None]
-TEXTS = ["A", "a", "", " x ", "Ação", 'say "hi"', "a;b,c|d\te", "two\nlines", "cr\r", "crlf\r\n.", "\\", "😀", "null", None]
+NUMBERS = [
+    "1500.5", " 7 ", "1e3", "-.5E-1", "+2.", "INF", "-Infinity", "nan", "1,5", "1d", "0x10", "1_0", "", " ", None
+]
+TEXTS = [
+    "A", "a", "", " x ", "Ação", 'say "hi"', "a;b,c|d\te", "two\nlines", "cr\r", "crlf\r\n.", "\\", "😀", "null", None
+]
 PEOPLE = ["ANA LIMA", "Ana Lima", "JOÃO REIS", "JOAO REIS", "MARIA DAS DORES", "MARIA DAS DORS", "", None]
-FIRM_NAMES = ["CONSTRUTORA SOL LTDA", "Construtora Sól Ltda.", "CONSTRUTORA SOL LTD", "OBRAS MAR", "ABC", "AB", "--", None]
+FIRM_NAMES = [
+    "CONSTRUTORA SOL LTDA", "Construtora Sól Ltda.", "CONSTRUTORA SOL LTD", "OBRAS MAR", "ABC", "AB", "--", None
+]
 MOMENTS = [
     *("2025-06-30 23:59:59.999999", "2025-07-01 00:00:00", "2025-07-01T00:00:00", "2018-11-04 00:30:00.5"),
-    *("2025-07-01 24:00:00", "2025-07-01 00:00:00Z", "2025-07-01 00:00:00\n", "2025-07-01", "0000-01-01 00:00:00", None),
+    *("2025-07-01 24:00:00", "2025-07-01 00:00:00Z", "2025-07-01 00:00:00\n", "2025-07-01", "0000-01-01 00:00:00"),
+    None,
 ]
 STATUSES = ["ok", "ok", "ok", "erro", "erro", "nao_encontrado", "OK"]
 START = datetime(2026, 1, 5)
@@ -117,7 +124,14 @@ class _Maker:
         return {
             "nome_socio": self.skewed(PEOPLE),
             "cnpj_cpf_do_socio": self.pick(
-                ["***000001**", f"***{self.random.randrange(40):06d}**", self.pick(KEYS), "9" * 14, KEYS[1] + "\n", None]
+                [
+                    "***000001**",
+                    f"***{self.random.randrange(40):06d}**",
+                    self.pick(KEYS),
+                    "9" * 14,
+                    KEYS[1] + "\n",
+                    None,
+                ]
             ),
             "qualificacao_socio": self.pick(["Sócio", "", None]),
         }
@@ -126,7 +140,10 @@ class _Maker:
         days = [date(2021, 3, 4), date(2021, 3, 5), date(2020, 1, 1), None]
         keys = KEYS + ["123"]
         return self.with_copies(
-            [{"cnpj": self.skewed(keys), **self.partner(), "data_entrada_sociedade": self.pick(days)} for _ in range(110)]
+            [
+                {"cnpj": self.skewed(keys), **self.partner(), "data_entrada_sociedade": self.pick(days)}
+                for _ in range(110)
+            ]
         )
 
     def body(self):
@@ -140,7 +157,9 @@ class _Maker:
             "cep": self.pick(["01310-100", 1310100, "n/a", "", None]),
             "ddd_telefone_1": self.pick(["(11) 5555-0100", " "]),
             "data_inicio_atividade": self.pick(DAYS + [20200101]),
-            "qsa": self.pick([listed, listed + listed[:1] + [{}, 7, None, "x", listed], [], None, 3, {"nome_socio": "X"}]),
+            "qsa": self.pick(
+                [listed, listed + listed[:1] + [{}, 7, None, "x", listed], [], None, 3, {"nome_socio": "X"}]
+            ),
             "observação.x": self.pick([{"qsa": listed}, "null", 1.5, False]),
         }
         text = json.dumps({name: value for name, value in fields.items() if self.random.random() < 0.85})
@@ -162,7 +181,9 @@ class _Maker:
                     "cnpj": key,
                     "pass_no": pass_no,
                     "attempt": attempt,
-                    "responded_at": START + timedelta(minutes=self.random.randrange(400), microseconds=self.pick([0, 1, -1])),
+                    "responded_at": START + timedelta(
+                        minutes=self.random.randrange(400), microseconds=self.pick([0, 1, -1])
+                    ),
                     "latency_ms": self.pick([None, 0, 250, 2**31 - 1]),
                     "http_status": 503 if key in KEYS[4:8] else self.pick(statuses + [200] * 8 * (pass_no == 1)),
                     "retry_after": self.pick(["0", "7", "007", "9" * 30, "1.5", "-1", "٣", "7\n", "", None]),
@@ -204,7 +225,9 @@ class _Maker:
         delimiter, line_end = self.pick(",;\t|"), self.pick(["\n", "\r\n", "\n\n"])
         names = self.random.sample(list(columns), len(columns) - self.pick([0] * 9 + [1]))
         names += self.pick([[], [], ["Nota"], ["Obra"], ["", ""], ["a,b\n;;;;;;;"]])
-        records = [[columns.get(name, lambda: self.pick(TEXTS))() for name in names] for _ in range(self.pick([0, 2, 9]))]
+        records = [
+            [columns.get(name, lambda: self.pick(TEXTS))() for name in names] for _ in range(self.pick([0, 2, 9]))
+        ]
 
         def field(value):
             value = value or ""
@@ -214,15 +237,21 @@ class _Maker:
         text = self.pick(["", "", "\r\n"]) + line_end.join(delimiter.join(map(field, row)) for row in [names, *records])
         text += self.pick(["", line_end])
         if self.random.random() < breakage:
-            text = self.pick(["", "\n\n", text + '\n"open', text + "\nshort", '"a"b' + text, text + '\nx"y"' + delimiter])
-        mark, codec = self.pick([("", "utf-8"), ("﻿", "utf-8"), ("﻿", "utf-16-le"), ("﻿", "utf-16-be"), ("", "cp1252")])
+            text = self.pick(
+                ["", "\n\n", text + '\n"open', text + "\nshort", '"a"b' + text, text + '\nx"y"' + delimiter]
+            )
+        mark, codec = self.pick(
+            [("", "utf-8"), ("\ufeff", "utf-8"), ("\ufeff", "utf-16-le"), ("\ufeff", "utf-16-be"), ("", "cp1252")]
+        )
         return (mark + text).encode(codec, "replace").replace(b"?", self.pick([b"?", b"\x80", b"\x81"]))
 
     def area_columns(self):
         return {"Obra": lambda: self.pick(WORK_IDS[65:]), "Metragem": lambda: self.pick(AMOUNTS)}
 
     def landed_csvs(self):
-        oddities = [b"\xff\xfea\x00\n\x00\x00\xd8b\x00c", b"\xef\xbb\xbfa\n\xe9", b"\xef\xbb\xbf" * 2 + b'a\n""', b"a\nb\xc3"]
+        oddities = [
+            b"\xff\xfea\x00\n\x00\x00\xd8b\x00c", b"\xef\xbb\xbfa\n\xe9", b"\xef\xbb\xbf" * 2 + b'a\n""', b"a\nb\xc3"
+        ]
         contents = [self.csv(self.area_columns(), 0.2) for _ in range(70)] + oddities + [b"\xef\xbb\xbf", b"\xfe\xff"]
         return [
             {"file_id": n, "file_name": "a.csv", "landed_at": START - timedelta(days=n % 3), "content": content}
@@ -235,9 +264,20 @@ class _Maker:
             (self.pick(["obras.csv", "a\\ÓBRAS.CSV"]), self.csv({**works, "NI do responsável": self.owner}, 0.05)),
             (self.pick(["obras_areas.csv", "../Obras - Áreas.csv"]), self.csv(self.area_columns(), 0.05)),
         ]
-        extras = [("d.csv/", ""), ("x.txt", ""), ("2ª via.v1.csv", "a\n1"), ("a／b.csv", "a"), ("--.csv", "a"), members[0]]
-        sound = zip_bytes(*self.random.sample(members, self.pick([1, 2, 2, 2])), *self.random.sample(extras, self.pick([0, 1])))
-        broken = [None, b"", b"<html>", sound[:-9], zip_bytes(), *(tamper(sound, part) for part in ("flags", "checksum", "size"))]
+        extras = [
+            ("d.csv/", ""), ("x.txt", ""), ("2ª via.v1.csv", "a\n1"), ("a／b.csv", "a"), ("--.csv", "a"), members[0]
+        ]
+        sound = zip_bytes(
+            *self.random.sample(members, self.pick([1, 2, 2, 2])), *self.random.sample(extras, self.pick([0, 1]))
+        )
+        broken = [
+            None,
+            b"",
+            b"<html>",
+            sound[:-9],
+            zip_bytes(),
+            *(tamper(sound, part) for part in ("flags", "checksum", "size")),
+        ]
         return self.pick([sound] * 20 + broken)
 
     def landed_archives(self):

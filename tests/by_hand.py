@@ -41,7 +41,7 @@ def decode(content: bytes) -> tuple[str, str]:
     if content[:2] in (b"\xff\xfe", b"\xfe\xff"):
         return "utf-16", content.decode("utf-16", "replace")
     if content.decode("utf-8", "ignore").encode() == content:
-        return "utf-8", content.decode().removeprefix("﻿")
+        return "utf-8", content.decode().removeprefix("\ufeff")
     return "cp1252" if any(0x80 <= byte <= 0x9F for byte in content) else "latin-1", content.decode("cp1252", "replace")
 
 
@@ -97,7 +97,9 @@ def members(content: bytes | None) -> list[Member] | None:
             except (zipfile.BadZipFile, RuntimeError):
                 data = None
             intact = data if data is not None and len(data) == entry.file_size else None
-            found.append(Member(number, entry.filename, slug(entry.filename), entry.file_size, entry.flag_bits % 2 == 1, intact))
+            found.append(
+                Member(number, entry.filename, slug(entry.filename), entry.file_size, entry.flag_bits % 2 == 1, intact)
+            )
     return found
 
 

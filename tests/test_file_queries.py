@@ -1,7 +1,7 @@
 """The queries on archives and CSV files, against single-machine versions that read one file after another."""
 
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -10,7 +10,9 @@ from canteiro.sources.archives import FETCH_FAILURES, ArchiveLimits
 from canteiro.sql_text import expand_sql
 from canteiro.streaming.tables import stream_ingest_archives
 from tests import awkward_tables, by_hand
-from tests.support import assert_matches_sql, assert_rows, table_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of, table_rows
+
+WORK_HEADERS = ["Obra", "Data de registro", "NI do responsável"]
 
 
 @pytest.fixture
@@ -25,7 +27,9 @@ def files(data_dir):
 
 
 def all_members(archives):
-    return [(archive["archive_id"], member) for archive in archives for member in by_hand.members(archive["content"]) or []]
+    return [
+        (archive["archive_id"], member) for archive in archives for member in by_hand.members(archive["content"]) or []
+    ]
 
 
 def test_manifest(spark, data_dir, archives):
@@ -52,7 +56,9 @@ def test_extract(spark, data_dir, archives):
 @pytest.mark.parametrize("sample_bytes", [2**20, 41])
 def test_detect_encoding(spark, data_dir, files, sample_bytes):
     def guess(content):
-        endings = [b""] + [lead + b"\x80" * n for lead in (b"\x80", b"\xa0") for n in range(3) if content[sample_bytes:]]
+        endings = [b""] + [
+            lead + b"\x80" * n for lead in (b"\x80", b"\xa0") for n in range(3) if content[sample_bytes:]
+        ]
         found = {by_hand.decode(content[:sample_bytes] + ending)[0] for ending in endings}
         return next((name for name in ("utf-16", "utf-8") if name in found), "latin-1")
 
@@ -65,7 +71,7 @@ def test_transcode(spark, data_dir, files):
     for file_id, content in files.items():
         encoding, text = by_hand.decode(content)
         written = text.encode()
-        expected.append((file_id, encoding, len(written), hashlib.sha256(written).hexdigest(), text.count("�")))
+        expected.append((file_id, encoding, len(written), hashlib.sha256(written).hexdigest(), text.count("\ufffd")))
     assert_rows(deliveries.transcode_to_utf8(spark, data_dir), expected)
 
 
@@ -98,7 +104,9 @@ def test_last_area_from_files(spark, data_dir, files):
 
 def test_ingest(spark, data_dir, archives):
     expected = [
-        (*key, archive_id, *cell) for key, (archive_id, table) in by_hand.published(archives).items() for cell in table.cells()
+        (*key, archive_id, *cell)
+        for key, (archive_id, table) in by_hand.published(archives).items()
+        for cell in table.cells()
     ]
     assert_rows(ingest.ingest_archives(spark, data_dir), expected)
 
@@ -111,15 +119,18 @@ def test_streaming_ingest(spark, data_dir, archives):
     assert_rows(stream_ingest_archives(spark, data_dir), expected)
 
 
-def test_stale_fallback(spark, data_dir, archives):
-    served, expected = {}, []
+def runs_by_hand(archives):
+    served = {}
     for archive in archives:
         feed, tables = served.setdefault(archive["feed_id"], {}), by_hand.tables_of(archive)
         feed.update(dict.fromkeys(tables, archive["archive_id"]))
         stale = set(by_hand.broken_rules(archive)) & set(FETCH_FAILURES) and {"obras", "obras_areas"} <= set(feed)
         outcome = "refreshed" if tables else "stale" if stale else "failed"
-        expected.append((archive["archive_id"], archive["feed_id"], outcome, feed.get("obras"), feed.get("obras_areas")))
-    assert_rows(ingest.ingest_with_stale_fallback(spark, data_dir), expected)
+        yield archive["archive_id"], archive["feed_id"], outcome, feed.get("obras"), feed.get("obras_areas")
+
+
+def test_stale_fallback(spark, data_dir, archives):
+    assert_rows(ingest.ingest_with_stale_fallback(spark, data_dir), runs_by_hand(archives))
 
 
 def successive(archives, usable):
@@ -135,7 +146,8 @@ def successive(archives, usable):
 
 def test_dump_changes(spark, data_dir, archives):
     expected = []
-    for _, new_id, new, old_id, old in successive(archives, lambda name, table: name == "obras" and "Obra" in table.header):
+    pairs = successive(archives, lambda name, table: name == "obras" and "Obra" in table.header)
+    for _, new_id, new, old_id, old in pairs:
         common = [name for name in new.header if name and name in old.header]
         before, after = (dict(zip(table.column("Obra"), zip(*map(table.column, common)))) for table in (old, new))
         for work in (before.keys() | after.keys()) - {None}:
@@ -159,19 +171,86 @@ def test_schema_drift(spark, data_dir, archives):
 ENRICH_THEN_RETRY = expand_sql("""
 WITH enriched_companies AS (SELECT * EXCLUDE (partner_rows) FROM {{companies_after_enrichment}}),
 enriched_partners AS (FROM partners UNION ALL FROM {{flattened_partners}} SEMI JOIN {{new_company_keys}} USING (cnpj))
-SELECT *, (SELECT count(*) FROM {{kept_works}} w WHERE regexp_replace(owner_id, '[^0-9]', '', 'g') = c.cnpj) AS base_rows
-FROM (WITH companies AS (FROM enriched_companies), partners AS (FROM enriched_partners) FROM {{companies_after_retry}}) c
+SELECT *,
+    (SELECT count(*) FROM {{kept_works}} WHERE regexp_replace(owner_id, '[^0-9]', '', 'g') = c.cnpj) AS base_rows
+FROM (
+    WITH companies AS (FROM enriched_companies), partners AS (FROM enriched_partners)
+    FROM {{companies_after_retry}}) c
 """)
 
 
 def test_all_stages(spark, data_dir, archives, tmp_path):
     tables = {key: table for key, (_, table) in by_hand.published(archives).items()}
+    keyed = {key for key, table in tables.items() if "Obra" in table.header}
     works = [
         {"registered_on": day, "owner_id": owner}
         for (feed, name), table in tables.items()
-        if name == "obras" and "Obra" in table.header and "Obra" in getattr(tables.get((feed, "obras_areas")), "header", [])
+        if name == "obras" and {(feed, "obras"), (feed, "obras_areas")} <= keyed
         for day, owner in zip(table.column("Data de registro"), table.column("NI do responsável"))
     ]
     given = {name: table_rows(data_dir, name) for name in ("companies", "partners", "lookup_responses")}
     unpacked_dir = awkward_tables.write(tmp_path, data_dir, {**given, "works": works})
     assert_matches_sql(stages.run_all_stages(spark, data_dir), unpacked_dir, ENRICH_THEN_RETRY)
+
+
+def test_feed_bases(spark, data_dir, archives, tmp_path):
+    tables, works = {key: table for key, (_, table) in by_hand.published(archives).items()}, []
+    for (feed, name), table in tables.items():
+        areas = tables.get((feed, "obras_areas"))
+        if name == "obras" and areas and "Obra" in areas.header and set(WORK_HEADERS) <= set(table.header):
+            last = {**dict(zip(areas.column("Obra"), areas.column("Metragem"))), None: None}
+            works += [
+                {
+                    "uf": str(feed),
+                    "work_id": work,
+                    "registered_on": day,
+                    "owner_id": owner,
+                    "total_area": last.get(work),
+                }
+                for work, day, owner in zip(*map(table.column, WORK_HEADERS))
+            ]
+    kept = "SELECT uf::BIGINT AS feed_id, work_id, registered_on, owner_id, total_area AS area FROM {{kept_works}}"
+    unpacked_dir = awkward_tables.write(tmp_path, data_dir, {"works": works})
+    assert_matches_sql(stages.build_feed_bases(spark, data_dir), unpacked_dir, expand_sql(kept))
+
+
+def test_refused_archives(spark, data_dir, archives):
+    reasons = defaultdict(set)
+    for archive_id, _, reason in rows_of(ingest.refused_archives(spark, data_dir)):
+        reasons[archive_id].add(reason)
+    for archive in archives:
+        found, rules = reasons[archive["archive_id"]], by_hand.broken_rules(archive)
+        assert bool(found) != bool(by_hand.tables_of(archive))
+        if rules:
+            assert found == set(rules)
+        else:
+            assert ("bad_member" in found) == any(m.content is None for m in by_hand.members(archive["content"]))
+
+
+def test_feed_freshness(spark, data_dir, archives):
+    feeds = defaultdict(list)
+    for archive, (_, feed_id, *run) in zip(archives, runs_by_hand(archives)):
+        feeds[feed_id].append((archive["landed_at"], *run))
+    expected = []
+    for feed_id, runs in feeds.items():
+        landed_at, outcome, works, areas = runs[-1]
+        refreshes = [run[0] for run in runs if run[1] == "refreshed"]
+        last = max(refreshes, default=None)
+        behind = last and (landed_at.date() - last.date()).days
+        together = None if None in (works, areas) else works == areas
+        expected.append((feed_id, len(runs), len(refreshes), outcome, last, behind, together))
+    assert_rows(ingest.feed_freshness(spark, data_dir), expected)
+
+
+def test_repeated_deliveries(spark, sample_dir, tmp_path):
+    landed = by_hand.in_landing_order(table_rows(sample_dir, "landed_csvs"), "file_id")
+    variants = ["a,é\n1,2\n3,\n".encode(), '"a";"é"\r\n1;2\r\n3;""'.encode("utf-16"), "a,é\n3,\n1,2\n".encode()]
+    landed += [{**landed[-1], "file_id": 10**6 + n, "content": content} for n, content in enumerate(variants)]
+    first, expected = {}, []
+    for file in landed:
+        if (table := by_hand.parse(file["content"])) and table.records:
+            if (original := first.setdefault(repr(table[1:]), file["file_id"])) != file["file_id"]:
+                expected.append((file["file_id"], original, len(table.records)))
+    folder = awkward_tables.write(tmp_path, sample_dir, {"landed_csvs": landed})
+    assert (10**6 + 1, 10**6, 2) in expected
+    assert_rows(deliveries.repeated_deliveries(spark, folder), expected)

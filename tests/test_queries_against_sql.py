@@ -48,6 +48,8 @@ STATEMENTS = {
     ownership.ownership_chains: read_sql("holding_chains"),
     ownership.companies_sharing_partners: read_sql("firm_pairs"),
     ownership.linked_work_roots: read_sql("work_roots"),
+    ownership.site_totals: read_sql("site_totals"),
+    merges.standing_history: read_sql("standing_changes"),
     tables.stream_enrich_new: read_sql("companies_after_enrichment"),
     tables.stream_maintain_base: read_sql("base_rows"),
     tables.stream_upsert_companies: read_sql("most_recent_companies", "streaming"),
