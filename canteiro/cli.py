@@ -90,7 +90,6 @@ def _settings(options: Namespace) -> Settings:
         layout=DumpLayout(*(getattr(options, field.name) for field in fields(DumpLayout))),
         limits=ArchiveLimits(options.max_bytes, options.max_unpacked_bytes),
         allow_stale=options.allow_stale,
-        strict=True,
         first_attempts=options.first_attempts,
         retry_attempts=options.retry_attempts,
         batch_size=options.keys_per_commit,
@@ -102,7 +101,8 @@ def _archives(spark: SparkSession, options: Namespace) -> DataFrame | None:
     if options.download:
         mirrors = [(feed, urls) for feed, *urls in options.download]
         feeds = spark.createDataFrame(mirrors, "feed_id string, urls array<string>")
-        return download_archives(feeds, new_folder(spark, "downloads"), DownloadPolicy(options.download_attempts))
+        policy = DownloadPolicy(attempts=options.download_attempts, max_bytes=options.max_bytes)
+        return download_archives(feeds, new_folder(spark, "downloads"), policy)
     if not FileSystem(spark, options.archives).exists(options.archives):
         return None
     landed = archives_in_folder(spark, options.archives)

@@ -6,7 +6,7 @@ and the cast only decides whether the day exists. Nothing depends on the session
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,9 +49,3 @@ def epoch_micros(moment: Column | str) -> Column:
 def from_epoch_micros(micros: Column) -> Column:
     """The timestamp without zone that lies so many microseconds after 1970."""
     return F.timestamp_add("MICROSECOND", micros, stamp_utc(_EPOCH))
-
-
-def floor_time(moment: Column | str, step: timedelta) -> Column:
-    """The start of the stretch of ``step``, counted from 1970, in which a timestamp without zone lies."""
-    micros = epoch_micros(moment)
-    return from_epoch_micros(micros - F.pmod(micros, F.lit(step // timedelta.resolution)))

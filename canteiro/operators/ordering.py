@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canteiro.operators.skew import is_small
+from canteiro.operators.sizing import is_small
 from canteiro.scratch import materialize
 
 

@@ -5,31 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canteiro.arguments import require_one_of
 from canteiro.functions.names import named
-
-# Below this many bytes of input, no key can overload a task and measuring skew would only cost time.
-SMALL_INPUT_SETTING = "spark.canteiro.smallInputBytes"
-SMALL_INPUT_BYTES = 4 * 2**20
+from canteiro.operators.sizing import is_small, shuffle_partitions, task_count, will_broadcast
 
 _HOT_KEY_CANDIDATES = 1_000
 _SKETCH_SIZE = 20_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads adds up to less than a fraction of one task's share."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size())) < limit
-
-
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would fill more than half an average shuffle partition on their own.
 
@@ -54,7 +40,7 @@ def join_spread(
     Adaptive execution does not split a skewed partition when the other side comes straight out of an
     aggregation, which is the usual case here. So hot keys are salted, and only their ``lookup`` rows are
     replicated. The salt is the number of the partition a row comes from: it separates even identical rows, and a
-    recomputed task assigns it the same way. Whether to broadcast is left to Spark's own size check.
+    recomputed task assigns it the same way. A ``lookup`` that Spark will broadcast needs none of this.
 
     ``keyed_like`` is a cheaper frame with the same distribution of keys, to measure instead of ``rows``.
     The result has the columns of ``rows`` in their order, then the other columns of ``lookup``.
@@ -64,7 +50,7 @@ def join_spread(
     added = [name for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
     columns = [named(name) for name in rows.columns + added]
     measured = rows if keyed_like is None else keyed_like
-    hot = [] if is_small(measured) else hot_key_hashes(measured, keys)
+    hot = [] if is_small(measured) or will_broadcast(lookup) else hot_key_hashes(measured, keys)
     if hot:
         typed_keys = [named(key).cast(rows.schema[key].dataType) for key in keys]
         ways = F.when(F.xxhash64(*typed_keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
@@ -101,5 +87,5 @@ def join_tiled(
     right = right.withColumn("_column", F.pmod(F.xxhash64(right_id), tiles)).withColumn("_row", every_tile)
     square = [*keys, "_row", "_column"]
     right = right.drop(*(name for name in left.columns if name not in square))
-    spread = left.repartition(shuffle_partitions(left.sparkSession), *square)
+    spread = left.repartition(task_count(left), *square)
     return spread.hint("merge").join(right, square).drop("_row", "_column")

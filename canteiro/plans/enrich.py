@@ -190,11 +190,10 @@ def retry_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir, *TARGETS)
     failed = _failed_keys(store.snapshot())
     responses = read_table(spark, data_dir, "lookup_responses")
-    # One number per retry run that was ever made.
-    passes = sorted(responses.where(F.col("pass_no") >= RETRY_PASS).agg(F.collect_set("pass_no")).first()[0])
+    passes = _passes_to_run(responses, failed)
     history = retry_in_passes(store, (recorded_provider(responses, n) for n in passes), now=REPLAY_TIME)
 
-    # Every pass before a key's last one failed, so a pass that the log lacks just adds a full budget of calls.
+    # Every pass before a key's last one failed, so a pass that was skipped just adds a full budget of calls.
     unspent = RETRY_ATTEMPTS - F.coalesce("decided_by", F.lit(RETRY_ATTEMPTS))
     taken = [failed.select("cnpj", F.lit(0).alias("passes"), F.lit(0).alias("unspent"))]
     for pass_no, outcomes in zip(passes, history):
@@ -205,6 +204,14 @@ def retry_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.select("cnpj", "status_consulta", "razao_social", "partner_rows").join(effort, KEY)
 
 
+def _passes_to_run(responses: DataFrame, failed: DataFrame) -> list[int]:
+    """The numbers of the logged retry passes that concern a ``failed`` key, and of the last one."""
+    retries = responses.where(F.col("pass_no") >= RETRY_PASS).select("cnpj", "pass_no")
+    concerned = join_spread(retries, failed, KEY, "left_semi").select("pass_no")
+    numbers = concerned.union(retries.agg(F.max("pass_no"))).dropna().distinct()
+    return sorted(row.pass_no for row in numbers.collect())
+
+
 def _failed_keys(snapshot: Snapshot) -> DataFrame:
     return filter_status(snapshot.read("companies"), FAILED).select("cnpj")
 

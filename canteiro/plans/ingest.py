@@ -19,7 +19,7 @@ import logging
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.functions.names import unique_names
@@ -51,8 +51,6 @@ class StagedArchives:
 
     runs: DataFrame
     load: CsvLoad
-    archives: int
-    refused: int
 
 
 @dataclass(frozen=True)
@@ -64,24 +62,20 @@ class IngestReport:
 
 def stage_archives(archives: DataFrame, limits: ArchiveLimits = ArchiveLimits()) -> StagedArchives:
     """Validate every archive, unpack those that pass, and refuse any with a damaged or malformed member."""
-    entries = materialize(list_entries(archives), "archive-entries")
-    verdicts = materialize(validate_archives(entries, limits), "archive-verdicts")
+    verdicts = materialize(validate_archives(list_entries(archives), limits), "archive-verdicts")
     stopped = verdicts.where(F.size("rules") > 0).select("archive_id")
     blocks = stage_blocks(member_blocks(archives.join(stopped, "archive_id", "left_anti")))
 
-    names = entries.select(*_MEMBER_KEY, "feed_id", "landed_at", "table_name")
+    archive = ["archive_id", "feed_id", "landed_at"]
+    names = verdicts.select(*archive, F.inline("members"))
     members = materialize(describe_files(blocks, _MEMBER_KEY).join(names, _MEMBER_KEY), "archive-members")
-    contents = members.groupBy("archive_id").agg(
-        F.sort_array(F.collect_set("fault")).alias("faults"), F.sort_array(F.collect_set("table_name")).alias("tables")
+    faults = members.where(F.col("fault").isNotNull()).groupBy("archive_id").agg(F.collect_set("fault").alias("faults"))
+    reasons = F.coalesce(F.sort_array("faults"), "rules")
+    tables = F.when(F.size(reasons) == 0, F.sort_array("members.table_name"))
+    runs = verdicts.join(faults, "archive_id", "left").select(
+        *archive, reasons.alias("reasons"), tables.alias("tables")
     )
-    runs = (
-        verdicts.join(contents, "archive_id", "left")
-        .select("archive_id", "feed_id", "landed_at", F.coalesce("faults", "rules").alias("reasons"), "tables")
-        .withColumn("tables", F.when(~_is_refused(), F.col("tables")))
-    )
-    runs, counts = materialize_measuring(runs, "archive-runs", archives=F.count("*"), refused=F.count_if(_is_refused()))
-    good = members.join(runs.where(_is_refused()).select("archive_id"), "archive_id", "left_anti")
-    return StagedArchives(runs, CsvLoad(_MEMBER_KEY, blocks, good), **counts)
+    return StagedArchives(runs, CsvLoad(_MEMBER_KEY, blocks, members.join(faults, "archive_id", "left_anti")))
 
 
 def publish_archives(store: Store, staged: StagedArchives) -> IngestReport:
@@ -95,13 +89,15 @@ def publish_archives(store: Store, staged: StagedArchives) -> IngestReport:
     else:
         newest = last_per_key(staged.load.files, TABLE_KEY, LANDING_ORDER)
     newest, counts = materialize_measuring(newest, "newest-members", tables_loaded=F.count("*"))
-    changes = {"archive_runs": Delta(staged.runs, ["archive_id"])}
+    seen = Observation()
+    runs = staged.runs.observe(seen, F.count("*").alias("archives"), F.count_if(_is_refused()).alias("refused"))
+    changes = {"archive_runs": Delta(runs, ["archive_id"])}
     if counts["tables_loaded"] or "raw_tables" not in before:
         records = staged.load.records(newest).select(*TABLE_KEY, "record_no", "cells")
         changes["raw_records"] = Delta(records, TABLE_KEY, drops=newest)
         changes["raw_tables"] = Delta(newest.select(*TABLE_KEY, *LANDING_ORDER, "header"), TABLE_KEY)
     store.publish(changes, before)
-    report = IngestReport(staged.archives, staged.refused, **counts)
+    report = IngestReport(**seen.get, **counts)
     log.info("loaded %d tables from %d archives", report.tables_loaded, report.archives)
     if report.refused:
         log.warning("refused %d archives; table archive_runs of %s has the reasons", report.refused, store.root)

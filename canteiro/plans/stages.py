@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
@@ -15,6 +16,7 @@ from canteiro.arguments import require_at_least, require_one_of
 from canteiro.functions.identifiers import strip_non_digits
 from canteiro.functions.names import unique_names
 from canteiro.operators.lookups import FIRST_ATTEMPTS, RETRY_ATTEMPTS
+from canteiro.operators.merge import union_all
 from canteiro.operators.register import CUTOFF
 from canteiro.operators.skew import join_spread
 from canteiro.plans.base import base_rows
@@ -70,15 +72,15 @@ class DumpLayout:
 class Settings:
     """How a run behaves.
 
-    ``allow_stale`` lets it go on with the previous raw load when the source is down. With ``strict``, it stops if
-    the newest archive of any feed failed; otherwise such archives are only reported.
+    ``allow_stale`` lets it go on with the previous raw load when the source is down. A ``strict`` run stops if
+    the newest archive of any feed failed; otherwise such archives are only reported, and the other feeds go on.
     """
 
     cutoff: date = CUTOFF
     layout: DumpLayout = DumpLayout()
     limits: ArchiveLimits = ArchiveLimits()
     allow_stale: bool = False
-    strict: bool = False
+    strict: bool = True
     first_attempts: int = FIRST_ATTEMPTS
     retry_attempts: int = RETRY_ATTEMPTS
     batch_size: int | None = None
@@ -191,9 +193,14 @@ def read_feed_base(snapshot: Snapshot, feed_id: Any, layout: DumpLayout = DumpLa
     return snapshot.read("base").where(F.col("feed_id") == feed_id).select(*cells).toDF(*names)
 
 
-def run_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    """A run's counts as a table of ``metric`` and ``total``."""
-    return spark.createDataFrame(pa.table({"metric": list(counts), "total": list(counts.values())}))
+def run_counts(snapshot: Snapshot, counts: Mapping[str, int]) -> DataFrame:
+    """A run's ``counts`` and the sizes of the tables that it left, as rows of ``metric`` and ``total``."""
+    reported = snapshot.spark.createDataFrame(pa.table({"metric": list(counts), "total": list(counts.values())}))
+    sizes = [
+        snapshot.read(table).select(F.lit(metric).alias("metric"), F.count("*").alias("total"))
+        for metric, table in (("company_rows", "companies"), ("partner_rows", "partners"))
+    ]
+    return union_all([reported, *sizes])
 
 
 def build_feed_bases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +216,7 @@ def build_feed_bases(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from landed archives to enriched tables, and return the companies with their partner and base row counts."""
     store = working_store(spark, data_dir, *TARGETS)
-    _replay(store, data_dir, read_table(spark, data_dir, "landed_archives"), Settings(now=REPLAY_TIME))
+    _replay(store, data_dir, read_table(spark, data_dir, "landed_archives"), Settings(strict=False, now=REPLAY_TIME))
     final = store.snapshot()
     owned = final.read("base").groupBy(strip_non_digits("owner_id").alias("cnpj")).agg(F.count("*").alias("base_rows"))
     return companies_with_partner_counts(final).join(owned, "cnpj", "left").fillna(0, ["base_rows"])
@@ -219,9 +226,7 @@ def run_all_on_stale_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage on the previous raw load while the source is down, and return the run's counts."""
     store = working_store(spark, data_dir, "works", "work_areas", *TARGETS)
     counts = _replay(store, data_dir, None, Settings(allow_stale=True, now=REPLAY_TIME))
-    final = store.snapshot()
-    sizes = {"company_rows": final.read("companies").count(), "partner_rows": final.read("partners").count()}
-    return run_counts(spark, counts | sizes)
+    return run_counts(store.snapshot(), counts)
 
 
 def _replay(store: Store, data_dir: str, archives: DataFrame | None, settings: Settings) -> dict[str, int]:

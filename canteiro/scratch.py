@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from canteiro.sources.filesystem import FileSystem
+from canteiro.sources.filesystem import FreshFolder, exactly
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -35,26 +34,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fully qualified path, not yet created, that nothing else uses."""
-    path = f"{_scope.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-    return FileSystem(spark, path).location
+    return FreshFolder(spark, _scope.get() or shared_root(spark), label).location
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the working folders made inside the block when it ends, so that long runs leave nothing behind."""
-    folder = new_folder(spark, "scope")
-    token = _scope.set(folder)
+    folder = FreshFolder(spark, _scope.get() or shared_root(spark), "scope")
+    token = _scope.set(folder.location)
     try:
         yield
     finally:
         _scope.reset(token)
-        FileSystem(spark, folder).delete(folder)
+        folder.discard()
 
 
 def write_and_read(rows: DataFrame, path: str, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Write ``rows`` to a path that must not exist and return a scan of the written table."""
     rows.write.options(**(options or {})).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(exactly(path))
 
 
 def materialize(rows: DataFrame, label: str, options: Mapping[str, Any] | None = None) -> DataFrame:

@@ -7,16 +7,16 @@ whether it is sound, and the blocks of the sound ones are then split into record
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from canteiro.functions.csv_text import is_well_formed, pick_delimiter, split_fields, split_records
 from canteiro.functions.encodings import decode_text, has_cp1252_bytes, is_utf8, name_encoding
 from canteiro.operators.skew import join_spread
-from canteiro.scratch import materialize, materialize_measuring
+from canteiro.scratch import materialize, new_folder, write_and_read
 from canteiro.sources.csv_blocks import BLOCK_COLUMNS, file_blocks
 from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces
 
@@ -64,7 +64,7 @@ class CsvLoad:
 def load_csv(files: DataFrame, keys: Sequence[str]) -> CsvLoad:
     """Stage and judge ``files``, which hold their bytes in ``content`` or point to them with ``path``."""
 
-    def cut(file: Record):
+    def cut(file: Record) -> Iterator[Record]:
         with open_file(file) as stream:
             yield from file_blocks(read_pieces(stream))
 
@@ -77,11 +77,11 @@ def stage_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def judge_files(blocks: DataFrame, keys: Sequence[str]) -> CsvLoad:
-    """Write the load report for staged ``blocks``."""
-    report, seen = materialize_measuring(
-        describe_files(blocks, keys), "csv-report", files=F.count("*"), malformed=F.count("fault")
-    )
-    log.log(logging.WARNING if seen["malformed"] else logging.INFO, "%(malformed)d of %(files)d files malformed", seen)
+    """Write the load report for staged ``blocks``, and log where it lies if it names any malformed file."""
+    path, seen = new_folder(blocks.sparkSession, "csv-report"), Observation()
+    report = write_and_read(describe_files(blocks, keys).observe(seen, F.count("fault").alias("malformed")), path)
+    if seen.get["malformed"]:
+        log.warning("%d malformed files; %s lists each with its fault", seen.get["malformed"], path)
     return CsvLoad(keys, blocks, report)
 
 

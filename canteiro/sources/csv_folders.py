@@ -18,7 +18,7 @@ from canteiro.arguments import require_at_least
 from canteiro.functions.names import unique_names
 from canteiro.operators.merge import union_all
 from canteiro.operators.ordering import number_rows
-from canteiro.operators.skew import shuffle_partitions
+from canteiro.operators.sizing import task_count
 from canteiro.sources.csv_blocks import (
     BLOCK_COLUMNS,
     UTF16_CODECS,
@@ -54,7 +54,7 @@ def read_csv_folders(
     files = union_all(
         [listing.load(str(path)).select(F.lit(name).alias("table"), "path", "length") for name, path in folders.items()]
     )
-    ranges = _record_ranges(number_rows(files, ["table", "path"], "file_no"), range_bytes - range_bytes % 2)
+    ranges = _record_ranges(files, range_bytes - range_bytes % 2)
     load = judge_files(stage_blocks(expand_rows(ranges, _range_blocks, BLOCK_COLUMNS, _KEYS)), _KEYS)
     malformed = load.malformed_files().first()
     if malformed:
@@ -63,10 +63,11 @@ def read_csv_folders(
 
 
 def _record_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    """Byte ranges ``start`` to ``end`` that cover each file and begin at a record."""
-    tasks = shuffle_partitions(files.sparkSession)
+    """Byte ranges ``start`` to ``end`` that cover each file and begin at a record. ``file_no`` follows the names."""
+    tasks = task_count(files)
     offsets = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
-    even = files.withColumns({"offset": F.explode(offsets), "size": F.lit(range_bytes)})
+    numbered = number_rows(files, ["table", "path"], "file_no")
+    even = numbered.withColumns({"offset": F.explode(offsets), "size": F.lit(range_bytes)})
     counted = expand_rows(
         even.repartition(tasks, "file_no", "offset"),
         _count_quotes,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -24,12 +25,16 @@ from canteiro.sources.task_io import Record, expand_rows, read_pieces, write_fil
 
 @dataclass(frozen=True)
 class DownloadPolicy:
-    """Tries per feed, downloads at a time, and how long a silent connection and a wait between tries may last."""
+    """Tries per feed, downloads at a time, and how long a silent connection and a wait between tries may last.
+
+    A transfer ends as soon as it exceeds ``max_bytes``, unless that is 0.
+    """
 
     attempts: int = 3
     parallelism: int = 8
     timeout_seconds: float = 300.0
     max_wait_seconds: float = 10.0
+    max_bytes: int = 0
     sleep: Callable[[float], Any] = time.sleep
 
     def __post_init__(self) -> None:
@@ -49,7 +54,7 @@ def download_archives(feeds: DataFrame, folder: str, policy: DownloadPolicy = Do
         for failures, url in zip(range(policy.attempts), cycle(feed["urls"] or ())):
             if failures:
                 policy.sleep(min(2**failures / 2, policy.max_wait_seconds))
-            landed = _transfer(url, f"{folder}/archive-{feed['archive_id']}.zip", policy.timeout_seconds)
+            landed = _transfer(url, f"{folder}/archive-{feed['archive_id']}.zip", policy)
             if not landed["error"]:
                 break
         yield landed
@@ -65,11 +70,11 @@ def download_archives(feeds: DataFrame, folder: str, policy: DownloadPolicy = Do
     return materialize(archives, "downloads")
 
 
-def _transfer(url: str, path: str, timeout: float) -> Record:
+def _transfer(url: str, path: str, policy: DownloadPolicy) -> Record:
     try:
-        with urlopen(Request(url, headers={"User-Agent": "canteiro"}), timeout=timeout) as response:
+        with urlopen(Request(url, headers={"User-Agent": "canteiro"}), timeout=policy.timeout_seconds) as response:
             length = response.headers.get("Content-Length", "")
-            size, _ = write_file(path, read_pieces(response))
+            size, _ = write_file(path, read_pieces(response, (policy.max_bytes or math.inf) + 1))
     except (OSError, HTTPException) as error:
         return {"error": repr(error)}
     landed = {"path": path, "announced_bytes": int(length) if length.isdecimal() else None}

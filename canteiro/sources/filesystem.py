@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,5 +63,12 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+
+class FreshFolder(FileSystem):
+    """A folder under ``parent`` with a name that nothing else has. It is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        self._fs.delete(self._path(self.location), True)

@@ -5,21 +5,26 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
-from urllib.parse import quote, urlsplit, urlunsplit
+from urllib.parse import quote, urljoin, urlsplit, urlunsplit
 
 from canteiro.sources.fetch import Answer, Call
 
 _CONNECTIONS = {"http": HTTPConnection, "https": HTTPSConnection}
+_REDIRECTS = (301, 302, 303, 307, 308)
+_MAX_REDIRECTS = 5
 
 
 @dataclass
 class HttpLookup:
-    """GET ``url_template`` with ``{cnpj}`` filled in. Each task keeps one connection alive across its calls."""
+    """GET ``url_template`` with ``{cnpj}`` filled in. Each task keeps one connection alive across its calls.
+
+    Redirects are followed within the same server only, so that ``headers`` with credentials go nowhere else.
+    """
 
     url_template: str
     connect_timeout: float = 5.0
     read_timeout: float = 20.0
-    headers: Mapping[str, str] = field(default_factory=lambda: {"Accept": "application/json", "User-Agent": "canteiro"})
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     _connection: HTTPConnection | None = field(default=None, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
@@ -33,33 +38,41 @@ class HttpLookup:
         return {**vars(self), "_connection": None}
 
     def __call__(self, call: Call) -> Answer:
-        """The service's answer, or a transport failure.
+        """The service's answer, or a transport failure."""
+        url = self.url_template.replace("{cnpj}", quote(call.cnpj, safe=""))
+        for _ in range(_MAX_REDIRECTS + 1):
+            answer, location = self._get(url)
+            if answer.http_status not in _REDIRECTS or urlsplit(location)[:2] != urlsplit(url)[:2]:
+                return answer
+            url = location
+        return Answer()
+
+    def connect(self) -> HTTPConnection:
+        """Open a connection. Override this for proxies or client certificates."""
+        url = urlsplit(self.url_template)
+        connection = _CONNECTIONS[url.scheme](url.netloc, timeout=self.connect_timeout)
+        connection.connect()
+        connection.sock.settimeout(self.read_timeout)
+        return connection
+
+    def _get(self, url: str) -> tuple[Answer, str]:
+        """One exchange, and the address that its answer points on to.
 
-        Servers drop idle connections, for instance during a backoff. That is no fault of the call, which is then
+        Servers drop idle connections, for instance during a backoff. That is no fault of the request, which is then
         sent once more on a new connection.
         """
+        parts = urlsplit(url)
+        target = urlunsplit(("", "", parts.path or "/", parts.query, ""))
         reused = self._connection is not None and self._connection.sock is not None
         try:
             if not reused:
                 self._connection = self.connect()
-            return self._exchange(call)
+            self._connection.request("GET", target, headers={"User-Agent": "canteiro", **self.headers})
+            with self._connection.getresponse() as response:
+                body = response.read().decode("utf-8-sig", "replace")
         except (OSError, HTTPException) as error:
             if self._connection:
                 self._connection.close()
-            return self(call) if reused and isinstance(error, ConnectionError) else Answer()
-
-    def connect(self) -> HTTPConnection:
-        """Open a connection. Override this for proxies or client certificates."""
-        url = urlsplit(self.url_template)
-        connection = _CONNECTIONS[url.scheme](url.netloc, timeout=self.connect_timeout)
-        connection.connect()
-        connection.sock.settimeout(self.read_timeout)
-        return connection
-
-    def _exchange(self, call: Call) -> Answer:
-        url = urlsplit(self.url_template.replace("{cnpj}", quote(call.cnpj, safe="")))
-        target = urlunsplit(("", "", url.path or "/", url.query, ""))
-        self._connection.request("GET", target, headers=dict(self.headers))
-        with self._connection.getresponse() as response:
-            body = response.read().decode("utf-8-sig", "replace")
-            return Answer(response.status, body, response.getheader("Retry-After"))
+            return self._get(url) if reused and isinstance(error, ConnectionError) else (Answer(), url)
+        answer = Answer(response.status, body, response.getheader("Retry-After"))
+        return answer, urljoin(url, response.getheader("Location", ""))

@@ -3,16 +3,15 @@
 A publish writes to a folder of its own and then renames one small manifest into place. Until that rename no
 reader sees any of it, and what was published before is never modified::
 
-    <root>/data/<publish id>/<n>/part-*.parquet
+    <root>/data/v7-<random>/<n>/part-*.parquet
     <root>/versions/0000000007.json
 
-The rename must be atomic, and one writer is expected at a time. A writer that finds its version taken fails.
+One writer is expected at a time. A writer that finds its version taken fails.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canteiro.operators.merge import Delta, combine_deltas
-from canteiro.sources.filesystem import FileSystem, exactly
+from canteiro.sources.filesystem import FileSystem, FreshFolder, exactly
 
 # This many deltas are folded into one, as are this many folded ones, and so on. The parts to read and the times a row
 # is rewritten then both grow only with the logarithm of the number of publishes.
@@ -109,22 +108,23 @@ class Store:
         """
         after = after or self.snapshot()
         version = after.version + 1
-        staging = f"{self.root}/data/{uuid.uuid4().hex}"
-        manifest = f"{staging}/manifest.json"
+        staging = FreshFolder(self.spark, f"{self.root}/data", f"v{version}")
+        manifest = f"{staging.location}/manifest.json"
         tables = dict(after.tables)
         try:
             for number, (name, change) in enumerate(changes.items()):
-                tables[name] = {**self._stage(after, name, change, f"{staging}/{number}"), "version": version}
+                staged = self.stage_table(after, name, change, f"{staging.location}/{number}")
+                tables[name] = {**staged, "version": version}
             self._files.write_text(manifest, json.dumps({"version": version, "tables": tables}))
             self._files.make_folder(f"{self.root}/versions")
         except BaseException:
-            self._files.delete(staging)
+            staging.discard()
             raise
         # Any other error may have come after the rename took effect, so the staged data then has to stay.
         try:
             self._files.rename(manifest, f"{self.root}/versions/{version:010d}.json")
         except FileExistsError as taken:
-            self._files.delete(staging)
+            staging.discard()
             raise ConcurrentPublish(f"version {version} of {self.root} already exists") from taken
         return Snapshot(self.spark, version, tables)
 
@@ -156,8 +156,8 @@ class Store:
         used = {part["rows"].rpartition("/")[0] for part in parts}
         return [folder for folder in self._files.matches(f"{exactly(self.root)}/data/*") if folder not in used]
 
-    def _stage(self, after: Snapshot, name: str, change: Change, path: str) -> dict[str, Any]:
-        """Write one table's change and return its new manifest entry."""
+    def stage_table(self, after: Snapshot, name: str, change: Change, path: str) -> dict[str, Any]:
+        """The step of a publish that writes one table's change, unseen, and returns its new manifest entry."""
         if isinstance(change, StructType) and name in after:
             present = after.schema(name)
             widened = StructType([*present, *(column for column in change if column.name not in present.names)])

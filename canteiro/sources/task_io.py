@@ -82,6 +82,11 @@ def read_pieces(stream: BinaryIO, limit: float = float("inf"), piece_bytes: int
         yield piece
 
 
+def path_in(folder: str, name: str) -> str:
+    """Where a file belongs under ``folder``: in one of 4,096 subfolders, since directories hold only so many."""
+    return f"{folder}/{hashlib.sha256(name.encode()).hexdigest()[:3]}/{quote(name, safe='')}"
+
+
 def write_file(target: str, pieces: Iterable[bytes]) -> tuple[int, str]:
     """Write a file and return its stored length and SHA-256.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Iterator
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from canteiro.functions.encodings import source_encoding
 from canteiro.scratch import materialize
 from canteiro.sources.filesystem import FileSystem
-from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces, write_file
+from canteiro.sources.task_io import Record, expand_rows, open_file, path_in, read_pieces, write_file
 
 
 def transcode_files(files: DataFrame, folder: str, key: str = "file_id") -> DataFrame:
@@ -32,7 +31,7 @@ def transcode_files(files: DataFrame, folder: str, key: str = "file_id") -> Data
                 replaced += text.count("\N{REPLACEMENT CHARACTER}")
                 yield text.encode()
 
-        path = f"{folder}/file-{quote(str(file[key]), safe='')}.csv"
+        path = path_in(folder, f"file-{file[key]}.csv")
         size, digest = write_file(path, pieces())
         yield {"utf8_bytes": size, "sha256": digest, "replaced": replaced, "path": path}
 

@@ -1,7 +1,8 @@
 """Streams that watch the lookup service's answers.
 
-These are stateful aggregations whose changed rows are upserted into the store. No answer is ever too late, so there is
-no watermark, and state is kept for as long as the checkpoint is.
+These are stateful aggregations whose changed rows are upserted into the store. By default no answer is ever too late,
+so state is kept for as long as the checkpoint is. A standing monitor should be given a ``horizon``: it then forgets
+what lies further back than that, and ignores answers that come later.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from canteiro.arguments import require_at_least
-from canteiro.functions.dates import epoch_micros, floor_time
+from canteiro.functions.dates import epoch_micros, from_epoch_micros
 from canteiro.functions.responses import RETRYABLE_STATUSES, THROTTLED_STATUS
 from canteiro.operators.lookups import FIRST_ATTEMPTS, RETRY_ATTEMPTS, with_verdicts
 from canteiro.operators.merge import Delta
@@ -31,6 +32,8 @@ from canteiro.streaming.runner import CATCH_UP, Trigger, replay_table, start_bat
 HEALTH_WINDOW = timedelta(minutes=15)
 OUTAGE_GAP = timedelta(seconds=60)
 
+_SLOT = ["kind", "window_start"]
+
 
 def start_outcome_tracking(
     responses: DataFrame, checkpoint: str, store: Store, trigger: Trigger = CATCH_UP
@@ -62,12 +65,17 @@ def start_outcome_tracking(
 
 
 def start_health_monitor(
-    responses: DataFrame, checkpoint: str, store: Store, window: timedelta = HEALTH_WINDOW, trigger: Trigger = CATCH_UP
+    responses: DataFrame,
+    checkpoint: str,
+    store: Store,
+    window: timedelta = HEALTH_WINDOW,
+    horizon: timedelta | None = None,
+    trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table ``lookup_health``: calls, throttling, failures and latency per window of time."""
     status = F.col("http_status")
-    calls = _each_call_once(responses.select(*CALL_KEY, "responded_at", status, "latency_ms"))
-    figures = calls.groupBy(floor_time("responded_at", window).alias("window_start")).agg(
+    calls = _windowed_calls(responses.select(*CALL_KEY, "responded_at", status, "latency_ms"), window, horizon)
+    figures = calls.groupBy("window").agg(
         F.count("*").alias("calls"),
         F.count_if(status.isin(200, 404)).alias("answered"),
         F.count_if(status == THROTTLED_STATUS).alias("throttled"),
@@ -76,11 +84,16 @@ def start_health_monitor(
         F.avg("latency_ms").alias("mean_latency_ms"),
         F.max("latency_ms").alias("max_latency_ms"),
     )
-    return _upsert_stream(figures, store, "lookup_health", ["window_start"], checkpoint, trigger)
+    return _upsert_stream(_named_by_start(figures), store, "lookup_health", ["window_start"], checkpoint, trigger)
 
 
 def start_outage_monitor(
-    responses: DataFrame, checkpoint: str, store: Store, gap: timedelta = OUTAGE_GAP, trigger: Trigger = CATCH_UP
+    responses: DataFrame,
+    checkpoint: str,
+    store: Store,
+    gap: timedelta = OUTAGE_GAP,
+    horizon: timedelta | None = None,
+    trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table ``failure_slots``, which :func:`outage_spans` reads: failed calls per kind, key and slot of time.
 
@@ -89,27 +102,26 @@ def start_outage_monitor(
     """
     require_at_least(0, gap=gap.total_seconds())
     status = F.col("http_status")
-    kind = F.when(status == THROTTLED_STATUS, "throttled").otherwise("failing")
+    kind = F.when(status == THROTTLED_STATUS, "throttled").otherwise("failing").alias("kind")
     failures = responses.where(status.isNull() | status.isin(*RETRYABLE_STATUSES))
-    calls = _each_call_once(failures.select(*CALL_KEY, "responded_at", kind.alias("kind")))
-    slot = floor_time("responded_at", max(gap, timedelta.resolution))
-    slots = calls.groupBy("kind", slot.alias("slot"), "cnpj").agg(
+    calls = _windowed_calls(failures.select(*CALL_KEY, "responded_at", kind), max(gap, timedelta.resolution), horizon)
+    slots = calls.groupBy("window", "kind", "cnpj").agg(
         F.min("responded_at").alias("started_at"), F.max("responded_at").alias("ended_at"), F.count("*").alias("calls")
     )
-    return _upsert_stream(slots, store, "failure_slots", ["kind", "slot", "cnpj"], checkpoint, trigger)
+    return _upsert_stream(_named_by_start(slots), store, "failure_slots", [*_SLOT, "cnpj"], checkpoint, trigger)
 
 
 def outage_spans(failure_slots: DataFrame, gap: timedelta = OUTAGE_GAP) -> DataFrame:
     """Join slots into spans, which a silence longer than ``gap`` ends. It must be at least the monitor's gap."""
     extent = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
-    slots = failure_slots.groupBy("kind", "slot").agg(*extent)
-    slots = with_previous(slots, ["kind"], ["slot"], {"last_call": F.col("ended_at")})
+    slots = failure_slots.groupBy(*_SLOT).agg(*extent)
+    slots = with_previous(slots, ["kind"], ["window_start"], {"last_call": F.col("ended_at")})
     silence = epoch_micros("started_at") - epoch_micros("last_call")
-    opens = F.when(silence.isNull() | (silence > gap // timedelta.resolution), F.col("slot"))
-    slots = with_previous(slots, ["kind"], ["slot"], {"open_span": opens})
-    spans = slots.select("kind", "slot", F.coalesce(opens, "open_span").alias("span"))
+    opens = F.when(silence.isNull() | (silence > gap // timedelta.resolution), F.col("window_start"))
+    slots = with_previous(slots, ["kind"], ["window_start"], {"open_span": opens})
+    spans = slots.select(*_SLOT, F.coalesce(opens, "open_span").alias("span"))
     return (
-        join_spread(failure_slots, spans, ["kind", "slot"], "inner")
+        join_spread(failure_slots, spans, _SLOT, "inner")
         .groupBy("kind", "span")
         .agg(*extent, F.sum("calls").alias("calls"), F.count_distinct("cnpj").alias("companies"))
         .drop("span")
@@ -132,8 +144,20 @@ def stream_outage_spans(spark: SparkSession, data_dir: str, gap: timedelta = OUT
     return outage_spans(store.compact("failure_slots").read("failure_slots"), gap)
 
 
-def _each_call_once(answers: DataFrame) -> DataFrame:
-    return thin_copies(answers).dropDuplicates(CALL_KEY)
+def _windowed_calls(answers: DataFrame, window: timedelta, horizon: timedelta | None) -> DataFrame:
+    """Each call once, with its ``window``. Watermarks need a timestamp with a zone, so the time is taken as UTC."""
+
+    def interval(length: timedelta) -> str:
+        return f"{length // timedelta.resolution} microseconds"
+
+    calls = thin_copies(answers).withColumn("moment", F.timestamp_micros(epoch_micros("responded_at")))
+    if horizon is not None:
+        calls = calls.withWatermark("moment", interval(horizon))
+    return calls.dropDuplicates([*CALL_KEY, "moment"]).withColumn("window", F.window("moment", interval(window)))
+
+
+def _named_by_start(windows: DataFrame) -> DataFrame:
+    return windows.select(from_epoch_micros(F.unix_micros("window.start")).alias("window_start"), "*").drop("window")
 
 
 def _upsert_stream(

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from canteiro.arguments import require_at_least
+from canteiro.operators.sizing import task_count
 from canteiro.scratch import new_folder, scratch_scope
+from canteiro.session import session_settings
 from canteiro.sources.filesystem import FileSystem
 
 # Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}`` for a standing stream.
@@ -32,13 +33,15 @@ def start_batches(
     stream: DataFrame, commit: Callable[[DataFrame], Any], checkpoint: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Hand each micro-batch of new or updated rows to ``commit``, which must not mind seeing one twice."""
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
+        with scratch_scope(spark):
             commit(batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint))
-    with _defaulting_to(stream.sparkSession, _STATE_SETTINGS):
+    defaults = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    with session_settings(spark, defaults):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
@@ -67,17 +70,6 @@ def replay_table(
                 table.limit(0).write.parquet(f"{landed}/empty")
             per_batch = math.ceil(files.count_matches(f"{landed}/*/*.parquet") / batches_per_sitting)
             reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
-            start(reader.schema(table.schema).parquet(f"{folder}/inbox"), f"{folder}/progress").awaitTermination()
-
-
-@contextmanager
-def _defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the ``settings`` that the session has not made itself, for streams started inside the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+            with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(table))}):
+                query = start(reader.schema(table.schema).parquet(f"{folder}/inbox"), f"{folder}/progress")
+            query.awaitTermination()

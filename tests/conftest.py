@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from canteiro.operators.skew import SMALL_INPUT_SETTING
-from canteiro.session import build_session
+from canteiro.operators.sizing import SMALL_INPUT_SETTING
+from canteiro.session import build_session, session_settings
 from canteiro.sources.store import Store
 from tests import awkward_tables
-from tests.support import session_settings
 
 # Makes small inputs take the paths meant for large ones, in a session as unlike the default as can be.
 AS_IF_LARGE = {

@@ -96,7 +96,7 @@ def test_stages_one_by_one_equal_all_at_once(spark, awkward_dir):
         "archives": read_table(spark, awkward_dir, "landed_archives"),
         "provider": recorded_provider(responses, 1),
         "retry_provider": recorded_provider(responses, 2),
-        "settings": Settings(now=MONDAY),
+        "settings": Settings(strict=False, now=MONDAY),
     }
     together, apart = (working_store(spark, awkward_dir, *TARGETS) for _ in range(2))
     counts = run_stages(together, **arguments)

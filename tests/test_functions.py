@@ -10,7 +10,8 @@ from canteiro.functions import dates, identifiers, numbers, text
 from canteiro.functions.encodings import guess_encoding
 from canteiro.functions.names import unique_names
 from canteiro.functions.responses import json_object
-from tests.support import evaluate, session_settings
+from canteiro.session import session_settings
+from tests.support import evaluate
 
 INFINITY = float("inf")
 DAY = date(2020, 1, 5)
@@ -87,9 +88,11 @@ def test_times_ignore_the_session_zone(spark, zone):
     moments = ["2018-11-04 00:29:59.999999", "1969-12-31 23:59:59", "9999-12-31 23:45:00"]
     aware = datetime(2026, 2, 1, tzinfo=timezone(timedelta(hours=-3)))
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
-        floors = evaluate(spark, lambda at: dates.floor_time(at.cast("timestamp_ntz"), timedelta(minutes=15)), moments)
+        later = evaluate(
+            spark, lambda at: dates.from_epoch_micros(dates.epoch_micros(at.cast("timestamp_ntz")) + 1), moments
+        )
         stamps = evaluate(spark, lambda _: F.array(dates.stamp_utc(aware), dates.stamp_utc()), [""])[0]
-    assert list(map(str, floors)) == ["2018-11-04 00:15:00", "1969-12-31 23:45:00", "9999-12-31 23:45:00"]
+    assert later == [datetime.fromisoformat(moment) + timedelta(microseconds=1) for moment in moments]
     assert stamps[0] == datetime(2026, 2, 1, 3)
     assert abs(stamps[1] - datetime.now(timezone.utc).replace(tzinfo=None)) < timedelta(minutes=5)
 

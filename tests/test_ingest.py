@@ -3,7 +3,6 @@
 import json
 import os
 import zipfile
-from pathlib import Path
 
 import pytest
 
@@ -35,13 +34,19 @@ def land(spark, tmp_path):
     return land
 
 
-def test_members_stay_inside_the_folder_and_a_damaged_one_leaves_no_file(land, tmp_path):
+def texts_under(folder):
+    return [path.read_text() for path in folder.rglob("*") if path.is_file()]
+
+
+@pytest.mark.parametrize("bytes_per_lane", [1, 30_000, 2**30])
+def test_members_stay_inside_the_folder_and_a_damaged_one_leaves_no_file(land, tmp_path, monkeypatch, bytes_per_lane):
+    monkeypatch.setattr("canteiro.sources.archives.BYTES_PER_LANE", bytes_per_lane)
     names = ["damaged.csv", "../../escape.csv", "/absolute.csv", "twin.csv", "twin.csv"]
     archives = land(tamper(zip_bytes(*((name, f"file {n}") for n, name in enumerate(names))), "checksum"))
     extracted = extract_members(archives, tmp_path / "out").orderBy("member_no").collect()
     assert [row.outcome for row in extracted] == ["damaged"] + ["intact"] * 4
-    assert sorted(path.read_text() for path in (tmp_path / "out").iterdir()) == [f"file {n}" for n in range(1, 5)]
-    assert {Path(row.path).parent.name for row in extracted[1:]} == {"out"}
+    assert sorted(texts_under(tmp_path / "out")) == [f"file {n}" for n in range(1, 5)]
+    assert all(row.path.startswith(f"file:{tmp_path}/out/") for row in extracted[1:])
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
@@ -51,7 +56,7 @@ def test_no_corruption_stops_the_job_or_passes_as_other_content(land, tmp_path,
     for at in range(len(sound)):
         (tmp_path / f"landing/north/flip{at}.zip").write_bytes(sound[:at] + bytes([sound[at] ^ 0xFF]) + sound[at + 1 :])
     assert extract_members(land(sound), tmp_path / "out").where("outcome = 'damaged'").count() > 10
-    assert {path.read_text() for path in (tmp_path / "out").iterdir()} == {AREAS}
+    assert set(texts_under(tmp_path / "out")) == {AREAS}
 
 
 def test_later_runs_replace_only_the_tables_of_good_archives(store, land):
@@ -66,7 +71,7 @@ def test_later_runs_replace_only_the_tables_of_good_archives(store, land):
 
 
 def test_a_source_that_is_down_needs_both_the_opt_in_and_a_previous_load(store, land):
-    careful, lenient = Settings(strict=True), Settings(strict=True, allow_stale=True)
+    careful, lenient = Settings(), Settings(allow_stale=True)
     for archives in (None, land(b"<html>")):
         with pytest.raises(ExtractFailed):
             extract(store, archives, lenient)
@@ -82,7 +87,7 @@ def test_a_source_that_is_down_needs_both_the_opt_in_and_a_previous_load(store,
 def test_an_archive_that_arrived_but_is_refused_is_never_stale(store, land):
     extract(store, land(DUMP))
     with pytest.raises(ExtractFailed):
-        extract(store, land(DUMP), Settings(strict=True, allow_stale=True, limits=ArchiveLimits(max_bytes=10)))
+        extract(store, land(DUMP), Settings(allow_stale=True, limits=ArchiveLimits(max_bytes=10)))
 
 
 def test_a_feeds_base_has_all_its_own_columns_whatever_they_are_called(store, land):
@@ -106,6 +111,14 @@ def test_mirrors_take_turns_until_one_delivers(spark, store, tmp_path):
     assert_rows(store.read("archive_runs").select("feed_id", "reasons"), expected.items())
 
 
+def test_a_download_over_the_cap_is_cut_short_and_refused(spark, store, tmp_path):
+    (tmp_path / "dump").write_bytes(DUMP)
+    feeds = spark.createDataFrame([("north", [(tmp_path / "dump").as_uri()])], ["feed_id", "urls"])
+    ingest(store, download_archives(feeds, tmp_path / "landing", DownloadPolicy(max_bytes=9)), ArchiveLimits(9))
+    assert [path.stat().st_size for path in (tmp_path / "landing").iterdir()] == [10]
+    assert_rows(store.read("archive_runs").select("reasons"), [(["too_large"],)])
+
+
 def test_the_command_line_runs_all_stages(store, tmp_path, monkeypatch, capsys):
     (tmp_path / "dump.zip").write_bytes(DUMP)
     monkeypatch.setattr(cli, "HttpLookup", lambda template: lambda call: Answer(200, '{"porte": "MICRO"}'))

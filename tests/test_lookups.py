@@ -6,6 +6,7 @@ from collections import Counter
 from http.client import HTTPConnection
 
 import pytest
+from pyspark import TaskContext
 
 from canteiro.operators.lookups import resolve_attempts, with_verdicts
 from canteiro.sources.fetch import Answer, Call, Pace, fetch_by_key, judge_answer
@@ -45,8 +46,6 @@ def test_calls_stop_at_a_decision_and_reading_the_log_calls_nobody(spark, tmp_pa
 
 def test_load_is_bounded_by_the_number_of_tasks_and_by_pauses(spark, tmp_path):
     def lookup(_call):
-        from pyspark import TaskContext
-
         return Answer(404, str(TaskContext.get().partitionId()))
 
     def sleep(seconds):
@@ -113,16 +112,36 @@ class ScriptedSocket:
         pass
 
 
-def test_http_lookup_keeps_its_connection_and_survives_losing_it(monkeypatch):
-    found = 'HTTP/1.1 200 OK\r\nContent-Length: 11\r\n\r\n{"a": "ç"}'.encode()
-    throttled = b"HTTP/1.1 429 Slow down\r\nretry-after: 3\r\nContent-Length: 0\r\n\r\n"
-    socket = ScriptedSocket([found, throttled, ConnectionResetError(), found, TimeoutError(), found[:-3], found])
+@pytest.fixture
+def scripted(monkeypatch):
+    def script(*replies):
+        socket = ScriptedSocket(replies)
+
+        def connect(connection):
+            socket.settimeout(connection.timeout)
+            connection.sock = socket
+
+        monkeypatch.setattr(HTTPConnection, "connect", connect)
+        return socket
+
+    return script
 
-    def connect(connection):
-        socket.settimeout(connection.timeout)
-        connection.sock = socket
 
-    monkeypatch.setattr(HTTPConnection, "connect", connect)
+def test_redirects_stay_on_the_server_and_end(scripted):
+    def moved(location):
+        return f"HTTP/1.1 308 Moved\r\nLocation: {location}\r\nContent-Length: 0\r\n\r\n".encode()
+
+    missing = b"HTTP/1.1 404 Not found\r\nContent-Length: 0\r\n\r\n"
+    socket = scripted(moved("/v2/1"), missing, moved("http://other.invalid/1"), *[moved("/ring")] * 6)
+    lookup = HttpLookup("http://lookup.invalid/v1/{cnpj}")
+    assert [lookup(Call("1", 1, {})).http_status for _ in range(3)] == [404, 308, None]
+    assert socket.requests[:3] == [f"GET /{version}/1 HTTP/1.1" for version in ("v1", "v2", "v1")]
+
+
+def test_http_lookup_keeps_its_connection_and_survives_losing_it(scripted):
+    found = 'HTTP/1.1 200 OK\r\nContent-Length: 11\r\n\r\n{"a": "ç"}'.encode()
+    throttled = b"HTTP/1.1 429 Slow down\r\nretry-after: 3\r\nContent-Length: 0\r\n\r\n"
+    socket = scripted(found, throttled, ConnectionResetError(), found, TimeoutError(), found[:-3], found)
     lookup = HttpLookup("http://lookup.invalid/v1/{cnpj}?full=1", connect_timeout=2, read_timeout=9)
     answers = [lookup(Call("1/2", 1, {})) for _ in range(6)]
     good = Answer(200, '{"a": "ç"}')

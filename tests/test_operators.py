@@ -9,7 +9,8 @@ from canteiro.operators import merge
 from canteiro.operators.latest import left_join_latest
 from canteiro.operators.ordering import number_rows, with_previous
 from canteiro.operators.skew import hot_key_hashes, join_spread, join_tiled, thin_copies
-from tests.support import assert_rows, rows_of, session_settings
+from canteiro.session import session_settings
+from tests.support import assert_rows, rows_of
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

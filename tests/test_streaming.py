@@ -79,6 +79,14 @@ def test_late_calls_count_in_their_own_window_and_repeats_do_not(store, deliver,
     assert_rows(windows, [(NOON, 2, 2), (after(900), 1, 0), (after(86400), 1, 0)])
 
 
+def test_a_horizon_bounds_the_state_and_keeps_the_stored_windows(store, deliver, answers):
+    start = partial(monitors.start_health_monitor, store=store, horizon=timedelta(hours=1))
+    deliver(start, answers(*(answer("a", n, 900 * n, 429) for n in range(10)), answer("b", 1, 86400, 429)))
+    query = deliver(start, answers(answer("too late", 1, 0, 429), answer("in time", 1, 86399, 429)))
+    assert [operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]] == [2, 2]
+    assert_rows(store.read("lookup_health").select("calls"), [(1,)] * 12)
+
+
 def test_a_late_call_joins_two_spans(store, deliver, answers):
     start = partial(monitors.start_outage_monitor, store=store)
     deliver(start, answers(answer("a", 1, 0, 503), answer("a", 2, 120, None), answer("c", 1, 180.000001, 500)))
