@@ -93,4 +93,6 @@ def _null_if_empty(field: Column) -> Column:
 
 
 def _with_delimiter(pattern: str, delimiter: Column) -> Column:
-    return F.replace(F.lit(pattern), F.lit(_D), F.concat(F.lit("\\"), delimiter))
+    """``pattern`` for one of the supported delimiters, picked from constants so that no row has to build it."""
+    variants = F.lit([pattern.replace(_D, f"\\{character}") for character in DELIMITERS.values()])
+    return F.get(variants, F.position(delimiter, F.lit("".join(DELIMITERS.values()))) - 1)

@@ -3,14 +3,15 @@
 Sort each name's trigrams from rare to common. Two names that are similar enough can differ in only so many, so
 their first shared trigram lies near the front of both (prefix and position filters; Xiao et al., "Efficient similarity
 joins for near duplicate detection", WWW 2008). Names meet in one bucket per such trigram. The same holds for the
-second shared trigram and so on, so a crowded bucket is split by its members' next trigram, again and again, until
-pairing its members costs no more than a constant per member. No qualifying pair is lost on the way.
+second shared trigram and so on, so a crowded bucket is split by its members' next trigram, again and again, for
+as long as that halves the work. What stays crowded, such as near copies, is paired in tiles. No match is lost.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,8 @@ from canteiro.operators.merge import union_all
 from canteiro.operators.skew import join_spread, join_tiled
 from canteiro.scratch import materialize, materialize_measuring
 
-# A bucket is crowded if it has more than this many pairs per member.
+# Moving a name to another bucket costs about as much as trying this many pairs. With more per member, one is crowded.
 PAIRS_PER_MEMBER = 16
-# Names that still crowd together after this many rare trigrams are near copies, and are paired in tiles.
-MAX_SPLITS = 5
 _NAMES_PER_TILE = 500
 # Keeps floating-point error from making a bound one too strict.
 _SLACK = 1e-9
@@ -57,22 +56,19 @@ def similar_names(
     )
 
     matches = []
-    for shared in range(1, MAX_SPLITS + 1):
+    for shared in count(1):
         members = materialize(_split_buckets(members, shared, threshold), "name-buckets")
-        buckets, seen = materialize_measuring(
-            _bucket_sizes(members, pairs_per_member, may_split=shared < MAX_SPLITS),
-            "bucket-sizes",
-            crowded=F.count_if("crowded"),
-        )
+        buckets, splits = _plan_buckets(members, shared, threshold, pairs_per_member)
         members = join_spread(members, buckets, ["bucket"], "inner")
         # A name so short that the trigrams shared so far could be enough may have no further one to split by.
         could_be_enough = _least_overlap(threshold) <= shared
-        matches.append(_match(members.where(~F.col("crowded") | could_be_enough), shared, threshold, within))
-        if not seen["crowded"]:
+        matches.append(_match(members.where(~F.col("split") | could_be_enough), shared, threshold, within))
+        if not splits:
             break
-        members = members.where("crowded")
+        members = members.where("split")
 
-    return union_all(matches).distinct().select(
+    pairs = union_all(matches).distinct()
+    return pairs.select(
         *(F.col("left")[name].alias(name) for name in within),
         F.col("left.name").alias("left_name"),
         F.col("right.name").alias("right_name"),
@@ -114,21 +110,31 @@ def _split_buckets(members: DataFrame, shared: int, threshold: float) -> DataFra
     """Send each member on by every trigram that could be its ``shared``-th one in common with a match."""
     latest = F.least(F.size("grams") - _least_overlap(threshold) + shared, F.size("grams"))
     positions = F.when(F.col("position") < latest, F.sequence(F.col("position") + 1, latest))
-    onward = members.select("entry", "is_left", "grams", "bucket", F.explode(positions).alias("position"))
-    return onward.withColumn("bucket", F.xxhash64("bucket", F.element_at("grams", F.col("position"))))
-
-
-def _bucket_sizes(members: DataFrame, pairs_per_member: int, may_split: bool) -> DataFrame:
-    """The buckets with members from both sides: whether each is ``crowded``, and the ``tiles`` to pair it in."""
-    lefts, rights = F.col("lefts"), F.col("rights")
-    sizes = members.groupBy("bucket").agg(
-        F.count_if("is_left").cast("double").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
-    )
-    return sizes.where(lefts * rights > 0).select(
-        "bucket",
-        (F.lit(may_split) & (lefts * rights > pairs_per_member * (lefts + rights))).alias("crowded"),
-        F.ceil(F.sqrt(lefts * rights) / _NAMES_PER_TILE).alias("tiles"),
-    )
+    parent = F.col("bucket").alias("parent")
+    onward = members.select("entry", "is_left", "grams", parent, F.explode(positions).alias("position"))
+    return onward.withColumn("bucket", F.xxhash64("parent", F.element_at("grams", F.col("position"))))
+
+
+def _plan_buckets(members: DataFrame, shared: int, threshold: float, pairs_per_member: int) -> tuple[DataFrame, int]:
+    """For each bucket with any pair, whether to ``split`` it and the ``tiles`` to pair it in; and how many to split."""
+
+    def sizes(rows: DataFrame, *keys: str) -> DataFrame:
+        pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+        return rows.groupBy(*keys).agg(pairs.alias("pairs"), (F.count("*") * pairs_per_member).alias("handling"))
+
+    def settle(buckets: DataFrame, split: Column) -> tuple[DataFrame, int]:
+        tiles = F.ceil(F.sqrt("pairs") / _NAMES_PER_TILE).alias("tiles")
+        plan = buckets.select("bucket", "pairs", tiles, split.alias("split"))
+        plan, seen = materialize_measuring(plan, "bucket-plan", splits=F.count_if("split"))
+        return plan, seen["splits"]
+
+    buckets, crowded = settle(sizes(members, "bucket").where("pairs > 0"), F.col("pairs") > F.col("handling"))
+    if not crowded:
+        return buckets, 0
+    trial = _split_buckets(join_spread(members, buckets.where("split"), ["bucket"], "left_semi"), shared + 1, threshold)
+    work = F.sum(F.col("pairs") + F.col("handling")).alias("work")
+    after = sizes(trial, "parent", "bucket").groupBy(F.col("parent").alias("bucket")).agg(work)
+    return settle(buckets.join(after, "bucket", "left"), F.coalesce(2 * F.col("work") < F.col("pairs"), F.lit(False)))
 
 
 def _match(members: DataFrame, shared: int, threshold: float, within: Sequence[str]) -> DataFrame:

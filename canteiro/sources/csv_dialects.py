@@ -30,6 +30,8 @@ _UNQUOTED = len(STYLES) - 1
 _BROKEN = 0
 _OPENS_FIELD = -1
 
+_ORDINARY_TEXT = "[^" + "".join(DELIMITERS.values()) + r"\"'\\\r\n]+"
+
 # Numbers, dates, times and ids: what a column name does not look like.
 _VALUE_LIKE = r"\A\s*[-+]?\d[\d\s.,:/-]*\z"
 
@@ -100,7 +102,10 @@ def _support() -> Column:
 def _vote(blocks: DataFrame, key: str) -> DataFrame:
     """Each file's best ``delimiter`` and quoting ``style``."""
     line, delimiter, width = F.col("line"), F.col("delimiter"), F.col("width")
-    lines = blocks.select(key, F.explode(split_records(F.col("data").cast("string"), STYLES[_UNQUOTED])).alias("line"))
+    # Only punctuation matters here. Without the rest, most lines of a file look the same and are tried once.
+    outline = F.regexp_replace(F.col("data").cast("string"), _ORDINARY_TEXT, "x")
+    lines = blocks.select(key, F.explode(split_records(outline, STYLES[_UNQUOTED])).alias("line"))
+    lines = lines.groupBy(key, "line").count()
     # A line without any delimiter votes once, for a table of one column.
     present = F.filter(F.lit(list(DELIMITERS.values())), lambda candidate: line.contains(candidate))
     trials = lines.withColumn("delimiter", F.explode_outer(present)).fillna(DELIMITERS["comma"], ["delimiter"])
@@ -119,8 +124,7 @@ def _vote(blocks: DataFrame, key: str) -> DataFrame:
             .otherwise(_BROKEN)
         )
 
-    alike = trials.groupBy(key, "delimiter", "plain", F.array(*map(reading, STYLES)).alias("readings")).count()
-    ballots = alike.select("*", F.posexplode("readings").alias("style", "reading"))
+    ballots = trials.select("*", F.posexplode(F.array(*map(reading, STYLES))).alias("style", "reading"))
     tallies = ballots.groupBy(key, "delimiter", "style", F.coalesce("reading", "plain").alias("width")).agg(
         F.sum("count").alias("lines"), F.bool_or(F.col("reading") != _BROKEN).alias("quoted")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -28,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams take their settings from the session as they start, so threads that start some have to take turns.
+_starting = threading.RLock()
+
 
 def start_batches(
     stream: DataFrame, commit: Callable[[DataFrame], Any], checkpoint: str, trigger: Trigger = CATCH_UP
@@ -41,7 +45,7 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint))
     defaults = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
-    with session_settings(spark, defaults):
+    with _starting, session_settings(spark, defaults):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
@@ -58,9 +62,7 @@ def replay_table(
     with scratch_scope(spark):
         folder = new_folder(spark, "replay")
         files = FileSystem(spark, folder)
-        scattered = F.monotonically_increasing_id() % (sittings * batches_per_sitting)
-        parts = table.withColumn("part", scattered).withColumn("sitting", F.col("part") % sittings)
-        parts.write.partitionBy("sitting", "part").parquet(f"{folder}/pending")
+        _deal_out(table, f"{folder}/pending", sittings, sittings * batches_per_sitting)
         files.make_folder(f"{folder}/inbox")
         for sitting in range(sittings):
             pending, landed = f"{folder}/pending/sitting={sitting}", f"{folder}/inbox/{sitting}"
@@ -70,6 +72,13 @@ def replay_table(
                 table.limit(0).write.parquet(f"{landed}/empty")
             per_batch = math.ceil(files.count_matches(f"{landed}/*/*.parquet") / batches_per_sitting)
             reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
-            with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(table))}):
+            with _starting, session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(table))}):
                 query = start(reader.schema(table.schema).parquet(f"{folder}/inbox"), f"{folder}/progress")
             query.awaitTermination()
+
+
+def _deal_out(table: DataFrame, folder: str, sittings: int, parts: int) -> None:
+    """Write rows to the parts in turn. With a writer open for each, that takes one scan and no sort or shuffle."""
+    dealt = table.withColumn("part", F.monotonically_increasing_id() % parts)
+    with session_settings(table.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 1)}):
+        dealt.withColumn("sitting", F.col("part") % sittings).write.partitionBy("sitting", "part").parquet(folder)

@@ -6,14 +6,28 @@ import io
 import warnings
 import zipfile
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 
+@cache
+def run_side_by_side(spark, data_dir: str, *queries) -> dict[object, Future]:
+    """Each query's finished result. Small queries mostly wait, so running several at a time saves minutes."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
+def as_table(frame) -> pa.Table:
+    return frame if isinstance(frame, pa.Table) else frame.toArrow()
+
+
 def rows_of(frame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    return list(zip(*(column.to_pylist() for column in as_table(frame).columns)))
 
 
 def assert_rows(frame, expected) -> None:
@@ -38,8 +52,9 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(frame, data_dir: str, statement: str) -> None:
     columns, expected = run_sql(data_dir, statement)
-    assert frame.columns == columns
-    assert_rows(frame, expected)
+    table = as_table(frame)
+    assert table.column_names == columns
+    assert_rows(table, expected)
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:

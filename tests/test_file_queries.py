@@ -10,10 +10,33 @@ from canteiro.sources.archives import FETCH_FAILURES, ArchiveLimits
 from canteiro.sql_text import expand_sql
 from canteiro.streaming.tables import stream_ingest_archives
 from tests import awkward_tables, by_hand
-from tests.support import assert_matches_sql, assert_rows, rows_of, table_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_side_by_side, table_rows
 
 WORK_HEADERS = ["Obra", "Data de registro", "NI do responsável"]
 
+QUERIES = [
+    deliveries.archive_manifest,
+    deliveries.archive_extract,
+    deliveries.transcode_to_utf8,
+    deliveries.load_csv_files,
+    deliveries.csv_load_report,
+    deliveries.last_area_from_files,
+    ingest.ingest_archives,
+    stream_ingest_archives,
+    ingest.ingest_with_stale_fallback,
+    dumps.dump_changes,
+    dumps.dump_schema_drift,
+    stages.run_all_stages,
+    stages.build_feed_bases,
+    ingest.refused_archives,
+    ingest.feed_freshness,
+]
+
+
+@pytest.fixture
+def result_of(spark, data_dir):
+    return lambda query: run_side_by_side(spark, data_dir, *QUERIES)[query].result()
+
 
 @pytest.fixture
 def archives(data_dir):
@@ -32,9 +55,9 @@ def all_members(archives):
     ]
 
 
-def test_manifest(spark, data_dir, archives):
+def test_manifest(result_of, archives):
     expected = [(archive_id, *member[:5]) for archive_id, member in all_members(archives)]
-    assert_rows(deliveries.archive_manifest(spark, data_dir), expected)
+    assert_rows(result_of(deliveries.archive_manifest), expected)
 
 
 @pytest.mark.parametrize("caps", [(2**20, 2 * 2**20), (1000, 400)])
@@ -43,14 +66,14 @@ def test_violations(spark, data_dir, archives, caps):
     assert_rows(deliveries.archive_violations(spark, data_dir, ArchiveLimits(*caps)), expected)
 
 
-def test_extract(spark, data_dir, archives):
+def test_extract(result_of, archives):
     def outcome(member):
         if member.content is None:
             return "encrypted" if member.encrypted else "damaged", None, None
         return "intact", len(member.content), hashlib.sha256(member.content).hexdigest()
 
     expected = [(archive_id, member.number, *outcome(member)) for archive_id, member in all_members(archives)]
-    assert_rows(deliveries.archive_extract(spark, data_dir), expected)
+    assert_rows(result_of(deliveries.archive_extract), expected)
 
 
 @pytest.mark.parametrize("sample_bytes", [2**20, 41])
@@ -66,32 +89,32 @@ def test_detect_encoding(spark, data_dir, files, sample_bytes):
     assert_rows(deliveries.detect_encoding(spark, data_dir, sample_bytes), expected)
 
 
-def test_transcode(spark, data_dir, files):
+def test_transcode(result_of, files):
     expected = []
     for file_id, content in files.items():
         encoding, text = by_hand.decode(content)
         written = text.encode()
         expected.append((file_id, encoding, len(written), hashlib.sha256(written).hexdigest(), text.count("\ufffd")))
-    assert_rows(deliveries.transcode_to_utf8(spark, data_dir), expected)
+    assert_rows(result_of(deliveries.transcode_to_utf8), expected)
 
 
-def test_load_csv_files(spark, data_dir, files):
+def test_load_csv_files(result_of, files):
     tables = {file_id: by_hand.parse(content) for file_id, content in files.items()}
     expected = [(file_id, *cell) for file_id, table in tables.items() if table for cell in table.cells()]
-    assert_rows(deliveries.load_csv_files(spark, data_dir), expected)
+    assert_rows(result_of(deliveries.load_csv_files), expected)
 
 
-def test_load_report(spark, data_dir, files):
+def test_load_report(result_of, files):
     def holdings(table):
         if table is None:
             return False, None, None, None, None
         return True, by_hand.DELIMITERS[table.delimiter], len(table.header), len(table.records), table.null_cells()
 
     expected = [(n, by_hand.decode(content)[0], *holdings(by_hand.parse(content))) for n, content in files.items()]
-    assert_rows(deliveries.csv_load_report(spark, data_dir), expected)
+    assert_rows(result_of(deliveries.csv_load_report), expected)
 
 
-def test_last_area_from_files(spark, data_dir, files):
+def test_last_area_from_files(result_of, files):
     last, records = {}, Counter()
     for file_id, content in files.items():
         if table := by_hand.parse(content):
@@ -99,24 +122,24 @@ def test_last_area_from_files(spark, data_dir, files):
                 last[work_id] = area, file_id, record_no
                 records[work_id] += 1
     expected = [(work_id, *found, records[work_id]) for work_id, found in last.items() if work_id]
-    assert_rows(deliveries.last_area_from_files(spark, data_dir), expected)
+    assert_rows(result_of(deliveries.last_area_from_files), expected)
 
 
-def test_ingest(spark, data_dir, archives):
+def test_ingest(result_of, archives):
     expected = [
         (*key, archive_id, *cell)
         for key, (archive_id, table) in by_hand.published(archives).items()
         for cell in table.cells()
     ]
-    assert_rows(ingest.ingest_archives(spark, data_dir), expected)
+    assert_rows(result_of(ingest.ingest_archives), expected)
 
 
-def test_streaming_ingest(spark, data_dir, archives):
+def test_streaming_ingest(result_of, archives):
     expected = [
         (*key, archive_id, len(table.header), len(table.records), table.null_cells())
         for key, (archive_id, table) in by_hand.published(archives).items()
     ]
-    assert_rows(stream_ingest_archives(spark, data_dir), expected)
+    assert_rows(result_of(stream_ingest_archives), expected)
 
 
 def runs_by_hand(archives):
@@ -129,8 +152,8 @@ def runs_by_hand(archives):
         yield archive["archive_id"], archive["feed_id"], outcome, feed.get("obras"), feed.get("obras_areas")
 
 
-def test_stale_fallback(spark, data_dir, archives):
-    assert_rows(ingest.ingest_with_stale_fallback(spark, data_dir), runs_by_hand(archives))
+def test_stale_fallback(result_of, archives):
+    assert_rows(result_of(ingest.ingest_with_stale_fallback), runs_by_hand(archives))
 
 
 def successive(archives, usable):
@@ -144,7 +167,7 @@ def successive(archives, usable):
                 latest[archive["feed_id"], name] = archive["archive_id"], table
 
 
-def test_dump_changes(spark, data_dir, archives):
+def test_dump_changes(result_of, archives):
     expected = []
     pairs = successive(archives, lambda name, table: name == "obras" and "Obra" in table.header)
     for _, new_id, new, old_id, old in pairs:
@@ -154,10 +177,10 @@ def test_dump_changes(spark, data_dir, archives):
             if before.get(work) != after.get(work):
                 change = "added" if work not in before else "removed" if work not in after else "changed"
                 expected.append((new_id, work, old_id, change))
-    assert_rows(dumps.dump_changes(spark, data_dir), expected)
+    assert_rows(result_of(dumps.dump_changes), expected)
 
 
-def test_schema_drift(spark, data_dir, archives):
+def test_schema_drift(result_of, archives):
     expected = []
     for table_name, new_id, new, old_id, old in successive(archives, lambda name, table: True):
         for name in set(new.header + old.header) - {None}:
@@ -165,7 +188,7 @@ def test_schema_drift(spark, data_dir, archives):
             if before != after:
                 change = "added" if not before else "removed" if not after else "moved"
                 expected.append((new_id, table_name, name, old_id, before, after, change))
-    assert_rows(dumps.dump_schema_drift(spark, data_dir), expected)
+    assert_rows(result_of(dumps.dump_schema_drift), expected)
 
 
 ENRICH_THEN_RETRY = expand_sql("""
@@ -179,7 +202,7 @@ FROM (
 """)
 
 
-def test_all_stages(spark, data_dir, archives, tmp_path):
+def test_all_stages(result_of, data_dir, archives, tmp_path):
     tables = {key: table for key, (_, table) in by_hand.published(archives).items()}
     keyed = {key for key, table in tables.items() if "Obra" in table.header}
     works = [
@@ -190,10 +213,10 @@ def test_all_stages(spark, data_dir, archives, tmp_path):
     ]
     given = {name: table_rows(data_dir, name) for name in ("companies", "partners", "lookup_responses")}
     unpacked_dir = awkward_tables.write(tmp_path, data_dir, {**given, "works": works})
-    assert_matches_sql(stages.run_all_stages(spark, data_dir), unpacked_dir, ENRICH_THEN_RETRY)
+    assert_matches_sql(result_of(stages.run_all_stages), unpacked_dir, ENRICH_THEN_RETRY)
 
 
-def test_feed_bases(spark, data_dir, archives, tmp_path):
+def test_feed_bases(result_of, data_dir, archives, tmp_path):
     tables, works = {key: table for key, (_, table) in by_hand.published(archives).items()}, []
     for (feed, name), table in tables.items():
         areas = tables.get((feed, "obras_areas"))
@@ -211,12 +234,12 @@ def test_feed_bases(spark, data_dir, archives, tmp_path):
             ]
     kept = "SELECT uf::BIGINT AS feed_id, work_id, registered_on, owner_id, total_area AS area FROM {{kept_works}}"
     unpacked_dir = awkward_tables.write(tmp_path, data_dir, {"works": works})
-    assert_matches_sql(stages.build_feed_bases(spark, data_dir), unpacked_dir, expand_sql(kept))
+    assert_matches_sql(result_of(stages.build_feed_bases), unpacked_dir, expand_sql(kept))
 
 
-def test_refused_archives(spark, data_dir, archives):
+def test_refused_archives(result_of, archives):
     reasons = defaultdict(set)
-    for archive_id, _, reason in rows_of(ingest.refused_archives(spark, data_dir)):
+    for archive_id, _, reason in rows_of(result_of(ingest.refused_archives)):
         reasons[archive_id].add(reason)
     for archive in archives:
         found, rules = reasons[archive["archive_id"]], by_hand.broken_rules(archive)
@@ -227,7 +250,7 @@ def test_refused_archives(spark, data_dir, archives):
             assert ("bad_member" in found) == any(m.content is None for m in by_hand.members(archive["content"]))
 
 
-def test_feed_freshness(spark, data_dir, archives):
+def test_feed_freshness(result_of, archives):
     feeds = defaultdict(list)
     for archive, (_, feed_id, *run) in zip(archives, runs_by_hand(archives)):
         feeds[feed_id].append((archive["landed_at"], *run))
@@ -239,7 +262,7 @@ def test_feed_freshness(spark, data_dir, archives):
         behind = last and (landed_at.date() - last.date()).days
         together = None if None in (works, areas) else works == areas
         expected.append((feed_id, len(runs), len(refreshes), outcome, last, behind, together))
-    assert_rows(ingest.feed_freshness(spark, data_dir), expected)
+    assert_rows(result_of(ingest.feed_freshness), expected)
 
 
 def test_repeated_deliveries(spark, sample_dir, tmp_path):

@@ -24,13 +24,34 @@ def all_similar(left: dict, right: dict, threshold: float):
     return [pair for pair in scored if pair[2] >= threshold]
 
 
-@pytest.mark.parametrize("threshold, pairs_per_member", [(0.8, 16), (0.8, 0), (0.5, 2), (1.0, 0)])
-def test_no_pair_is_lost_however_often_buckets_are_split(spark, threshold, pairs_per_member):
+@pytest.mark.parametrize(
+    "letters, threshold, pairs_per_member, must_split",
+    [
+        ("AAAB1", 0.8, 16, False),
+        ("AAAB1", 0.8, 0, False),
+        ("AAAB1", 0.5, 2, False),
+        ("AAAB1", 1.0, 0, True),
+        ("ABCDE1", 0.8, 0, True),
+        ("ABCDE1", 0.6, 0, True),
+    ],
+)
+def test_no_pair_is_lost_when_buckets_are_split(spark, letters, threshold, pairs_per_member, must_split):
     chance = random.Random(2)
-    left, right = ({"".join(chance.choices("AAAB1", k=chance.randrange(1, 25))) for _ in range(250)} for _ in range(2))
+    left, right = ({"".join(chance.choices(letters, k=chance.randrange(1, 25))) for _ in range(250)} for _ in range(2))
+    right |= {name.replace(chance.choice(letters), "", 1) for name in sorted(left)}
     frames = (spark.createDataFrame([(name,) for name in side], ["name"]) for side in (left, right))
     found = similar_names(*frames, threshold, pairs_per_member=pairs_per_member)
     assert_rows(found, all_similar({name: name for name in left}, {name: name for name in right}, threshold))
+    levels = {path.split("/")[-2] for path in found.inputFiles() if "name-buckets" in path}
+    assert len(levels) > must_split
+
+
+def test_long_near_copies_are_paired_without_being_split(spark):
+    common = "".join(random.Random(4).choices("ABCDEFGHIJKLMNOP", k=500))
+    names = spark.createDataFrame([(f"{common} {number}",) for number in range(80)], ["name"])
+    found = similar_names(names, names, 0.8)
+    assert found.count() == 80 * 80
+    assert len({path.split("/")[-2] for path in found.inputFiles() if "name-buckets" in path}) == 1
 
 
 def test_owner_suggestions(spark, data_dir):

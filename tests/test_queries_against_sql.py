@@ -5,7 +5,7 @@ import pytest
 from canteiro.plans import analytics, base, enrich, merges, ownership, quality, responses, stages
 from canteiro.sql_text import read_sql
 from canteiro.streaming import monitors, tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_side_by_side
 
 STATEMENTS = {
     base.build_base: read_sql("base_rows"),
@@ -61,4 +61,5 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_returns_what_its_statement_says(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+    result = run_side_by_side(spark, data_dir, *STATEMENTS)[query].result()
+    assert_matches_sql(result, data_dir, STATEMENTS[query])
