@@ -21,7 +21,7 @@ from canteiro.operators.merge import union_all
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import materialize, materialize_measuring
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canteiro.functions.dates import register_date
-from canteiro.functions.identifiers import company_key
+from canteiro.functions.identifiers import COMPANY_DIGITS, company_key, strip_non_digits
 from canteiro.functions.names import named
 
 # Works registered before this day are left out of the base table.
@@ -32,7 +32,7 @@ def with_company_key(works: DataFrame, column: str = "owner_id") -> DataFrame:
 
 def filter_valid_keys(works: DataFrame, column: str = "owner_id") -> DataFrame:
     """The rows that a company owns, with its key as ``cnpj``."""
-    return with_company_key(works, column).where(F.col("cnpj").isNotNull())
+    return works.withColumn("cnpj", strip_non_digits(named(column))).where(F.length("cnpj") == COMPANY_DIGITS)
 
 
 def distinct_keys(works: DataFrame, column: str = "owner_id") -> DataFrame:
