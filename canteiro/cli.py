@@ -19,7 +19,7 @@ from canteiro.sources.downloads import DownloadPolicy, download_archives
 from canteiro.sources.fetch import Pace, live_provider
 from canteiro.sources.filesystem import FileSystem
 from canteiro.sources.http_lookup import HttpLookup
-from canteiro.sources.store import Store
+from canteiro.sources.store import MissingTable, Store
 
 # At the default pace this is a commit every few minutes, which is all that a stopped run has to repeat.
 KEYS_PER_COMMIT = 10_000
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         archives = _archives(spark, options) if options.stage in ("all", "extract") else None
         try:
             counts = run_stages(store, options.stage, archives=archives, provider=provider, settings=settings)
-        except ExtractFailed as error:
+        except (ExtractFailed, MissingTable) as error:
             parser.exit(1, f"{error}\n")
     print(json.dumps(counts))
 
@@ -65,6 +65,7 @@ def _parser() -> ArgumentParser:
     option("--download", nargs="+", action="append", metavar=("FEED", "URL"), help="a feed and its mirrors; repeatable")
     option("--download-attempts", type=int, default=DownloadPolicy.attempts, help="tries per feed")
     option("--allow-stale", action="store_true", help="go on with the previous raw load if a source is down")
+    option("--keep-going", action="store_true", help="only report the feeds whose newest archive is refused")
     option("--max-bytes", type=int, default=0, help="refuse larger archives; 0 for no cap")
     option("--max-unpacked-bytes", type=int, default=0, help="refuse archives that unpack to more; 0 for no cap")
 
@@ -90,6 +91,7 @@ def _settings(options: Namespace) -> Settings:
         layout=DumpLayout(*(getattr(options, field.name) for field in fields(DumpLayout))),
         limits=ArchiveLimits(options.max_bytes, options.max_unpacked_bytes),
         allow_stale=options.allow_stale,
+        strict=not options.keep_going,
         first_attempts=options.first_attempts,
         retry_attempts=options.retry_attempts,
         batch_size=options.keys_per_commit,

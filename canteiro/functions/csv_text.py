@@ -55,6 +55,7 @@ def pick_delimiter(header: Column) -> Column:
 
 
 def delimiter_name(delimiter: Column) -> Column:
+    """``comma``, ``semicolon``, ``tab`` or ``pipe``."""
     return F.coalesce(*(F.when(delimiter == character, name) for name, character in DELIMITERS.items()))
 
 

@@ -20,14 +20,17 @@ _UNFINISHED_CHARACTER = (
 
 
 def has_utf16_mark(content: Column) -> Column:
+    """Whether bytes start with a UTF-16 byte order mark of either order."""
     return F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
 
 
 def is_utf8(content: Column) -> Column:
+    """Whether bytes are valid UTF-8 throughout."""
     return F.is_valid_utf8(content.cast("string"))
 
 
 def has_cp1252_bytes(content: Column) -> Column:
+    """Whether any byte lies in the range where cp1252 and latin-1 differ."""
     return _as_latin1(content).rlike(r"[\x80-\x9F]")
 
 

@@ -11,6 +11,7 @@ FIRM_DIGITS = 8
 
 
 def strip_non_digits(text: Column | str) -> Column:
+    """The digits of ``text``, which may be none."""
     return F.regexp_replace(text, "[^0-9]+", "")
 
 

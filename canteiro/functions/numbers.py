@@ -18,6 +18,7 @@ def number_or_null(text: Column | str) -> Column:
 
 
 def number_or_zero(text: Column | str) -> Column:
+    """Like :func:`number_or_null`, with 0.0 for anything missing or unreadable."""
     return F.coalesce(number_or_null(text), F.lit(0.0))
 
 

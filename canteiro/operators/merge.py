@@ -29,10 +29,11 @@ class Delta:
     drops: DataFrame | None = None
 
     def dropped_keys(self) -> DataFrame:
-        return (self.rows if self.drops is None else self.drops).select(*self.key).distinct()
+        return (self.rows if self.drops is None else self.drops).select(*self.key)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of one or more frames with the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
@@ -42,14 +43,12 @@ def combine_deltas(deltas: Sequence[Delta]) -> Delta:
     if not keyed:
         return Delta(union_all([delta.rows for delta in deltas]))
     last_step, key = keyed[-1][0], keyed[-1][1].key
-    drops = union_all(
-        [(d.rows if d.drops is None else d.drops).select(*key, F.lit(step).alias("_step")) for step, d in keyed]
-    )
+    drops = union_all([delta.dropped_keys().withColumn("_step", F.lit(step)) for step, delta in keyed])
     rows = [delta.rows for delta in deltas[last_step:]]
     if last_step:
         earlier = union_all([d.rows.withColumn("_step", F.lit(step)) for step, d in enumerate(deltas[:last_step])])
         rows.insert(0, _not_dropped_later(earlier, drops, key, "_step").drop("_step"))
-    return Delta(union_all(rows), key, drops)
+    return Delta(union_all(rows), key, drops.select(*key).distinct())
 
 
 def apply_delta(target: DataFrame, delta: Delta) -> DataFrame:
@@ -87,7 +86,7 @@ def replace_children(incoming: DataFrame, refreshed: DataFrame, key: Sequence[st
     A refreshed parent loses its children even if no new ones come, and so also loses what earlier batches added.
     """
     kept = _not_dropped_later(incoming, refreshed, key, batch)
-    return Delta(append_children(kept, batch).rows, key, refreshed)
+    return Delta(append_children(kept, batch).rows, key, refreshed.select(*key).distinct())
 
 
 def _not_dropped_later(rows: DataFrame, drops: DataFrame, key: Sequence[str], step: str) -> DataFrame:

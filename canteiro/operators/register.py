@@ -46,6 +46,7 @@ def anti_join_new(keys: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def filter_status(companies: DataFrame, status: str) -> DataFrame:
+    """The company rows, or lookup outcomes, that have exactly ``status``."""
     return companies.where(F.col("status_consulta") == status)
 
 

@@ -16,6 +16,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` reads so little that one task could easily handle all of it."""
     return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
@@ -26,6 +27,7 @@ def will_broadcast(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

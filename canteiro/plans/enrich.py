@@ -146,6 +146,7 @@ def companies_with_partner_counts(snapshot: Snapshot) -> DataFrame:
 
 
 def logged_answers(spark: SparkSession, data_dir: str, pass_no: int) -> Provider:
+    """A provider that answers from one pass of the folder's response log."""
     return recorded_provider(read_table(spark, data_dir, "lookup_responses"), pass_no)
 
 

@@ -31,7 +31,7 @@ from canteiro.schemas import AREAS_TABLE, WORKS_TABLE
 from canteiro.scratch import materialize, materialize_measuring, scratch_scope
 from canteiro.sources.archives import FETCH_FAILURES, ArchiveLimits, list_entries, member_blocks, validate_archives
 from canteiro.sources.csv_files import CsvLoad, describe_files, explode_cells, null_cells, stage_blocks
-from canteiro.sources.store import Snapshot, Store
+from canteiro.sources.store import MissingTable, Snapshot, Store
 from canteiro.sources.tables import read_table, working_store
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,8 @@ class StagedArchives:
 
 @dataclass(frozen=True)
 class IngestReport:
+    """How many archives a load saw and refused, and how many feed tables it replaced."""
+
     archives: int = 0
     refused: int = 0
     tables_loaded: int = 0
@@ -159,7 +161,7 @@ def raw_header(snapshot: Snapshot, feed_id: Any, table_name: str) -> list[str |
     """The header of one feed's table."""
     table = snapshot.read("raw_tables").where(_is_table(feed_id, table_name)).first()
     if table is None:
-        raise KeyError(f"feed {feed_id!r} has no table {table_name!r}")
+        raise MissingTable(f"feed {feed_id!r} has no table {table_name!r}")
     return table.header
 
 

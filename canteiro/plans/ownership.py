@@ -47,7 +47,8 @@ def economic_groups(companies: DataFrame, partners: DataFrame) -> DataFrame:
     components = connected_components(by_person.unionByName(by_holding))
 
     mentioned = union_all([companies.select("cnpj"), partners.select("cnpj"), held.select("holder").toDF("cnpj")])
-    members = join_spread(mentioned.distinct().withColumn("node", firm_of("cnpj")), components, ["node"])
+    mentioned = mentioned.withColumn("node", firm_of("cnpj"))
+    members = join_spread(mentioned.distinct(), components, ["node"], keyed_like=mentioned)
     members = materialize(members.select("cnpj", F.coalesce("component", "node").alias("component")), "group-members")
     groups = members.groupBy("component").agg(F.min("cnpj").alias("group_id"), F.count("*").alias("group_size"))
     return join_spread(members, groups, ["component"], "inner").drop("component")

@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, label: str, options: Mapping[str, Any] | None =
     return write_and_read(rows, new_folder(rows.sparkSession, label), options)
 
 
-def materialize_measuring(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(rows: DataFrame, label: str, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the aggregates in ``metrics`` during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))

@@ -22,8 +22,14 @@ from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces
 
 log = logging.getLogger(__name__)
 
-# Small row groups let the next scan split a large file's blocks, and bound what one read batch holds.
-_BLOCK_STORAGE = {"parquet.block.size": 4 * 2**20, "parquet.page.size.row.check.min": 4}
+# Scans are split by stored size. Small row groups without a dictionary keep that in step with the amount of text, so
+# the blocks of one large file spread over many tasks however repetitive it is.
+_BLOCK_STORAGE = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 64,
+    "parquet.enable.dictionary": False,
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,6 +79,7 @@ def load_csv(files: DataFrame, keys: Sequence[str]) -> CsvLoad:
 
 
 def stage_blocks(blocks: DataFrame) -> DataFrame:
+    """Write blocks to scratch space, so that their files are read only once."""
     return materialize(blocks, "csv-blocks", _BLOCK_STORAGE)
 
 

@@ -32,6 +32,10 @@ class ConcurrentPublish(RuntimeError):
     """Another writer published after the snapshot that these changes were computed from."""
 
 
+class MissingTable(LookupError):
+    """The table has never been published."""
+
+
 @dataclass(frozen=True)
 class Existing:
     """Parquet files that become a table where they lie."""
@@ -57,7 +61,7 @@ class Snapshot:
 
     def schema(self, name: str) -> StructType:
         if name not in self:
-            raise KeyError(f"the store has no table {name!r}")
+            raise MissingTable(f"the store has no table {name!r}")
         return StructType.fromJson(self.tables[name]["schema"])
 
     def published_in(self, name: str) -> int:

@@ -10,6 +10,7 @@ from canteiro.sources.store import Existing, Store
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in the folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -21,7 +21,8 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    """A local session that, like a cluster, gives a failed task another try."""
+    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -140,6 +140,7 @@ def test_the_command_line_runs_all_stages(store, tmp_path, monkeypatch, capsys):
         ("--stage retry", 2),
         ("--stage retry --lookup-url ftp://lookup.invalid/{cnpj}", 2),
         ("--stage transform --keys-per-commit 0", 2),
+        ("--stage transform", 1),
         ("--stage extract --archives /no/such/folder --allow-stale", 1),
     ],
 )

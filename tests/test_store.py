@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from canteiro import scratch
 from canteiro.operators.merge import Delta
 from canteiro.sources import store as store_module
-from canteiro.sources.store import ConcurrentPublish, Existing, Store
+from canteiro.sources.store import ConcurrentPublish, Existing, MissingTable, Store
 from tests.support import assert_rows
 
 
@@ -72,7 +72,7 @@ def test_deltas_that_do_not_fit_the_table_are_refused(spark, store):
         store.publish({"a": Delta(rows.withColumn("other", F.lit("text")))})
     with pytest.raises(ValueError, match="merged by"):
         store.publish({"a": Delta(rows, ["other"])})
-    with pytest.raises(KeyError):
+    with pytest.raises(MissingTable):
         store.read("missing")
 
 
