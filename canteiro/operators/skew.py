@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from canteiro.arguments import require_one_of
 from canteiro.functions.names import named
@@ -39,8 +40,7 @@ def join_spread(
 
     Adaptive execution does not split a skewed partition when the other side comes straight out of an
     aggregation, which is the usual case here. So hot keys are salted, and only their ``lookup`` rows are
-    replicated. The salt is the number of the partition a row comes from: it separates even identical rows, and a
-    recomputed task assigns it the same way. A ``lookup`` that Spark will broadcast needs none of this.
+    replicated. A ``lookup`` that Spark will broadcast needs none of this.
 
     ``keyed_like`` is a cheaper frame with the same distribution of keys, to measure instead of ``rows``.
     The result has the columns of ``rows`` in their order, then the other columns of ``lookup``.
@@ -54,7 +54,7 @@ def join_spread(
     if hot:
         typed_keys = [named(key).cast(rows.schema[key].dataType) for key in keys]
         ways = F.when(F.xxhash64(*typed_keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-        rows = rows.withColumn("_salt", F.spark_partition_id() % ways)
+        rows = rows.withColumn("_salt", F.pmod(_scatter(rows, keys), ways))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         keys.append("_salt")
     return rows.join(lookup, keys, how).select(*columns)
@@ -89,3 +89,13 @@ def join_tiled(
     right = right.drop(*(name for name in left.columns if name not in square))
     spread = left.repartition(task_count(left), *square)
     return spread.hint("merge").join(right, square).drop("_row", "_column")
+
+
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the partition that a row comes from and of its first plain column besides the keys.
+
+    The partition separates even identical rows. Unlike a random number or a row count, neither part depends on the
+    order of rows, so a recomputed task sends every row where it went before.
+    """
+    plain = [f.name for f in rows.schema if f.name not in keys and isinstance(f.dataType, (StringType, NumericType))]
+    return F.hash(F.spark_partition_id(), *map(named, plain[:1]))

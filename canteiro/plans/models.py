@@ -100,19 +100,7 @@ def halt_risk_model(works: DataFrame, companies: DataFrame) -> Scored:
     else:
         model = _fit_logistic(train, features)
         scored = model.transform(examples).withColumn("risk", vector_to_array("probability")[1])
-    in_test = F.col("split") == "test"
-    rows, quality = materialize_measuring(
-        scored.select("work_id", "split", "halted", "risk"),
-        "risks",
-        test_rows=F.count_if(in_test),
-        halted_share=F.avg(F.when(in_test, F.col("halted").cast("double"))),
-        mean_risk=F.avg(F.when(in_test, F.col("risk"))),
-    )
-    test = rows.where(in_test).withColumn("label", F.col("halted").cast("double"))
-    comparable = quality["halted_share"] not in (None, 0.0, 1.0)
-    quality["auc"] = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(test) if comparable else None
-    log.info("halt risk: %s", quality)
-    return Scored(rows, quality)
+    return _assess_risks(scored.select("work_id", "split", "halted", "risk"))
 
 
 def owner_segments(works: DataFrame, segments: int = 5) -> Scored:
@@ -214,3 +202,20 @@ def _classify(examples: DataFrame, key: str, label: str, fit: Callable[[DataFram
     )
     log.info("prediction of %s: %s", label, quality)
     return Scored(rows, quality)
+
+
+def _assess_risks(risks: DataFrame) -> Scored:
+    """Store the risks, and measure on the test rows how well they rank and how well they are calibrated."""
+    in_test = F.col("split") == "test"
+    rows, quality = materialize_measuring(
+        risks,
+        "risks",
+        test_rows=F.count_if(in_test),
+        halted_share=F.avg(F.when(in_test, F.col("halted").cast("double"))),
+        mean_risk=F.avg(F.when(in_test, F.col("risk"))),
+    )
+    test = rows.where(in_test).withColumn("label", F.col("halted").cast("double"))
+    comparable = quality["halted_share"] not in (None, 0.0, 1.0)
+    quality["auc"] = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(test) if comparable else None
+    log.info("halt risk: %s", quality)
+    return Scored(rows, quality)

@@ -9,6 +9,8 @@ from datetime import date, datetime
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ from canteiro.schemas import AREA_HEADER, AREAS_TABLE, OWNER_HEADER, REGISTERED_
 from canteiro.sources.archives import ArchiveLimits
 from canteiro.sources.csv_files import column_index
 from canteiro.sources.fetch import Provider
-from canteiro.sources.store import Snapshot, Store
+from canteiro.sources.store import MissingTable, Snapshot, Store
 from canteiro.sources.tables import read_table, working_store
 
 log = logging.getLogger(__name__)
@@ -238,13 +240,15 @@ def _require_fallback(raw: Snapshot, settings: Settings) -> None:
     if not settings.allow_stale:
         raise ExtractFailed("the source is unavailable and stale data is not allowed")
     try:
-        require_readable(raw, *(("raw_tables", "raw_records") if "raw_tables" in raw else ("works", "work_areas")))
-    except Exception as error:
-        raise ExtractFailed("the source is unavailable and there is no readable raw load") from error
-    if "raw_tables" in raw:
+        if "raw_tables" not in raw:
+            require_readable(raw, "works", "work_areas")
+            return
+        require_readable(raw, "raw_records")
         needed = F.col("table_name").isin(settings.layout.works_table, settings.layout.areas_table)
         if raw.read("raw_tables").where(needed).groupBy("feed_id").count().where(F.col("count") == 2).isEmpty():
-            raise ExtractFailed("the source is unavailable and no feed has both raw tables")
+            raise MissingTable("no feed has both raw tables")
+    except (MissingTable, PySparkException, Py4JJavaError) as error:
+        raise ExtractFailed("the source is unavailable and there is no readable raw load") from error
 
 
 def _labelled(prefix: str, counts: LookupCounts) -> dict[str, int]:

@@ -19,16 +19,17 @@ from canteiro.operators.merge import union_all
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import materialize
 from canteiro.sources.csv_blocks import BLOCK_COLUMNS, file_blocks
-from canteiro.sources.csv_files import encoding_evidence, settled_encoding, stage_blocks
+from canteiro.sources.csv_files import blocks_of, encoding_evidence, settled_encoding, stage_blocks
 from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces
 
-# The quoting styles to try, in the order that settles ties. The last one takes quotes as ordinary characters.
-STYLES = (Quoting('"'), Quoting('"', backslash=True), Quoting("'"), Quoting("'", backslash=True), Quoting(""))
-_UNQUOTED = len(STYLES) - 1
+# The quoting styles to try, in the order that settles ties. The middle one takes quotes as ordinary characters.
+STYLES = (Quoting('"'), Quoting('"', backslash=True), Quoting(""), Quoting("'"), Quoting("'", backslash=True))
+_UNQUOTED = STYLES.index(Quoting(""))
 
-# In place of a width: the line breaks the style's rules, or it opens a quoted field that goes on in the next line.
+# In place of a width: the line breaks the style's rules, or it opens or closes a quoted field of several lines.
 _BROKEN = 0
 _OPENS_FIELD = -1
+_CLOSES_FIELD = -2
 
 _ORDINARY_TEXT = "[^" + "".join(DELIMITERS.values()) + r"\"'\\\r\n]+"
 
@@ -38,9 +39,11 @@ _VALUE_LIKE = r"\A\s*[-+]?\d[\d\s.,:/-]*\z"
 
 @dataclass(frozen=True, eq=False)
 class InferredLoad:
-    """``dialects`` has one row per file with what was inferred. ``records`` has one row per record, with its file's
-    dialect and ``header``, its ``record_no`` in the file, its ``text``, its ``cells`` and its ``role``: ``preamble``,
-    ``header``, ``data`` or, if it does not fit the table, ``rejected``.
+    """Files read in the dialects inferred for them.
+
+    ``dialects`` has one row per file. ``records`` has one row per record, with its file's dialect and ``header``, its
+    ``record_no`` in the file, its ``text``, its ``cells`` and its ``role``: ``preamble``, ``header``, ``data`` or, if
+    it does not fit the table, ``rejected``.
     """
 
     dialects: DataFrame
@@ -53,8 +56,7 @@ def load_inferring_dialect(files: DataFrame, key: str = "file_id") -> InferredLo
     encodings = lines.select(key, *encoding_evidence()).groupBy(key).agg(settled_encoding().alias("encoding"))
     winners = materialize(_vote(lines, key).join(encodings, key), "dialect-votes")
 
-    blocks = _cut(files.join(winners.select(key, "style"), key), key).select(key, "first_record", "data")
-    blocks = join_spread(blocks, winners, [key], "inner")
+    blocks = blocks_of(winners, _cut(files.join(winners.select(key, "style"), key), key), [key])
     records = materialize(union_all([_read(blocks, key, style) for style in range(len(STYLES))]), "dialect-records")
 
     sound = records.where(F.col("cells").isNotNull())
@@ -89,7 +91,10 @@ def load_inferring_dialect(files: DataFrame, key: str = "file_id") -> InferredLo
 def _cut(files: DataFrame, key: str) -> DataFrame:
     def cut(file: Record) -> Iterator[Record]:
         with open_file(file) as stream:
-            yield from file_blocks(read_pieces(stream), STYLES[file["style"]], has_header=False)
+            for block in file_blocks(read_pieces(stream), STYLES[file["style"]], has_header=False):
+                if "fault" in block:
+                    raise ValueError(f"file {file[key]} cannot be read to its end: {block['fault']}")
+                yield block
 
     return stage_blocks(expand_rows(files, cut, BLOCK_COLUMNS, [key]))
 
@@ -101,14 +106,12 @@ def _support() -> Column:
 
 def _vote(blocks: DataFrame, key: str) -> DataFrame:
     """Each file's best ``delimiter`` and quoting ``style``."""
-    line, delimiter, width = F.col("line"), F.col("delimiter"), F.col("width")
+    line, delimiter = F.col("line"), F.col("delimiter")
     # Only punctuation matters here. Without the rest, most lines of a file look the same and are tried once.
     outline = F.regexp_replace(F.col("data").cast("string"), _ORDINARY_TEXT, "x")
     lines = blocks.select(key, F.explode(split_records(outline, STYLES[_UNQUOTED])).alias("line"))
     lines = lines.groupBy(key, "line").count()
-    # A line without any delimiter votes once, for a table of one column.
-    present = F.filter(F.lit(list(DELIMITERS.values())), lambda candidate: line.contains(candidate))
-    trials = lines.withColumn("delimiter", F.explode_outer(present)).fillna(DELIMITERS["comma"], ["delimiter"])
+    trials = lines.withColumn("delimiter", F.explode(F.lit(list(DELIMITERS.values()))))
     trials = trials.withColumn("plain", F.octet_length(line) - F.octet_length(F.replace(line, delimiter)) + 1)
 
     def reading(style: Quoting) -> Column:
@@ -121,24 +124,35 @@ def _vote(blocks: DataFrame, key: str) -> DataFrame:
             F.when(~line.contains(style.quote) if style.quote else F.lit(True), None)
             .when(sound("", ""), F.size(split_fields(line, delimiter, style)))
             .when(sound("", style.quote), _OPENS_FIELD)
+            .when(sound(style.quote, ""), _CLOSES_FIELD)
             .otherwise(_BROKEN)
         )
 
     ballots = trials.select("*", F.posexplode(F.array(*map(reading, STYLES))).alias("style", "reading"))
     tallies = ballots.groupBy(key, "delimiter", "style", F.coalesce("reading", "plain").alias("width")).agg(
-        F.sum("count").alias("lines"), F.bool_or(F.col("reading") != _BROKEN).alias("quoted")
+        F.sum("count").alias("lines"), F.sum(F.when(F.col("reading") > 0, F.col("count")).otherwise(0)).alias("quoted")
     )
-    multi_line_records = F.sum(F.when(width == _OPENS_FIELD, F.col("lines")).otherwise(0))
-    # Quotes rarely stand at the edges of fields by chance, so a style that explains some counts double.
-    score = (F.coalesce(F.max(_support()), F.lit(0)) + multi_line_records) * F.when(F.bool_or("quoted"), 2).otherwise(1)
     scores = tallies.groupBy(key, "delimiter", "style").agg(
-        score.alias("score"), F.max_by(width, _support()).alias("width")
+        _score().alias("score"), F.max_by("width", _support()).alias("width")
     )
     preference = F.array_position(F.lit(list(DELIMITERS.values())), delimiter)
     merit = F.struct("score", -F.col("style"), "width", -preference)
     return scores.groupBy(key).agg(F.max_by(F.struct("delimiter", "style"), merit).alias("best")).select(key, "best.*")
 
 
+def _score() -> Column:
+    """Aggregate: the records that a dialect reads alike, doubled if it explains most lines with quotes."""
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
+
+    width = F.col("width")
+    long_records = F.least(lines_where(width == _OPENS_FIELD), lines_where(width == _CLOSES_FIELD))
+    explained = F.sum("quoted") + 2 * long_records
+    unexplained = lines_where(width <= _BROKEN) - 2 * long_records
+    return (F.coalesce(F.max(_support()), F.lit(0)) + long_records) * F.when(explained > unexplained, 2).otherwise(1)
+
+
 def _read(blocks: DataFrame, key: str, style: int) -> DataFrame:
     """The records of the files in one quoting style. One with broken quoting has no ``cells``."""
     quoting, text, delimiter = STYLES[style], F.col("text"), F.col("delimiter")

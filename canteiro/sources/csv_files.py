@@ -57,7 +57,7 @@ class CsvLoad:
         of a column, costs a join per block rather than per record.
         """
         files = self.sound_files() if files is None else files
-        blocks = join_spread(self.blocks.select(*self.keys, "first_record", "data"), files, self.keys, "inner")
+        blocks = blocks_of(files, self.blocks, self.keys)
         text = decode_text(F.col("data"), F.col("encoding"))
         records = blocks.select(*files.columns, "first_record", F.posexplode(split_records(text)).alias("_at", "_text"))
         return records.select(
@@ -83,6 +83,16 @@ def stage_blocks(blocks: DataFrame) -> DataFrame:
     return materialize(blocks, "csv-blocks", _BLOCK_STORAGE)
 
 
+def blocks_of(files: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``first_record`` and ``data`` of each block of ``files``, with its file's columns.
+
+    A large file can hold most of the bytes in a small share of the blocks, because every tiny file has one too. So
+    only the blocks after a file's first count when looking for files to spread.
+    """
+    blocks = blocks.select(*keys, "first_record", "data")
+    return join_spread(blocks, files, keys, "inner", keyed_like=blocks.where(F.col("first_record") > 1))
+
+
 def judge_files(blocks: DataFrame, keys: Sequence[str]) -> CsvLoad:
     """Write the load report for staged ``blocks``, and log where it lies if it names any malformed file."""
     path, seen = new_folder(blocks.sparkSession, "csv-report"), Observation()

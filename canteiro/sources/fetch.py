@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -99,15 +100,14 @@ def fetch_by_key(
         if done and done % keys_between_pauses == 0 and pace.pause_seconds:
             pace.sleep(pace.pause_seconds)
         done += 1
-        attempt, wait = 0, 0.0
-        while wait is not None:
-            if attempt:
-                pace.sleep(wait)
-            attempt += 1
+        for attempt in count(1):
             answer = ask(Call(row["cnpj"], attempt, row))
             verdict = judge_answer(answer)
             wait = pace.wait_after(attempt, answer) if verdict == RETRY and attempt < max_attempts else None
             yield {**answer._asdict(), "attempt": attempt, "verdict": verdict, "wait_seconds": wait}
+            if wait is None:
+                return
+            pace.sleep(wait)
 
     calls = expand_rows(keys.repartition(pace.parallelism, "cnpj"), settle, _LOG_COLUMNS, ["cnpj"])
     return write_and_read(calls, log_path or new_folder(keys.sparkSession, "calls"))

@@ -147,9 +147,16 @@ def test_every_dialect_makes_the_round_trip(spark):
 
 def test_stray_quotes_are_data_and_misfits_are_kept_as_rejected(spark):
     content = b'pipe;size\nsteel;2" wide\nshort\ncopper;3"\n'
-    records = load_inferring_dialect(as_files(spark, [content])).records.select("role", "cells")
+    load = load_inferring_dialect(as_files(spark, [content]))
+    assert_rows(load.dialects.select("delimiter", "quote"), [(";", None)])
     expected = [("header", ["pipe", "size"]), ("data", ["steel", '2" wide']), ("data", ["copper", '3"'])]
-    assert_rows(records, [*expected, ("rejected", ["short"])])
+    assert_rows(load.records.select("role", "cells"), [*expected, ("rejected", ["short"])])
+
+
+def test_apostrophes_in_names_are_not_taken_for_quotes(spark):
+    rows = [["1", "'t Hooft"], ["2", "Lima"], ["3", "d'Avila"]]
+    load = load_inferring_dialect(as_files(spark, [written([["id", "name"], *rows]).encode()]))
+    assert_rows(load.records.where("role = 'data'").select("cells"), [(row,) for row in rows])
 
 
 def test_inference_agrees_with_the_strict_loader_on_sound_deliveries(spark, sample_dir):

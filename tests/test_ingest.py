@@ -3,6 +3,7 @@
 import json
 import os
 import zipfile
+from pathlib import Path
 
 import pytest
 
@@ -84,6 +85,15 @@ def test_a_source_that_is_down_needs_both_the_opt_in_and_a_previous_load(store,
     assert_rows(extract_outcomes(store.snapshot()).select("outcome"), [("failed",), ("refreshed",), ("failed",)])
 
 
+def test_a_previous_load_that_cannot_be_read_is_no_fallback(spark, store):
+    raw = store.publish({"works": spark.range(0), "work_areas": spark.range(3).coalesce(1)})
+    assert extract(store, None, Settings(allow_stale=True)) == 0
+    # Made-up damage to the stored areas.
+    Path(raw.read("work_areas").inputFiles()[0].removeprefix("file://")).write_text("no longer Parquet")
+    with pytest.raises(ExtractFailed):
+        extract(store, None, Settings(allow_stale=True))
+
+
 def test_an_archive_that_arrived_but_is_refused_is_never_stale(store, land):
     extract(store, land(DUMP))
     with pytest.raises(ExtractFailed):

@@ -10,6 +10,7 @@ from canteiro.operators.latest import left_join_latest
 from canteiro.operators.ordering import number_rows, with_previous
 from canteiro.operators.skew import hot_key_hashes, join_spread, join_tiled, thin_copies
 from canteiro.session import session_settings
+from canteiro.sources.csv_files import blocks_of
 from tests.support import assert_rows, rows_of
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -41,6 +42,20 @@ def test_hot_and_null_keys_do_not_end_up_in_one_task(spark, as_if_large, lopside
         assert largest_partition_share(join_spread(lopsided, lookup, ["key"]).where("nvl(count, 1) > 0")) < 0.1
 
 
+def test_a_large_file_among_many_tiny_ones_is_spread(spark, as_if_large):
+    of_large_file = F.col("id") % 100 == 2
+    blocks = spark.range(0, 8000, 1, 8).select(
+        F.when(of_large_file, -1).otherwise(F.col("id")).alias("file"),
+        F.when(of_large_file, F.col("id")).otherwise(1).alias("first_record"),
+        F.lit(b"").alias("data"),
+    )
+    with session_settings(spark, UNMERGED_PARTITIONS):
+        placed = rows_of(
+            blocks_of(blocks.select("file").distinct(), blocks, ["file"]).select("file", F.spark_partition_id())
+        )
+    assert len({partition for file, partition in placed if file == -1}) >= 4
+
+
 def test_tiled_join_makes_every_pair_once_and_spreads_them(spark):
     left, right = (
         spark.range(60).select(F.least(F.col("id") + 1, F.lit(1)).alias("key"), F.col("id").alias(name))
