@@ -25,6 +25,23 @@ BATCH = "batch_no"
 ARRIVAL_ORDER = [BATCH, "row_no"]
 
 
+def company_merge(stored: Snapshot, incoming: DataFrame, mode: str) -> Delta:
+    """What untyped company rows change: the first of each new key is added, or the last of each key replaces."""
+    require_one_of(MODES, mode=mode)
+    rows = conform_schema(incoming, COMPANIES, keep=ARRIVAL_ORDER)
+    if mode == "ignore":
+        return insert_ignore(stored.read("companies"), rows, KEY, ARRIVAL_ORDER)
+    return upsert_replace(rows, KEY, ARRIVAL_ORDER)
+
+
+def partner_merge(incoming: DataFrame, refreshed_by: DataFrame | None = None) -> Delta:
+    """What untyped partner rows change. The successful company rows in ``refreshed_by`` first clear their keys."""
+    rows = conform_schema(incoming, PARTNERS, keep=[BATCH])
+    if refreshed_by is None:
+        return append_children(rows, BATCH)
+    return replace_children(rows, filter_status(refreshed_by, OK), KEY, BATCH)
+
+
 def commit_batches(store: Store, incoming: Mapping[str, DataFrame], mode: str) -> Snapshot:
     """Type the ``incoming`` rows of ``companies``, ``partners`` or both, and merge them as one unit.
 
@@ -35,18 +52,15 @@ def commit_batches(store: Store, incoming: Mapping[str, DataFrame], mode: str) -
     for table in incoming:
         require_one_of(TARGETS, table=table)
     before = store.ensure_tables(TARGETS)
+    companies, partners = incoming.get("companies"), incoming.get("partners")
     changes = {}
-    if "companies" in incoming:
-        rows = conform_schema(incoming["companies"], COMPANIES, keep=ARRIVAL_ORDER)
-        if mode == "ignore":
-            changes["companies"] = insert_ignore(before.read("companies"), rows, KEY, ARRIVAL_ORDER)
-        else:
-            changes["companies"] = upsert_replace(rows, KEY, ARRIVAL_ORDER)
-    if mode == "replace" and "companies" in incoming:
-        partners = incoming.get("partners", incoming["companies"].select(BATCH).limit(0))
-        changes["partners"] = _partner_replacement(partners, incoming["companies"])
-    elif "partners" in incoming:
-        changes["partners"] = append_children(conform_schema(incoming["partners"], PARTNERS, keep=[BATCH]), BATCH)
+    if companies is not None:
+        changes["companies"] = company_merge(before, companies, mode)
+    if companies is not None and mode == "replace":
+        no_partners = companies.select(BATCH).limit(0)
+        changes["partners"] = partner_merge(no_partners if partners is None else partners, refreshed_by=companies)
+    elif partners is not None:
+        changes["partners"] = partner_merge(partners)
     try:
         return store.publish(changes, before)
     except Exception:
@@ -61,26 +75,25 @@ def conform_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_ignore_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table after inserting the incoming rows whose key is new."""
-    return _commit_one(spark, data_dir, "companies", "ignore")
+    return _merge_companies(spark, data_dir, "ignore")
 
 
 def upsert_replace_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table after each key's last incoming row has replaced the stored one."""
-    store = working_store(spark, data_dir, "companies")
-    rows = conform_schema(read_table(spark, data_dir, "incoming_companies"), COMPANIES, keep=ARRIVAL_ORDER)
-    return store.publish({"companies": upsert_replace(rows, KEY, ARRIVAL_ORDER)}).read("companies")
+    return _merge_companies(spark, data_dir, "replace")
 
 
 def append_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner table after appending each batch's distinct rows."""
-    return _commit_one(spark, data_dir, "partners", "ignore")
+    delta = partner_merge(read_table(spark, data_dir, "incoming_partners"))
+    return working_store(spark, data_dir, "partners").publish({"partners": delta}).read("partners")
 
 
 def replace_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner table after replacing the partners of every successfully refreshed company."""
-    store = working_store(spark, data_dir, "partners")
-    partners, companies = (read_table(spark, data_dir, name) for name in ("incoming_partners", "incoming_companies"))
-    return store.publish({"partners": _partner_replacement(partners, companies)}).read("partners")
+    companies = read_table(spark, data_dir, "incoming_companies")
+    delta = partner_merge(read_table(spark, data_dir, "incoming_partners"), refreshed_by=companies)
+    return working_store(spark, data_dir, "partners").publish({"partners": delta}).read("partners")
 
 
 def standing_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +108,8 @@ def standing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("cnpj", "old_standing", "new_standing", "last_seen_at", changed_by)
 
 
-def _partner_replacement(partners: DataFrame, companies: DataFrame) -> Delta:
-    return replace_children(conform_schema(partners, PARTNERS, keep=[BATCH]), filter_status(companies, OK), KEY, BATCH)
-
-
-def _commit_one(spark: SparkSession, data_dir: str, table: str, mode: str) -> DataFrame:
-    store = working_store(spark, data_dir, *TARGETS)
-    return commit_batches(store, {table: read_table(spark, data_dir, f"incoming_{table}")}, mode).read(table)
+def _merge_companies(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    store = working_store(spark, data_dir, "companies")
+    stored = store.snapshot()
+    delta = company_merge(stored, read_table(spark, data_dir, "incoming_companies"), mode)
+    return store.publish({"companies": delta}, stored).read("companies")

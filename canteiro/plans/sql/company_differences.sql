@@ -1,5 +1,6 @@
 -- Stored companies against fresh lookups.
-SELECT cnpj, array_to_string(changed, ',') AS changed_fields, len(changed)::INT AS changed_count, * EXCLUDE (cnpj, changed)
+SELECT cnpj, array_to_string(changed, ',') AS changed_fields, len(changed)::INT AS changed_count,
+    * EXCLUDE (cnpj, changed)
 FROM (
     SELECT cnpj, list_filter([
         if(o.razao_social IS DISTINCT FROM n.razao_social, 'razao_social', NULL),

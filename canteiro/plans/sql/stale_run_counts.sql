@@ -5,7 +5,9 @@ enriched AS (
     FROM {{new_company_keys}} LEFT JOIN (FROM decided WHERE pass_no = 1) USING (cnpj)),
 retried AS (
     SELECT cnpj, coalesce(verdict, 'erro') AS status
-    FROM (SELECT cnpj FROM companies WHERE status_consulta = 'erro' UNION ALL SELECT cnpj FROM enriched WHERE status = 'erro')
+    FROM (
+        SELECT cnpj FROM companies WHERE status_consulta = 'erro'
+        UNION ALL SELECT cnpj FROM enriched WHERE status = 'erro')
     LEFT JOIN (FROM decided WHERE pass_no = 2) USING (cnpj)),
 final_partners AS (
     SELECT cnpj FROM partners WHERE cnpj NOT IN (SELECT cnpj FROM retried WHERE status = 'ok')

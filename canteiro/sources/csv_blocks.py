@@ -1,7 +1,6 @@
 """Cut a CSV byte stream into blocks of whole records, so that Spark can spread one file over many tasks.
 
-This is the only step of a load that sees bytes in Python. It finds line ends outside quotes and nothing more;
-checking, decoding and splitting are done by Spark on the blocks.
+This only finds line ends outside quotes. Checking, decoding and splitting are done by Spark on the blocks.
 """
 
 from __future__ import annotations
@@ -51,7 +50,10 @@ def file_blocks(pieces: Iterable[bytes], quoting: Quoting = RFC_4180, has_header
 def cut_blocks(
     pieces: Iterable[bytes], quoting: Quoting = RFC_4180, has_header: bool = False, position: int = 1
 ) -> Iterator[Record]:
-    """The blocks of bytes that start at a record, whose records are numbered from ``position``."""
+    """The blocks of bytes that start at a record, whose records are numbered from ``position``.
+
+    The last block takes whatever is left, even an unclosed quote, and always ends in a line end.
+    """
     header, buffer, enough = None, bytearray(), PIECE_BYTES
     for piece in chain(pieces, [None]):
         last = piece is None
@@ -70,6 +72,7 @@ def cut_blocks(
         if len(buffer) >= MAX_RECORD_BYTES:
             yield {"header": header, "fault": "record_too_long"}
             return
+        # Waiting for twice as much keeps the time linear when one record spans many pieces.
         enough = max(PIECE_BYTES, 2 * len(buffer))
 
 

@@ -75,9 +75,9 @@ def open_file(file: Record) -> BinaryIO | None:
     return filesystem.open_input_file(path)
 
 
-def read_pieces(stream: BinaryIO, limit: float = float("inf"), piece_bytes: int = PIECE_BYTES) -> Iterator[bytes]:
+def read_pieces(stream: BinaryIO, limit: float = float("inf")) -> Iterator[bytes]:
     """The next ``limit`` bytes of a stream, by default all that are left."""
-    while limit > 0 and (piece := stream.read(min(piece_bytes, limit))):
+    while limit > 0 and (piece := stream.read(min(PIECE_BYTES, limit))):
         limit -= len(piece)
         yield piece
 
