@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -103,3 +104,21 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert not any(Path(path.removeprefix("file://")).exists() for path in inside)
     assert outside.count() == 3
     assert scratch.shared_root(spark).removeprefix("file:") in outside.inputFiles()[0]
+
+
+def session_without_shared_folder(master):
+    chosen = [None]
+    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1])
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_one_machine_gets_a_temporary_folder_and_keeps_it():
+    session = session_without_shared_folder("local[4]")
+    root = scratch.shared_root(session)
+    assert Path(root).is_dir() and scratch.shared_root(session) == root
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_root(session_without_shared_folder(master))
