@@ -18,12 +18,17 @@ from canteiro.scratch import materialize
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, which numbers all rows from 1 by ``order`` without gaps."""
+    return running_total(rows, order, F.lit(1), name)
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
+    """Add ``name``, the sum of the non-null integer ``amount`` over all rows up to and including this one."""
     sliced = _slice(rows, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.get(F.lit(list(starts)).cast("array<bigint>"), F.col("_slice"))
-    place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.withColumn(name, start + place).drop("_slice")
+    sums = dict(sliced.groupBy("_slice").agg(F.sum(amount)).collect())
+    starts = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
+    start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), F.col("_slice"))
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.withColumn(name, start + F.sum(amount).over(so_far)).drop("_slice")
 
 
 def with_previous(
