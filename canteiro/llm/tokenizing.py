@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,8 @@ _CHUNKS_PER_CALL = 4_096
 
 # The bytes with which a white space character, ASCII or not, can begin in UTF-8.
 _SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+# Latin, Greek or Cyrillic letters after an optional space: what a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -70,9 +73,12 @@ class ChunkMemo:
         values, offsets = [self._values], [self._offsets]
         for start in range(0, len(chunks), _CHUNKS_PER_CALL):
             some = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            numbers = list(self._compute(some))
-            values.append(np.fromiter(chain.from_iterable(numbers), np.int32))
-            offsets.append(offsets[-1][-1] + np.fromiter(map(len, numbers), np.int64).cumsum())
+            joined, ends = [], []
+            for numbers in self._compute(some):
+                joined += numbers
+                ends.append(len(joined))
+            values.append(np.array(joined, np.int32))
+            offsets.append(offsets[-1][-1] + np.array(ends))
         self._chunks = pa.concat_arrays([self._chunks, chunks])
         self._values, self._offsets = np.concatenate(values), np.concatenate(offsets)
 
@@ -84,43 +90,56 @@ class ChunkMemo:
 class DocumentEncoder:
     """Gives each text the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, then ``end_id``.
 
-    A plain byte-level tokenizer always starts a token at a space that precedes a visible character, so texts are cut
-    there and the parts are remembered. Any other kind of tokenizer gets whole texts.
+    With a plain byte-level tokenizer no token spans the start of a word, or its end before a comma or full stop. So
+    texts are cut there, and the parts are remembered. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, vocabulary: bytes, end_id: int):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_buffer(vocabulary)
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self._end_id = end_id
-        self._opens_word = _word_openers(tokenizer)
-        self._memo = ChunkMemo(
-            lambda chunks: (encoded.ids for encoded in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self._plain = (
+            tokenizer.normalizer is None
+            and type(splitter).__name__ == "ByteLevel"
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(re.search(r"[\s,.]", t.content) or t.lstrip or t.rstrip or t.single_word for t in added)
         )
+        self._opens_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *(token.content.encode()[0] for token in added)])
+        self._alphabet = _byte_alphabet()
+        self._memo = ChunkMemo(self._ids)
+        self._end_id = end_id
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Values (little-endian unsigned 32-bit) and offsets of the texts' ids."""
         data, offsets = from_binary(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        cuts = np.zeros(len(data), bool)
-        cuts[spaces] = self._opens_word[data[spaces + 1]]
-        cuts[offsets[offsets > 0] - 1] = False
-        ids, offsets = self._memo.expand(data, offsets, cuts)
+        ids, offsets = self._memo.expand(data, offsets, self._safe_cuts(data, offsets))
         return np.insert(ids.astype("<u4"), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a space before it is sure to start a token."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    plain = (
-        tokenizer.normalizer is None
-        and type(splitter).__name__ == "ByteLevel"
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-    )
-    openers = np.full(256, plain)
-    openers[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return openers
+    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(data), bool)
+        if self._plain:
+            blank = (data == ord(" ")) | (data == ord("\n"))
+            blank[offsets[offsets > 0] - 1] = False
+            gaps = np.flatnonzero(blank)
+            gaps = gaps[self._opens_word[data[gaps + 1]]]
+            cuts[gaps] = cuts[gaps[data[gaps] == ord("\n")] + 1] = True
+            ascii_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+            cuts[1:] |= ascii_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        return cuts
+
+    def _ids(self, chunks: list[str]) -> Iterator[list[int]]:
+        merge, is_word = self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
+        for chunk in chunks:
+            if self._plain and is_word(chunk):
+                spelling, _ = codecs.charmap_decode(chunk.encode(), "strict", self._alphabet)
+                yield [token.id for token in merge(spelling)]
+            else:
+                yield self._tokenizer.encode(chunk, add_special_tokens=False).ids
+
+
+def _byte_alphabet() -> str:
+    """How byte-level vocabularies spell each byte: a visible Latin-1 character as itself, the rest from U+0100 on."""
+    stand_ins = map(chr, range(0x100, 0x200))
+    return "".join(c if c.isprintable() and c != " " else next(stand_ins) for c in map(chr, range(0x100)))
