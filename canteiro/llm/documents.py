@@ -36,9 +36,8 @@ def whole_row(rows: DataFrame) -> Column:
 
 def unpack_row(rows: DataFrame, /, **added: Column) -> DataFrame:
     """The columns inside ``row``, with ``added`` in place of their namesakes or else after them."""
-    names = rows.schema["row"].dataType.names
-    columns = [added.pop(n.lower()).alias(n.lower()) if n.lower() in added else F.col("row")[n].alias(n) for n in names]
-    return rows.select(*columns, *(value.alias(name) for name, value in added.items()))
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(columns | {name.lower(): value.alias(name) for name, value in added.items()}).values())
 
 
 def in_fold(id_col: str, folds: int, fold: int) -> Column:

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from canteiro.llm.documents import in_fold, text_of, word_count
 from canteiro.llm.exact_dedup import find_exact_copies
 from canteiro.llm.language_id import identify_languages, learn_profiles
+from canteiro.llm.line_dedup import remove_repeated_lines
+from canteiro.llm.lm_scoring import score_documents
 from canteiro.llm.mixing import cycle_weights, draw_copies, plan_mix, source_sizes
+from canteiro.llm.near_dedup import find_near_copies
 from canteiro.llm.packing import cut_pieces, pack_pieces
+from canteiro.llm.pitman_yor import train_language_model
 from canteiro.llm.token_counts import longest_prefix_within, total_tokens, with_prefix_counts
 from canteiro.llm.token_files import read_token_files, write_token_files
 from canteiro.llm.tokenizing import tokenizer_path
@@ -59,6 +63,11 @@ def token_budgets(spark: SparkSession, data_dir: str, limit: int = 4096) -> Data
     )
 
 
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that share four fifths of their words with an earlier line."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, from profiles that have not seen the quarter marked ``held_out``."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold("doc_id", 4, 2))
@@ -66,6 +75,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a Pitman-Yor model that has not seen the fifth marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 5, 1)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum as read back from them."""
     folder = new_folder(spark, "tokens")
@@ -80,3 +99,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = draw_copies(sized, standard_mix(sized, F.col("size")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, and tell which of each stays."""
+    return find_near_copies(read_table(spark, data_dir, "documents"))

@@ -6,16 +6,20 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import materialize_measuring, new_folder, scratch_scope, write_and_read
+from canteiro.sources.filesystem import FreshFolder
 
 # The most that is broadcast to spare a shuffle of whole texts, and what a row of a few numbers takes up there.
 BROADCAST_BYTES = 32 * 2**20
 ROW_BYTES = 80
 
+# A cell may hold megabytes, so the writer must look at the size of its buffers from the first row on.
+_COMPACT = {"compression": "zstd", "parquet.page.size.row.check.min": 1, "parquet.block.size": 16 * 2**20}
+
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now, rather than at its next periodic clean-up."""
@@ -25,12 +29,33 @@ def release_shuffles(spark: SparkSession) -> None:
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A block whose scratch tables and shuffles are freed at its end. It yields a function that saves one result."""
-    keep = partial(write_and_read, path=new_folder(spark, label))
+    keep = partial(write_and_read, path=new_folder(spark, label), options=_COMPACT)
     with scratch_scope(spark):
         yield keep
     release_shuffles(spark)
 
 
+class RollingTable:
+    """The state of an iteration, on shared storage. ``rows`` is the latest version, and the only one kept."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._parent = spark, new_folder(spark, label)
+        self._folder: FreshFolder | None = None
+        self.rows: DataFrame | None = None
+
+    def replace(self, rows: DataFrame, *summed: str) -> dict[str, int]:
+        """Write the next version, and return the totals of its columns ``summed``."""
+        folder, totals = FreshFolder(self._spark, self._parent, "version"), Observation()
+        if summed:
+            rows = rows.observe(totals, *(F.sum(name).alias(name) for name in summed))
+        self.rows = write_and_read(rows, folder.location, _COMPACT)
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        release_shuffles(self._spark)
+        return {name: totals.get[name] or 0 for name in summed}
+
+
 def join_measured(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", extra_bytes: Column | int = 0
 ) -> DataFrame:
