@@ -19,7 +19,7 @@ def ascii_fold(text: Column | str) -> Column:
 
 def table_slug(member_name: Column | str, digit_prefix: str = "obras_") -> Column:
     """The table that an archive member becomes: its file stem as a lower-case identifier, null if none is left."""
-    stem = F.regexp_replace(member_name, r"(?s)\A.*[/\\]|\.[^./\\]*\z", "")
+    stem = F.regexp_replace(member_name, r"(?s)\A.*[/\\]|(?<=[^/\\])\.[^./\\]*\z", "")
     slug = F.lower(F.btrim(F.regexp_replace(ascii_fold(stem), r"\W+", "_"), F.lit("_")))
     return F.nullif(F.regexp_replace(slug, r"\A(?=\d)", digit_prefix), F.lit(""))
 

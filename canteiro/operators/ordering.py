@@ -12,7 +12,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canteiro.operators.sizing import is_small
 from canteiro.scratch import materialize
 
 
@@ -43,9 +42,6 @@ def with_previous(
         earlier = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(value, ignorenulls=True).over(earlier)
 
-    if is_small(rows):
-        return rows.withColumns({name: last_before(value, keys, order) for name, value in values.items()})
-
     sliced = _slice(rows, [*keys, *order]).withColumn("_key", F.struct(*keys))
     group = ["_key", "_slice"]
     endings = sliced.groupBy(*group).agg(

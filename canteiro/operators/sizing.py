@@ -4,21 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Below this many bytes of input, no key can overload a task and guarding against skew would only cost time.
-SMALL_INPUT_SETTING = "spark.canteiro.smallInputBytes"
-SMALL_INPUT_BYTES = 4 * 2**20
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` reads. A source of unknown size counts as huge."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(at).computeStats().sizeInBytes())) for at in range(scans.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` reads so little that one task could easily handle all of it."""
-    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-
 
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` passes Spark's own size check for a broadcast join."""
@@ -29,10 +14,3 @@ def will_broadcast(rows: DataFrame) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def task_count(rows: DataFrame) -> int:
-    """Partitions for a shuffle that adaptive execution may not shrink: for small input, no more than one per core."""
-    spark = rows.sparkSession
-    usual = shuffle_partitions(spark)
-    return min(usual, spark.sparkContext.defaultParallelism) if is_small(rows) else usual

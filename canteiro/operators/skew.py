@@ -11,22 +11,23 @@ from pyspark.sql.types import NumericType, StringType
 
 from canteiro.arguments import require_one_of
 from canteiro.functions.names import named
-from canteiro.operators.sizing import is_small, shuffle_partitions, task_count, will_broadcast
+from canteiro.operators.sizing import shuffle_partitions, will_broadcast
 
-_HOT_KEY_CANDIDATES = 1_000
-_SKETCH_SIZE = 20_000
+# The most items that Spark lets a frequent-items sketch track.
+_LARGEST_SKETCH = 1_000_000
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would fill more than half an average shuffle partition on their own.
 
-    One pass over the key columns feeds a fixed-size frequent-items sketch; nothing is shuffled.
+    There are fewer such keys than twice the partitions. One pass over the key columns feeds a frequent-items sketch
+    that is sized to find them all; nothing is shuffled.
     """
-    key_hash = F.xxhash64(*map(named, keys))
-    frequent = F.call_function("approx_top_k", key_hash, F.lit(_HOT_KEY_CANDIDATES), F.lit(_SKETCH_SIZE))
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    sizes = (F.lit(min(size, _LARGEST_SKETCH)) for size in (most, 50 * most))
+    frequent = F.call_function("approx_top_k", F.xxhash64(*map(named, keys)), *sizes)
     candidates, total = rows.agg(frequent, F.count("*")).first()
-    limit = max(1, total / shuffle_partitions(rows.sparkSession) / 2)
-    return [item for item, count in candidates if count > limit]
+    return [item for item, count in candidates if count > max(1, total / most)]
 
 
 def join_spread(
@@ -50,7 +51,7 @@ def join_spread(
     added = [name for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
     columns = [named(name) for name in rows.columns + added]
     measured = rows if keyed_like is None else keyed_like
-    hot = [] if is_small(measured) or will_broadcast(lookup) else hot_key_hashes(measured, keys)
+    hot = [] if will_broadcast(lookup) else hot_key_hashes(measured, keys)
     if hot:
         typed_keys = [named(key).cast(rows.schema[key].dataType) for key in keys]
         ways = F.when(F.xxhash64(*typed_keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
@@ -87,10 +88,25 @@ def join_tiled(
     right = right.withColumn("_column", F.pmod(F.xxhash64(right_id), tiles)).withColumn("_row", every_tile)
     square = [*keys, "_row", "_column"]
     right = right.drop(*(name for name in left.columns if name not in square))
-    spread = left.repartition(task_count(left), *square)
+    spread = left.repartition(shuffle_partitions(left.sparkSession), *square)
     return spread.hint("merge").join(right, square).drop("_row", "_column")
 
 
+def pair_tiled(rows: DataFrame, keys: Sequence[str], member: Column, tiles: Column) -> DataFrame:
+    """``a`` and ``b``, the smaller first, for every two different values of ``member`` that share a key.
+
+    Like :func:`join_tiled` of a table with itself, but only the squares on and above the diagonal are made.
+    """
+    own, a, b = F.pmod(F.xxhash64(member), tiles), F.col("a"), F.col("b")
+    from_own, up_to_own = F.explode(F.sequence(own, tiles - 1)), F.explode(F.sequence(F.lit(0).cast("long"), own))
+    left = rows.select(*keys, member.alias("a"), own.alias("_row"), from_own.alias("_column"))
+    right = rows.select(*keys, member.alias("b"), up_to_own.alias("_row"), own.alias("_column"))
+    square = [*keys, "_row", "_column"]
+    pairs = left.repartition(shuffle_partitions(rows.sparkSession), *square).hint("merge").join(right, square)
+    once = pairs.where((F.col("_row") < F.col("_column")) | (a < b))
+    return once.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+
+
 def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the partition that a row comes from and of its first plain column besides the keys.
 

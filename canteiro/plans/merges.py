@@ -97,13 +97,17 @@ def replace_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a company's standing over its successful lookups, which an upsert would overwrite."""
+    """Every change of a company's standing over its successful lookups, which an upsert would overwrite.
+
+    Lookups whose time is unreadable come after the others, in order of arrival, and show a null time.
+    """
     stored = read_table(spark, data_dir, "companies")
     lookups = filter_status(stored.unionByName(conform_companies(spark, data_dir), allowMissingColumns=True), OK)
     seen = lookups.select("cnpj", "data_consulta", "row_no", F.col("situacao_cadastral").alias("new_standing"))
     earlier = {"old_standing": F.col("new_standing"), "last_seen_at": F.col("data_consulta")}
-    dated = seen.dropna(subset=["data_consulta", "new_standing"])
-    changes = with_previous(dated, KEY, ["data_consulta", "row_no"], earlier).where("old_standing != new_standing")
+    stated = seen.dropna(subset="new_standing").withColumn("undated", F.col("data_consulta").isNull())
+    changes = with_previous(stated, KEY, ["undated", "data_consulta", "row_no"], earlier)
+    changes = changes.where("old_standing != new_standing")
     changed_by = F.col("data_consulta").alias("changed_by")
     return changes.select("cnpj", "old_standing", "new_standing", "last_seen_at", changed_by)
 

@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,6 @@ log = logging.getLogger(__name__)
 # The situations in which a work counts as halted.
 HALTED = ("PARALISADA", "SUSPENSA")
 
-# A model has weights for each class, so only this many of the commonest labels are offered as answers.
-MAX_CLASSES = 100
-
 
 @dataclass(frozen=True, eq=False)
 class Scored:
@@ -180,15 +177,14 @@ def _one_row_per_work(works: DataFrame, columns: Sequence[str], *aggregates: Col
 def _classify(examples: DataFrame, key: str, label: str, fit: Callable[[DataFrame], PipelineModel]) -> Scored:
     """``fit`` a model to the text ``label`` of the train rows, and predict it for all."""
     train = examples.where(F.col("split") == "train")
-    commonest = train.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_CLASSES)
-    classes = [row[label] for row in commonest.collect()]
-    names = F.lit(classes).cast("array<string>")
+    numbering = StringIndexer(inputCol=label, outputCol="label").fit(train)
+    classes, predicted = numbering.labelsArray[0], f"predicted_{label}"
+    commonest = F.lit(classes[0] if classes else None).cast("string")
     if len(classes) > 1:
-        numbered = train.withColumn("label", F.array_position(names, F.col(label)) - 1)
-        scored = fit(numbered.where(F.col("label") >= 0)).transform(examples)
+        naming = IndexToString(inputCol="prediction", outputCol=predicted, labels=classes)
+        scored = naming.transform(fit(numbering.transform(train)).transform(examples))
     else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    predicted = F.get(names, F.col("prediction").cast("int")).alias(f"predicted_{label}")
+        scored = examples.withColumn(predicted, commonest)
 
     def test_share(answer: Column) -> Column:
         return F.avg(F.when(F.col("split") == "test", F.col(label).eqNullSafe(answer).cast("double")))
@@ -197,8 +193,8 @@ def _classify(examples: DataFrame, key: str, label: str, fit: Callable[[DataFram
         scored.select(key, "split", label, predicted),
         "predictions",
         test_rows=F.count_if(F.col("split") == "test"),
-        accuracy=test_share(F.col(f"predicted_{label}")),
-        majority_accuracy=test_share(F.get(names, 0)),
+        accuracy=test_share(F.col(predicted)),
+        majority_accuracy=test_share(commonest),
     )
     log.info("prediction of %s: %s", label, quality)
     return Scored(rows, quality)

@@ -10,7 +10,7 @@ from canteiro.functions.identifiers import firm_of, is_company_key, is_masked_id
 from canteiro.functions.numbers import amount, area_sum
 from canteiro.operators.graph import connected_components, follow_links, shortest_paths
 from canteiro.operators.merge import union_all
-from canteiro.operators.skew import join_spread, join_tiled
+from canteiro.operators.skew import join_spread, pair_tiled
 from canteiro.plans.base import owner_totals
 from canteiro.scratch import materialize
 from canteiro.sources.tables import read_table
@@ -83,10 +83,10 @@ def firms_sharing_people(partners: DataFrame, firms_per_tile: int = FIRMS_PER_TI
     sizes = seats.groupBy("firm").agg(F.count("*").alias("people"))
     shared = join_spread(join_spread(seats, links, PERSON, "inner"), sizes, ["firm"], "inner", keyed_like=seats)
     shared = materialize(shared, "shared-seats")
-    a, b = (shared.withColumnsRenamed({"firm": f"firm_{side}", "people": f"people_{side}"}) for side in "ab")
-    pairs = join_tiled(a, b, PERSON, "firm_a", "firm_b", F.col("tiles")).where(F.col("firm_a") < F.col("firm_b"))
-    either = F.max(F.col("people_a") + F.col("people_b")) - F.count("*")
-    return pairs.groupBy("firm_a", "firm_b").agg(F.count("*").alias("shared"), (F.count("*") / either).alias("overlap"))
+    pairs = pair_tiled(shared, PERSON, F.struct("firm", "people"), F.col("tiles"))
+    either = F.max(F.col("a.people") + F.col("b.people")) - F.count("*")
+    by_firms = pairs.groupBy(F.col("a.firm").alias("firm_a"), F.col("b.firm").alias("firm_b"))
+    return by_firms.agg(F.count("*").alias("shared"), (F.count("*") / either).alias("overlap"))
 
 
 def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +126,16 @@ def group_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stages of each site counted together, under its original registration. Works in rings have no site."""
+    """The stages of each site counted together, under its original registration.
+
+    Works whose links run into a ring have none, and share the row with a null ``root_id``.
+    """
     works = read_table(spark, data_dir, "works")
     stages = works.groupBy("work_id").agg(
         F.min(register_date("registered_on")).alias("registered"), F.max(amount("total_area")).alias("declared")
     )
     return (
         work_roots(works)
-        .where(F.col("root_id").isNotNull())
         .join(stages, "work_id")
         .groupBy("root_id")
         .agg(

@@ -110,15 +110,16 @@ def enrichment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_work_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work ids that the register repeats, whether their copies conflict, and how many reach the base."""
     works = read_table(spark, data_dir, "works").where(F.col("work_id").isNotNull())
-    versions = works.groupBy(*works.columns).agg(F.count("*").alias("copies"))
+    repeated = works.groupBy("work_id").count().where(F.col("count") > 1).select("work_id")
+    suspects = join_spread(works, repeated, ["work_id"], "left_semi")
+    versions = suspects.groupBy(*works.columns).agg(F.count("*").alias("copies"))
     kept = register_date("registered_on") >= F.lit(CUTOFF)
-    totals = versions.groupBy("work_id").agg(
+    return versions.groupBy("work_id").agg(
         F.sum("copies").alias("work_rows"),
         F.count("*").alias("versions"),
         F.count_distinct(digits_or_null("owner_id")).alias("owners"),
         F.sum(F.when(kept, F.col("copies")).otherwise(0)).alias("base_rows"),
     )
-    return totals.where(F.col("work_rows") > 1)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

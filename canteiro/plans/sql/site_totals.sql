@@ -6,5 +6,4 @@ FROM {{work_roots}} JOIN (
         max(CASE WHEN regexp_full_match(total_area, '\d{1,12}(\.\d{1,2})?') THEN total_area::DECIMAL(38, 2) END)
             AS declared
     FROM {{dated_works}} GROUP BY work_id) USING (work_id)
-WHERE ending <> 'ring'
 GROUP BY root_id

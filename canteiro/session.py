@@ -23,9 +23,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, with the settings of ``spark`` and then ``settings``."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of the block. A stream started inside it keeps them."""
+    """Apply ``settings`` for the length of the block. Only for a session that no other thread is using."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import math
-import threading
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from canteiro.arguments import require_at_least
-from canteiro.operators.sizing import task_count
 from canteiro.scratch import new_folder, scratch_scope
-from canteiro.session import session_settings
+from canteiro.session import derive_session
 from canteiro.sources.filesystem import FileSystem
 
 # Arguments for ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}`` for a standing stream.
@@ -29,8 +27,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Streams take their settings from the session as they start, so threads that start some have to take turns.
-_starting = threading.RLock()
+
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session to read streams with, so that their settings never touch ``spark``.
+
+    It keeps state in RocksDB, unless ``spark`` says otherwise, in ``state_partitions`` parts: by default one per core.
+    A checkpoint keeps the number that it was started with.
+    """
+    partitions = spark.sparkContext.defaultParallelism if state_partitions is None else state_partitions
+    require_at_least(1, state_partitions=partitions)
+    state = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    return derive_session(spark, {**state, "spark.sql.shuffle.partitions": str(partitions)})
 
 
 def start_batches(
@@ -44,13 +51,15 @@ def start_batches(
             commit(batch)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint))
-    defaults = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
-    with _starting, session_settings(spark, defaults):
-        return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
 def replay_table(
-    table: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], sittings: int = 2, batches_per_sitting: int = 2
+    table: DataFrame,
+    start: Callable[[DataFrame, str], StreamingQuery],
+    sittings: int = 2,
+    batches_per_sitting: int = 2,
+    state_partitions: int | None = None,
 ) -> None:
     """Backfill a streaming job from a stored table, in no particular order.
 
@@ -58,7 +67,7 @@ def replay_table(
     saved progress; it catches up and stops.
     """
     require_at_least(1, sittings=sittings, batches_per_sitting=batches_per_sitting)
-    spark = table.sparkSession
+    spark = streaming_session(table.sparkSession, state_partitions)
     with scratch_scope(spark):
         folder = new_folder(spark, "replay")
         files = FileSystem(spark, folder)
@@ -72,13 +81,11 @@ def replay_table(
                 table.limit(0).write.parquet(f"{landed}/empty")
             per_batch = math.ceil(files.count_matches(f"{landed}/*/*.parquet") / batches_per_sitting)
             reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch)
-            with _starting, session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(table))}):
-                query = start(reader.schema(table.schema).parquet(f"{folder}/inbox"), f"{folder}/progress")
-            query.awaitTermination()
+            start(reader.schema(table.schema).parquet(f"{folder}/inbox"), f"{folder}/progress").awaitTermination()
 
 
 def _deal_out(table: DataFrame, folder: str, sittings: int, parts: int) -> None:
-    """Write rows to the parts in turn. With a writer open for each, that takes one scan and no sort or shuffle."""
+    """Write rows to the parts in turn, in one scan and without a shuffle."""
     dealt = table.withColumn("part", F.monotonically_increasing_id() % parts)
-    with session_settings(table.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 1)}):
-        dealt.withColumn("sitting", F.col("part") % sittings).write.partitionBy("sitting", "part").parquet(folder)
+    ordered = dealt.withColumn("sitting", F.col("part") % sittings).sortWithinPartitions("sitting", "part")
+    ordered.write.partitionBy("sitting", "part").parquet(folder)

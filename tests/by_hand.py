@@ -78,7 +78,7 @@ def parse(content: bytes) -> Table | None:
 
 
 def slug(member_name: str) -> str | None:
-    stem = member_name.replace("\\", "/").split("/")[-1][:-4]
+    stem = member_name.replace("\\", "/").split("/")[-1][:-4] or "csv"
     plain = filter(str.isascii, unicodedata.normalize("NFKD", stem))
     runs = groupby(plain, lambda character: character.isalnum() or character == "_")
     name = "".join("".join(run) if allowed else "_" for allowed, run in runs).strip("_").lower()

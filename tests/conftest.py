@@ -5,14 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from canteiro.operators.sizing import SMALL_INPUT_SETTING
 from canteiro.session import build_session, session_settings
 from canteiro.sources.store import Store
 from tests import awkward_tables
 
-# Makes small inputs take the paths meant for large ones, in a session as unlike the default as can be.
+# Joins small inputs by shuffling, as large ones are, in a session as unlike the default as can be.
 AS_IF_LARGE = {
-    SMALL_INPUT_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "America/Sao_Paulo",

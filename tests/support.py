@@ -42,18 +42,29 @@ def assert_rows(frame, expected) -> None:
     assert got == wanted, f"unexpected: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
+def run_sql(data_dir: str, statement: str) -> tuple[pa.Schema, list[tuple]]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        cursor = connection.execute(statement)
-        return [column[0] for column in cursor.description], cursor.fetchall()
+        result = pa.table(connection.sql(statement))
+        return result.schema, rows_of(result)
+
+
+def typed_columns(schema: pa.Schema) -> list[tuple[str, str]]:
+    """Names and types, without the widths of whole numbers and decimals, which SQL engines choose differently."""
+
+    def kind(type_: pa.DataType) -> str:
+        if pa.types.is_integer(type_) or pa.types.is_decimal(type_):
+            return f"exact with {getattr(type_, 'scale', 0)} places"
+        return str(type_)
+
+    return [(field.name, kind(field.type)) for field in schema]
 
 
 def assert_matches_sql(frame, data_dir: str, statement: str) -> None:
-    columns, expected = run_sql(data_dir, statement)
+    schema, expected = run_sql(data_dir, statement)
     table = as_table(frame)
-    assert table.column_names == columns
+    assert typed_columns(table.schema) == typed_columns(schema), f"got {table.schema}, expected {schema}"
     assert_rows(table, expected)
 
 

@@ -73,6 +73,29 @@ def test_classifiers_clearly_beat_the_commonest_label(spark, sample_dir, model,
     assert {row[3] for row in rows} <= train.keys()
 
 
+def test_every_one_of_many_labels_can_be_predicted(spark):
+    word = F.translate((F.floor(F.col("id") / 10) % 150).cast("string"), "0123456789", "ABCDEFGHIJ")
+    rows = spark.range(6_000).select(F.col("id").cast("string").alias("work_id"), F.col("id").alias("load_ord"), word)
+    areas = rows.toDF("work_id", "load_ord", "purpose")
+    name = F.format_string("%s X%s", "purpose", "purpose")
+    works = areas.withColumns({"work_name": name, "total_area": F.lit("10"), "owner_role": F.lit("builder")})
+    assert models.work_purpose_model(works, areas).quality["accuracy"] == 1
+
+
+@pytest.mark.parametrize(
+    "model, tables, label, in_test",
+    [
+        (models.company_size_model, ("companies", "partners"), "porte", "cnpj RLIKE '^.{7}[01]'"),
+        (models.work_purpose_model, ("works", "work_areas"), "purpose", "work_id RLIKE '[01]$'"),
+    ],
+)
+def test_classifiers_ignore_test_labels(spark, sample_dir, model, tables, label, in_test):
+    inputs = [read_table(spark, sample_dir, name) for name in tables]
+    other_label = F.when(F.expr(in_test), "leaked").otherwise(F.col(label))
+    relabelled = [rows.withColumn(label, other_label) if label in rows.columns else rows for rows in inputs]
+    assert_rows(model(*relabelled).rows.drop("split", label), rows_of(model(*inputs).rows.drop("split", label)))
+
+
 def test_risks_rank_and_are_calibrated_and_ignore_test_labels(spark, sample_dir):
     works, companies = read_table(spark, sample_dir, "works"), read_table(spark, sample_dir, "companies")
     scored = models.halt_risk_model(works, companies)

@@ -51,7 +51,8 @@ CASES = {
         "a.b/c.d.csv": "c_d",
         "a／b.csv": "a_b",
         "ﬁm__x.csv": "fim__x",
-        **dict.fromkeys(["---.csv", "工事.csv", None]),
+        **dict.fromkeys([".csv", "dados/.CSV"], "csv"),
+        **dict.fromkeys(["..csv", "---.csv", "工事.csv", None]),
     },
     text.clean_name: {" Ação & Cia. ": "ACAO CIA", "straße": "STRAE", "--": "", None: None},
     text.trigrams: {"AAAAB": ["AAA", "AAB"], "AB": []},

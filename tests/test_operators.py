@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from canteiro.operators import merge
 from canteiro.operators.latest import left_join_latest
-from canteiro.operators.ordering import number_rows, with_previous
-from canteiro.operators.skew import hot_key_hashes, join_spread, join_tiled, thin_copies
+from canteiro.operators.ordering import number_rows, running_total, with_previous
+from canteiro.operators.skew import hot_key_hashes, join_spread, join_tiled, pair_tiled, thin_copies
 from canteiro.session import session_settings
 from canteiro.sources.csv_files import blocks_of
 from tests.support import assert_rows, rows_of
@@ -66,6 +66,17 @@ def test_tiled_join_makes_every_pair_once_and_spreads_them(spark):
     assert largest_partition_share(pairs) < 0.3
 
 
+def test_members_of_a_key_are_paired_once(spark):
+    rows = spark.range(60).withColumn("key", F.col("id") % 2)
+    pairs = pair_tiled(rows, ["key"], F.col("id"), 1 + 6 * F.col("key"))
+    assert_rows(pairs, [(a, b) for a in range(60) for b in range(a + 2, 60, 2)])
+
+
+def test_every_hot_key_is_found_however_many_partitions_there_are(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert len(hot_key_hashes(spark.range(15_000).select((F.col("id") % 1_500).alias("key")), ["key"])) == 1_500
+
+
 def test_thinning_leaves_a_copy_per_task_and_loses_no_row(lopsided):
     thinned = [key for key, in rows_of(thin_copies(lopsided))]
     assert set(thinned) == {key for key, in rows_of(lopsided)}
@@ -87,7 +98,9 @@ def test_latest_join_keeps_every_left_row_and_takes_the_last_detail_whole(spark)
 def test_rows_are_numbered_across_slices(spark):
     with session_settings(spark, UNMERGED_PARTITIONS):
         numbered = number_rows(spark.range(500), [F.desc("id")], "place")
+        totals = running_total(spark.range(500), ["id"], F.col("id"), "total")
     assert_rows(numbered, [(value, 500 - value) for value in range(500)])
+    assert_rows(totals, [(value, value * (value + 1) // 2) for value in range(500)])
 
 
 def test_previous_values_carry_over_slices_that_have_none(spark, as_if_large):

@@ -1,5 +1,6 @@
 """Restarts, replays and late rows."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -11,7 +12,7 @@ from canteiro.schemas import TABLES
 from canteiro.sources.tables import read_table, working_store
 from canteiro.sql_text import read_sql
 from canteiro.streaming import monitors, tables
-from canteiro.streaming.runner import replay_table, start_batches
+from canteiro.streaming.runner import replay_table, start_batches, streaming_session
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 NOON = datetime(2026, 1, 5, 12)
@@ -31,7 +32,7 @@ def deliver(spark, tmp_path):
 
     def deliver(start, rows):
         rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
-        stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "inbox"))
+        stream = streaming_session(spark, 2).readStream.schema(rows.schema).parquet(str(tmp_path / "inbox"))
         start(stream, tmp_path / "progress").awaitTermination()
         last = max((tmp_path / "progress/commits").glob("[0-9]*"))
         for mark in (last, last.with_name(f".{last.name}.crc")):
@@ -61,6 +62,18 @@ def test_a_replay_delivers_every_row_once_over_several_batches_and_a_restart(spa
     assert sorted(row for batch in batches for row in batch) == [(n,) for n in range(100)]
 
 
+def test_replays_never_change_the_settings_that_other_threads_see(spark):
+    def start(stream, checkpoint):
+        return start_batches(stream.groupBy("id").count(), lambda batch: batch.count(), checkpoint)
+
+    before = spark.conf.getAll
+    with ThreadPoolExecutor() as pool:
+        replays = [pool.submit(replay_table, spark.range(50), start, state_partitions=parts) for parts in (1, 2)]
+        while wait(replays, timeout=0.01).not_done:
+            assert spark.conf.getAll == before
+    assert [replay.result() for replay in replays] == [None, None] and spark.conf.getAll == before
+
+
 def test_a_late_lower_attempt_overrides_the_outcome(spark, store, deliver, answers):
     start = partial(monitors.start_outcome_tracking, store=store)
     deliver(start, answers(answer("a", 2, 5, 200, "{}"), answer("b", 1, 0, 503), answer("b", 4, 9, 404)))
