@@ -1,8 +1,7 @@
-"""Strict splitting of CSV text, where the delimiter may differ from row to row.
+"""Patterns that recognise well-formed CSV text, where the delimiter may differ from row to row.
 
-Spark's CSV reader needs one dialect and one layout per scan, and quietly repairs broken quoting. Deliveries differ in
-all of these and must be refused when malformed, so they are split with patterns instead. All repetition is
-possessive, which keeps matching linear in time and flat on the stack for fields of any length.
+They serve to try many dialects on the same lines. All repetition is possessive, which keeps matching linear in time
+and flat on the stack for fields of any length.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 
 # Stands for the delimiter in the patterns below.
 _D = "<delimiter>"
+_ANY_DELIMITER = "".join(DELIMITERS.values())
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,16 @@ class Quoting:
         """Pattern for a quoted field."""
         return f"{self.quote}{self.inside}{self.quote}" if self.quote else "(?!)"
 
+    @property
+    def whole_field(self) -> str:
+        """Pattern for quotes around a whole field. Any other quote, as in a title or a name, is then just text."""
+        return rf"(?<![^\n{_ANY_DELIMITER}]){self.enclosed}(?=[{_ANY_DELIMITER}]|\r?\n)"
+
+    @property
+    def unfinished_field(self) -> str:
+        """Pattern for what could become a whole field if the text went on."""
+        return rf"(?<![^\n{_ANY_DELIMITER}]){self.quote}{self.inside}(?:\\|{self.quote}\r?)?(?!(?s:.))"
+
     @property
     def field(self) -> str:
         """Pattern for any field. A carriage return is data unless a line feed follows."""
@@ -46,51 +56,27 @@ class Quoting:
 RFC_4180 = Quoting()
 
 
-def pick_delimiter(header: Column) -> Column:
-    """The delimiter that occurs most in the header's first line."""
-    line = F.substring_index(header, "\n", 1)
-    candidates = F.lit(list(DELIMITERS.values()))
-    lengths_without = F.transform(candidates, lambda delimiter: F.length(F.replace(line, delimiter)))
-    return F.get(candidates, F.array_position(lengths_without, F.array_min(lengths_without)).cast("int") - 1)
-
-
 def delimiter_name(delimiter: Column) -> Column:
     """``comma``, ``semicolon``, ``tab`` or ``pipe``."""
     return F.coalesce(*(F.when(delimiter == character, name) for name, character in DELIMITERS.items()))
 
 
-def is_well_formed(text: Column, delimiter: Column, width: Column | None = None, quoting: Quoting = RFC_4180) -> Column:
-    """Whether whole lines of ``text`` are properly quoted records, of ``width`` fields each if that is given."""
-    repeats = F.lit("*") if width is None else F.concat(F.lit("{"), (F.greatest(width, F.lit(1)) - 1), F.lit("}"))
-    start = _with_delimiter(rf"\A(?:(?:{quoting.field}(?:{_D}{quoting.field})", delimiter)
+def is_well_formed(record: Column, delimiter: Column, quoting: Quoting = RFC_4180) -> Column:
+    """Whether ``record``, without its line end, is properly quoted."""
+    pattern = _with_delimiter(rf"\A{quoting.field}(?:{_D}{quoting.field})*+\z", delimiter)
     # Unlike rlike, regexp_instr keeps a computed pattern compiled for as long as successive rows share it.
-    return F.regexp_instr(text, F.concat(start, repeats, F.lit(r"+)?+\r?\n)*+\z"))) == 1
+    return F.regexp_instr(record, pattern) == 1
 
 
-def split_records(text: Column, quoting: Quoting = RFC_4180) -> Column:
-    """The records of ``text`` without their line ends. Empty lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(rf"(?:[^{quoting.quote}\r\n]++|{quoting.enclosed}|(?!\r\n)[^\n])++"), 0)
-
-
-def split_fields(record: Column, delimiter: Column, quoting: Quoting = RFC_4180) -> Column:
-    """The unquoted fields of a well-formed record. Empty fields, quoted or not, are null."""
-    plain = F.transform(F.split(record, _with_delimiter(_D, delimiter)), _null_if_empty)
-    q = quoting.quote
-    if not q:
-        return plain
+def count_fields(record: Column, delimiter: Column, quoting: Quoting) -> Column:
+    """The number of fields in a well-formed record."""
+    bare = F.regexp_replace(record, quoting.enclosed, "") if quoting.quote else record
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, delimiter)) + 1
 
-    def unescape(field: Column) -> Column:
-        if quoting.backslash:
-            return F.regexp_replace(_null_if_empty(field), rf"\\([\\{q}])", "$1")
-        return F.replace(_null_if_empty(field), F.lit(q + q), F.lit(q))
 
-    content = _with_delimiter(f"{q}?+((?<={q}){quoting.inside}|[^{_D}]*+){q}?+{_D}", delimiter)
-    quoted = F.transform(F.regexp_extract_all(F.concat(record, delimiter), content, 1), unescape)
-    return F.when(record.contains(q), quoted).otherwise(plain)
-
-
-def _null_if_empty(field: Column) -> Column:
-    return F.when(field != "", field)
+def split_records(text: Column, quoting: Quoting) -> Column:
+    """The records of ``text`` without their line ends. Empty lines are skipped."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:[^{quoting.quote}\r\n]++|{quoting.whole_field}|(?!\r\n)[^\n])++"), 0)
 
 
 def _with_delimiter(pattern: str, delimiter: Column) -> Column:

@@ -29,21 +29,11 @@ def is_utf8(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string"))
 
 
-def has_cp1252_bytes(content: Column) -> Column:
-    """Whether any byte lies in the range where cp1252 and latin-1 differ."""
-    return _as_latin1(content).rlike(r"[\x80-\x9F]")
-
-
 def name_encoding(utf16: Column, utf8: Column, cp1252: Column) -> Column:
     """The first encoding whose condition holds; latin-1 takes any bytes."""
     return F.when(utf16, "utf-16").when(utf8, "utf-8").when(cp1252, "cp1252").otherwise("latin-1")
 
 
-def source_encoding(content: Column) -> Column:
-    """The encoding that decodes the whole of ``content``."""
-    return name_encoding(has_utf16_mark(content), is_utf8(content), has_cp1252_bytes(content))
-
-
 def guess_encoding(content: Column, sample_bytes: int = SAMPLE_BYTES) -> Column:
     """A quick guess from the first bytes. A character that only the end of the sample cuts is not an error."""
     require_at_least(2, sample_bytes=sample_bytes)

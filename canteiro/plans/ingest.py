@@ -65,11 +65,10 @@ class IngestReport:
 def stage_archives(archives: DataFrame, limits: ArchiveLimits = ArchiveLimits()) -> StagedArchives:
     """Validate every archive, unpack those that pass, and refuse any with a damaged or malformed member."""
     verdicts = materialize(validate_archives(list_entries(archives), limits), "archive-verdicts")
-    stopped = verdicts.where(F.size("rules") > 0).select("archive_id")
-    blocks = stage_blocks(member_blocks(archives.join(stopped, "archive_id", "left_anti")))
+    blocks = stage_blocks(member_blocks(archives, limits))
 
     archive = ["archive_id", "feed_id", "landed_at"]
-    names = verdicts.select(*archive, F.inline("members"))
+    names = verdicts.where(F.size("rules") == 0).select(*archive, F.inline("members"))
     members = materialize(describe_files(blocks, _MEMBER_KEY).join(names, _MEMBER_KEY), "archive-members")
     faults = members.where(F.col("fault").isNotNull()).groupBy("archive_id").agg(F.collect_set("fault").alias("faults"))
     reasons = F.coalesce(F.sort_array("faults"), "rules")

@@ -1,32 +1,43 @@
-"""Cut a CSV byte stream into blocks of whole records, so that Spark can spread one file over many tasks.
+"""CSV byte streams as blocks of whole records, so that Spark can spread one file over many tasks.
 
-This only finds line ends outside quotes. Checking, decoding and splitting are done by Spark on the blocks.
+Finding where records end and checking them strictly are done here, because no CSV reader offers either. Splitting
+them into fields is left to Arrow's reader.
 """
 
 from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 
-from canteiro.functions.csv_text import RFC_4180, Quoting
+from canteiro.functions.csv_text import DELIMITERS, RFC_4180, Quoting
 from canteiro.sources.task_io import PIECE_BYTES, Record
 
 # Every block repeats its file's header and knows the position of its first record, so it can be read on its own.
-BLOCK_COLUMNS = "utf16 boolean, header binary, first_record bigint, records bigint, data binary, fault string"
+BLOCK_COLUMNS = (
+    "utf16 boolean, utf8 boolean, cp1252 boolean, header binary, delimiter string, width int, "
+    "first_record bigint, records bigint, data binary, fault string"
+)
 
-# A quote that stays open for this long is reported as the file's fault instead of exhausting the task's memory.
-MAX_RECORD_BYTES = 256 * 2**20
+# Before more than this is held of one record, a second reader makes sure that the record ends at all.
+LOOK_AHEAD_BYTES = 16 * 2**20
 
 UTF16_CODECS = {codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+_LF, _CR, _QUOTE = b'\n\r"'
+
+# Gives the same bytes, in pieces, each time that it is called.
+Reader = Callable[[], Iterable[bytes]]
 
 
 def line_feeds(codes: np.ndarray, quote: str = '"') -> tuple[np.ndarray, np.ndarray, int]:
     """Where the line feeds are, whether an odd number of quotes precedes each, and the number of quotes."""
-    feeds = np.flatnonzero(codes == ord("\n"))
+    feeds = np.flatnonzero(codes == _LF)
     quotes = np.flatnonzero(codes == ord(quote)) if quote else feeds[:0]
     return feeds, np.searchsorted(quotes, feeds) % 2 == 1, len(quotes)
 
@@ -37,57 +48,146 @@ def ascii_compatible(pieces: Iterable[bytes], mark: bytes) -> Iterable[bytes]:
     return (text.encode() for text in codecs.iterdecode(pieces, codec, "replace")) if codec else pieces
 
 
-def file_blocks(pieces: Iterable[bytes], quoting: Quoting = RFC_4180, has_header: bool = True) -> Iterator[Record]:
-    """The blocks of a file read from its start; at least one, even if it is empty."""
-    opening, pieces = _peek(pieces)
-    utf16 = opening[:2] in UTF16_CODECS
-    opening, pieces = _peek(ascii_compatible(chain([opening], pieces), opening))
-    mark = codecs.BOM_UTF8 if opening.startswith(codecs.BOM_UTF8) else b""
-    for block in cut_blocks(chain([opening[len(mark) :]], pieces), quoting, has_header):
-        yield {**block, "utf16": utf16, "header": block["header"] and mark + block["header"]}
+def has_cp1252_bytes(data: bytes) -> bool:
+    """Whether any byte lies in 0x80-0x9F, where cp1252 has punctuation and latin-1 only control codes."""
+    return bool((np.frombuffer(data, np.uint8) & 0xE0 == 0x80).any())
+
+
+def file_blocks(read: Reader, loose: Quoting | None = None) -> Iterator[Record]:
+    """The blocks of a file, with what each tells of the encoding; at least one, even if the file is empty.
+
+    The file has a header and is checked against RFC 4180, unless it is to be cut by a ``loose`` quoting style.
+    """
+
+    def unmarked() -> tuple[bool, bytes, Iterator[bytes]]:
+        raw, pieces = _peek(read())
+        opening, pieces = _peek(ascii_compatible(chain([raw], pieces), raw))
+        mark = codecs.BOM_UTF8 if opening.startswith(codecs.BOM_UTF8) else b""
+        return raw[:2] in UTF16_CODECS, mark, chain([opening[len(mark) :]], pieces)
+
+    utf16, mark, pieces = unmarked()
+    for block in cut_blocks(pieces, lambda: unmarked()[2], loose, has_header=loose is None):
+        block = {**block, "utf16": utf16, "header": block["header"] and mark + block["header"]}
+        yield _with_evidence(block) if loose else checked(block)
 
 
 def cut_blocks(
-    pieces: Iterable[bytes], quoting: Quoting = RFC_4180, has_header: bool = False, position: int = 1
+    pieces: Iterable[bytes], reread: Reader, loose: Quoting | None = None, has_header: bool = False, position: int = 1
 ) -> Iterator[Record]:
     """The blocks of bytes that start at a record, whose records are numbered from ``position``.
 
-    The last block takes whatever is left, even an unclosed quote, and always ends in a line end.
+    A record may be of any length. After a quote that never closes, the rest is cut at every line end and marked as
+    faulty. The last block takes whatever is left, and always ends in a line end.
     """
-    header, buffer, enough = None, bytearray(), PIECE_BYTES
+    header, fault, buffer, consumed = None, None, bytearray(), 0
+    enough, suspicious = PIECE_BYTES, LOOK_AHEAD_BYTES
     for piece in chain(pieces, [None]):
         last = piece is None
         buffer += b"\r\n" if last else piece
         if len(buffer) < enough and not last:
             continue
         data = bytes(buffer)
-        starts, ends, cut = _records(data, quoting)
+        starts, ends, cut = _records(data, Quoting("") if fault else loose)
         skip, cut = 0, len(data) if last else cut
         if has_header and header is None and len(starts):
             header, skip, starts = data[starts[0] : ends[0]], ends[0], starts[1:]
         if last or len(starts):
-            yield {"header": header, "first_record": position, "records": len(starts), "data": data[skip:cut]}
-        position += len(starts)
+            block = {"first_record": position, "records": len(starts), "data": data[skip:cut]}
+            yield {**block, "header": header, "fault": fault}
+        position, consumed = position + len(starts), consumed + cut
         del buffer[:cut]
-        if len(buffer) >= MAX_RECORD_BYTES:
-            yield {"header": header, "fault": "record_too_long"}
-            return
+        if len(buffer) > suspicious and not fault:
+            length = _record_length(reread(), consumed, loose or RFC_4180)
+            fault, suspicious = (None, 2 * length) if length else ("broken_quoting", 0)
         # Waiting for twice as much keeps the time linear when one record spans many pieces.
         enough = max(PIECE_BYTES, 2 * len(buffer))
 
 
-def _records(data: bytes, quoting: Quoting) -> tuple[np.ndarray, np.ndarray, int]:
+def checked(block: Record) -> Record:
+    """A block with its header's ``delimiter`` and ``width``, its encoding evidence, and its ``fault`` if it has one.
+
+    Quotes, delimiters and line ends are ASCII, so the structure can be checked before the encoding is known.
+    """
+    block, header, data = _with_evidence(block), block["header"], block["data"]
+    if header is None:
+        return {**block, "fault": "broken_quoting" if _QUOTE in data else "no_header"}
+    delimiter = max(DELIMITERS.values(), key=header.partition(b"\n")[0].decode("latin-1").count)
+    width = b"".join(header.split(b'"')[::2]).count(ord(delimiter)) + 1
+    return {**block, "delimiter": delimiter, "width": width, "fault": block["fault"] or _fault(data, delimiter, width)}
+
+
+def split_block(data: bytes, encoding: str, delimiter: str, width: int) -> pa.ListArray:
+    """The fields of each record of a sound block. Empty fields, quoted or not, are null."""
+    if encoding in ("latin-1", "cp1252"):
+        data = data.decode(encoding, "replace").encode()
+    # Arrow would take a lone carriage return for a line end, so a byte that UTF-8 never uses stands in for it. The
+    # empty line in front keeps Arrow from dropping a leading U+FEFF.
+    data, lone_returns = re.subn(rb"\r(?!\n)", b"\xff", data)
+    names = list(map(str, range(width)))
+    table = csv.read_csv(
+        pa.BufferReader(b"\n" + data),
+        csv.ReadOptions(column_names=names, block_size=len(data) + 2, use_threads=False),
+        csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
+        csv.ConvertOptions(column_types=dict.fromkeys(names, pa.binary()), null_values=[""], strings_can_be_null=True),
+    )
+    by_column = pa.concat_arrays([chunk for column in table.columns for chunk in column.chunks])
+    cells = by_column.take(np.arange(len(by_column), dtype=np.int32).reshape(width, len(table)).T.ravel())
+    if lone_returns:
+        cells = pc.replace_substring(cells, b"\xff", b"\r")
+    return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, width, dtype=np.int32), cells.view(pa.string()))
+
+
+def _with_evidence(block: Record) -> Record:
+    content = (block["header"] or b"") + block["data"]
+    try:
+        utf8 = content.isascii() or bool(content.decode())
+    except UnicodeDecodeError:
+        utf8 = False
+    return {**block, "utf8": utf8, "cp1252": has_cp1252_bytes(content)}
+
+
+def _fault(data: bytes, delimiter: str, width: int) -> str | None:
+    """Quotes must pair up, open at the start of a field and close at its end, unless doubled."""
+    codes = np.frombuffer(data + b"\n", np.uint8)
+    quotes, border = np.flatnonzero(codes == _QUOTE), np.zeros(256, bool)
+    border[[_QUOTE, _LF, ord(delimiter)]] = True
+    after = quotes[1::2] + 1
+    closed = border[codes[after]] | (codes[after] == _CR) & (codes[after + 1] == _LF)
+    if len(quotes) % 2 or not (border[codes[quotes[::2] - 1]].all() and closed.all()):
+        return "broken_quoting"
+    delimiters = np.flatnonzero(codes == ord(delimiter))
+    delimiters = delimiters[np.searchsorted(quotes, delimiters) & 1 == 0]
+    so_far = np.searchsorted(delimiters, _records(data, None)[1])
+    return "field_count" if (np.diff(so_far, prepend=0) != width - 1).any() else None
+
+
+def _records(data: bytes, loose: Quoting | None) -> tuple[np.ndarray, np.ndarray, int]:
     """Start and end of each complete, non-empty record, and the offset after the last complete line."""
-    if quoting.backslash:
-        data = re.sub(rb"\\[\\%s]" % quoting.quote.encode(), b"__", data)
+    if loose and loose.quote:
+        data = re.sub(f"{loose.whole_field}|{loose.unfinished_field}".encode(), lambda m: b"_" * len(m[0]), data)
     codes = np.frombuffer(data, np.uint8)
-    feeds, quoted, _ = line_feeds(codes, quoting.quote)
+    feeds, quoted, _ = line_feeds(codes, "" if loose else '"')
     feeds = feeds[~quoted]
     bounds = np.concatenate(([0], feeds + 1))
-    starts, ends = bounds[:-1], feeds - (codes[feeds - 1] == ord("\r"))
+    starts, ends = bounds[:-1], feeds - (codes[feeds - 1] == _CR)
     return starts[ends > starts], ends[ends > starts], int(bounds[-1])
 
 
+def _record_length(pieces: Iterable[bytes], start: int, quoting: Quoting) -> int | None:
+    """How long the record at the offset ``start`` is, or ``None`` if it never ends. Only one piece is held at a time."""
+    at, inside, escape = 0, False, b""
+    for piece in chain(pieces, [b"\n"]):
+        data, at = escape + piece[max(start - at, 0) :], at + len(piece)
+        if quoting.backslash:
+            data = re.sub(rb"\\[\\%s]" % quoting.quote.encode(), b"__", data)
+            escape = b"\\" if data.endswith(b"\\") else b""
+        feeds, odd, quotes = line_feeds(np.frombuffer(data, np.uint8), quoting.quote)
+        if len(ends := feeds[odd == inside]):
+            return at - len(data) + int(ends[0]) + 1 - start
+        inside ^= quotes % 2 == 1
+    return None
+
+
 def _peek(pieces: Iterable[bytes]) -> tuple[bytes, Iterator[bytes]]:
     """Enough leading bytes to recognise a byte order mark, and the remaining pieces."""
     pieces, opening = iter(pieces), b""

@@ -1,26 +1,30 @@
 """Load CSV files whose dialect is unknown: delimiter, quote, escape style, preamble lines and header.
 
 Every line of a file votes. Under each candidate dialect, a line that is well-formed has some number of fields, and
-the dialect under which most lines agree on a number wins. The file is then read in that dialect. Records before the
-first one of that width are a preamble, and that first one is a header if it looks like names rather than values.
+the dialect under which most lines agree on a number wins. The file is then read in that dialect, and
+:mod:`canteiro.sources.csv_layout` finds its preamble and header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import csv
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canteiro.functions.csv_text import DELIMITERS, Quoting, is_well_formed, split_fields, split_records
+from canteiro.functions.csv_text import DELIMITERS, Quoting, count_fields, is_well_formed, split_records
 from canteiro.functions.encodings import decode_text
-from canteiro.operators.merge import union_all
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import materialize
 from canteiro.sources.csv_blocks import BLOCK_COLUMNS, file_blocks
-from canteiro.sources.csv_files import blocks_of, encoding_evidence, settled_encoding, stage_blocks
-from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces
+from canteiro.sources.csv_files import blocks_of, settled_encoding, stage_blocks
+from canteiro.sources.csv_layout import find_layouts, width_support
+from canteiro.sources.task_io import Record, expand_rows, read_file
 
 # The quoting styles to try, in the order that settles ties. The middle one takes quotes as ordinary characters.
 STYLES = (Quoting('"'), Quoting('"', backslash=True), Quoting(""), Quoting("'"), Quoting("'", backslash=True))
@@ -33,9 +37,6 @@ _CLOSES_FIELD = -2
 
 _ORDINARY_TEXT = "[^" + "".join(DELIMITERS.values()) + r"\"'\\\r\n]+"
 
-# Numbers, dates, times and ids: what a column name does not look like.
-_VALUE_LIKE = r"\A\s*[-+]?\d[\d\s.,:/-]*\z"
-
 
 @dataclass(frozen=True, eq=False)
 class InferredLoad:
@@ -53,31 +54,27 @@ class InferredLoad:
 def load_inferring_dialect(files: DataFrame, key: str = "file_id") -> InferredLoad:
     """Infer each file's dialect from all of its lines and read it. Files without any line give no rows."""
     lines = _cut(files.withColumn("style", F.lit(_UNQUOTED)), key)
-    encodings = lines.select(key, *encoding_evidence()).groupBy(key).agg(settled_encoding().alias("encoding"))
-    winners = materialize(_vote(lines, key).join(encodings, key), "dialect-votes")
+    surveyed = lines.groupBy(key).agg(settled_encoding().alias("encoding"), F.count("*").alias("blocks"))
+    winners = materialize(_vote(lines, key).join(surveyed, key), "dialect-votes")
 
-    blocks = blocks_of(winners, _cut(files.join(winners.select(key, "style"), key), key), [key])
-    records = materialize(union_all([_read(blocks, key, style) for style in range(len(STYLES))]), "dialect-records")
+    # The first cut served if it left a file whole, or if no quoted line break could have misled it.
+    misled = (F.col("blocks") > 1) & (F.col("style") != _UNQUOTED)
+    again = _cut(files.join(winners.where(misled).select(key, "style"), key), key)
+    blocks = blocks_of(winners.where(~misled), lines, [key]).union(blocks_of(winners, again, [key]))
+    records = materialize(_read(blocks, key), "dialect-records")
 
-    sound = records.where(F.col("cells").isNotNull())
-    shapes = sound.groupBy(key, F.size("cells").alias("width")).agg(
-        F.count("*").alias("lines"), F.min(F.struct("record_no", "cells")).alias("opening")
-    )
-    openings = shapes.groupBy(key).agg(F.max_by("opening", F.struct(_support(), "width")).alias("opening"))
-    names = F.col("opening.cells")
-    has_header = F.coalesce(~F.exists(F.array_compact(names), lambda name: name.rlike(_VALUE_LIKE)), F.lit(False))
-    made_up_names = F.transform(names, lambda _, place: F.concat(F.lit("column"), place))
-    dialects = winners.join(openings, key, "left").select(
+    dialects = winners.join(find_layouts(records, key), key, "left").select(
         key,
         "encoding",
         "delimiter",
         F.get(F.lit([style.quote or None for style in STYLES]), F.col("style")).alias("quote"),
         F.get(F.lit([_escape_name(style) for style in STYLES]), F.col("style")).alias("escape"),
-        F.coalesce(F.col("opening.record_no") - 1, F.lit(0)).alias("preamble_records"),
-        has_header.alias("has_header"),
-        F.when(has_header, names).otherwise(made_up_names).alias("header"),
+        "preamble_records",
+        "has_header",
+        "header",
+        "ambiguous",
     )
-    dialects = materialize(dialects, "dialects")
+    dialects = materialize(dialects.fillna({"preamble_records": 0, "has_header": False, "ambiguous": True}), "dialects")
     after_preamble = F.col("record_no") - F.col("preamble_records")
     role = (
         F.when(after_preamble < 1, "preamble")
@@ -90,20 +87,11 @@ def load_inferring_dialect(files: DataFrame, key: str = "file_id") -> InferredLo
 
 def _cut(files: DataFrame, key: str) -> DataFrame:
     def cut(file: Record) -> Iterator[Record]:
-        with open_file(file) as stream:
-            for block in file_blocks(read_pieces(stream), STYLES[file["style"]], has_header=False):
-                if "fault" in block:
-                    raise ValueError(f"file {file[key]} cannot be read to its end: {block['fault']}")
-                yield block
+        return file_blocks(partial(read_file, file), STYLES[file["style"]])
 
     return stage_blocks(expand_rows(files, cut, BLOCK_COLUMNS, [key]))
 
 
-def _support() -> Column:
-    """What the ``lines`` of one ``width`` count for. Any text is a table of one column, so that counts for less."""
-    return F.when(F.col("width") > 1, F.col("lines")).when(F.col("width") == 1, F.col("lines") / 4)
-
-
 def _vote(blocks: DataFrame, key: str) -> DataFrame:
     """Each file's best ``delimiter`` and quoting ``style``."""
     line, delimiter = F.col("line"), F.col("delimiter")
@@ -112,17 +100,17 @@ def _vote(blocks: DataFrame, key: str) -> DataFrame:
     lines = blocks.select(key, F.explode(split_records(outline, STYLES[_UNQUOTED])).alias("line"))
     lines = lines.groupBy(key, "line").count()
     trials = lines.withColumn("delimiter", F.explode(F.lit(list(DELIMITERS.values()))))
-    trials = trials.withColumn("plain", F.octet_length(line) - F.octet_length(F.replace(line, delimiter)) + 1)
+    trials = trials.withColumn("plain", count_fields(line, delimiter, STYLES[_UNQUOTED]))
 
     def reading(style: Quoting) -> Column:
         """The line's width in a style whose quote it holds, or what else it is; null if it holds none."""
 
         def sound(before: str, after: str) -> Column:
-            return is_well_formed(F.concat(F.lit(before), line, F.lit(f"{after}\r\n")), delimiter, quoting=style)
+            return is_well_formed(F.concat(F.lit(before), line, F.lit(after)), delimiter, style)
 
         return (
             F.when(~line.contains(style.quote) if style.quote else F.lit(True), None)
-            .when(sound("", ""), F.size(split_fields(line, delimiter, style)))
+            .when(sound("", ""), count_fields(line, delimiter, style))
             .when(sound("", style.quote), _OPENS_FIELD)
             .when(sound(style.quote, ""), _CLOSES_FIELD)
             .otherwise(_BROKEN)
@@ -133,7 +121,7 @@ def _vote(blocks: DataFrame, key: str) -> DataFrame:
         F.sum("count").alias("lines"), F.sum(F.when(F.col("reading") > 0, F.col("count")).otherwise(0)).alias("quoted")
     )
     scores = tallies.groupBy(key, "delimiter", "style").agg(
-        _score().alias("score"), F.max_by("width", _support()).alias("width")
+        _score().alias("score"), F.max_by("width", width_support()).alias("width")
     )
     preference = F.array_position(F.lit(list(DELIMITERS.values())), delimiter)
     merit = F.struct("score", -F.col("style"), "width", -preference)
@@ -150,17 +138,39 @@ def _score() -> Column:
     long_records = F.least(lines_where(width == _OPENS_FIELD), lines_where(width == _CLOSES_FIELD))
     explained = F.sum("quoted") + 2 * long_records
     unexplained = lines_where(width <= _BROKEN) - 2 * long_records
-    return (F.coalesce(F.max(_support()), F.lit(0)) + long_records) * F.when(explained > unexplained, 2).otherwise(1)
-
-
-def _read(blocks: DataFrame, key: str, style: int) -> DataFrame:
-    """The records of the files in one quoting style. One with broken quoting has no ``cells``."""
-    quoting, text, delimiter = STYLES[style], F.col("text"), F.col("delimiter")
-    pieces = F.posexplode(split_records(decode_text(F.col("data"), F.col("encoding")), quoting)).alias("_at", "text")
-    records = blocks.where(F.col("style") == style).select(key, "first_record", "delimiter", pieces)
-    sound = is_well_formed(F.concat(text, F.lit("\r\n")), delimiter, quoting=quoting)
-    cells = F.when(sound, split_fields(text, delimiter, quoting))
-    return records.select(key, (F.col("first_record") + F.col("_at")).alias("record_no"), "text", cells.alias("cells"))
+    return (F.coalesce(F.max(width_support()), F.lit(0)) + long_records) * F.when(explained > unexplained, 2).otherwise(1)
+
+
+def _read(blocks: DataFrame, key: str) -> DataFrame:
+    """The records of each block in its file's dialect. One with broken quoting has no ``cells``."""
+
+    def in_own_style(expression: Callable[[Quoting], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("style") == at, expression(style)) for at, style in enumerate(STYLES)))
+
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array, delimiters: pa.Array, styles: pa.Array) -> pa.Array:
+        csv.field_size_limit(2**31 - 1)
+        return pa.array(map(_fields, texts.to_pylist(), delimiters.to_pylist(), styles.to_pylist()), pa.list_(pa.utf8()))
+
+    pieces = in_own_style(partial(split_records, decode_text(F.col("data"), F.col("encoding"))))
+    records = blocks.select(key, "first_record", "delimiter", "style", F.posexplode(pieces).alias("_at", "text"))
+    sound = in_own_style(partial(is_well_formed, F.col("text"), F.col("delimiter")))
+    cells = split(F.when(sound, F.col("text")), "delimiter", "style").alias("cells")
+    return records.select(key, (F.col("first_record") + F.col("_at")).alias("record_no"), "text", cells)
+
+
+def _fields(record: str | None, delimiter: str, style: int) -> list[str | None] | None:
+    """Split a well-formed record with Python's reader, for which a carriage return has to be disguised."""
+    if record is None:
+        return None
+    quoting, quote = STYLES[style], STYLES[style].quote
+    if quoting.backslash:
+        # Only inside quotes is a backslash an escape, which the reader cannot be told.
+        doubled = {"\\\\": "\\", f"\\{quote}": 2 * quote}
+        record = re.sub(quoting.enclosed, lambda f: re.sub(r"\\.", lambda m: doubled.get(m[0], m[0]), f[0]), record)
+    dialect = {"quotechar": quote} if quote else {"quoting": csv.QUOTE_NONE}
+    fields = next(csv.reader([record.replace("\r", "\ud800")], delimiter=delimiter, **dialect))
+    return [field.replace("\ud800", "\r") or None for field in fields]
 
 
 def _escape_name(style: Quoting) -> str | None:

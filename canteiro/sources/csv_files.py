@@ -1,7 +1,7 @@
 """Load any number of CSV files, each with its own encoding, delimiter and header, in one Spark plan.
 
-Files are first staged as blocks of whole records. One aggregation over the blocks settles what each file is and
-whether it is sound, and the blocks of the sound ones are then split into records in parallel.
+Files are first staged as checked blocks of whole records. One aggregation over the findings, which reads none of the
+bytes again, settles what each file is and whether it is sound. The blocks of the sound ones are then split in parallel.
 """
 
 from __future__ import annotations
@@ -9,16 +9,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from canteiro.functions.csv_text import is_well_formed, pick_delimiter, split_fields, split_records
-from canteiro.functions.encodings import decode_text, has_cp1252_bytes, is_utf8, name_encoding
+from canteiro.functions.csv_text import is_well_formed
+from canteiro.functions.encodings import decode_text, name_encoding
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import materialize, new_folder, write_and_read
-from canteiro.sources.csv_blocks import BLOCK_COLUMNS, file_blocks
-from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces
+from canteiro.sources.csv_blocks import BLOCK_COLUMNS, file_blocks, split_block
+from canteiro.sources.task_io import expand_rows, read_file
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +33,7 @@ _BLOCK_STORAGE = {
     "parquet.page.size.row.check.max": 64,
     "parquet.enable.dictionary": False,
 }
+_BLOCKS_PER_BATCH = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,24 +62,15 @@ class CsvLoad:
         """
         files = self.sound_files() if files is None else files
         blocks = blocks_of(files, self.blocks, self.keys)
-        text = decode_text(F.col("data"), F.col("encoding"))
-        records = blocks.select(*files.columns, "first_record", F.posexplode(split_records(text)).alias("_at", "_text"))
-        return records.select(
-            *files.columns,
-            (F.col("first_record") + F.col("_at")).alias("record_no"),
-            split_fields(F.col("_text"), F.col("delimiter")).alias("cells"),
-        )
+        split = _split(F.col("data"), F.col("encoding"), F.size("header"))
+        records = blocks.select(*files.columns, "first_record", F.posexplode(split).alias("_at", "cells"))
+        return records.select(*files.columns, (F.col("first_record") + F.col("_at")).alias("record_no"), "cells")
 
 
 def load_csv(files: DataFrame, keys: Sequence[str]) -> CsvLoad:
     """Stage and judge ``files``, which hold their bytes in ``content`` or point to them with ``path``."""
-
-    def cut(file: Record) -> Iterator[Record]:
-        with open_file(file) as stream:
-            yield from file_blocks(read_pieces(stream))
-
-    blocks = stage_blocks(expand_rows(files, cut, BLOCK_COLUMNS, keys))
-    return judge_files(blocks, keys)
+    blocks = expand_rows(files, lambda file: file_blocks(partial(read_file, file)), BLOCK_COLUMNS, keys)
+    return judge_files(stage_blocks(blocks), keys)
 
 
 def stage_blocks(blocks: DataFrame) -> DataFrame:
@@ -104,42 +99,17 @@ def judge_files(blocks: DataFrame, keys: Sequence[str]) -> CsvLoad:
 
 def describe_files(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The load report. Every byte has a say in the encoding, so a misleading start does no harm."""
-    # Quotes, delimiters and line ends are ASCII, so the structure can be checked before the encoding is known.
-    header, text = _unmarked(F.col("header").cast("string")), F.col("data").cast("string")
-    delimiter = F.col("delimiter")
-    block_fault = (
-        F.when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(header.isNull(), F.when(text.contains('"'), "broken_quoting").otherwise("no_header"))
-        .when(is_well_formed(text, delimiter, F.size(split_fields(header, delimiter))), None)
-        .when(is_well_formed(text, delimiter), "field_count")
-        .otherwise("broken_quoting")
-    )
-    files = (
-        blocks.withColumn("delimiter", pick_delimiter(header))
-        .select(*keys, "header", "delimiter", "records", block_fault.alias("fault"), *encoding_evidence())
-        .groupBy(*keys)
-        .agg(
-            settled_encoding().alias("encoding"),
-            F.max("delimiter").alias("delimiter"),
-            F.max("header").alias("header"),
-            F.sum("records").alias("record_count"),
-            F.min("fault").alias("fault"),
-        )
-        .withColumn("header", _unmarked(decode_text(F.col("header"), F.col("encoding"))))
-    )
-    broken_header = ~is_well_formed(F.concat("header", F.lit("\r\n")), delimiter)
-    return files.withColumns(
-        {
-            "fault": F.coalesce("fault", F.when(broken_header, "broken_quoting")),
-            "header": split_fields(F.col("header"), delimiter),
-        }
+    files = blocks.groupBy(*keys).agg(
+        settled_encoding().alias("encoding"),
+        *(F.max(name).alias(name) for name in ("delimiter", "header", "width")),
+        F.sum("records").alias("record_count"),
+        F.min("fault").alias("fault"),
     )
-
-
-def encoding_evidence() -> list[Column]:
-    """What one block tells about its file's encoding."""
-    content = F.concat(F.coalesce("header", F.lit(b"")), F.col("data"))
-    return [F.col("utf16"), is_utf8(content).alias("utf8"), has_cp1252_bytes(content).alias("cp1252")]
+    header = F.regexp_replace(decode_text(F.col("header"), F.col("encoding")), r"\A\ufeff", "")
+    fault = F.coalesce("fault", F.when(~is_well_formed(header, F.col("delimiter")), "broken_quoting"))
+    line = F.when(F.col("fault").isNull(), F.concat(header, F.lit("\r\n")).cast("binary"))
+    names = F.get(_split(line, F.lit("utf-8"), F.col("width")), 0)
+    return files.withColumn("fault", fault).withColumn("header", names).drop("width")
 
 
 def settled_encoding() -> Column:
@@ -164,5 +134,17 @@ def explode_cells(records: DataFrame, *columns: str) -> DataFrame:
     return fields.select(*columns, "record_no", (F.col("_at") + 1).alias("column_no"), name, "cell")
 
 
-def _unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A\ufeff", "")
+def _split(data: Column, encoding: Column, width: Column) -> Column:
+    """The fields of every record in a sound block; no records for a null one."""
+
+    @F.arrow_udf("array<array<string>>")
+    def split(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        nothing = pa.array([], pa.list_(pa.string()))
+        for columns in batches:
+            for start in range(0, len(columns[0]), _BLOCKS_PER_BATCH):
+                blocks = zip(*(column[start : start + _BLOCKS_PER_BATCH].to_pylist() for column in columns))
+                records = [split_block(*block) if block[0] else nothing for block in blocks]
+                offsets = pa.array(accumulate(map(len, records), initial=0), pa.int32())
+                yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(records))
+
+    return split(data, encoding, "delimiter", width)

@@ -8,7 +8,8 @@ one in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analyti
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,12 +24,13 @@ from canteiro.sources.csv_blocks import (
     BLOCK_COLUMNS,
     UTF16_CODECS,
     ascii_compatible,
+    checked,
     cut_blocks,
     file_blocks,
     line_feeds,
 )
 from canteiro.sources.csv_files import CsvLoad, judge_files, stage_blocks
-from canteiro.sources.task_io import Record, expand_rows, open_file, read_pieces
+from canteiro.sources.task_io import Record, expand_rows, open_file, read_file
 
 RANGE_BYTES = 8 * 2**20
 
@@ -101,17 +103,16 @@ def _count_quotes(part: Record) -> Iterator[Record]:
 
 
 def _range_blocks(part: Record) -> Iterator[Record]:
-    with open_file(part) as stream:
-        if part["start"] == 0:
-            yield from file_blocks(read_pieces(stream, part["end"]))
-            return
-        mark = stream.read(2)
-        stream.seek(0)
-        opening = next(file_blocks(read_pieces(stream, part["start"])))
-        stream.seek(part["start"])
-        pieces = ascii_compatible(read_pieces(stream, part["end"] - part["start"]), mark)
-        for block in cut_blocks(pieces, position=part["start"]):
-            yield {**block, "utf16": opening["utf16"], "header": opening["header"]}
+    if part["start"] == 0:
+        yield from file_blocks(partial(read_file, part, 0, part["end"]))
+        return
+    mark, opening = b"".join(read_file(part, 0, 2)), next(file_blocks(partial(read_file, part, 0, part["start"])))
+
+    def read() -> Iterable[bytes]:
+        return ascii_compatible(read_file(part, part["start"], part["end"]), mark)
+
+    for block in cut_blocks(read(), read, position=part["start"]):
+        yield checked({**block, "utf16": opening["utf16"], "header": opening["header"]})
 
 
 def _as_table(load: CsvLoad, files: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from canteiro.operators.sizing import shuffle_partitions
+from canteiro.sources.filesystem import FileSystem
+
 PIECE_BYTES = 256 * 2**10
 _BATCH_BYTES = 8 * 2**20
 _ROW_OVERHEAD_BYTES = 256
@@ -82,6 +85,32 @@ def read_pieces(stream: BinaryIO, limit: float = float("inf")) -> Iterator[bytes
         yield piece
 
 
+def read_file(file: Record, start: int = 0, end: float = float("inf")) -> Iterator[bytes]:
+    """The bytes of a row's file, or of a range of it, in pieces."""
+    with open_file(file) as stream:
+        stream.seek(start)
+        yield from read_pieces(stream, end - start)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file under ``folder``, listed by tasks. Unlike Spark's readers, it includes empty files.
+
+    Names that start with a dot or an underscore are hidden, as they are from Spark.
+    """
+
+    def entries(parent: str, recursive: bool) -> Iterator[Record]:
+        filesystem, path = locate(parent)
+        for entry in filesystem.get_file_info(fs.FileSelector(path, recursive=recursive)):
+            if not re.search("/[._]", relative := entry.path[len(path) :]):
+                yield {"path": parent + relative, "is_file": entry.is_file}
+
+    root, columns = FileSystem(spark, folder).location, "path string, is_file boolean"
+    top = expand_rows(spark.range(0, 1, 1, 1), lambda _: entries(root, False), columns, ["id"])
+    top = top.repartition(shuffle_partitions(spark), "path")
+    below = expand_rows(top, lambda row: [row] if row["is_file"] else entries(row["path"], True), columns, ["id"])
+    return below.where("is_file").select("path")
+
+
 def path_in(folder: str, name: str) -> str:
     """Where a file belongs under ``folder``: in one of 4,096 subfolders, since directories hold only so many."""
     return f"{folder}/{hashlib.sha256(name.encode()).hexdigest()[:3]}/{quote(name, safe='')}"

@@ -1,40 +1,83 @@
-"""Rewrite text files of mixed encodings as UTF-8, for tools that read nothing else."""
+"""Tell the encodings of text files, and rewrite them as UTF-8 for tools that read nothing else.
+
+A row holds its file's bytes in ``content`` or points to them with ``path``. Files are read in pieces, so those given
+by path may be of any size.
+"""
 
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canteiro.functions.encodings import source_encoding
+from canteiro.functions.encodings import SAMPLE_BYTES, guess_encoding
+from canteiro.operators.sizing import shuffle_partitions
 from canteiro.scratch import materialize
+from canteiro.sources.csv_blocks import UTF16_CODECS, has_cp1252_bytes
 from canteiro.sources.filesystem import FileSystem
-from canteiro.sources.task_io import Record, expand_rows, open_file, path_in, read_pieces, write_file
+from canteiro.sources.task_io import Record, expand_rows, list_files, open_file, path_in, read_file, write_file
+
+
+def guess_encodings(files: DataFrame, key: str = "file_id", sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """``key``, a quick guess at the ``encoding`` from the first bytes, and ``file_bytes``."""
+
+    def sample(file: Record) -> Iterator[Record]:
+        with open_file(file) as stream:
+            yield {"content": stream.read(sample_bytes + 1), "file_bytes": stream.seek(0, 2)}
+
+    if "content" in files.columns:
+        samples = files.withColumn("file_bytes", F.length("content").cast("long"))
+    else:
+        samples = expand_rows(files, sample, "content binary, file_bytes bigint", [key])
+    return samples.select(key, guess_encoding(F.col("content"), sample_bytes).alias("encoding"), "file_bytes")
 
 
 def transcode_files(files: DataFrame, folder: str, key: str = "file_id") -> DataFrame:
-    """Write each row's ``content`` to ``folder`` as UTF-8 without a byte order mark, and describe the result.
+    """Write each file to ``folder`` as UTF-8 without a byte order mark, and describe the result at ``utf8_path``.
 
-    Line ends stay as they are. Undecodable input becomes U+FFFD, which ``replaced`` counts.
+    ``source_encoding`` is judged on all bytes. Line ends stay as they are. Undecodable input becomes U+FFFD, which
+    ``replaced`` counts.
     """
     folder = FileSystem(files.sparkSession, folder).location
+    return _transcode(files, key, lambda file: path_in(folder, f"file-{file[key]}.csv"))
 
+
+def transcode_folder(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """Mirror the files under ``landing`` in ``output`` as UTF-8. One row per ``path``, also with the quick guess."""
+    landing, output = (FileSystem(spark, folder).location for folder in (landing, output))
+    if f"{output}/".startswith(f"{landing}/") or landing.startswith(f"{output}/"):
+        raise ValueError("the landing and output folders must not lie inside one another")
+    files = materialize(list_files(spark, landing), "listing").repartition(shuffle_partitions(spark), "path")
+    guesses = materialize(guess_encodings(files, "path").withColumnRenamed("encoding", "guessed_encoding"), "guesses")
+    return guesses.join(_transcode(files, "path", lambda file: output + file["path"][len(landing) :]), "path")
+
+
+def _transcode(files: DataFrame, key: str, target_of: Callable[[Record], str]) -> DataFrame:
     def transcode(file: Record) -> Iterator[Record]:
-        codec = "utf-8-sig" if file["source_encoding"] == "utf-8" else file["source_encoding"]
-        replaced = 0
+        encoding, target, replaced = _source_encoding(file), target_of(file), 0
 
         def pieces() -> Iterator[bytes]:
             nonlocal replaced
-            for text in codecs.iterdecode(read_pieces(open_file(file)), codec, "replace"):
+            for text in codecs.iterdecode(read_file(file), "utf-8-sig" if encoding == "utf-8" else encoding, "replace"):
                 replaced += text.count("\N{REPLACEMENT CHARACTER}")
                 yield text.encode()
 
-        path = path_in(folder, f"file-{file[key]}.csv")
-        size, digest = write_file(path, pieces())
-        yield {"utf8_bytes": size, "sha256": digest, "replaced": replaced, "path": path}
+        size, digest = write_file(target, pieces())
+        written = {"utf8_bytes": size, "sha256": digest, "replaced": replaced, "utf8_path": target}
+        yield {"source_encoding": encoding, **written}
+
+    columns = "source_encoding string, utf8_bytes bigint, sha256 string, replaced bigint, utf8_path string"
+    return materialize(expand_rows(files, transcode, columns, [key]), "transcoded")
+
 
-    judged = files.select(key, "content", source_encoding(F.col("content")).alias("source_encoding"))
-    columns = "utf8_bytes bigint, sha256 string, replaced bigint, path string"
-    return materialize(expand_rows(judged, transcode, columns, [key, "source_encoding"]), "transcoded")
+def _source_encoding(file: Record) -> str:
+    if b"".join(read_file(file, 0, 2)) in UTF16_CODECS:
+        return "utf-16"
+    try:
+        for _ in codecs.iterdecode(read_file(file), "utf-8"):
+            pass
+    except UnicodeDecodeError:
+        return "cp1252" if any(map(has_cp1252_bytes, read_file(file))) else "latin-1"
+    return "utf-8"

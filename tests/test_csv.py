@@ -7,6 +7,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from canteiro.plans.base import base_from_csv_folders
 from canteiro.plans.deliveries import load_csv_files, load_csv_unknown_dialect
@@ -14,6 +15,7 @@ from canteiro.sources import csv_blocks
 from canteiro.sources.csv_dialects import load_inferring_dialect
 from canteiro.sources.csv_files import explode_cells, load_csv
 from canteiro.sources.csv_folders import MalformedCsv, read_csv_folders
+from canteiro.sources.transcode import transcode_folder
 from tests import by_hand
 from tests.support import assert_rows, rows_of
 
@@ -35,19 +37,31 @@ def as_files(spark, contents):
 @settings(deadline=None, database=None)
 def test_blocks_hold_whole_records_however_the_bytes_arrive(text, size):
     data = text.encode()
-    (whole,) = csv_blocks.cut_blocks([data])
+    (whole,) = csv_blocks.cut_blocks([data], list)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(csv_blocks, "PIECE_BYTES", size)
-        blocks = list(csv_blocks.cut_blocks(data[at : at + size] for at in range(0, len(data), size)))
+        blocks = list(csv_blocks.cut_blocks((data[at : at + size] for at in range(0, len(data), size)), list))
     assert all(block["data"].count(b'"') % 2 == 0 and block["data"].endswith(b"\n") for block in blocks[:-1])
     assert b"".join(block["data"] for block in blocks).split() == whole["data"].split()
     assert blocks[-1]["first_record"] + blocks[-1]["records"] == 1 + whole["records"]
 
 
 def test_a_quote_that_never_closes_does_not_fill_the_memory(monkeypatch):
-    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 2**20)
-    endless = (b'a\n"' if piece == 0 else b"x\n" * 2**16 for piece in range(10**9))
-    assert list(csv_blocks.file_blocks(endless))[-1]["fault"] == "record_too_long"
+    monkeypatch.setattr(csv_blocks, "LOOK_AHEAD_BYTES", 2**20)
+    blocks = csv_blocks.file_blocks(lambda: [b'a\n"', *[b"1234567\n" * 2**15] * 200])
+    faults, sizes = zip(*((block["fault"], len(block["data"])) for block in blocks))
+    assert set(faults) == {"broken_quoting"} and max(sizes) < 5 * 2**20 < sum(sizes) / 9
+
+
+@pytest.mark.parametrize("mark, codec", ENCODINGS)
+def test_a_closed_record_is_sound_however_long_it_is(monkeypatch, mark, codec):
+    monkeypatch.setattr(csv_blocks, "LOOK_AHEAD_BYTES", 100)
+    monkeypatch.setattr(csv_blocks, "PIECE_BYTES", 7)
+    rows = [["1", "short"], ["2", 'é"\n' * 300], ["3", "x" * 9_000], ["4", "\n" * 50_000]]
+    data = (mark + written([["id", "note"], *rows])).removesuffix("\r\n").encode(codec)
+    blocks = list(csv_blocks.file_blocks(lambda: (data[at : at + 7] for at in range(0, len(data), 7))))
+    assert {block["fault"] for block in blocks} == {None}
+    assert [row for block in blocks for row in csv_blocks.split_block(block["data"], codec, ",", 2).to_pylist()] == rows
 
 
 def test_random_bytes_load_as_a_character_by_character_reader_would(spark):
@@ -159,6 +173,45 @@ def test_apostrophes_in_names_are_not_taken_for_quotes(spark):
     assert_rows(load.records.where("role = 'data'").select("cells"), [(row,) for row in rows])
 
 
+def test_preambles_and_headers_are_told_by_what_the_columns_hold(spark):
+    areas = "000100000001;10.5;a\n000100000002;7.25;\n000100000003;3.00;b\n"
+    kinds = "Reforma;Casa\nReforma;Loja\nNova;Casa\nNova;Casa\nReforma;Casa\n"
+    # Each file with its preamble records, whether it has a header, whether that is in doubt, and its data records.
+    files = {
+        f"Report;;\nObra;Metragem;Nota\n{areas}": (1, True, False, 3),
+        f"2025;;\nIssued;2025-12-31;\n;;\n{areas * 4}": (3, False, False, 12),
+        "Obra;2023;2024\n000100000001;1923;2020\n000100000002;7;2024\n": (0, True, False, 2),
+        kinds: (0, False, False, 5),
+        f"Categoria;Uso\n{kinds}": (0, True, False, 5),
+        "Ana;Recife\nBruno;Natal\nCarla;Belém\n": (0, False, True, 3),
+        "Categoria;Uso\n": (0, True, True, 0),
+        "Monthly report\nObra\n000100000001\n000100000002\n000100000003\n": (1, True, False, 3),
+        "Olho d'Água\n'Obra','Nota'\n" + "'000100000001','one\ntwo'\n" * 30_000: (1, True, False, 30_000),
+    }
+    records = load_inferring_dialect(as_files(spark, [text.encode() for text in files])).records
+    found = records.groupBy("file_id", "preamble_records", "has_header", "ambiguous")
+    assert_rows(found.agg(F.count_if(F.col("role") == "data")), [(n, *facts) for n, facts in enumerate(files.values())])
+
+
+def test_files_on_storage_are_guessed_and_transcoded(spark, tmp_path):
+    late_accent = "x" * 2**20 + "é€"
+    files = {
+        "empty.csv": ("", "utf-8", "utf-8"),
+        "a b/wide%.csv": ("Ação\r\n" * 50_000, "utf-16", "utf-16"),
+        "a b/deep/late.csv": (late_accent, "utf-8", "cp1252"),
+        "split.csv": ("x" + "é" * 2**20, "utf-8", "utf-8"),
+    }
+    for name, (text, _, codec) in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(text.encode(codec))
+    report = transcode_folder(spark, tmp_path / "in", tmp_path / "out")
+    expected = [(len(text.encode(codec)), guess, codec) for text, guess, codec in files.values()]
+    assert_rows(report.select("file_bytes", "guessed_encoding", "source_encoding"), expected)
+    assert all((tmp_path / "out" / name).read_bytes() == text.encode() for name, (text, *_) in files.items())
+    with pytest.raises(ValueError):
+        transcode_folder(spark, tmp_path / "in", tmp_path / "in")
+
+
 def test_inference_agrees_with_the_strict_loader_on_sound_deliveries(spark, sample_dir):
     strict = load_csv_files(spark, sample_dir)
     inferred = load_csv_unknown_dialect(spark, sample_dir).join(strict.select("file_id"), "file_id", "left_semi")
