@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +28,13 @@ def unique_names(names: Iterable[str | None]) -> list[str]:
             candidate = f"{stem}_{repeats}"
         taken[candidate.lower()] = candidate
     return list(taken.values())
+
+
+def unique_names_in(headers: Column | str) -> Column:
+    """:func:`unique_names` of each array of names."""
+
+    @F.arrow_udf("array<string>")
+    def rename(lists: pa.Array) -> pa.Array:
+        return pa.array(map(unique_names, lists.to_pylist()), pa.list_(pa.string()))
+
+    return rename(headers)

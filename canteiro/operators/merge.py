@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canteiro.functions.names import named
 from canteiro.operators.latest import first_per_key, last_per_key
 from canteiro.operators.skew import join_spread
 
@@ -37,23 +38,26 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def combine_deltas(deltas: Sequence[Delta]) -> Delta:
-    """One delta with the effect of applying ``deltas`` in turn, at the cost of at most one join."""
-    keyed = [(step, delta) for step, delta in enumerate(deltas) if delta.key]
+def replay_deltas(deltas: Sequence[Delta]) -> DataFrame:
+    """The rows left by applying ``deltas`` in turn, at the cost of at most one join.
+
+    That is an anti join of two plain scans, whose hot keys adaptive execution splits by itself.
+    """
+    keyed = [(step, delta) for step, delta in enumerate(deltas) if step and delta.key]
     if not keyed:
-        return Delta(union_all([delta.rows for delta in deltas]))
+        return union_all([delta.rows for delta in deltas])
     last_step, key = keyed[-1][0], keyed[-1][1].key
     drops = union_all([delta.dropped_keys().withColumn("_step", F.lit(step)) for step, delta in keyed])
-    rows = [delta.rows for delta in deltas[last_step:]]
-    if last_step:
-        earlier = union_all([d.rows.withColumn("_step", F.lit(step)) for step, d in enumerate(deltas[:last_step])])
-        rows.insert(0, _not_dropped_later(earlier, drops, key, "_step").drop("_step"))
-    return Delta(union_all(rows), key, drops.select(*key).distinct())
+    drops = drops.toDF(*(f"_dropped{place}" for place in range(len(key))), "_dropped_at")
+    earlier = union_all([d.rows.withColumn("_step", F.lit(step)) for step, d in enumerate(deltas[:last_step])])
+    same_key = [named(name) == F.col(dropped) for name, dropped in zip(key, drops.columns)]
+    kept = earlier.join(drops, [*same_key, F.col("_step") < F.col("_dropped_at")], "left_anti").drop("_step")
+    return union_all([kept, *(delta.rows for delta in deltas[last_step:])])
 
 
 def apply_delta(target: DataFrame, delta: Delta) -> DataFrame:
     """The rows of ``target`` after ``delta``."""
-    return combine_deltas([Delta(target), delta]).rows
+    return replay_deltas([Delta(target), delta])
 
 
 def insert_ignore(target: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> Delta:
@@ -85,11 +89,7 @@ def replace_children(incoming: DataFrame, refreshed: DataFrame, key: Sequence[st
 
     A refreshed parent loses its children even if no new ones come, and so also loses what earlier batches added.
     """
-    kept = _not_dropped_later(incoming, refreshed, key, batch)
+    last_refresh = refreshed.groupBy(*key).agg(F.max(batch).alias("_refreshed_in"))
+    survives = F.col("_refreshed_in").isNull() | (F.col(batch) >= F.col("_refreshed_in"))
+    kept = join_spread(incoming, last_refresh, key).where(survives).drop("_refreshed_in")
     return Delta(append_children(kept, batch).rows, key, refreshed.select(*key).distinct())
-
-
-def _not_dropped_later(rows: DataFrame, drops: DataFrame, key: Sequence[str], step: str) -> DataFrame:
-    last_drop = drops.groupBy(*key).agg(F.max(step).alias("_dropped_at"))
-    survives = F.col("_dropped_at").isNull() | (F.col(step) >= F.col("_dropped_at"))
-    return join_spread(rows, last_drop, key).where(survives).drop("_dropped_at")

@@ -116,7 +116,7 @@ def retry_in_passes(
     for provider in providers:
         outcomes, counts = look_up(keys, provider, max_attempts)
         if counts.keys:
-            snapshot = store.publish(_replacements(outcomes, now), snapshot)
+            snapshot = store.merge(_replacements(outcomes, now), snapshot)
         history.append(outcomes)
         log.info("retry %d: %d keys left", len(history), counts.failed)
         if not counts.failed:
@@ -134,7 +134,7 @@ def refresh_aged(
     with scratch_scope(store.spark):
         outcomes, counts = look_up(aged, provider, max_attempts)
         if counts.ok:
-            store.publish(_replacements(filter_status(outcomes, OK), now), snapshot)
+            store.merge(_replacements(filter_status(outcomes, OK), now), snapshot)
     log.info("refreshed %d of %d aged companies", counts.ok, counts.keys)
     return counts
 
@@ -247,7 +247,7 @@ class _LookupJob:
             log.info("%d %s keys to look up", total, self.label)
             for batch in batches:
                 outcomes, counts = look_up(batch, self.provider, self.max_attempts)
-                snapshot = store.publish(self.changes(outcomes), snapshot)
+                snapshot = store.merge(self.changes(outcomes), snapshot)
                 done += counts
                 log.info("%d of %d %s keys processed", done.keys, total, self.label)
                 if self.on_progress:

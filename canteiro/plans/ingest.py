@@ -4,9 +4,12 @@ Every feed has tables of its own, with headers that differ and drift. So that an
 plan, they share three stored tables:
 
 ``raw_tables``
-    One row per feed and table: the archive that supplied it, and its ``header``.
+    One row per feed and table: the archive that supplied it, its ``header`` and ``record_count``, and the version of
+    the store that it was ``loaded_in``.
 ``raw_records``
-    One row per record: feed, table, ``record_no`` and the array ``cells``.
+    One row per record: feed, table, archive, ``loaded_in``, ``record_no`` and the array ``cells``. Files are partitioned
+    by table name and sorted by feed. A load leaves the read path as soon as all its tables have been replaced, and
+    :func:`retire_superseded` clears out the loads that have been replaced in part.
 ``archive_runs``
     One row per archive seen, with the ``reasons`` for refusing it or else the ``tables`` that it holds.
 
@@ -17,21 +20,24 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from canteiro.functions.dates import epoch_micros
 from canteiro.functions.names import unique_names
 from canteiro.operators.latest import last_per_key
-from canteiro.operators.merge import Delta, upsert_newest
+from canteiro.operators.merge import Delta, union_all, upsert_newest
 from canteiro.operators.ordering import with_previous
 from canteiro.operators.skew import join_spread
 from canteiro.schemas import AREAS_TABLE, WORKS_TABLE
-from canteiro.scratch import materialize, materialize_measuring, scratch_scope
+from canteiro.scratch import materialize, materialize_measuring, new_folder, scratch_scope, write_and_read
 from canteiro.sources.archives import FETCH_FAILURES, ArchiveLimits, list_entries, member_blocks, validate_archives
 from canteiro.sources.csv_files import CsvLoad, describe_files, explode_cells, null_cells, stage_blocks
-from canteiro.sources.store import MissingTable, Snapshot, Store
+from canteiro.sources.filesystem import FileSystem, exactly
+from canteiro.sources.store import MAX_PARTS, MissingTable, Rotation, Snapshot, Store
 from canteiro.sources.tables import read_table, working_store
 
 log = logging.getLogger(__name__)
@@ -39,6 +45,10 @@ log = logging.getLogger(__name__)
 TABLE_KEY = ["feed_id", "table_name"]
 LANDING_ORDER = ["landed_at", "archive_id"]
 _MEMBER_KEY = ["archive_id", "member_no"]
+_LOADED_KEY = [*TABLE_KEY, "archive_id", "loaded_in"]
+
+# A partition is named by so many characters of the table name, because folder names are limited in length.
+_SHELF_CHARACTERS = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,15 +99,14 @@ def publish_archives(store: Store, staged: StagedArchives) -> IngestReport:
         newest = upsert_newest(before.read("raw_tables"), staged.load.files, TABLE_KEY, LANDING_ORDER).rows
     else:
         newest = last_per_key(staged.load.files, TABLE_KEY, LANDING_ORDER)
+    newest = newest.withColumn("loaded_in", F.lit(before.version + 1))
     newest, counts = materialize_measuring(newest, "newest-members", tables_loaded=F.count("*"))
     seen = Observation()
     runs = staged.runs.observe(seen, F.count("*").alias("archives"), F.count_if(_is_refused()).alias("refused"))
     changes = {"archive_runs": Delta(runs, ["archive_id"])}
     if counts["tables_loaded"] or "raw_tables" not in before:
-        records = staged.load.records(newest).select(*TABLE_KEY, "record_no", "cells")
-        changes["raw_records"] = Delta(records, TABLE_KEY, drops=newest)
-        changes["raw_tables"] = Delta(newest.select(*TABLE_KEY, *LANDING_ORDER, "header"), TABLE_KEY)
-    store.publish(changes, before)
+        changes |= _replacing(before, newest, staged.load.records(newest))
+    store.compact("archive_runs", max_parts=MAX_PARTS, after=store.publish(changes, before))
     report = IngestReport(**seen.get, **counts)
     log.info("loaded %d tables from %d archives", report.tables_loaded, report.archives)
     if report.refused:
@@ -111,6 +120,22 @@ def ingest(store: Store, archives: DataFrame, limits: ArchiveLimits = ArchiveLim
         return publish_archives(store, stage_archives(archives, limits))
 
 
+def retire_superseded(store: Store) -> None:
+    """Move the tables that still count out of the loads that also hold replaced ones, and drop those loads.
+
+    Their storage is freed if this ``store`` object wrote it; what earlier runs wrote is left to a retention job.
+    Without replaced records, nothing is published.
+    """
+    before = store.snapshot()
+    tables = before.read("raw_tables")
+    replaced = before.read("raw_records").select(*_LOADED_KEY).distinct().join(tables, _LOADED_KEY, "left_anti")
+    if mixed := _loads_of(replaced):
+        moving, now = F.col("loaded_in").isin(mixed), {"loaded_in": F.lit(before.version + 1)}
+        records = raw_records(before).where(moving).withColumns(now)
+        store.publish(_replacing(before, tables.where(moving).withColumns(now), records), before)
+    store.discard_unused()
+
+
 def not_yet_loaded(archives: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The archives that no earlier run has accepted. Refused ones stay, since the limits may have changed."""
     if "archive_runs" not in snapshot:
@@ -124,16 +149,17 @@ def extract_outcomes(
 ) -> DataFrame:
     """Judge each archive that the store has seen as one extract run: ``refreshed``, ``stale`` or ``failed``.
 
-    A run is stale only if the caller allows it, nothing was fetched, and its feed already served both tables.
-    ``works_archive_id`` and ``areas_archive_id`` name the archives that the feed served afterwards.
+    A run is stale only if the caller allows it, nothing was fetched, its feed already served both tables, and both can
+    still be read. ``works_archive_id`` and ``areas_archive_id`` name the archives that the feed served afterwards.
     """
-    if allow_stale:
-        require_readable(snapshot, "raw_tables", "raw_records")
     works = F.when(F.array_contains("tables", works_table), F.col("archive_id"))
     areas = F.when(F.array_contains("tables", areas_table), F.col("archive_id"))
     runs = with_previous(snapshot.read("archive_runs"), ["feed_id"], LANDING_ORDER, {"works": works, "areas": areas})
-    fetch_failed = F.arrays_overlap("reasons", F.lit(list(FETCH_FAILURES)))
-    falls_back = F.lit(allow_stale) & fetch_failed & F.col("works").isNotNull() & F.col("areas").isNotNull()
+    falls_back = F.lit(False)
+    if allow_stale:
+        runs = runs.join(materialize(probe_feeds(snapshot, works_table, areas_table), "probes"), "feed_id", "left")
+        fetch_failed = F.arrays_overlap("reasons", F.lit(list(FETCH_FAILURES)))
+        falls_back = fetch_failed & F.col("works").isNotNull() & F.col("areas").isNotNull() & F.col("readable")
     return runs.select(
         "archive_id",
         "feed_id",
@@ -144,38 +170,47 @@ def extract_outcomes(
     )
 
 
-def require_readable(snapshot: Snapshot, *names: str) -> None:
-    """Raise unless the tables exist and their files can be read. An empty table is readable."""
-    for name in names:
-        snapshot.read(name).head()
+def probe_feeds(snapshot: Snapshot, *table_names: str) -> DataFrame:
+    """``feed_id`` of each feed that has all these tables, and whether all their records are ``readable``.
 
+    One job counts what is left of every table when missing and corrupt files are skipped. An empty table is readable.
+    """
+    records = snapshot.read("raw_records", skip_unreadable=True).where(_in_tables(*table_names))
+    tables = snapshot.read("raw_tables").where(F.col("table_name").isin(*table_names))
+    counted = tables.join(records.groupBy(*_LOADED_KEY).agg(F.count("cells").alias("found")), _LOADED_KEY, "left")
+    readable = F.bool_and(F.coalesce("found", F.lit(0)) == F.col("record_count")).alias("readable")
+    feeds = counted.groupBy("feed_id").agg(readable, F.count("*").alias("tables"))
+    return feeds.where(F.col("tables") == len(set(table_names))).drop("tables")
 
-def raw_records(snapshot: Snapshot, tables: DataFrame | None = None) -> DataFrame:
-    """Published records with the columns of their ``raw_tables`` row. ``tables`` picks and annotates such rows."""
-    tables = snapshot.read("raw_tables") if tables is None else tables
-    return join_spread(snapshot.read("raw_records"), tables, TABLE_KEY, "inner")
+
+def raw_records(snapshot: Snapshot, table_name: str | None = None, tables: DataFrame | None = None) -> DataFrame:
+    """Published records with the columns of their ``raw_tables`` row.
+
+    With a ``table_name``, only that partition is read. ``tables`` picks and annotates rows of ``raw_tables``.
+    """
+    records = snapshot.read("raw_records")
+    records = records if table_name is None else records.where(_in_tables(table_name))
+    return join_spread(records, snapshot.read("raw_tables") if tables is None else tables, _LOADED_KEY, "inner")
 
 
 def raw_header(snapshot: Snapshot, feed_id: Any, table_name: str) -> list[str | None]:
     """The header of one feed's table."""
-    table = snapshot.read("raw_tables").where(_is_table(feed_id, table_name)).first()
-    if table is None:
-        raise MissingTable(f"feed {feed_id!r} has no table {table_name!r}")
-    return table.header
+    return _describe(snapshot, feed_id, table_name).header
 
 
 def read_raw_table(snapshot: Snapshot, feed_id: Any, table_name: str) -> DataFrame:
     """One feed's table with a text column per header field, after ``load_ord``, the record's place in its file."""
-    header = raw_header(snapshot, feed_id, table_name)
-    records = snapshot.read("raw_records").where(_is_table(feed_id, table_name))
-    cells = (F.col("cells")[place] for place in range(len(header)))
-    return records.select("record_no", *cells).toDF(*unique_names(["load_ord", *header]))
+    table = _describe(snapshot, feed_id, table_name)
+    current = _in_tables(table_name) & (F.col("feed_id") == feed_id) & (F.col("loaded_in") == table.loaded_in)
+    cells = (F.col("cells")[place] for place in range(len(table.header)))
+    records = snapshot.read("raw_records").where(current).select("record_no", *cells)
+    return records.toDF(*unique_names(["load_ord", *table.header]))
 
 
 def raw_table_sizes(snapshot: Snapshot) -> DataFrame:
     """Each published table's supplier, and its columns, records and empty fields as counted in the store."""
     counts = (
-        snapshot.read("raw_records")
+        raw_records(snapshot)
         .groupBy(*TABLE_KEY)
         .agg(F.count("*").alias("record_count"), F.sum(null_cells()).alias("null_cells"))
     )
@@ -206,9 +241,43 @@ def refused_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("archive_id", "feed_id", F.explode("reasons").alias("reason"))
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed archives, and tell how far behind each feed is and whether its two tables are of one dump."""
-    runs = extract_outcomes(load_landed_archives(spark, data_dir).snapshot(), allow_stale=True)
+def retire_superseded_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed archives in two runs that retire what they replace, and account for every version of a table.
+
+    ``stored_records`` is counted in all record files left in the store, whether readers see them or not.
+    """
+    archives, store, versions = read_table(spark, data_dir, "landed_archives"), working_store(spark, data_dir), []
+    landed = epoch_micros("landed_at")
+    halfway = archives.agg(F.percentile_approx(landed, 0.5)).first()[0] or 0
+    for due in (landed <= halfway, landed > halfway):
+        ledger = new_folder(spark, "versions")
+        with scratch_scope(spark):
+            staged = stage_archives(archives.where(due))
+            publish_archives(store, staged)
+            versions.append(write_and_read(staged.load.files.select(*TABLE_KEY, *LANDING_ORDER, "record_count"), ledger))
+        retire_superseded(store)
+
+    backward = union_all(versions).withColumn("age", F.struct(-landed, F.bitwise_not("archive_id")))
+    chained = with_previous(backward, TABLE_KEY, ["age"], {"replaced_by": F.col("archive_id")})
+    stored = _records_on_storage(store).groupBy("archive_id", "table_name").count()
+    return chained.join(stored, ["archive_id", "table_name"], "left").select(
+        "archive_id",
+        "table_name",
+        "feed_id",
+        F.col("record_count").alias("loaded_records"),
+        "replaced_by",
+        F.coalesce("count", F.lit(0)).alias("stored_records"),
+    )
+
+
+def feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Load all landed archives, and tell how far behind each feed is and whether its two tables are of one dump.
+
+    ``days_behind`` runs from a feed's last refresh to ``as_of``, by default the newest landing of any feed.
+    """
+    raw = load_landed_archives(spark, data_dir).snapshot()
+    today = as_of.date() if as_of else raw.read("archive_runs").agg(F.max("landed_at").cast("date")).first()[0]
+    runs = extract_outcomes(raw, allow_stale=True)
     refreshed, newest = F.col("outcome") == "refreshed", F.struct(*LANDING_ORDER)
     last_refresh = F.max(F.when(refreshed, F.col("landed_at")))
     return runs.groupBy("feed_id").agg(
@@ -216,13 +285,44 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(refreshed).alias("refreshes"),
         F.max_by("outcome", newest).alias("last_outcome"),
         last_refresh.alias("last_refreshed_at"),
-        F.datediff(F.max("landed_at").cast("date"), last_refresh.cast("date")).alias("days_behind"),
+        F.datediff(F.lit(today).cast("date"), last_refresh.cast("date")).alias("days_behind"),
         F.max_by(F.col("works_archive_id") == F.col("areas_archive_id"), newest).alias("from_one_dump"),
     )
 
 
-def _is_table(feed_id: Any, table_name: str) -> Column:
-    return (F.col("feed_id") == feed_id) & (F.col("table_name") == table_name)
+def _replacing(before: Snapshot, tables: DataFrame, records: DataFrame) -> dict[str, DataFrame | Rotation]:
+    """The changes that put ``tables`` and their ``records`` in place, and drop the loads that nothing needs any more."""
+    tables, needed = tables.select(*_LOADED_KEY, "landed_at", "header", "record_count"), []
+    if "raw_tables" in before:
+        others = before.read("raw_tables").join(tables, TABLE_KEY, "left_anti")
+        tables, needed = tables.unionByName(others), _loads_of(others)
+    shelf = F.substring("table_name", 1, _SHELF_CHARACTERS).alias("shelf")
+    shelved = records.select(*_LOADED_KEY, "record_no", "cells", shelf).sortWithinPartitions("shelf", "feed_id")
+    return {"raw_records": Rotation(shelved, ["shelf"], needed), "raw_tables": tables}
+
+
+def _loads_of(rows: DataFrame) -> list[int]:
+    """The distinct ``loaded_in``. There is at most one for each part of ``raw_records`` in the manifest."""
+    return [row.loaded_in for row in rows.select("loaded_in").distinct().collect()]
+
+
+def _records_on_storage(store: Store) -> DataFrame:
+    pattern, published = f"{exactly(store.root)}/data/*/rows/shelf=*", store.read("raw_records")
+    if not FileSystem(store.spark, store.root).count_matches(pattern):
+        return published
+    return store.spark.read.schema(published.schema).option("recursiveFileLookup", True).parquet(pattern)
+
+
+def _describe(snapshot: Snapshot, feed_id: Any, table_name: str) -> Row:
+    wanted = (F.col("feed_id") == feed_id) & (F.col("table_name") == table_name)
+    table = snapshot.read("raw_tables").where(wanted).first()
+    if table is None:
+        raise MissingTable(f"feed {feed_id!r} has no table {table_name!r}")
+    return table
+
+
+def _in_tables(*names: str) -> Column:
+    return F.col("shelf").isin([name[:_SHELF_CHARACTERS] for name in names]) & F.col("table_name").isin(*names)
 
 
 def _is_refused() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from canteiro.scratch import materialize
 from canteiro.sources.tables import read_table
 
 COMPANY_NAME_SIMILARITY = 0.8
-# Lower than for companies, because the two names already share a masked id.
-PERSON_NAME_SIMILARITY = 0.6
 
 
 def suggest_owners(works: DataFrame, companies: DataFrame, threshold: float = COMPANY_NAME_SIMILARITY) -> DataFrame:
@@ -31,9 +31,7 @@ def suggest_owners(works: DataFrame, companies: DataFrame, threshold: float = CO
     return matches.select("owner_name", "cnpj", "similarity")
 
 
-def identify_partners(
-    partners: DataFrame, companies: DataFrame, threshold: float = PERSON_NAME_SIMILARITY
-) -> DataFrame:
+def identify_partners(partners: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per company and partner as listed, with a ``partner_id`` that is equal for the same person or company.
 
     ``basis`` says how the id was found, from strongest to weakest:
@@ -41,13 +39,13 @@ def identify_partners(
     ``company_key``
         The partner is a company, and its key is its id.
     ``masked_id``
-        Same masked id, and names that are equal after cleaning or joined by a chain of similar spellings. Different
-        masked ids are never merged, which keeps namesakes apart; different names keep apart those who share digits.
-    ``same_firm``, ``same_state``, ``only_namesake``
-        The id is missing, but exactly one identified person of that name is in the firm, in the company's state, or
-        known at all.
+        Same masked id, and names that a chain of single typing slips connects. Different masked ids are never merged,
+        which keeps namesakes apart; different given names keep apart relatives and others who share digits.
+    ``same_firm``, ``respelt_in_firm``, ``same_state``, ``only_namesake``
+        The id is missing, but exactly one identified person has that name in the firm, has it there but for a slip,
+        has it in the company's state, or has it at all.
     ``unresolved``
-        No such person, or several. The name then stands for one person within its own firm only.
+        No such person, or several. The name and its slips then stand for one person within their own firm only.
     """
     listed = partners.select("cnpj", "nome_socio", "cnpj_cpf_do_socio")
     listed = listed.dropna(how="all", subset=["nome_socio", "cnpj_cpf_do_socio"])
@@ -58,7 +56,7 @@ def identify_partners(
     mentions = materialize(located.withColumns({"name": name, "firm": firm_of("cnpj"), "basis": kind}), "mentions")
 
     corporate = mentions.where(F.col("basis") == "company_key").withColumn("partner_id", tax_id)
-    people = _merge_spellings(mentions.where(F.col("basis") == "masked_id"), threshold)
+    people = _merge_spellings(mentions.where(F.col("basis") == "masked_id"), ["cnpj_cpf_do_socio"])
     others = _adopt_namesakes(mentions.where(F.col("basis") == "unresolved"), people)
     return corporate.unionByName(people).unionByName(others).select(*listed.columns, "partner_id", "basis")
 
@@ -68,39 +66,66 @@ def match_owners_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_owners(read_table(spark, data_dir, "works"), read_table(spark, data_dir, "companies"))
 
 
-def resolve_partner_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_partner_identities(spark: SparkSession, data_dir: str, table: str = "partners") -> DataFrame:
     """Decide which listed partners are the same despite masked ids, missing ids, respelt names and namesakes."""
-    return identify_partners(read_table(spark, data_dir, "partners"), read_table(spark, data_dir, "companies"))
+    return identify_partners(read_table(spark, data_dir, table), read_table(spark, data_dir, "companies"))
 
 
 def _person_id(*parts: Column | str) -> Column:
     return F.concat(F.lit("person-"), F.md5(F.concat_ws("|", *parts)))
 
 
-def _merge_spellings(mentions: DataFrame, threshold: float) -> DataFrame:
-    """Add ``partner_id`` to mentions with a masked id. A person is named after the smallest of their spellings' ids."""
-    masked_id = "cnpj_cpf_do_socio"
-    contested = mentions.groupBy(masked_id).agg((F.min("name") != F.max("name")).alias("varies")).where("varies")
-    spellings = join_spread(mentions, contested, [masked_id], "left_semi")
-    alike = similar_names(spellings, spellings, threshold, within=[masked_id])
-    links = alike.select(_person_id(masked_id, "left_name").alias("a"), _person_id(masked_id, "right_name").alias("b"))
-    components = connected_components(links)
+def _slips(name: Column) -> Column:
+    """Hashes of a name without its spaces, whole and less any one letter.
+
+    Two names share one if a letter was lost, doubled, mistyped or swapped with its neighbour. An initial, or a final A
+    or O of the given name, is never left out: it tells MARIA from MARIO.
+    """
+    letters, given = F.replace(name, F.lit(" ")), F.substring_index(name, " ", 1)
+    telling = F.when(given.rlike(r"\A.\z|[AO]\z"), F.length(given)).otherwise(0)
+    places = F.array_remove(F.sequence(F.lit(1), F.length(letters) + 1), telling)
+    return F.array_distinct(F.transform(places, lambda at: F.xxhash64(F.overlay(letters, F.lit(""), at, F.lit(1)))))
+
+
+def _with_slips(mentions: DataFrame, *columns: str) -> DataFrame:
+    names = mentions.where(F.col("name") != "").select("name", *columns).distinct()
+    return materialize(names.withColumn("slip", F.explode(_slips(F.col("name")))), "slips")
+
+
+def _merge_spellings(mentions: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add a ``partner_id`` that is equal for spellings of one name among mentions that agree in ``within``.
+
+    Each spelling is tied only to the first one that shares a slip with it, so the work is linear in their number.
+    """
+    spelt = mentions.withColumns({"node": _person_id(*within, "name"), "circle": F.concat_ws("|", *within)})
+    slips = _with_slips(spelt, "circle", "node").drop("name")
+    firsts = slips.groupBy("circle", "slip").agg(F.min("node").alias("a"), F.count("*").alias("spellings"))
+    links = join_spread(slips, firsts.where(F.col("spellings") > 1), ["circle", "slip"], "inner")
+    components = connected_components(links.select("a", F.col("node").alias("b")))
     names = components.groupBy("component").agg(F.min("node").alias("merged_id"))
     merged = join_spread(components, names, ["component"], "inner").drop("component")
-    people = join_spread(mentions.withColumn("node", _person_id(masked_id, "name")), merged, ["node"])
+    people = join_spread(spelt, merged, ["node"])
     return materialize(people.select(*mentions.columns, F.coalesce("merged_id", "node").alias("partner_id")), "people")
 
 
 def _adopt_namesakes(mentions: DataFrame, people: DataFrame) -> DataFrame:
     """Add ``partner_id`` to mentions without an id, from the narrowest circle that has exactly one such person."""
-    circles = {"same_firm": ["name", "firm"], "same_state": ["name", "uf"], "only_namesake": ["name"]}
-    candidates = mentions
-    for basis, circle in circles.items():
-        sole = F.when(F.min("partner_id") == F.max("partner_id"), F.min("partner_id")).alias(basis)
-        namesakes = people.where(F.col("name") != "").groupBy(*circle).agg(sole)
+    sole = F.when(F.min("partner_id") == F.max("partner_id"), F.min("partner_id"))
+    extremes = F.explode(F.array(F.min("partner_id"), F.max("partner_id"))).alias("partner_id")
+    known_slips = _with_slips(people, "firm", "partner_id").groupBy("firm", "slip").agg(extremes)
+    respelt = join_spread(_with_slips(mentions, "firm"), known_slips, ["firm", "slip"], "inner")
+    circles = {
+        "same_firm": (people, ["name", "firm"]),
+        "respelt_in_firm": (respelt, ["name", "firm"]),
+        "same_state": (people, ["name", "uf"]),
+        "only_namesake": (people, ["name"]),
+    }
+    candidates = _merge_spellings(mentions, ["firm"])
+    for basis, (known, circle) in circles.items():
+        namesakes = known.where(F.col("name") != "").groupBy(*circle).agg(sole.alias(basis))
         candidates = join_spread(candidates, namesakes, circle, keyed_like=mentions)
     adopted = {
-        "partner_id": F.coalesce(*circles, _person_id("firm", "cnpj_cpf_do_socio", "name")),
+        "partner_id": F.coalesce(*circles, "partner_id"),
         "basis": F.coalesce(*(F.when(F.col(basis).isNotNull(), basis) for basis in circles), "basis"),
     }
     return candidates.withColumns(adopted).drop(*circles)

@@ -15,7 +15,7 @@ from canteiro.operators.ordering import with_previous
 from canteiro.operators.register import filter_status
 from canteiro.plans.enrich import KEY, TARGETS
 from canteiro.schemas import COMPANIES, OK, PARTNERS
-from canteiro.sources.store import Snapshot, Store
+from canteiro.sources.store import MAX_PARTS, Snapshot, Store
 from canteiro.sources.tables import read_table, working_store
 
 log = logging.getLogger(__name__)
@@ -62,10 +62,11 @@ def commit_batches(store: Store, incoming: Mapping[str, DataFrame], mode: str) -
     elif partners is not None:
         changes["partners"] = partner_merge(partners)
     try:
-        return store.publish(changes, before)
+        committed = store.publish(changes, before)
     except Exception:
         log.error("commit of %s failed; the tables stay at version %d", " and ".join(changes), before.version)
         raise
+    return store.compact(*changes, max_parts=MAX_PARTS, after=committed)
 
 
 def conform_companies(spark: SparkSession, data_dir: str) -> DataFrame:

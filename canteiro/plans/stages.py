@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from canteiro.arguments import require_at_least, require_one_of
 from canteiro.functions.identifiers import strip_non_digits
-from canteiro.functions.names import unique_names
+from canteiro.functions.names import unique_names, unique_names_in
 from canteiro.operators.lookups import FIRST_ATTEMPTS, RETRY_ATTEMPTS
 from canteiro.operators.merge import union_all
 from canteiro.operators.register import CUTOFF
@@ -39,9 +39,10 @@ from canteiro.plans.ingest import (
     ingest,
     load_landed_archives,
     not_yet_loaded,
+    probe_feeds,
     raw_header,
     raw_records,
-    require_readable,
+    retire_superseded,
 )
 from canteiro.schemas import AREA_HEADER, AREAS_TABLE, OWNER_HEADER, REGISTERED_HEADER, WORK_ID_HEADER, WORKS_TABLE
 from canteiro.sources.archives import ArchiveLimits
@@ -137,6 +138,8 @@ def extract(store: Store, archives: DataFrame | None, settings: Settings = Setti
         log.warning("the source is unavailable; the raw load was not refreshed")
         return 0
     report = ingest(store, not_yet_loaded(archives, before), settings.limits)
+    if report.tables_loaded and "raw_tables" in before:
+        retire_superseded(store)
     if settings.strict and report.refused:
         layout = settings.layout
         runs = extract_outcomes(store.snapshot(), settings.allow_stale, layout.works_table, layout.areas_table)
@@ -177,8 +180,9 @@ def feed_base_rows(raw: Snapshot, cutoff: date = CUTOFF, layout: DumpLayout = Du
     known = {"work_id": layout.work_id, "registered_on": layout.registered_on, "owner_id": layout.owner_id}
     area_tables = having(layout.areas_table, work_id=layout.work_id)
     work_tables = having(layout.works_table, **known).join(area_tables.select("feed_id"), "feed_id", "left_semi")
-    works = raw_records(raw, work_tables).select("feed_id", *map(cell, known), F.col("cells").alias("work_cells"))
-    areas = raw_records(raw, area_tables).select(
+    works = raw_records(raw, layout.works_table, work_tables)
+    works = works.select("feed_id", *map(cell, known), F.col("cells").alias("work_cells"))
+    areas = raw_records(raw, layout.areas_table, area_tables).select(
         "feed_id", cell("work_id"), F.col("record_no").alias("load_ord"), F.col("cells").alias("area_cells")
     )
     return base_rows(works, areas, cutoff, keys=("feed_id", "work_id"))
@@ -186,8 +190,7 @@ def feed_base_rows(raw: Snapshot, cutoff: date = CUTOFF, layout: DumpLayout = Du
 
 def read_feed_base(snapshot: Snapshot, feed_id: Any, layout: DumpLayout = DumpLayout()) -> DataFrame:
     """One feed's base rows under its own headers: all columns of its works, then those of its areas but the id."""
-    if snapshot.published_in("base") < snapshot.published_in("raw_tables"):
-        raise ValueError("the base is older than the raw load, whose headers may differ; run the transform stage")
+    _require_current_base(snapshot)
     works, areas = (raw_header(snapshot, feed_id, table) for table in (layout.works_table, layout.areas_table))
     added = [place for place in range(len(areas)) if place != areas.index(layout.work_id)]
     cells = [F.col("work_cells")[place] for place in range(len(works))] + [F.col("area_cells")[at] for at in added]
@@ -195,6 +198,20 @@ def read_feed_base(snapshot: Snapshot, feed_id: Any, layout: DumpLayout = DumpLa
     return snapshot.read("base").where(F.col("feed_id") == feed_id).select(*cells).toDF(*names)
 
 
+def read_feed_bases(snapshot: Snapshot, layout: DumpLayout = DumpLayout()) -> DataFrame:
+    """The base rows of all feeds, with ``work_fields`` and ``area_fields`` as maps from header to value.
+
+    ``area_fields`` leaves out the id, and is null for a work without an area.
+    """
+    _require_current_base(snapshot)
+    base, tables = snapshot.read("base"), snapshot.read("raw_tables")
+    for kind, table in (("work", layout.works_table), ("area", layout.areas_table)):
+        headers = tables.where(F.col("table_name") == table).select("feed_id", unique_names_in("header").alias("names"))
+        fields = F.map_from_arrays("names", f"{kind}_cells")
+        base = join_spread(base, headers, ["feed_id"]).withColumn(f"{kind}_fields", fields).drop("names", f"{kind}_cells")
+    return base.withColumn("area_fields", F.map_filter("area_fields", lambda name, _: name != layout.work_id))
+
+
 def run_counts(snapshot: Snapshot, counts: Mapping[str, int]) -> DataFrame:
     """A run's ``counts`` and the sizes of the tables that it left, as rows of ``metric`` and ``total``."""
     reported = snapshot.spark.createDataFrame(pa.table({"metric": list(counts), "total": list(counts.values())}))
@@ -206,13 +223,11 @@ def run_counts(snapshot: Snapshot, counts: Mapping[str, int]) -> DataFrame:
 
 
 def build_feed_bases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from landed archives to the base table of every feed, and return each row's key fields and last area."""
+    """Go from landed archives to the base table of every feed, with all fields of each work and of its last area."""
     store = load_landed_archives(spark, data_dir)
-    base = transform(store)
-    area_tables = store.read("raw_tables").where(F.col("table_name") == AREAS_TABLE)
-    located = join_spread(base, area_tables.select("feed_id", column_index(AREA_HEADER).alias("area_at")), ["feed_id"])
-    area = F.get("area_cells", F.col("area_at")).alias("area")
-    return located.select("feed_id", "work_id", "registered_on", "owner_id", area)
+    transform(store)
+    base = read_feed_bases(store.snapshot()).withColumn("area", F.try_element_at("area_fields", F.lit(AREA_HEADER)))
+    return base.select("feed_id", "work_id", "registered_on", "owner_id", "area", "work_fields", "area_fields")
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,17 +254,21 @@ def _replay(store: Store, data_dir: str, archives: DataFrame | None, settings: S
 def _require_fallback(raw: Snapshot, settings: Settings) -> None:
     if not settings.allow_stale:
         raise ExtractFailed("the source is unavailable and stale data is not allowed")
+    layout = settings.layout
     try:
         if "raw_tables" not in raw:
-            require_readable(raw, "works", "work_areas")
-            return
-        require_readable(raw, "raw_records")
-        needed = F.col("table_name").isin(settings.layout.works_table, settings.layout.areas_table)
-        if raw.read("raw_tables").where(needed).groupBy("feed_id").count().where(F.col("count") == 2).isEmpty():
-            raise MissingTable("no feed has both raw tables")
+            for name in ("works", "work_areas"):
+                raw.read(name).count()
+        elif not probe_feeds(raw, layout.works_table, layout.areas_table).agg(F.bool_and("readable")).first()[0]:
+            raise MissingTable("no feed has both raw tables, or those of some feed cannot be read")
     except (MissingTable, PySparkException, Py4JJavaError) as error:
         raise ExtractFailed("the source is unavailable and there is no readable raw load") from error
 
 
+def _require_current_base(snapshot: Snapshot) -> None:
+    if snapshot.published_in("base") < snapshot.published_in("raw_tables"):
+        raise ValueError("the base is older than the raw load, whose headers may differ; run the transform stage")
+
+
 def _labelled(prefix: str, counts: LookupCounts) -> dict[str, int]:
     return {f"{prefix}_{name}": total for name, total in vars(counts).items()}

@@ -1,9 +1,9 @@
 """Parquet tables that change together or not at all.
 
-A publish writes to a folder of its own and then renames one small manifest into place. Until that rename no
+A publish writes to folders of its own and then renames one small manifest into place. Until that rename no
 reader sees any of it, and what was published before is never modified::
 
-    <root>/data/v7-<random>/<n>/part-*.parquet
+    <root>/data/v7-<random>/rows/part-*.parquet
     <root>/versions/0000000007.json
 
 One writer is expected at a time. A writer that finds its version taken fails.
@@ -12,7 +12,7 @@ One writer is expected at a time. A writer that finds its version taken fails.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canteiro.operators.merge import Delta, combine_deltas
+from canteiro.functions.names import named
+from canteiro.operators.merge import Delta, replay_deltas
 from canteiro.sources.filesystem import FileSystem, FreshFolder, exactly
 
-# This many deltas are folded into one, as are this many folded ones, and so on. The parts to read and the times a row
-# is rewritten then both grow only with the logarithm of the number of publishes.
-PARTS_PER_FOLD = 8
+# A job that keeps publishing deltas compacts a table once it has more parts than this.
+MAX_PARTS = 32
 
 
 class ConcurrentPublish(RuntimeError):
@@ -44,8 +44,17 @@ class Existing:
     schema: StructType
 
 
-# What a publish can do to a table: replace its rows, change some, adopt files, or see that it has some columns.
-Change = DataFrame | Delta | Existing | StructType
+@dataclass(frozen=True, eq=False)
+class Rotation:
+    """Rows to add in partitioned folders. Of the table's earlier parts, only those of the versions in ``keep`` stay."""
+
+    rows: DataFrame
+    partition_by: Sequence[str]
+    keep: Collection[int]
+
+
+# What a publish can do to a table: replace its rows, change some, swap whole parts, adopt files, or create it empty.
+Change = DataFrame | Delta | Rotation | Existing | StructType
 
 
 @dataclass(frozen=True)
@@ -68,24 +77,27 @@ class Snapshot:
         """The version that last changed a table."""
         return self.tables[name]["version"]
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
-        schema = self.schema(name)
-        if not self.tables[name]["parts"]:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.changes(name).rows
+    def part_versions(self, name: str) -> list[int]:
+        """The version that wrote each of a table's parts."""
+        return [part["version"] for part in self.tables[name]["parts"]]
 
-    def changes(self, name: str, from_part: int = 0) -> Delta:
-        """The net effect of a table's parts from ``from_part`` on."""
+    def read(self, name: str, skip_unreadable: bool = False) -> DataFrame:
+        """The rows of a table. With ``skip_unreadable``, missing and corrupt files give no rows instead of an error."""
         schema, table = self.schema(name), self.tables[name]
-        key = table["key"]
-        key_schema = StructType([schema[column] for column in key])
+        options = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True} if skip_unreadable else {}
+
+        def scan(path: str, columns: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType([schema[column] for column in columns])).options(**options)
+            return reader.parquet(exactly(path)).select(*map(named, columns))
+
         deltas = []
-        for part in table["parts"][from_part:]:
-            rows = self.spark.read.schema(schema).parquet(exactly(part["rows"]))
-            drops = self.spark.read.schema(key_schema).parquet(exactly(part["drops"])) if "drops" in part else None
-            deltas.append(Delta(rows, key if drops is not None else (), drops))
-        return combine_deltas(deltas)
+        for part in table["parts"]:
+            if not skip_unreadable or FileSystem(self.spark, part["rows"]).exists(part["rows"]):
+                rows, key = scan(part["rows"], schema.names), table["key"]
+                deltas.append(Delta(rows, key, scan(part["drops"], key)) if "drops" in part else Delta(rows))
+        if not deltas:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return replay_deltas(deltas)
 
 
 class Store:
@@ -95,6 +107,7 @@ class Store:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.location
+        self._written: list[FreshFolder] = []
 
     def snapshot(self) -> Snapshot:
         """The latest published state. Read several tables from one snapshot to see them consistent."""
@@ -112,24 +125,30 @@ class Store:
         """
         after = after or self.snapshot()
         version = after.version + 1
-        staging = FreshFolder(self.spark, f"{self.root}/data", f"v{version}")
-        manifest = f"{staging.location}/manifest.json"
+        folders = {name: FreshFolder(self.spark, f"{self.root}/data", f"v{version}") for name in changes}
+        draft = FreshFolder(self.spark, f"{self.root}/versions", "draft")
+        manifest = f"{draft.location}/manifest"
+
+        def discard_staged() -> None:
+            for folder in (*folders.values(), draft):
+                folder.discard()
+
         tables = dict(after.tables)
         try:
-            for number, (name, change) in enumerate(changes.items()):
-                staged = self.stage_table(after, name, change, f"{staging.location}/{number}")
-                tables[name] = {**staged, "version": version}
+            for name, change in changes.items():
+                tables[name] = {**self.stage_table(after, name, change, folders[name].location), "version": version}
             self._files.write_text(manifest, json.dumps({"version": version, "tables": tables}))
-            self._files.make_folder(f"{self.root}/versions")
         except BaseException:
-            staging.discard()
+            discard_staged()
             raise
         # Any other error may have come after the rename took effect, so the staged data then has to stay.
         try:
             self._files.rename(manifest, f"{self.root}/versions/{version:010d}.json")
         except FileExistsError as taken:
-            staging.discard()
+            discard_staged()
             raise ConcurrentPublish(f"version {version} of {self.root} already exists") from taken
+        draft.discard()
+        self._written += folders.values()
         return Snapshot(self.spark, version, tables)
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -137,70 +156,69 @@ class Store:
         return self.publish({name: rows}).read(name)
 
     def ensure_tables(self, schemas: Mapping[str, StructType]) -> Snapshot:
-        """Create the tables and columns that are missing, empty and typed. Existing rows stay."""
+        """Create the tables that are missing, empty and typed. Existing ones stay as they are."""
         snapshot = self.snapshot()
-        lacking = {
-            name: schema
-            for name, schema in schemas.items()
-            if name not in snapshot or not set(schema.names) <= set(snapshot.schema(name).names)
-        }
+        lacking = {name: schema for name, schema in schemas.items() if name not in snapshot}
         return self.publish(lacking, snapshot) if lacking else snapshot
 
-    def compact(self, *names: str) -> Snapshot:
-        """Rewrite tables as one part each, so that reading them is a plain scan again."""
-        snapshot = self.snapshot()
-        return self.publish({name: snapshot.read(name) for name in names}, snapshot)
+    def compact(self, *names: str, max_parts: int = 1, after: Snapshot | None = None) -> Snapshot:
+        """Rewrite those of the tables that have over ``max_parts`` parts, so that reading them is a plain scan again."""
+        snapshot = after or self.snapshot()
+        long = {name: snapshot.read(name) for name in names if len(snapshot.part_versions(name)) > max_parts}
+        return self.publish(long, snapshot) if long else snapshot
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that the latest version does not need, for a retention job to remove.
+    def merge(self, deltas: Mapping[str, Delta], after: Snapshot | None = None) -> Snapshot:
+        """:meth:`publish` for jobs that commit again and again: it also compacts what has grown too long."""
+        return self.compact(*deltas, max_parts=MAX_PARTS, after=self.publish(deltas, after))
 
-        The store removes none itself: it cannot know who still reads an old snapshot or is staging a new one.
-        """
-        parts = [part for table in self.snapshot().tables.values() for part in table["parts"]]
-        used = {part["rows"].rpartition("/")[0] for part in parts}
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not need, for a retention job to remove."""
+        used = self._used_folders()
         return [folder for folder in self._files.matches(f"{exactly(self.root)}/data/*") if folder not in used]
 
+    def discard_unused(self) -> None:
+        """Remove those unused folders that this very object wrote. Older snapshots must no longer be read."""
+        used = self._used_folders()
+        for folder in self._written:
+            if folder.location not in used:
+                folder.discard()
+        self._written = [folder for folder in self._written if folder.location in used]
+
     def stage_table(self, after: Snapshot, name: str, change: Change, path: str) -> dict[str, Any]:
         """The step of a publish that writes one table's change, unseen, and returns its new manifest entry."""
-        if isinstance(change, StructType) and name in after:
-            present = after.schema(name)
-            widened = StructType([*present, *(column for column in change if column.name not in present.names)])
-            return {**after.tables[name], "schema": widened.jsonValue()}
+        part = {"version": after.version + 1, "rows": f"{path}/rows"}
         if isinstance(change, StructType):
             return {"schema": change.jsonValue(), "key": [], "parts": []}
         if isinstance(change, Existing):
-            adopted = FileSystem(self.spark, change.path).location
-            return {"schema": change.schema.jsonValue(), "key": [], "parts": [{"rows": adopted}]}
-        if isinstance(change, Delta) and name in after:
-            return self._stage_delta(after, name, change, path)
-        rows = change.rows if isinstance(change, Delta) else change
-        return {"schema": rows.schema.jsonValue(), "key": [], "parts": [self._write(Delta(rows), path)]}
-
-    def _stage_delta(self, after: Snapshot, name: str, delta: Delta, path: str) -> dict[str, Any]:
-        table, schema = after.tables[name], after.schema(name)
-        misfits = set(delta.rows.dtypes) - {(f.name, f.dataType.simpleString()) for f in schema}
-        if misfits:
-            raise ValueError(f"table {name!r} has no columns {sorted(misfits)}")
-        key = table["key"] or list(delta.key)
-        if delta.key and list(delta.key) != key:
-            raise ValueError(f"table {name!r} is merged by {key}, not by {list(delta.key)}")
-        return {**table, "key": key, "parts": [*self._fold(after, name, f"{path}-folded"), self._write(delta, path)]}
-
-    def _fold(self, after: Snapshot, name: str, path: str) -> list[dict[str, Any]]:
-        """A table's parts, the latest written as one if enough have gathered. The first part is never rewritten."""
-        parts = after.tables[name]["parts"]
-        levels = [part.get("level", 0) for part in parts[1:]]
-        while len(levels) >= PARTS_PER_FOLD and len(set(levels[-PARTS_PER_FOLD:])) == 1:
-            levels[-PARTS_PER_FOLD:] = [levels[-1] + 1]
-        kept = len(levels)
-        if kept >= len(parts) - 1:
-            return parts
-        return [*parts[:kept], {**self._write(after.changes(name, from_part=kept), path), "level": levels[-1]}]
-
-    @staticmethod
-    def _write(delta: Delta, path: str) -> dict[str, str]:
-        delta.rows.write.parquet(path)
-        if delta.drops is not None:
-            delta.dropped_keys().write.parquet(f"{path}-drops")
-            return {"rows": path, "drops": f"{path}-drops"}
-        return {"rows": path, "drops": path} if delta.key else {"rows": path}
+            adopted = {**part, "rows": FileSystem(self.spark, change.path).location}
+            return {"schema": change.schema.jsonValue(), "key": [], "parts": [adopted]}
+        if isinstance(change, Rotation):
+            change.rows.write.partitionBy(*change.partition_by).parquet(part["rows"])
+            kept = [p for p in after.tables[name]["parts"] if p["version"] in change.keep] if name in after else []
+            return {"schema": change.rows.schema.jsonValue(), "key": [], "parts": [*kept, part]}
+        if not isinstance(change, Delta) or name not in after:
+            rows = change.rows if isinstance(change, Delta) else change
+            rows.write.parquet(part["rows"])
+            return {"schema": rows.schema.jsonValue(), "key": [], "parts": [part]}
+
+        table, key = after.tables[name], _merge_key(after, name, change)
+        change.rows.write.parquet(part["rows"])
+        if change.key:
+            part["drops"] = part["rows"] if change.drops is None else f"{path}/drops"
+        if change.drops is not None:
+            change.dropped_keys().write.parquet(part["drops"])
+        return {**table, "key": key, "parts": [*table["parts"], part]}
+
+    def _used_folders(self) -> set[str]:
+        return {part["rows"].rpartition("/")[0] for table in self.snapshot().tables.values() for part in table["parts"]}
+
+
+def _merge_key(stored: Snapshot, name: str, delta: Delta) -> list[str]:
+    """The key that a table is merged by. Raises ``ValueError`` if ``delta`` does not fit the table."""
+    misfits = set(delta.rows.dtypes) - {(f.name, f.dataType.simpleString()) for f in stored.schema(name)}
+    if misfits:
+        raise ValueError(f"table {name!r} has no columns {sorted(misfits)}")
+    key = stored.tables[name]["key"] or list(delta.key)
+    if delta.key and list(delta.key) != key:
+        raise ValueError(f"table {name!r} is merged by {key}, not by {list(delta.key)}")
+    return key

@@ -164,7 +164,7 @@ def _upsert_stream(
     updates: DataFrame, store: Store, table: str, key: Sequence[str], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     store.ensure_tables({table: updates.schema})
-    return start_batches(updates, lambda batch: store.publish({table: Delta(batch, key)}), checkpoint, trigger)
+    return start_batches(updates, lambda batch: store.merge({table: Delta(batch, key)}), checkpoint, trigger)
 
 
 def _replay_responses(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> Store:

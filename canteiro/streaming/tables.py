@@ -12,12 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from canteiro.operators.conform import conform_schema
+from canteiro.operators.latest import last_per_key
 from canteiro.operators.merge import Delta, upsert_newest
 from canteiro.operators.register import CUTOFF, filter_since
-from canteiro.operators.skew import join_spread
 from canteiro.plans.enrich import (
     FIRST_PASS,
     KEY,
@@ -29,6 +28,7 @@ from canteiro.plans.enrich import (
 )
 from canteiro.plans.ingest import ingest, raw_table_sizes
 from canteiro.schemas import COMPANIES
+from canteiro.scratch import materialize
 from canteiro.sources.archives import ArchiveLimits
 from canteiro.sources.fetch import Provider
 from canteiro.sources.store import Store
@@ -72,23 +72,33 @@ def start_base_upkeep(
 ) -> StreamingQuery:
     """Keep the table ``live_base`` at each work's last-loaded record in a stream of areas.
 
-    It starts as the kept ``works`` without areas, so a restart must be given the same ones, and it remembers the
-    ``load_ord`` that each row's area came with. A batch reads only that and the id from it.
+    It starts as the kept ``works`` without areas, sorted by id within files, and remembers the ``load_ord`` that each
+    row's area came with. After that, ``works`` is not read again.
     """
-    kept = filter_since(works, cutoff).drop("load_ord")
     if "live_base" not in store.snapshot():
         blanks = {field.name: F.lit(None).cast(field.dataType) for field in areas.schema if field.name != "work_id"}
-        store.replace_table("live_base", kept.withColumns(blanks))
+        kept = filter_since(works, cutoff).drop("load_ord")
+        store.replace_table("live_base", kept.withColumns(blanks).sortWithinPartitions("work_id"))
 
     def commit(batch: DataFrame) -> None:
         before = store.snapshot()
-        applied = before.read("live_base").groupBy("work_id").agg(F.max("load_ord").alias("load_ord"))
-        later = upsert_newest(applied, batch, ["work_id"], ["load_ord"]).rows
-        store.publish({"live_base": Delta(join_spread(kept, later, ["work_id"], "inner"), ["work_id"])}, before)
+        updated = materialize(rows_with_later_area(before.read("live_base"), batch), "updated-base-rows")
+        store.merge({"live_base": Delta(updated, ["work_id"], updated.select("work_id").distinct())}, before)
 
     return start_batches(areas, commit, checkpoint, trigger)
 
 
+def rows_with_later_area(base: DataFrame, areas: DataFrame) -> DataFrame:
+    """The rows of ``base`` for which ``areas`` has a later record, with that record.
+
+    The batch is reduced and written first, so Spark knows its size and can stream the base past it without a shuffle.
+    """
+    newest = materialize(last_per_key(areas, ["work_id"], ["load_ord"]), "batch-areas")
+    works = base.withColumn("_applied", F.col("load_ord")).drop(*newest.drop("work_id").columns)
+    is_later = F.col("_applied").isNull() | (F.col("load_ord") > F.col("_applied"))
+    return works.join(newest, "work_id").where(is_later).select(*base.columns)
+
+
 def start_company_upserts(
     incoming: DataFrame, checkpoint: str, store: Store, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
@@ -96,12 +106,14 @@ def start_company_upserts(
 
     Ties go to the higher ``row_no``, which the table therefore keeps beside its 20 columns.
     """
-    store.ensure_tables({"companies": StructType([*COMPANIES, StructField("row_no", LongType())])})
+    stored = store.ensure_tables({"companies": COMPANIES}).read("companies")
+    if "row_no" not in stored.columns:
+        store.replace_table("companies", stored.withColumn("row_no", F.lit(None).cast("long")))
 
     def commit(batch: DataFrame) -> None:
         before = store.snapshot()
         newest = upsert_newest(before.read("companies"), batch, KEY, ["data_consulta", "row_no"])
-        store.publish({"companies": newest}, before)
+        store.merge({"companies": newest}, before)
 
     return start_batches(conform_schema(incoming, COMPANIES, keep=["row_no"]), commit, checkpoint, trigger)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -10,7 +11,7 @@ from canteiro.sources.archives import FETCH_FAILURES, ArchiveLimits
 from canteiro.sql_text import expand_sql
 from canteiro.streaming.tables import stream_ingest_archives
 from tests import awkward_tables, by_hand
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_side_by_side, table_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_side_by_side, table_rows, zip_bytes
 
 WORK_HEADERS = ["Obra", "Data de registro", "NI do responsável"]
 
@@ -30,6 +31,7 @@ QUERIES = [
     stages.build_feed_bases,
     ingest.refused_archives,
     ingest.feed_freshness,
+    ingest.retire_superseded_dumps,
 ]
 
 
@@ -234,7 +236,7 @@ def test_feed_bases(result_of, data_dir, archives, tmp_path):
             ]
     kept = "SELECT uf::BIGINT AS feed_id, work_id, registered_on, owner_id, total_area AS area FROM {{kept_works}}"
     unpacked_dir = awkward_tables.write(tmp_path, data_dir, {"works": works})
-    assert_matches_sql(result_of(stages.build_feed_bases), unpacked_dir, expand_sql(kept))
+    assert_matches_sql(result_of(stages.build_feed_bases).select(range(5)), unpacked_dir, expand_sql(kept))
 
 
 def test_refused_archives(result_of, archives):
@@ -256,15 +258,34 @@ def test_feed_freshness(result_of, archives):
         feeds[feed_id].append((archive["landed_at"], *run))
     expected = []
     for feed_id, runs in feeds.items():
-        landed_at, outcome, works, areas = runs[-1]
+        _, outcome, works, areas = runs[-1]
         refreshes = [run[0] for run in runs if run[1] == "refreshed"]
         last = max(refreshes, default=None)
-        behind = last and (landed_at.date() - last.date()).days
+        behind = last and (archives[-1]["landed_at"].date() - last.date()).days
         together = None if None in (works, areas) else works == areas
         expected.append((feed_id, len(runs), len(refreshes), outcome, last, behind, together))
     assert_rows(result_of(ingest.feed_freshness), expected)
 
 
+def test_a_feed_that_stopped_delivering_falls_behind(spark, sample_dir, tmp_path):
+    dump = zip_bytes(("obras.csv", "Obra\n1\n"))
+    landings = [(1, datetime(2025, 1, 1), dump), (2, datetime(2025, 3, 31), dump), (2, datetime(2025, 4, 1), None)]
+    rows = [dict(zip(("archive_id", "feed_id", "landed_at", "content"), (n, *row))) for n, row in enumerate(landings)]
+    folder = awkward_tables.write(tmp_path, sample_dir, {"landed_archives": rows})
+    assert_rows(ingest.feed_freshness(spark, folder).select("feed_id", "days_behind"), [(1, 90), (2, 1)])
+    assert_rows(ingest.feed_freshness(spark, folder, datetime(2025, 4, 11)).select("days_behind"), [(100,), (11,)])
+
+
+def test_retire_superseded_dumps(result_of, archives):
+    expected, successors = [], {}
+    for archive in reversed(archives):
+        for name, table in by_hand.tables_of(archive).items():
+            successor, size = successors.get((archive["feed_id"], name)), len(table.records)
+            expected.append((archive["archive_id"], name, archive["feed_id"], size, successor, size * (successor is None)))
+            successors[archive["feed_id"], name] = archive["archive_id"]
+    assert_rows(result_of(ingest.retire_superseded_dumps), expected)
+
+
 def test_repeated_deliveries(spark, sample_dir, tmp_path):
     landed = by_hand.in_landing_order(table_rows(sample_dir, "landed_csvs"), "file_id")
     variants = ["a,é\n1,2\n3,\n".encode(), '"a";"é"\r\n1;2\r\n3;""'.encode("utf-16"), "a,é\n3,\n1,2\n".encode()]

@@ -2,18 +2,32 @@
 
 import json
 import os
+import re
 import zipfile
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from canteiro import cli
-from canteiro.plans.ingest import extract_outcomes, ingest, read_raw_table
-from canteiro.plans.stages import DumpLayout, ExtractFailed, Settings, extract, read_feed_base, run_stages
+from canteiro.plans.ingest import extract_outcomes, ingest, read_raw_table, retire_superseded
+from canteiro.plans.stages import (
+    DumpLayout,
+    ExtractFailed,
+    Settings,
+    extract,
+    feed_base_rows,
+    read_feed_base,
+    read_feed_bases,
+    run_stages,
+    transform,
+)
+from canteiro.schemas import TABLES
 from canteiro.sources.archives import ArchiveLimits, archives_in_folder, extract_members
 from canteiro.sources.downloads import DownloadPolicy, download_archives
 from canteiro.sources.fetch import Answer
-from tests.support import assert_rows, tamper, zip_bytes
+from tests.support import assert_rows, plan_of, tamper, zip_bytes
 
 WORKS = "Obra;Data de registro;NI do responsável;Nota\n01;2021-03-04;00.000.001/0001-99;a\n02;2019-01-01;;b\n"
 AREAS = "Metragem,Obra,Nota\n90,01,c\n10,01,d\n"
@@ -35,6 +49,17 @@ def land(spark, tmp_path):
     return land
 
 
+@pytest.fixture
+def delivery(spark):
+    """An archives table of the given feeds' contents, all landed on one day of January."""
+
+    def deliver(day: int, contents: dict):
+        rows = [(100 * day + feed, feed, datetime(2025, 1, day), None, content) for feed, content in contents.items()]
+        return spark.createDataFrame(rows, TABLES["landed_archives"]).coalesce(1)
+
+    return deliver
+
+
 def texts_under(folder):
     return [path.read_text() for path in folder.rglob("*") if path.is_file()]
 
@@ -94,6 +119,59 @@ def test_a_previous_load_that_cannot_be_read_is_no_fallback(spark, store):
         extract(store, None, Settings(allow_stale=True))
 
 
+def test_only_a_feed_whose_own_tables_are_readable_falls_back(store, delivery):
+    ingest(store, delivery(1, {1: DUMP}))
+    files_of_first = store.read("raw_records").inputFiles()
+    ingest(store, delivery(1, {2: DUMP}))
+    # Made-up damage to one of the first feed's tables.
+    Path(files_of_first[0].removeprefix("file://")).write_text("no longer Parquet")
+    ingest(store, delivery(2, {1: None, 2: None}))
+    outcomes = extract_outcomes(store.snapshot(), allow_stale=True).where("archive_id > 200")
+    assert_rows(outcomes.select("feed_id", "outcome"), [(1, "failed"), (2, "stale")])
+    with pytest.raises(ExtractFailed):
+        extract(store, None, Settings(allow_stale=True))
+
+
+def test_replaced_dumps_leave_the_read_path_and_then_the_storage(store, delivery):
+    for day in range(1, 11):
+        ingest(store, delivery(day, {1: DUMP, 2: DUMP}))
+    assert {re.search("/data/(v[0-9]+)", path)[1] for path in store.read("raw_records").inputFiles()} == {"v10"}
+
+    ingest(store, delivery(11, {2: DUMP}))
+    assert read_raw_table(store.snapshot(), 2, "obras").count() == 2
+    for _ in range(2):
+        retire_superseded(store)
+        assert (store.snapshot().version, store.unused_folders()) == (12, [])
+        assert_rows(store.read("raw_records").select("archive_id"), [(1001,), (1102,)] * 4)
+
+
+def test_archives_are_never_shuffled_and_a_table_is_read_alone(store, delivery, as_if_large, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(store.spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    ingest(store, delivery(1, {1: DUMP, 2: b"<html>"}))
+    shuffled = re.findall(r"Exchange\nInput.*", "".join(plans))
+    assert shuffled and not [columns for columns in shuffled if "content#" in columns]
+    pruned_to = re.findall(r"PartitionFilters: [^\]]*shelf#\d+ = (\w+)", plan_of(feed_base_rows(store.snapshot())))
+    assert sorted(pruned_to) == ["obras", "obras_areas"]
+
+
+def test_the_bases_of_all_feeds_keep_every_field_under_its_own_header(store, delivery):
+    works = "CEP,NI do responsável,Data de registro,Obra,CEP,\n7,,2022-01-01,05,8,9\n"
+    ingest(store, delivery(1, {1: DUMP, 2: zip_bytes(("obras.csv", works), ("obras_areas.csv", "Obra,Uso\n"))}))
+    transform(store)
+    bases = {row.feed_id: (row.work_fields, row.area_fields) for row in read_feed_bases(store.snapshot()).collect()}
+    day, owner = "Data de registro", "NI do responsável"
+    assert bases == {
+        1: ({"Obra": "01", day: "2021-03-04", owner: "00.000.001/0001-99", "Nota": "a"}, {"Metragem": "10", "Nota": "d"}),
+        2: ({"Obra": "05", day: "2022-01-01", owner: None, "CEP": "7", "CEP_1": "8", "column5": "9"}, None),
+    }
+
+
 def test_an_archive_that_arrived_but_is_refused_is_never_stale(store, land):
     extract(store, land(DUMP))
     with pytest.raises(ExtractFailed):

@@ -75,6 +75,14 @@ def test_partners_are_told_apart_and_together(spark):
         (5, "JOSE SILVA", None, "second jose", "same_state"),
         (6, "JOSE SILVA", None, "some jose", "unresolved"),
         (7, "JOSE SILVA", None, "another jose", "unresolved"),
+        (1, "MARIA DAS DROES LIMA", None, "maria", "respelt_in_firm"),
+        (2, "MARIA DAS DORS LIMA", "", "maria", "respelt_in_firm"),
+        (3, "Mariadas Dores-Lima", "***111111**", "maria", "masked_id"),
+        (3, "MARIO DAS DORES LIMA", "***111111**", "mario", "masked_id"),
+        (1, "JOSE CARLOS DOS SANTOS", "***444444**", "jose carlos", "masked_id"),
+        (2, "JOSSE CARLOS DOS SANTOS", "***444444**", "jose carlos", "masked_id"),
+        (1, "LUIZ CARLOS DOS SANTOS", "***444444**", "luiz carlos", "masked_id"),
+        (7, "JOSE SILVAA", "", "another jose", "unresolved"),
         (1, "HOLDING SA", "9" * 14, "holding", "company_key"),
         (2, None, "9" * 14, "holding", "company_key"),
     ]

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from canteiro.plans import analytics, quality, responses
 from canteiro.plans.base import base_rows
 from canteiro.session import session_settings
 from canteiro.sources.tables import read_table
+from canteiro.streaming.tables import rows_with_later_area
 from tests.support import plan_of
 
 REPORTS = [
@@ -51,3 +53,11 @@ def test_scans_get_the_filters_and_read_only_what_is_needed(spark, sample_dir):
 @pytest.mark.parametrize("query", [responses.flatten_companies, responses.flatten_partners])
 def test_each_body_is_parsed_once(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("parseJson") == 1
+
+
+def test_a_batch_of_areas_neither_reads_the_works_nor_shuffles_the_base(spark, sample_dir, store):
+    works, areas = read_table(spark, sample_dir, "works"), read_table(spark, sample_dir, "work_areas")
+    base = store.replace_table("live_base", base_rows(works, areas).withColumn("load_ord", F.lit(0)))
+    updated = rows_with_later_area(base, areas.where("load_ord < 500"))
+    assert not re.search("Aggregate|Exchange hashpartitioning", plan_of(updated))
+    assert not [path for path in updated.inputFiles() if "works.parquet" in path]

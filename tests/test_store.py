@@ -50,7 +50,7 @@ def test_ensuring_creates_what_is_missing_and_keeps_what_is_there(spark, store):
     store.replace_table("a", spark.range(2))
     layout = StructType.fromDDL("id bigint, day date")
     ensured = store.ensure_tables({"a": layout, "b": layout})
-    assert_rows(ensured.read("a"), [(0, None), (1, None)])
+    assert_rows(ensured.read("a"), [(0,), (1,)])
     assert ensured.read("b").isEmpty() and ensured.read("b").schema == layout
     assert store.ensure_tables({"a": layout, "b": layout}).version == ensured.version
 
@@ -62,7 +62,7 @@ def test_adopted_files_are_never_changed(spark, store, tmp_path):
     store.publish({"a": Delta(spark.range(5, 6), ["id"], drops=spark.range(1))})
     assert_rows(store.compact("a").read("a"), [(1,), (2,), (5,)])
     assert {path: path.read_bytes() for path in (tmp_path / "given").iterdir()} == given
-    assert len(store.unused_folders()) == 2
+    assert len(store.unused_folders()) == 1
 
 
 def test_deltas_that_do_not_fit_the_table_are_refused(spark, store):
@@ -77,8 +77,8 @@ def test_deltas_that_do_not_fit_the_table_are_refused(spark, store):
         store.read("missing")
 
 
-def test_folding_many_deltas_keeps_the_rows_and_bounds_the_parts(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "PARTS_PER_FOLD", 3)
+def test_merging_many_deltas_keeps_the_rows_and_bounds_the_parts(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 6)
     chance, expected = random.Random(5), []
     for step in range(16):
         start, dropped, kind = chance.randrange(12), chance.randrange(12), step % 3
@@ -86,9 +86,18 @@ def test_folding_many_deltas_keeps_the_rows_and_bounds_the_parts(spark, store, m
         delta = [Delta(rows), Delta(rows, ["id"]), Delta(rows, ["id"], spark.range(dropped, dropped + 1))][kind]
         gone = [(), (start, start + 1), (dropped,)][kind]
         expected = [row for row in expected if row[0] not in gone] + [(start, step), (start + 1, step)]
-        snapshot = store.publish({"a": delta})
+        snapshot = store.merge({"a": delta})
     assert_rows(snapshot.read("a"), expected)
-    assert len(snapshot.tables["a"]["parts"]) <= 7
+    assert 1 < len(snapshot.part_versions("a")) <= 6
+
+
+def test_a_store_frees_only_the_unused_folders_that_it_wrote(spark, store):
+    Store(spark, store.root).replace_table("a", spark.range(1))
+    for size in (2, 3):
+        store.replace_table("a", spark.range(size))
+    store.discard_unused()
+    assert [folder.rpartition("/")[2][:2] for folder in store.unused_folders()] == ["v1"]
+    assert store.read("a").count() == 3
 
 
 def test_a_root_may_hold_characters_that_patterns_use(spark, tmp_path):
