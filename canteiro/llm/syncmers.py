@@ -7,82 +7,76 @@ About ``2 / (k - s + 1)`` of all k-mers are anchors, and every passage of ``2k -
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canteiro.arguments import require_at_least
-from canteiro.llm.documents import text_of
+from canteiro.functions.names import named
+from canteiro.llm.documents import text_of, unpack_row, whole_row
 
 K = 24
 S = 8
 
-# A text is scanned in segments of 2 ** _PLACE_BITS k-mers, so that the working arrays stay small however long it is.
-_PLACE_BITS = 13
+# Spark interprets lambdas over arrays, but compiles expressions over columns. So a text is cut into rows of this many
+# k-mers, with a column for each. Being over 100 makes Spark generate many small methods, which the JVM optimises.
+_KMERS_PER_ROW = 104
 
 
-def fingerprint_documents(docs: DataFrame, k: int = K, s: int = S, text_col: str = "text") -> DataFrame:
-    """Add ``anchors`` (see :func:`syncmer_anchors`) and ``fingerprint``. Each row stands alone; nothing is shuffled."""
-    anchored = docs.withColumn("anchors", syncmer_anchors(text_of(text_col), k, s))
-    return anchored.withColumn("fingerprint", fingerprint(F.col("anchors")))
-
-
-def syncmer_anchors(text: Column, k: int = K, s: int = S) -> Column:
-    """The ``position`` (byte offset from 0) and 32-bit ``hash`` of every closed syncmer of a text, in order.
+def with_anchors(
+    docs: DataFrame,
+    k: int = K,
+    s: int = S,
+    text_col: str = "text",
+    name: str = "anchors",
+    partitioned_by: str | None = None,
+) -> DataFrame:
+    """Add the struct ``name``: the ``positions`` (byte offsets from 0) and 32-bit ``hashes`` of all closed syncmers.
 
     Of equal substrings the leftmost counts as the smallest. A text without any syncmer, such as a short, empty or null
-    one, is its own single anchor.
+    one, is its own single anchor. Every row gets its result, repeats included, and keeps its other columns.
+
+    The rows are shuffled once, unless they already are hash-partitioned by the column ``partitioned_by``.
     """
     require_at_least(1, s=s)
-    require_at_least(s + 1, k=k)
-    step, span = 2**_PLACE_BITS, k - s
-    place_bits = (step + span).bit_length()
-
-    def edge_minima(order: Column, kmers: Column) -> Column:
-        def least_of_kmer(others: range) -> Callable[[Column, Column], Column]:
-            return lambda value, start: reduce(
-                lambda rest, test: test & rest, [value < order[start + other] for other in reversed(others)]
-            )
-
-        first = F.filter(F.slice(order, 1, kmers), least_of_kmer(range(1, span + 1)))
-        last = F.filter(F.slice(order, span + 1, kmers), least_of_kmer(range(span)))
-        starts = [F.transform(first, place), F.transform(last, lambda value: place(value) - span)]
-        return F.sort_array(F.concat(*starts))
-
-    def place(value: Column) -> Column:
-        return value.bitwiseAND(2**place_bits - 1).cast("int")
-
-    def in_segment(segment: Column, offset: Column) -> Column:
-        # The low bits of each substring's hash are replaced by its place, which breaks ties and tells where it is.
-        order = F.transform(
-            F.sequence(F.lit(0), F.length(segment) - s),
-            lambda at: F.shiftleft(F.xxhash64(F.substring(segment, at + 1, s)), place_bits).bitwiseOR(at),
-        )
-        starts = _let(order, lambda values: edge_minima(values, F.length(segment) - k + 1))
-        return F.transform(starts, lambda at: _anchor(offset + at, F.substring(segment, at + 1, k)))
-
-    def in_text(data: Column) -> Column:
-        segments = F.transform(
-            F.sequence(F.lit(0), F.length(data) - k, F.lit(step)),
-            lambda offset: _let(F.substring(data, offset + 1, step + k - 1), lambda part: in_segment(part, offset)),
-        )
-        found = F.when(F.length(data) >= k, F.flatten(segments))
-        return _let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(F.array(_anchor(F.lit(0), data))))
-
-    return _let(F.coalesce(text, F.lit("")).cast("binary"), in_text)
+    require_at_least(s + 2, k=k)
+    home = named(partitioned_by) if partitioned_by else F.xxhash64(named(text_col), F.spark_partition_id())
+    rows = docs.select(home.alias("home"), whole_row(docs))
+    rows = rows if partitioned_by else rows.repartition("home")
+    # No shuffle comes between this numbering and its use, so a task that is run again cannot mix rows up.
+    rows = rows.withColumns({"serial": F.monotonically_increasing_id(), "text": F.col("row")[text_col]})
+    rows = rows.withColumn("data", text_of("text").cast("binary"))
+
+    def block(offset: Column) -> Column:
+        chunk = F.substring("data", offset + 1, _KMERS_PER_ROW + k - 1)
+        head = F.when(offset == 0, F.struct("row", F.hash("data").alias("hash")))
+        return F.struct(offset.alias("offset"), chunk.alias("chunk"), head.alias("head"))
+
+    offsets = F.sequence(F.lit(0), F.greatest(F.length("data") - k, F.lit(0)), F.lit(_KMERS_PER_ROW))
+    blocks = _with_syncmer_starts(rows.select("serial", "home", F.inline_outer(F.transform(offsets, block))), k, s)
+    found = F.struct(
+        "offset",
+        F.transform("starts", lambda at: F.col("offset") + at).alias("positions"),
+        F.transform("starts", lambda at: F.hash(F.substring("chunk", at + 1, k))).alias("hashes"),
+    )
+    texts = blocks.groupBy("serial", "home").agg(
+        F.first("head", ignorenulls=True).alias("head"), F.sort_array(F.collect_list(found)).alias("found")
+    )
+    joined = texts.select("home", "head.*", *(F.flatten(f"found.{of}").alias(of) for of in ("positions", "hashes")))
+    whole_text = F.struct(F.array(F.lit(0)).alias("positions"), F.array("hash").alias("hashes"))
+    anchors = F.when(F.size("hashes") > 0, F.struct("positions", "hashes")).otherwise(whole_text)
+    return unpack_row(joined, **{name: anchors}, **({partitioned_by: F.col("home")} if partitioned_by else {}))
 
 
 def fingerprint(anchors: Column) -> Column:
-    """The anchors' hashes in order, as eight hexadecimal digits each."""
-    digits = F.transform(anchors["hash"], lambda value: F.substring(F.hex(value + F.lit(2**33)), 2, 8))
-    return F.array_join(digits, "")
+    """The anchors' hashes in order, as decimal numbers with a space between."""
+    return F.array_join(anchors["hashes"].cast("array<string>"), " ")
 
 
 def likeness(anchors: Column, others: Column) -> Column:
     """The share of two texts' distinct anchors that both have: 1 for equal texts, 0 without a common passage."""
-    ours, theirs = anchors["hash"], others["hash"]
+    ours, theirs = anchors["hashes"], others["hashes"]
     return F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
 
 
@@ -92,18 +86,31 @@ def matching_positions(anchors: Column, others: Column) -> Column:
     A run of matches with the same difference between the two is a shared passage.
     """
 
-    def match(anchor: Column, hashes: Column) -> Column:
-        twin = F.get(others, (F.array_position(hashes, anchor["hash"]) - 1).cast("int"))
-        return F.struct(anchor["position"].alias("position"), twin["position"].alias("other_position"))
+    def match(position: Column, value: Column) -> Column:
+        twin = F.get(others["positions"], (F.array_position(others["hashes"], value) - 1).cast("int"))
+        return F.struct(position.alias("position"), twin.alias("other_position"))
 
-    matches = _let(others["hash"], lambda hashes: F.transform(anchors, lambda anchor: match(anchor, hashes)))
+    matches = F.zip_with(anchors["positions"], anchors["hashes"], match)
     return F.filter(matches, lambda pair: pair["other_position"].isNotNull())
 
 
-def _anchor(position: Column, kmer: Column) -> Column:
-    return F.struct(position.alias("position"), F.hash(kmer).alias("hash"))
+def _with_syncmer_starts(blocks: DataFrame, k: int, s: int) -> DataFrame:
+    """Add ``starts``, the offsets of the closed syncmers in ``chunk``.
+
+    Column ``h<i>`` is the hash of the substring at ``i``, and ``m<i>`` the least of a short run of them from there. A
+    few such runs cover the inside of a k-mer.
+    """
+    span, run = k - s, math.isqrt(k - s - 2) + 1
+    places = range(_KMERS_PER_ROW + span)
+
+    def least(columns: list[str]) -> str:
+        return f"least({', '.join(columns)})" if len(columns) > 1 else columns[0]
 
+    def start_if_syncmer(at: int) -> str:
+        inside = least([f"m{first}" for first in (*range(at + 1, at + span - run, run), at + span - run)])
+        return f"if(least(h{at}, h{at + span} + 1) <= {inside} AND length(chunk) >= {at + k}, {at}, -1)"
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda it would be computed again for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    hashed = blocks.selectExpr("*", *(f"xxhash64(substring(chunk, {at + 1}, {s})) >> 1 AS h{at}" for at in places))
+    minima = (f"{least([f'h{at + step}' for step in range(run)])} AS m{at}" for at in places[1:-run])
+    starts = f"array_remove(array({', '.join(map(start_if_syncmer, range(_KMERS_PER_ROW)))}), -1) AS starts"
+    return hashed.selectExpr("*", *minima).selectExpr(*blocks.columns, starts)

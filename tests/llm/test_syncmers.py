@@ -6,38 +6,34 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from canteiro.llm import syncmers
-from canteiro.llm.syncmers import fingerprint_documents, likeness, matching_positions, syncmer_anchors
+from canteiro.llm.syncmers import fingerprint, likeness, matching_positions, with_anchors
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import plan_of, rows_of
 
 
 def positions_by_hand(text, k, s):
-    data, unused_bits = (text or "").encode(), syncmers._PLACE_BITS + 1
-    hashes = [xxhash.xxh64_intdigest(data[at : at + s], seed=42) for at in range(len(data) - s + 1)]
-    order = [((value << unused_bits) + 2**63) % 2**64 for value in hashes]
+    data = (text or "").encode()
+    order = [xxhash.xxh64_intdigest(data[at : at + s], seed=42) ^ 2**63 for at in range(len(data) - s + 1)]
     windows = (order[at : at + k - s + 1] for at in range(len(data) - k + 1))
     return [at for at, window in enumerate(windows) if window.index(min(window)) in (0, k - s)] or [0]
 
 
 @pytest.mark.parametrize("k, s", [(24, 8), (5, 2)])
 def test_anchors_are_the_kmers_with_their_least_substring_at_an_edge(spark, k, s):
-    fingerprinted = fingerprint_documents(documents(spark, ODD_ROWS), k, s)
-    assert not re.search("Python|Arrow|Pandas", plan_of(fingerprinted))
-    found = rows_of(fingerprinted.select("text", "anchors", "fingerprint"))
+    anchored = with_anchors(documents(spark, ODD_ROWS), k, s)
+    assert re.findall("Python|Arrow|Pandas|ENSURE_REQUIREMENTS", plan_of(anchored)) == []
+    found = rows_of(anchored.select("text", "anchors.positions", fingerprint(F.col("anchors"))))
     assert len(found) == len(ODD_ROWS)
-    for text, anchors, fingerprint in found:
-        assert [anchor["position"] for anchor in anchors] == positions_by_hand(text, k, s)
-        assert fingerprint == "".join(f"{anchor['hash'] % 2**32:08X}" for anchor in anchors)
-    pairs = {(text or "", fingerprint) for text, _, fingerprint in found}
-    assert len(pairs) == len(dict(pairs)) == len({fingerprint for _, fingerprint in pairs})
+    assert all(positions == positions_by_hand(text, k, s) for text, positions, _ in found)
+    pairs = {(text or "", printed) for text, _, printed in found}
+    assert len(pairs) == len(dict(pairs)) == len({printed for _, printed in pairs})
 
 
 def test_a_shared_passage_is_found_at_its_place_in_any_context(spark):
     passage, before = prose(1, 200), prose(2, 77)
     pairs = [(passage, passage), (passage, before + passage + prose(3, 90)), (passage, before), (None, "")]
     texts = spark.createDataFrame(pairs, "one string, other string")
-    anchored = texts.select(*(syncmer_anchors(F.col(name)).alias(name) for name in texts.columns))
+    anchored = with_anchors(with_anchors(texts, text_col="one", name="one"), text_col="other", name="other")
     one, other = F.col("one"), F.col("other")
     same, inside, unrelated, empty = anchored.select(likeness(one, other), matching_positions(one, other)).collect()
     assert (same[0], unrelated[0], empty[0]) == (1, 0, 1) and 0.4 < inside[0] < 0.7
