@@ -17,12 +17,20 @@ from canteiro.sources.filesystem import FreshFolder
 BROADCAST_BYTES = 32 * 2**20
 ROW_BYTES = 80
 
-# A cell may hold megabytes, so the writer must look at the size of its buffers from the first row on.
-_COMPACT = {"compression": "zstd", "parquet.page.size.row.check.min": 1, "parquet.block.size": 16 * 2**20}
+# A cell may hold megabytes, so the writer must look at the size of its buffers from the first row on. Texts and hashes
+# gain nothing from a dictionary.
+_COMPACT = {
+    "compression": "zstd",
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 16 * 2**20,
+    "parquet.enable.dictionary": False,
+}
 
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now, rather than at its next periodic clean-up."""
+    # Spark's listeners hold on to the last query, and so to its shuffles, until they hear of another.
+    spark.range(0, 1, 1, 1).collect()
     spark._jvm.System.gc()
 
 
