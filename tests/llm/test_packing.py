@@ -67,7 +67,7 @@ def test_sequences_hold_every_piece_at_its_place(spark, tokenizer_file, encode):
 def test_other_columns_pass_through_and_impossible_lengths_are_refused(spark):
     pieces = documents(spark, [(1, "a")] * 5).withColumns({"length": F.lit(4), "offset": F.lit("old")})
     packed = pack_pieces(pieces, capacity=8, identity=["doc_id"])
-    assert packed.columns == pieces.columns
+    assert packed.columns == [*pieces.columns, "sequence_id"]
     assert sorted(fill_of_sequences(packed).values()) == [4, 8, 8]
     with pytest.raises(ValueError, match="5 pieces"):
         pack_pieces(pieces, capacity=3, identity=["doc_id"])

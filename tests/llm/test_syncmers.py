@@ -32,8 +32,8 @@ def test_anchors_are_the_kmers_with_their_least_substring_at_an_edge(spark, k, s
 def test_a_shared_passage_is_found_at_its_place_in_any_context(spark):
     passage, before = prose(1, 200), prose(2, 77)
     pairs = [(passage, passage), (passage, before + passage + prose(3, 90)), (passage, before), (None, "")]
-    texts = spark.createDataFrame(pairs, "one string, other string")
-    anchored = with_anchors(with_anchors(texts, text_col="one", name="one"), text_col="other", name="other")
+    texts = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, one string, other string")
+    anchored = with_anchors(with_anchors(texts, text_col="one", name="one"), text_col="other", name="other").sort("n")
     one, other = F.col("one"), F.col("other")
     same, inside, unrelated, empty = anchored.select(likeness(one, other), matching_positions(one, other)).collect()
     assert (same[0], unrelated[0], empty[0]) == (1, 0, 1) and 0.4 < inside[0] < 0.7
