@@ -31,10 +31,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     share of the edges connects, each node goes to the best-ranked leader that any task offers it, and the edges that
     then lie within one leader vanish. Ranks are hashes drawn anew for each step, as in Bögeholz et al., "In-database
     connected component analysis" (ICDE 2020), so long chains shrink by a constant factor. A hub's edges are spread
-    over tasks like any others.
+    over tasks like any others. The last step is the one whose edges make up no more than a single share.
     """
     require_at_least(1, edges_per_task=edges_per_task)
     layout = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+    nullable = layout.schema.toNullable()
     leaders: list[DataFrame] = []
     for step in count():
         proper = edges.where(F.col("a") != F.col("b"))
@@ -42,9 +43,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges, left = materialize_measuring(distinct, "edges", edges=F.count("*"))
         if not left["edges"]:
             break
-        shares = edges.repartitionByRange(math.ceil(left["edges"] / edges_per_task), "a", "b")
-        ranks = {f"rank_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"}
-        offers = shares.withColumns(ranks).mapInArrow(_local_leaders, layout.schema.toNullable())
+        ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
+        if left["edges"] <= edges_per_task:
+            leaders.append(materialize(ranked.coalesce(1).mapInArrow(_local_leaders, nullable), "leaders"))
+            break
+        shares = ranked.repartitionByRange(math.ceil(left["edges"] / edges_per_task), "a", "b")
+        offers = shares.mapInArrow(_local_leaders, nullable)
         best = F.min_by("component", F.struct(F.xxhash64("component", F.lit(step)), "component"))
         leaders.append(materialize(offers.groupBy("node").agg(best.alias("component")), "leaders"))
         edges = _relabel(_relabel(edges, "a", leaders[-1], edges), "b", leaders[-1], edges)

@@ -131,7 +131,8 @@ def _is_title() -> Column:
     width, unusual = F.col("width"), _count(lambda shape, column: ~_is_usual(shape, column))
     anchored = _some(lambda shape, column: (shape >= _NUMBER) & (shape != _DATE) & _is_usual(shape, column))
     lone_cell = (width > 2) & (F.array_max(F.slice("shapes", 2, width)) == _EMPTY)
-    unlike = (2 * unusual > width) | (~anchored & ((2 * unusual == width) | lone_cell))
+    stray_date = _some(lambda shape, column: (shape == _DATE) & ~_is_usual(shape, column))
+    unlike = (2 * unusual > width) | (~anchored & ((2 * unusual == width) | lone_cell | stray_date))
     padded_or_dated = (F.element_at("shapes", -1) == _EMPTY) | F.array_contains("shapes", _DATE)
     one_name = F.col("names") & ~F.get("cells", 0).contains(" ")
     above_column = ~one_name & (F.col("over_figures") | (unusual == 1))
