@@ -7,9 +7,9 @@ plan, they share three stored tables:
     One row per feed and table: the archive that supplied it, its ``header`` and ``record_count``, and the version of
     the store that it was ``loaded_in``.
 ``raw_records``
-    One row per record: feed, table, archive, ``loaded_in``, ``record_no`` and the array ``cells``. Files are partitioned
-    by table name and sorted by feed. A load leaves the read path as soon as all its tables have been replaced, and
-    :func:`retire_superseded` clears out the loads that have been replaced in part.
+    One row per record: feed, table, archive, ``loaded_in``, ``record_no`` and the array ``cells``. Files are
+    partitioned by table name and sorted by feed. A load leaves the read path as soon as all its tables have been
+    replaced, and :func:`retire_superseded` clears out the loads that have been replaced in part.
 ``archive_runs``
     One row per archive seen, with the ``reasons`` for refusing it or else the ``tables`` that it holds.
 
@@ -254,7 +254,8 @@ def retire_superseded_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
         with scratch_scope(spark):
             staged = stage_archives(archives.where(due))
             publish_archives(store, staged)
-            versions.append(write_and_read(staged.load.files.select(*TABLE_KEY, *LANDING_ORDER, "record_count"), ledger))
+            loaded = staged.load.files.select(*TABLE_KEY, *LANDING_ORDER, "record_count")
+            versions.append(write_and_read(loaded, ledger))
         retire_superseded(store)
 
     backward = union_all(versions).withColumn("age", F.struct(-landed, F.bitwise_not("archive_id")))
@@ -291,7 +292,7 @@ def feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime | None =
 
 
 def _replacing(before: Snapshot, tables: DataFrame, records: DataFrame) -> dict[str, DataFrame | Rotation]:
-    """The changes that put ``tables`` and their ``records`` in place, and drop the loads that nothing needs any more."""
+    """The changes that put ``tables`` and their ``records`` in place, and drop the loads no longer needed."""
     tables, needed = tables.select(*_LOADED_KEY, "landed_at", "header", "record_count"), []
     if "raw_tables" in before:
         others = before.read("raw_tables").join(tables, TABLE_KEY, "left_anti")

@@ -208,7 +208,8 @@ def read_feed_bases(snapshot: Snapshot, layout: DumpLayout = DumpLayout()) -> Da
     for kind, table in (("work", layout.works_table), ("area", layout.areas_table)):
         headers = tables.where(F.col("table_name") == table).select("feed_id", unique_names_in("header").alias("names"))
         fields = F.map_from_arrays("names", f"{kind}_cells")
-        base = join_spread(base, headers, ["feed_id"]).withColumn(f"{kind}_fields", fields).drop("names", f"{kind}_cells")
+        headed = join_spread(base, headers, ["feed_id"])
+        base = headed.withColumn(f"{kind}_fields", fields).drop("names", f"{kind}_cells")
     return base.withColumn("area_fields", F.map_filter("area_fields", lambda name, _: name != layout.work_id))
 
 

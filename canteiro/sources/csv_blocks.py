@@ -174,7 +174,7 @@ def _records(data: bytes, loose: Quoting | None) -> tuple[np.ndarray, np.ndarray
 
 
 def _record_length(pieces: Iterable[bytes], start: int, quoting: Quoting) -> int | None:
-    """How long the record at the offset ``start`` is, or ``None`` if it never ends. Only one piece is held at a time."""
+    """How long the record at the offset ``start`` is, or ``None`` if it never ends. Nothing is buffered."""
     at, inside, escape = 0, False, b""
     for piece in chain(pieces, [b"\n"]):
         data, at = escape + piece[max(start - at, 0) :], at + len(piece)

@@ -138,7 +138,8 @@ def _score() -> Column:
     long_records = F.least(lines_where(width == _OPENS_FIELD), lines_where(width == _CLOSES_FIELD))
     explained = F.sum("quoted") + 2 * long_records
     unexplained = lines_where(width <= _BROKEN) - 2 * long_records
-    return (F.coalesce(F.max(width_support()), F.lit(0)) + long_records) * F.when(explained > unexplained, 2).otherwise(1)
+    alike = F.coalesce(F.max(width_support()), F.lit(0)) + long_records
+    return alike * F.when(explained > unexplained, 2).otherwise(1)
 
 
 def _read(blocks: DataFrame, key: str) -> DataFrame:
@@ -150,7 +151,8 @@ def _read(blocks: DataFrame, key: str) -> DataFrame:
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array, delimiters: pa.Array, styles: pa.Array) -> pa.Array:
         csv.field_size_limit(2**31 - 1)
-        return pa.array(map(_fields, texts.to_pylist(), delimiters.to_pylist(), styles.to_pylist()), pa.list_(pa.utf8()))
+        fields = map(_fields, texts.to_pylist(), delimiters.to_pylist(), styles.to_pylist())
+        return pa.array(fields, pa.list_(pa.string()))
 
     pieces = in_own_style(partial(split_records, decode_text(F.col("data"), F.col("encoding"))))
     records = blocks.select(key, "first_record", "delimiter", "style", F.posexplode(pieces).alias("_at", "text"))

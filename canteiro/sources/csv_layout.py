@@ -115,7 +115,8 @@ def _words_over_figures(shape: Column, column: Column) -> Column:
 
 def _stands_out(shape: Column, column: Column) -> Column:
     """The cell alone has its shape, or its column keeps repeating a few values."""
-    return (column["filled"] > 2) & ((column["by_shape"][shape] == 1) | (3 * column["distinct"] <= 2 * column["filled"]))
+    repetitive = 3 * column["distinct"] <= 2 * column["filled"]
+    return (column["filled"] > 2) & ((column["by_shape"][shape] == 1) | repetitive)
 
 
 def _could_be_names() -> Column:

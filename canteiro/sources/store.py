@@ -162,7 +162,7 @@ class Store:
         return self.publish(lacking, snapshot) if lacking else snapshot
 
     def compact(self, *names: str, max_parts: int = 1, after: Snapshot | None = None) -> Snapshot:
-        """Rewrite those of the tables that have over ``max_parts`` parts, so that reading them is a plain scan again."""
+        """Rewrite the named tables that have over ``max_parts`` parts, so that reading them is a plain scan again."""
         snapshot = after or self.snapshot()
         long = {name: snapshot.read(name) for name in names if len(snapshot.part_versions(name)) > max_parts}
         return self.publish(long, snapshot) if long else snapshot

@@ -281,7 +281,8 @@ def test_retire_superseded_dumps(result_of, archives):
     for archive in reversed(archives):
         for name, table in by_hand.tables_of(archive).items():
             successor, size = successors.get((archive["feed_id"], name)), len(table.records)
-            expected.append((archive["archive_id"], name, archive["feed_id"], size, successor, size * (successor is None)))
+            stored = size if successor is None else 0
+            expected.append((archive["archive_id"], name, archive["feed_id"], size, successor, stored))
             successors[archive["feed_id"], name] = archive["archive_id"]
     assert_rows(result_of(ingest.retire_superseded_dumps), expected)
 

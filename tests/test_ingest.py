@@ -165,9 +165,9 @@ def test_the_bases_of_all_feeds_keep_every_field_under_its_own_header(store, del
     ingest(store, delivery(1, {1: DUMP, 2: zip_bytes(("obras.csv", works), ("obras_areas.csv", "Obra,Uso\n"))}))
     transform(store)
     bases = {row.feed_id: (row.work_fields, row.area_fields) for row in read_feed_bases(store.snapshot()).collect()}
-    day, owner = "Data de registro", "NI do responsável"
+    day, owner, last_area = "Data de registro", "NI do responsável", {"Metragem": "10", "Nota": "d"}
     assert bases == {
-        1: ({"Obra": "01", day: "2021-03-04", owner: "00.000.001/0001-99", "Nota": "a"}, {"Metragem": "10", "Nota": "d"}),
+        1: ({"Obra": "01", day: "2021-03-04", owner: "00.000.001/0001-99", "Nota": "a"}, last_area),
         2: ({"Obra": "05", day: "2022-01-01", owner: None, "CEP": "7", "CEP_1": "8", "column5": "9"}, None),
     }
 
