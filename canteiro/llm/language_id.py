@@ -97,7 +97,7 @@ def _nearest(profiles: DataFrame, size: int, text: Column) -> Column:
     require_at_least(1, size=size)
     profiles, measured = materialize_measuring(profiles, "profiles", rows=F.count("*"))
     if measured["rows"] > _MAX_PROFILE_ROWS:
-        raise ValueError(f"{measured['rows']} profile rows are more than {_MAX_PROFILE_ROWS}; are the labels languages?")
+        raise ValueError(f"{measured['rows']} profile rows exceed {_MAX_PROFILE_ROWS}; are the labels languages?")
     shipped = profiles.sparkSession.sparkContext.broadcast(profiles.toArrow())
 
     @F.arrow_udf("lang string, score double")

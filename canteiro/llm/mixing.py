@@ -58,7 +58,7 @@ def plan_mix(sources: DataFrame, share: float = 1.0, max_repeats: float = 3.0) -
 def draw_copies(
     docs: DataFrame, plan: DataFrame, seed: int = 0, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
-    """Add ``copies``, the times that :func:`mix_sources` emits a row, and its source's ``source_size`` and ``target``."""
+    """Add ``copies``, the times that :func:`mix_sources` emits a row, and its ``source_size`` and ``target``."""
     drawn = _draw(docs, plan, seed, id_col, source_col)
     return unpack_row(drawn, **{name: F.col(name) for name in ("source_size", "target", "copies")})
 

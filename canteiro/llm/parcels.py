@@ -30,7 +30,8 @@ class Parcels:
 
     def layout(self, *fields: str) -> str:
         """The Spark schema of parcels with these fields."""
-        return ", ".join(f"{name} {'binary' if name in self.types else 'long'}" for name in ("shard", "sender", *fields))
+        names = ("shard", "sender", *fields)
+        return ", ".join(f"{name} {'binary' if name in self.types else 'long'}" for name in names)
 
     def scatter(self, shards: np.ndarray, sender: int = 0, /, **arrays: np.ndarray) -> pa.RecordBatch:
         """Send each record to its entry of ``shards``. Records for the same shard keep their order."""

@@ -50,7 +50,8 @@ def decode_blocks(data: bytes, starts: np.ndarray) -> np.ndarray:
     padded = np.zeros(used.shape, np.uint8)
     padded[used] = stored
     widest = int(header[:, 4].max())
-    _, planes, positions, patches = np.hsplit(padded, np.cumsum([_HEADER_BYTES, widest * _PLANE_BYTES, listed.shape[1]]))
+    section_ends = np.cumsum([_HEADER_BYTES, widest * _PLANE_BYTES, listed.shape[1]])
+    _, planes, positions, patches = np.hsplit(padded, section_ends)
 
     octets = np.zeros((4, len(starts) * BLOCK), np.uint8)
     for bit in range(widest):

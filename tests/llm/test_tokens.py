@@ -83,7 +83,8 @@ def test_budget_questions_need_no_second_encoding(spark, model_file, count):
 def test_token_budgets(spark, sample_dir, count):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     found = rows_of(queries.token_budgets(spark, sample_dir))
-    assert sorted(row[:4] for row in found) == [(n, len(t.encode()), count(t), count(t) > 4096) for n, t in texts.items()]
+    expected = [(n, len(text.encode()), count(text), count(text) > 4096) for n, text in texts.items()]
+    assert sorted(row[:4] for row in found) == sorted(expected)
     assert all(count(texts[n][:fits]) <= 4096 < count(texts[n][: fits + 1]) for n, _, _, over, fits in found if over)
 
 
