@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,16 +65,22 @@ def identify_languages(
     The whole text is counted and its ``size`` commonest n-grams are compared. Ties go to the first language by name.
     A text that is null or has no letter is ``und`` with score 0, as is every text if there are no profiles.
     """
-    judged = docs.select(whole_row(docs), _nearest(profiles, size, text_of(text_col)).alias("nearest"))
+    judged = docs.select(whole_row(docs), _nearest(_ship(profiles), size, text_of(text_col)).alias("nearest"))
     return unpack_row(judged, lang_pred=F.col("nearest.lang"), score=F.col("nearest.score"))
 
 
 def keep_known_languages(
     docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that score above ``min_score`` in some language. Undetermined ones never do."""
+    """The rows, unchanged, that score above ``min_score`` in some language, which a text without letters never does.
+
+    If there are no profiles, nothing speaks against any text with a letter, and all of those stay.
+    """
     require_at_least(0, min_score=min_score)
-    return docs.where(_nearest(profiles, DOCUMENT_PROFILE, text_of(text_col))["score"] > min_score)
+    shipped, text = _ship(profiles), text_of(text_col)
+    if not shipped.value.num_rows:
+        return docs.where(text.rlike(r"\p{L}"))
+    return docs.where(_nearest(shipped, DOCUMENT_PROFILE, text)["score"] > min_score)
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +100,15 @@ def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return grams, counts
 
 
-def _nearest(profiles: DataFrame, size: int, text: Column) -> Column:
-    require_at_least(1, size=size)
+def _ship(profiles: DataFrame) -> Broadcast:
     profiles, measured = materialize_measuring(profiles, "profiles", rows=F.count("*"))
     if measured["rows"] > _MAX_PROFILE_ROWS:
         raise ValueError(f"{measured['rows']} profile rows exceed {_MAX_PROFILE_ROWS}; are the labels languages?")
-    shipped = profiles.sparkSession.sparkContext.broadcast(profiles.toArrow())
+    return profiles.sparkSession.sparkContext.broadcast(profiles.toArrow())
+
+
+def _nearest(shipped: Broadcast, size: int, text: Column) -> Column:
+    require_at_least(1, size=size)
 
     @F.arrow_udf("lang string, score double")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -16,8 +16,8 @@ from canteiro.arguments import require_at_least
 from canteiro.functions.names import named
 from canteiro.llm.documents import text_of, unpack_row, whole_row
 
-K = 24
-S = 8
+K = 32
+S = 6
 
 # Spark interprets lambdas over arrays, but compiles expressions over columns. So a text is cut into rows of this many
 # k-mers, with a column for each. Being over 100 makes Spark generate many small methods, which the JVM optimises.

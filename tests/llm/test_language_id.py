@@ -53,6 +53,7 @@ def test_long_texts_are_counted_whole_window_by_window(monkeypatch):
 def test_only_texts_like_a_known_language_are_kept(spark):
     docs = documents(spark, [(1, "the other weather"), (2, "中文字"), (3, "12345"), (4, None)])
     assert_rows(keep_known_languages(docs, learn_profiles(documents(spark, LABELLED))).select("doc_id"), [(1,)])
+    assert_rows(keep_known_languages(docs, learn_profiles(docs)).select("doc_id"), [(1,), (2,)])
     assert_rows(identify_languages(docs, learn_profiles(docs)).select("lang_pred", "score"), [("und", 0.0)] * 4)
 
 

@@ -18,7 +18,7 @@ def positions_by_hand(text, k, s):
     return [at for at, window in enumerate(windows) if window.index(min(window)) in (0, k - s)] or [0]
 
 
-@pytest.mark.parametrize("k, s", [(24, 8), (5, 2)])
+@pytest.mark.parametrize("k, s", [(32, 6), (5, 2)])
 def test_anchors_are_the_kmers_with_their_least_substring_at_an_edge(spark, k, s):
     anchored = with_anchors(documents(spark, ODD_ROWS), k, s)
     assert re.findall("Python|Arrow|Pandas|ENSURE_REQUIREMENTS", plan_of(anchored)) == []
