@@ -47,10 +47,13 @@ def with_verdicts(attempts: DataFrame) -> DataFrame:
     return parsed.withColumn("verdict", classify_response(status, F.col("payload")))
 
 
-def resolve_attempts(attempts: DataFrame, max_attempts: int, by: tuple[str, ...] = ("cnpj",)) -> DataFrame:
+def resolve_attempts(
+    attempts: DataFrame, max_attempts: int, by: tuple[str, ...] = ("cnpj",), whole_payload: bool = False
+) -> DataFrame:
     """One outcome per logged key: ``status_consulta``, ``decided_by``, ``http_status`` and ``payload``.
 
-    The lowest attempt within the budget whose verdict is final wins. A key without one has failed.
+    The lowest attempt within the budget whose verdict is final wins. A key without one has failed. Unless the
+    ``whole_payload`` is asked for, it is cut down to a struct of the stored fields before anything is shuffled.
     """
     require_at_least(1, max_attempts=max_attempts)
     in_budget = F.col("attempt").between(1, max_attempts)
@@ -62,7 +65,7 @@ def resolve_attempts(attempts: DataFrame, max_attempts: int, by: tuple[str, ...]
             F.coalesce(F.min_by("verdict", deciding), F.lit(FAILED)).alias("status_consulta"),
             F.min(deciding).alias("decided_by"),
             F.min_by("http_status", deciding).alias("http_status"),
-            F.min_by("payload", deciding).alias("payload"),
+            F.min_by("payload" if whole_payload else _stored_fields(), deciding).alias("payload"),
         )
     )
 
@@ -77,7 +80,7 @@ def project_company(outcomes: DataFrame, now: datetime | None = None) -> DataFra
     """One company row per outcome. A key without a payload gets a stub with no details and a capital of 0.0."""
 
     def detail(name: str) -> Column:
-        value = payload_text(PAYLOAD_NAMES.get(name, name))
+        value = F.col("payload")[PAYLOAD_NAMES.get(name, name)]
         return (_CLEANERS[name](value) if name in _CLEANERS else value).alias(name)
 
     details = map(detail, COMPANY_DETAILS)
@@ -90,12 +93,12 @@ def explode_partners(outcomes: DataFrame) -> DataFrame:
     return conform_schema(listed, PARTNERS).distinct()
 
 
-def payload_text(field: str) -> Column:
-    """A top-level field of ``payload`` as text."""
-    return F.try_variant_get("payload", f"$.{field}", "string")
-
-
 def listed_partners() -> Column:
     """The objects in the partner array of ``payload``, with their fields as text. Other elements are skipped."""
-    fields = ",".join(f"{name}:string" for name in PARTNER_DETAILS)
-    return F.array_compact(F.try_variant_get("payload", "$.qsa", f"array<struct<{fields}>>"))
+    return F.array_compact("payload.qsa")
+
+
+def _stored_fields() -> Column:
+    company = ",".join(f"{PAYLOAD_NAMES.get(name, name)}:string" for name in COMPANY_DETAILS)
+    partner = ",".join(f"{name}:string" for name in PARTNER_DETAILS)
+    return F.try_variant_get("payload", "$", f"struct<{company},qsa:array<struct<{partner}>>>")

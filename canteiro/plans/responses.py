@@ -82,7 +82,7 @@ def payload_value_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(rejected(payload, "data_inicio_atividade", iso_date_or_null)),
         F.transform(partners, lambda partner: rejected(partner, "data_entrada_sociedade", iso_date_or_null)),
     )
-    found = _first_successes(spark, data_dir).select("cnpj", F.inline(F.array_compact(findings)))
+    found = _first_successes(spark, data_dir, whole_payload=True).select("cnpj", F.inline(F.array_compact(findings)))
     return found.groupBy("cnpj", "field", "raw_value").agg(F.count("*").alias("occurrences"))
 
 
@@ -99,12 +99,13 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     answers = read_table(spark, data_dir, "lookup_responses").where(F.col("http_status") == 200)
-    calls = answers.select(*CALL_KEY, "responded_at", "body").distinct()
-    payloads = calls.select("cnpj", "responded_at", json_object("body").alias("payload"))
+    payloads = answers.select(*CALL_KEY, "responded_at", json_object("body").alias("payload"))
     top_level = described(F.try_variant_get("payload", "$", "map<string,variant>"), "")
     partners = F.array_compact(F.try_variant_get("payload", "$.qsa", "array<map<string,variant>>"))
     in_partners = F.flatten(F.transform(partners, lambda partner: described(partner, "qsa.")))
-    members = payloads.select("cnpj", "responded_at", F.inline(F.concat(top_level, F.coalesce(in_partners, F.array()))))
+    outline = F.concat(top_level, F.coalesce(in_partners, F.array())).alias("outline")
+    calls = payloads.select(*CALL_KEY, "responded_at", outline).dropDuplicates(list(CALL_KEY))
+    members = calls.select("cnpj", "responded_at", F.inline("outline"))
     return members.groupBy("field", "json_type").agg(
         F.count("*").alias("occurrences"),
         F.count_distinct("cnpj").alias("companies"),
@@ -174,6 +175,6 @@ def partner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.groupBy(*partner).agg(change.alias("change")).where(F.col("change").isNotNull())
 
 
-def _first_successes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _first_successes(spark: SparkSession, data_dir: str, whole_payload: bool = False) -> DataFrame:
     attempts = recorded_attempts(read_table(spark, data_dir, "lookup_responses"), FIRST_PASS, FIRST_ATTEMPTS)
-    return filter_status(resolve_attempts(attempts, FIRST_ATTEMPTS), OK)
+    return filter_status(resolve_attempts(attempts, FIRST_ATTEMPTS, whole_payload=whole_payload), OK)

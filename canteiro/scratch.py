@@ -6,7 +6,9 @@ loss of any executor, never repeat a side effect, and give the planner true size
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,14 +23,19 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach. Only a single-machine session may leave it unset.
+
+    It then gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="canteiro-"))
+    own = tempfile.mkdtemp(prefix="canteiro-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -42,6 +42,9 @@ class HttpLookup:
         url = self.url_template.replace("{cnpj}", quote(call.cnpj, safe=""))
         for _ in range(_MAX_REDIRECTS + 1):
             answer, location = self._get(url)
+            if answer.http_status in _REDIRECTS and location == url.replace("http:", "https:", 1) != url:
+                self._connection.close()
+                self.url_template, url = self.url_template.replace("http:", "https:", 1), location
             if answer.http_status not in _REDIRECTS or urlsplit(location)[:2] != urlsplit(url)[:2]:
                 return answer
             url = location

@@ -138,6 +138,14 @@ def test_redirects_stay_on_the_server_and_end(scripted):
     assert socket.requests[:3] == [f"GET /{version}/1 HTTP/1.1" for version in ("v1", "v2", "v1")]
 
 
+def test_a_redirect_to_https_is_followed_and_remembered(scripted, monkeypatch):
+    monkeypatch.setattr("ssl.SSLContext.wrap_socket", lambda context, socket, **settings: socket)
+    upgrade = b"HTTP/1.1 301 Moved\r\nLocation: https://lookup.invalid/1\r\nContent-Length: 0\r\n\r\n"
+    scripted(upgrade, b"HTTP/1.1 404 Not found\r\nContent-Length: 0\r\n\r\n")
+    lookup = HttpLookup("http://lookup.invalid/{cnpj}")
+    assert lookup(Call("1", 1, {})).http_status == 404 and lookup.url_template.startswith("https:")
+
+
 def test_http_lookup_keeps_its_connection_and_survives_losing_it(scripted):
     found = 'HTTP/1.1 200 OK\r\nContent-Length: 11\r\n\r\n{"a": "ç"}'.encode()
     throttled = b"HTTP/1.1 429 Slow down\r\nretry-after: 3\r\nContent-Length: 0\r\n\r\n"
