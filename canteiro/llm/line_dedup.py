@@ -8,49 +8,59 @@ four only discard pairs that cannot match, and the rest are verified on their fu
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canteiro.arguments import require_at_least
 from canteiro.functions.names import named
-from canteiro.llm.documents import WORD, document_key, unpack_row, whole_row
+from canteiro.llm.documents import document_key, unpack_row, whole_row
 from canteiro.llm.staging import join_measured, workspace
 from canteiro.operators.merge import union_all
+from canteiro.operators.sizing import estimated_bytes
 from canteiro.scratch import materialize
 
 MIN_PERCENT = 80
-RARITY_BITS = 20
-_SKETCH = ["set_no", "size", "even", "odd"]
+_BLANKS = " \n\t\v\f\r"
+# Sets up to this size are told apart well enough by 64 parities; larger ones get 128.
+_SMALL_SET = 72
+# The rarity level of the empty word between two blanks is fixed, so that its token is known and can be removed.
+_TOP_LEVEL = 127
+_SKETCH = ["set_no", "size", "whole", "half"]
 
 
 def remove_repeated_lines(
     docs: DataFrame,
     min_percent: int = MIN_PERCENT,
-    rarity_bits: int = RARITY_BITS,
-    waves: int = 2,
+    rarity_bits: int | None = None,
+    waves: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Every row, with the repeated lines cut from its text, and with ``n_lines`` before that and ``n_removed``.
 
-    Lines end at line feeds, and a line's set holds its distinct lower-cased words, as 56-bit hashes. A line goes if
-    its Jaccard similarity with any earlier line, removed or not, is at least ``min_percent``. Earlier means a smaller
+    Lines end at line feeds, and a line's set holds its distinct lower-cased words. A line goes if its Jaccard
+    similarity with any earlier line, removed or not, is at least ``min_percent``. Earlier means in a text of a smaller
     id, null last, or higher up in the same text. Lines without words stay, and a null text stays null. Rows equal in
     id and text are one document and get the same result; a hash of the text orders other rows that share an id.
 
-    The other parameters affect only the cost. Words are counted in ``2 ** rarity_bits`` hash buckets, and the join
-    runs in ``waves`` over disjoint words, each of which frees its shuffle files before the next starts.
+    The other parameters affect only the cost. Words are counted in ``2 ** rarity_bits`` hash buckets, by default one
+    for every 2 KiB of input and four million at most. The join runs in ``waves`` over disjoint words, each of which
+    frees its shuffle files before the next starts.
     """
     if not 0 < min_percent <= 100:
         raise ValueError(f"min_percent must be above 0 and at most 100, got {min_percent}")
+    if rarity_bits is None:
+        rarity_bits = min(max((estimated_bytes(docs) >> 11).bit_length(), 16), 22)
     require_at_least(1, rarity_bits=rarity_bits, waves=waves)
     spark, key = docs.sparkSession, document_key(id_col, text_col).alias("doc")
     texts = docs.select(key, named(text_col).alias("text"))
     with workspace(spark, "kept-lines") as keep:
         with workspace(spark, "line-sets") as save:
-            sets = save(_distinct_sets(texts, _rarity_table(texts, rarity_bits), min_percent))
+            sets = save(_distinct_sets(texts, rarity_bits, min_percent))
         with workspace(spark, "settled-lines") as save:
             settled = save(_later_matches(_pivot_pairs(sets, min_percent), sets, texts, min_percent))
         marked = join_measured(sets, settled.withColumn("settled", F.lit(True)), ["set_no"]).fillna(False, ["settled"])
@@ -64,7 +74,7 @@ def remove_repeated_lines(
 
     rows = join_measured(docs.select(whole_row(docs), key), kept, ["doc"], extra_bytes=4 * F.size("kept"))
     lines = F.col("lines")
-    wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number)))
+    wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~_has_word(line), number)))
     staying = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), wordless))
     rows = rows.withColumn("lines", F.split(F.col("row")[text_col], "\n")).withColumn("kept", staying)
     text = F.array_join(F.transform("kept", lambda number: lines[number]), "\n")
@@ -72,19 +82,19 @@ def remove_repeated_lines(
     return unpack_row(rows, **{text_col: text}, n_lines=n_lines, n_removed=n_lines - n_kept)
 
 
-def _fields(text: Column) -> Column:
-    """The lower-cased words, and an empty string for each extra blank. Splitting at one character needs no regex."""
-    spaced = reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), "\n\t\v\f\r", text)
-    return F.split(F.lower(spaced), " ")
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_BLANKS)) != ""
 
 
-def _token(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 8)
+def _plain(text: Column) -> Column:
+    """The text in lower case, with spaces for all blanks but line feeds. Splitting it then needs no regex."""
+    rare = _BLANKS[2:]
+    spaced = reduce(lambda result, blank: F.replace(result, F.lit(blank), F.lit(" ")), rare, text)
+    return F.lower(F.when(reduce(or_, map(text.contains, rare)), spaced).otherwise(text))
 
 
-def _token_set(line: Column) -> Column:
-    """A line's distinct tokens in order of appearance."""
-    return F.array_remove(F.array_distinct(F.transform(_fields(line), _token)), _token(F.lit("")))
+def _bucket(word: Column, bits: int) -> Column:
+    return F.hash(word).bitwiseAND(2**bits - 1)
 
 
 def _rarity_table(texts: DataFrame, bits: int) -> Column:
@@ -92,33 +102,37 @@ def _rarity_table(texts: DataFrame, bits: int) -> Column:
 
     Any fixed order of words keeps the join exact, so words may share a bucket, and no join with a vocabulary is needed.
     """
-    words = texts.select(F.explode(_fields(F.col("text"))).alias("word"))
-    buckets = words.select(_token(F.col("word")).bitwiseAND(2**bits - 1).alias("id"))
+    lines = texts.select(F.explode(F.split(_plain(F.col("text")), "\n")).alias("line"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    buckets = words.select(_bucket(F.col("word"), bits).alias("id"))
     counts = buckets.union(texts.sparkSession.range(2**bits)).groupBy("id").count()
-    levels = F.sort_array(F.collect_list(F.col("id") * 128 + F.floor(2 * F.log2("count"))))
+    level = F.when(F.col("id") == _bucket(F.lit(""), bits), _TOP_LEVEL).otherwise(F.floor(2 * F.log2("count")))
+    levels = F.sort_array(F.collect_list(F.col("id") * 128 + level))
     pages = counts.groupBy(F.shiftright("id", 12).alias("page")).agg(
         F.transform(levels, lambda level: (level % 128).cast("byte")).alias("levels")
     )
     return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"])).scalar()
 
 
-def _distinct_sets(texts: DataFrame, rarity: Column, percent: int) -> DataFrame:
+def _distinct_sets(texts: DataFrame, bits: int, percent: int) -> DataFrame:
     """One row per distinct set: its first line, its number of ``copies``, and all that the filters need of it."""
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.col("line").rlike(WORD)).select("doc", "line_no", _token_set(F.col("line")).alias("words"))
 
-    def ranked(token: Column) -> Column:
-        level = F.col("rarity")[token.bitwiseAND(F.size("rarity") - 1).cast("int")]
-        return F.shiftleft(F.coalesce(level.cast("long"), F.lit(0)), 56).bitwiseOR(token)
+    def token(word: Column, level: Column) -> Column:
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
-    def parities(half: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            chosen = F.shiftright(token if half else F.bitwise_not(token), 54).bitwiseAND(1)
-            return bits.bitwiseXOR(F.call_function("shiftleft", chosen, F.shiftright(token, 48).cast("int")))
+    def parities(counted: Callable[[Column], Column]) -> Column:
+        def flip(so_far: Column, word: Column) -> Column:
+            return so_far.bitwiseXOR(F.call_function("shiftleft", counted(word), word.bitwiseAND(63).cast("int")))
 
         return F.aggregate("words", F.lit(0).cast("long"), flip)
 
-    ordered = worded.withColumn("rarity", rarity).withColumn("tokens", F.sort_array(F.transform("words", ranked)))
+    lines = texts.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
+    # The table must be named once, by the very next projection. Only then does Spark inline it instead of copying it
+    # into every row.
+    worded = lines.where(_has_word(F.col("line"))).withColumn("rarity", _rarity_table(texts, bits))
+    tokens = F.transform(F.split("line", " "), lambda word: token(word, F.get("rarity", _bucket(word, bits))))
+    distinct = F.array_remove(F.array_distinct(tokens), token(F.lit(""), F.lit(_TOP_LEVEL)))
+    ordered = worded.select("doc", "line_no", distinct.alias("words")).withColumn("tokens", F.sort_array("words"))
     size = F.size("tokens")
     prefix = size - _divide_up(size * percent, 100) + 1
     marks = [F.slice("words", 1, 4), F.slice("words", F.greatest(size - 3, F.lit(1)), 4), F.slice("tokens", prefix, 3)]
@@ -126,13 +140,14 @@ def _distinct_sets(texts: DataFrame, rarity: Column, percent: int) -> DataFrame:
         "doc",
         "line_no",
         size.alias("size"),
-        parities(1).alias("odd"),
+        F.when(size > _SMALL_SET, parities(lambda word: F.shiftright(word, 6).bitwiseAND(1))).alias("half"),
         F.array(*map(F.xxhash64, marks)).alias("marks"),
         F.transform(F.slice("tokens", 1, prefix), lambda token: F.hash(token)).alias("prefix"),
     )
-    described = ordered.select(F.xxhash64("tokens").alias("digest"), parities(0).alias("even"), first.alias("first"))
-    sets = described.groupBy("digest", "even").agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-    return sets.select(F.monotonically_increasing_id().alias("set_no"), "even", "copies", "first.*")
+    whole = parities(lambda _: F.lit(1).cast("long")).alias("whole")
+    described = ordered.select(F.xxhash64("tokens").alias("digest"), whole, first.alias("first"))
+    sets = described.groupBy("digest", "whole").agg(F.min("first").alias("first"), F.count("*").alias("copies"))
+    return sets.select(F.monotonically_increasing_id().alias("set_no"), "whole", "copies", "first.*")
 
 
 def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -164,20 +179,24 @@ def _prefix_pairs(sets: DataFrame, percent: int, in_wave: Column) -> DataFrame:
     met_before = F.coalesce(F.col("a.previous") == F.col("b.previous"), F.lit(False))
     passes = (
         (F.col("a.token") == F.col("b.token"))
-        & (b_is_smaller | F.col("b.settled"))
-        & (most_shared * (100 + percent) >= (a_size + b_size) * percent)
         & _could_match(percent)
+        & (most_shared * (100 + percent) >= (a_size + b_size) * percent)
+        & (b_is_smaller | F.col("b.settled"))
         & ~met_before
     )
     return _as_pairs(probes.hint("merge").join(index, passes))
 
 
 def _could_match(percent: int) -> Column:
-    """The length and bitmap filters for the sets ``a`` and ``b``."""
+    """The length and bitmap filters for the sets ``a`` and ``b``.
+
+    Every token flips one bit of ``whole``, and in a large set every other token also one of ``half``.
+    """
     a_size, b_size = F.col("a.size").cast("long"), F.col("b.size").cast("long")
-    even, odd = (F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("even", "odd"))
+    whole, half = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("whole", "half"))
+    least_difference = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.bit_count(whole))
     similar_size = F.least(a_size, b_size) * 100 >= F.greatest(a_size, b_size) * percent
-    return similar_size & ((even + odd) * (100 + percent) <= (a_size + b_size) * (100 - percent))
+    return (least_difference * (100 + percent) <= (a_size + b_size) * (100 - percent)) & similar_size
 
 
 def _as_pairs(joined: DataFrame) -> DataFrame:
@@ -196,7 +215,8 @@ def _later_matches(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent:
         return F.transform("wanted", lambda place: place.withField("line", F.get(lines, place["line_no"])))
 
     lines = found.select("doc", F.inline_outer(F.transform(F.array(F.split("text", "\n")), pick)[0]))
-    whole = F.struct(F.struct("doc", "line_no", "set_no").alias("place"), _token_set(F.col("line")).alias("tokens"))
+    words = F.array_remove(F.array_distinct(F.split(_plain(F.col("line")), " ")), "")
+    whole = F.struct(F.struct("doc", "line_no", "set_no").alias("place"), words.alias("tokens"))
     full = materialize(lines.select("set_no", whole.alias("set")).dropDuplicates(["set_no"]), "full-sets")
 
     both = pairs.join(full.toDF("one", "a"), "one").join(full.toDF("other", "b"), "other")
