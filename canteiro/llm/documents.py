@@ -25,8 +25,8 @@ def document_key(id_col: str, text_col: str) -> Column:
 
     Rows that share an id but not a text get different keys.
     """
-    doc_id = named(id_col)
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.hash(named(text_col)).alias("variant"))
+    doc_id, variant = named(id_col), F.xxhash64(named(text_col))
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), variant.alias("variant"))
 
 
 def whole_row(rows: DataFrame) -> Column:
