@@ -54,8 +54,8 @@ class InferredLoad:
 def load_inferring_dialect(files: DataFrame, key: str = "file_id") -> InferredLoad:
     """Infer each file's dialect from all of its lines and read it. Files without any line give no rows."""
     lines = _cut(files.withColumn("style", F.lit(_UNQUOTED)), key)
-    surveyed = lines.groupBy(key).agg(settled_encoding().alias("encoding"), F.count("*").alias("blocks"))
-    winners = materialize(_vote(lines, key).join(surveyed, key), "dialect-votes")
+    encodings = lines.groupBy(key).agg(settled_encoding().alias("encoding"), F.count("*").alias("blocks"))
+    winners = materialize(_vote(lines, key).join(encodings, key), "dialect-votes")
 
     # The first cut served if it left a file whole, or if no quoted line break could have misled it.
     misled = (F.col("blocks") > 1) & (F.col("style") != _UNQUOTED)
