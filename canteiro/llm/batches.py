@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 2 * 2**20
+_SHORT_WORD_BYTES = 32
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -59,19 +61,25 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Values and offsets of the texts' words: runs without ASCII white space, with A to Z in lower case."""
-    fields = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    filled = pc.binary_length(fields.values).to_numpy() > 0
-    return pc.dictionary_encode(fields.values.filter(filled)), offsets_of(filled)[fields.offsets.to_numpy()]
-
-
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`split_words`, with a 64-bit hash for each word."""
-    words, offsets = split_words(texts)
-    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()], offsets
+    """Values and offsets of 64-bit hashes of the words: runs without ASCII white space, with A to Z in lower case.
+
+    All short words are hashed together, eight bytes at a step. The rare long ones go to xxHash one by one.
+    """
+    data, offsets = from_binary(pc.ascii_lower(texts))
+    data, offsets = np.insert(data, np.append(offsets, [len(data)] * 7), ord(" ")), offsets + np.arange(len(offsets))
+    blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
+    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+    lengths, eights = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = chain_hash(lengths.view(np.uint64), eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        eight = eights[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[longer] = chain_hash(chain_hash(hashes[longer], np.uint64(0)), eight)
+        longer = longer[left > 8]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts[longer], ends[longer])]
+    return chain_hash(chain_hash(hashes, np.uint64(0)), np.uint64(0)), np.searchsorted(starts, offsets)
 
 
 def chain_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -27,12 +27,12 @@ from canteiro.operators.merge import union_all
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import materialize
 
-_SUMS = ("weights", "known", "log_counts")
-_SUM_COLUMNS = "weights double, known double, log_counts double"
+_SUMS = ("size", "weights", "known", "log_counts")
+_SETTLED = tuple(f"settled_{name}" for name in ("reader", *_SUMS))
 
 
 def score_documents(
-    docs: DataFrame, model: LanguageModel, waves: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, waves: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per input row, repeats included, with ``doc_id`` and:
 
@@ -51,44 +51,43 @@ def score_documents(
     stored = model.features.select(*FREQUENT_FEATURES).toArrow()
     frequent = spark.sparkContext.broadcast([from_binary(stored[n], PARCELS.types[n])[0] for n in FREQUENT_FEATURES])
 
-    def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, SLICE_BYTES):
-            keys, rows, n_tokens = _features_of(batch["text"])
-            sums = _add_up(frequent.value, keys, rows, len(batch))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "reader": batch["reader"], "n_tokens": n_tokens, **sums})
-
     def ask(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Questions about the wave's rare features, and the settled sums of its frequent ones, which travel along."""
         for batch in sliced(batches, SLICE_BYTES):
-            keys, rows, _ = _features_of(batch["text"])
-            due = np.flatnonzero(shard_of(keys, shards) % waves == wave)
-            due = due[_find(keys[due], frequent.value[0]) < 0]
-            readers = batch["reader"].to_numpy()[rows[due]]
-            yield PARCELS.scatter(shard_of(keys[due], shards), sought=keys[due], reader=readers)
+            keys, rows, n_tokens = _features_of(batch["text"])
+            due, readers = shard_of(keys, shards) % waves == wave, batch["reader"].to_numpy()
+            keys, rows = keys[due], rows[due]
+            sums, rare = _add_up(frequent.value, keys, rows, len(batch))
+            settled = dict(zip(_SETTLED, (readers, n_tokens * (wave == 0), *sums)))
+            parcels = [
+                PARCELS.scatter(shard_of(keys[rare], shards), sought=keys[rare], reader=readers[rows[rare]]),
+                PARCELS.scatter(np.full(len(batch), readers[0] % shards), **settled),
+            ]
+            yield from pa.concat_tables(map(pa.table, parcels), promote_options="default").to_batches()
 
     texts = docs.select(named(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     texts = texts.withColumn("reader", F.xxhash64("doc_id", "text"))
-    totals = [F.sum(name).alias(name) for name in _SUMS]
+    layout = ", ".join(["reader long", *(f"{name} double" for name in _SUMS)])
     with workspace(spark, "scores") as keep:
-        layout = f"doc_id {texts.dtypes[0][1]}, reader long, n_tokens long, {_SUM_COLUMNS}"
-        rows = materialize(texts.mapInArrow(add_frequent, layout), "frequent-sums")
-        parts = [rows.select("reader", *_SUMS, F.lit(1).alias("copies"))]
+        rows = materialize(texts.drop("text"), "readers")
+        parts = [rows.select("reader", *(F.lit(0.0).alias(name) for name in _SUMS), F.lit(1).alias("copies"))]
         for wave in range(waves):
             with workspace(spark, "rare-sums") as save:
-                questions = texts.mapInArrow(partial(ask, wave), PARCELS.layout("sought", "reader"))
+                questions = texts.mapInArrow(partial(ask, wave), PARCELS.layout("sought", "reader", *_SETTLED))
                 rare = model.features.where(F.col("shard") % waves == wave).drop(*FREQUENT_FEATURES)
-                asked = questions.unionByName(rare, allowMissingColumns=True).groupBy("shard")
-                sums = asked.applyInArrow(_answer, f"reader long, {_SUM_COLUMNS}")
-                parts.append(save(sums.groupBy("reader").agg(*totals, F.lit(0).alias("copies"))))
+                answers = PARCELS.meet([questions, rare], partial(_answer, shards), *_SETTLED)
+                sums = answers.groupBy("shard").applyInArrow(_total, layout)
+                parts.append(save(sums).withColumn("copies", F.lit(0)))
         # Rows equal in id and text have all asked under one name, so their sums are divided again.
         sums = union_all(parts).groupBy("reader").agg(*((F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS))
-        summed = keep(join_spread(rows.drop(*_SUMS), sums, ["reader"], "inner"))
+        summed = keep(join_spread(rows, sums, ["reader"], "inner"))
 
-    n_tokens, n_known = F.col("n_tokens"), F.round("known").cast("long")
+    n_tokens, n_known = (F.round(name).cast("long") for name in ("size", "known"))
     score = F.col("weights") + (n_tokens - n_known) * model.unknown_weight
     base = F.col("log_counts") - n_tokens * math.log10(2 * model.n_tokens + model.n_words + 1)
     return summed.select(
         "doc_id",
-        "n_tokens",
+        n_tokens.alias("n_tokens"),
         n_known.alias("n_known"),
         base.alias("base_score"),
         score.alias("score"),
@@ -103,22 +102,28 @@ def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, np.repeat(np.arange(len(texts)), 2 * n_tokens), n_tokens
 
 
-def _answer(parcels: pa.Table) -> pa.Table:
-    shard = Shard(PARCELS, parcels)
+def _answer(shards: int, shard: Shard) -> pa.RecordBatch:
+    """Send what a shard of the model adds to each document, and the sums that came along, to the documents' shards."""
     readers = pa.array(shard["reader"]).dictionary_encode()
     features = [shard[name] for name in FEATURES]
-    sums = _add_up(features, shard["sought"], readers.indices.to_numpy(), len(readers.dictionary))
-    return pa.table({"reader": readers.dictionary, **sums})
+    sums, _ = _add_up(features, shard["sought"], readers.indices.to_numpy(), len(readers.dictionary))
+    found = (readers.dictionary.to_numpy(), np.zeros(len(readers.dictionary)), *sums)
+    settled = {name: np.append(values, shard[name]) for values, name in zip(found, _SETTLED)}
+    return PARCELS.scatter(shard_of(settled["settled_reader"].view(np.uint64), shards), shard.number, **settled)
 
 
-def _add_up(features: Sequence[np.ndarray], sought: np.ndarray, rows: np.ndarray, size: int) -> dict[str, np.ndarray]:
-    """The sums of each of ``size`` rows over those of its ``sought`` keys that are among ``features``."""
-    keys, weights, counts = features
-    places = _find(sought, keys)
-    rows, places = rows[places >= 0], places[places >= 0]
-    terms = (weights, counts > 0, np.log10(2 * counts + 1))
-    return {name: np.bincount(rows, term[places], size).astype(float) for name, term in zip(_SUMS, terms)}
+def _total(parcels: pa.Table) -> pa.Table:
+    shard = Shard(PARCELS, parcels)
+    readers, rows = np.unique(shard["settled_reader"], return_inverse=True)
+    return pa.table({"reader": readers, **{name: np.bincount(rows, shard[f"settled_{name}"]) for name in _SUMS}})
 
 
-def _find(sought: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return pc.index_in(sought, pa.array(keys)).fill_null(-1).to_numpy()
+def _add_up(
+    features: Sequence[np.ndarray], sought: np.ndarray, rows: np.ndarray, size: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sums of each of ``size`` rows over its ``sought`` keys among ``features``, and which keys are not there."""
+    keys, weights, counts = features
+    places = pc.index_in(sought, pa.array(keys)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(places >= 0)
+    rows, entries, terms = rows[found], places[found], (weights, counts > 0, np.log10(2 * counts + 1))
+    return [np.bincount(rows, term[entries], size) for term in terms], np.flatnonzero(places < 0)

@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canteiro.arguments import require_at_least
+from canteiro.functions.names import named
 from canteiro.llm.batches import chain_hash, hash_words, sliced
 from canteiro.llm.documents import text_of
 from canteiro.llm.parcels import Parcels, Shard, shard_of
 from canteiro.llm.seating import Restaurant
-from canteiro.llm.staging import RollingTable, workspace
+from canteiro.llm.staging import RollingTable
+from canteiro.scratch import scratch_scope
 
 END = np.uint64(0x454E44)
 SLICE_BYTES = 4 * 2**20
@@ -55,7 +57,8 @@ PARCELS = Parcels(
         # The model, and the questions that scoring puts to it.
         **{"key": "u8", "weight": "f4", "count": "i8"},
         **{"frequent_key": "u8", "frequent_weight": "f4", "frequent_count": "i8"},
-        **{"sought": "u8", "reader": "i8"},
+        **{"sought": "u8", "reader": "i8", "settled_reader": "i8"},
+        **{"settled_size": "f8", "settled_weights": "f8", "settled_known": "f8", "settled_log_counts": "f8"},
     }
 )
 _PAIRS = ("words", "context", "dish", "customers")
@@ -110,10 +113,11 @@ def train_language_model(docs: DataFrame, sampler: Sampler = Sampler(), text_col
     rows, the model knows no word and gives the unknown one probability 1.
     """
     spark, texts = docs.sparkSession, docs.select(text_of(text_col).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    size = docs.agg(F.sum(F.octet_length(named(text_col)))).first()[0] or 1
     sweep = _Sweep(sampler, math.ceil(size / sampler.shard_bytes))
     each, meet = PARCELS.each, PARCELS.meet
-    with workspace(spark, "language-model") as keep:
+    halves = [RollingTable(spark, "language-model") for _ in range(2)]
+    with scratch_scope(spark):
         pairs, seats, words = (RollingTable(spark, name) for name in ("pairs", "seats", "words"))
         counted = texts.mapInArrow(sweep.count_pairs, PARCELS.layout("left", "right", "seen"))
         pairs.replace(meet([counted], _merge_pairs, *_PAIRS))
@@ -124,23 +128,34 @@ def train_language_model(docs: DataFrame, sampler: Sampler = Sampler(), text_col
 
         for number in range(1, sampler.burn_in + sampler.samples + 1):
             sweep = replace(sweep, number=number)
-            questions = each(seats.rows.select("shard", "sender", "words"), sweep.ask, "asked")
-            answers = meet([words.rows, questions], sweep.tell_sample, "told_tables", "told_parent")
-            opened = seats.replace(meet([seats.rows, answers], sweep.reseat_contexts, *_SEATS), "opened")["opened"]
-            sweep = replace(sweep, root_size=sweep.root_size + opened)
-            reports = each(seats.rows, sweep.report_changes, "reported", "more_own", "more_sent")
+            questions = each(_only(seats, "words"), sweep.ask, "asked")
+            root = _only(words, "vocabulary", "own_tables", "root_customers", "root_tables")
+            answers = meet([root, questions], sweep.tell_sample, "told_tables", "told_parent")
+            reseated = meet([seats.rows.drop("change"), answers], sweep.reseat_contexts, *_SEATS)
+            sweep = replace(sweep, root_size=sweep.root_size + seats.replace(reseated, "opened")["opened"])
+            changes = _only(seats, "words", "context", "dish", "change")
+            reports = each(changes, sweep.report_changes, "reported", "more_own", "more_sent")
             reseated = meet([words.rows, reports], sweep.reseat_root, *_WORDS, "root_in_use")
             sweep = replace(sweep, **words.replace(reseated, "root_in_use"))
             sweep = replace(sweep, mean_unknown=sweep.mean_unknown + sweep.share * sweep.unknown)
 
-        questions = each(pairs.rows.select("shard", "sender", "words"), sweep.ask, "asked")
-        answers = meet([words.rows, questions], sweep.tell_means, "told_tables", "told_parent")
-        fields, means = (*FEATURES, *FREQUENT_FEATURES), seats.rows.select("shard", "sender", "mean_tables")
-        weighed_pairs = meet([pairs.rows, means, answers], sweep.weigh_pairs, *fields)
-        features = keep(weighed_pairs.union(each(words.rows, sweep.weigh_words, *fields)))
+        questions, means = each(_only(pairs, "words"), sweep.ask, "asked"), RollingTable(spark, "means")
+        root = _only(words, "vocabulary", "tokens", "mean_own_tables", "mean_root")
+        means.replace(meet([root, questions], sweep.tell_means, "told_tables", "told_parent"))
+        # The pairs, their shuffle and the finished model would together be the peak on disk, so this takes two steps.
+        for half, features in enumerate(halves):
+            due, fields = F.col("shard") % 2 == half, (*FEATURES, *FREQUENT_FEATURES)
+            parts = [part.where(due) for part in (pairs.rows, _only(seats, "mean_tables"), means.rows)]
+            weighed_words = each(root.where(due), sweep.weigh_words, *fields)
+            features.replace(meet(parts, sweep.weigh_pairs, *fields).union(weighed_words))
+    features = halves[0].rows.union(halves[1].rows)
     return LanguageModel(features, sweep.shards, sweep.n_tokens, sweep.n_words, math.log10(sweep.mean_unknown))
 
 
+def _only(table: RollingTable, *fields: str) -> DataFrame:
+    return table.rows.select("shard", "sender", *fields)
+
+
 def _merge_pairs(shard: Shard) -> pa.RecordBatch:
     left, right = shard["left"], shard["right"]
     keys, pair = np.unique(chain_hash(left, right), return_inverse=True)
@@ -217,6 +232,7 @@ class _Sweep:
     def report_changes(self, shard: Shard) -> pa.RecordBatch:
         words = shard["words"]
         own, sent = (np.bincount(shard[role], shard["change"], len(words)) for role in ("context", "dish"))
+        words, own, sent = (values[(own != 0) | (sent != 0)] for values in (words, own, sent))
         return PARCELS.scatter(shard_of(words, self.shards), reported=words, more_own=own, more_sent=sent)
 
     def ask(self, shard: Shard) -> pa.RecordBatch:
