@@ -10,7 +10,6 @@ as long as that halves the work. What stays crowded, such as near copies, is pai
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
@@ -35,25 +34,18 @@ _TRIGRAMS = len(_ALPHABET) ** 3
 
 
 def similar_names(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: float,
-    within: Sequence[str] = (),
-    pairs_per_member: int = PAIRS_PER_MEMBER,
+    left: DataFrame, right: DataFrame, threshold: float, pairs_per_member: int = PAIRS_PER_MEMBER
 ) -> DataFrame:
     """All ``left_name`` and ``right_name`` whose ``similarity``, the Jaccard index of trigrams, reaches ``threshold``.
 
     Both inputs have a column ``name`` as ``clean_name`` gives it; any other text, or less than three characters,
-    matches nothing. Only names that agree in the ``within`` columns are paired, and those columns lead the result.
+    matches nothing.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-    entry = F.struct(*within, "name").alias("entry")
-    sides = [names.select(entry, F.lit(is_left).alias("is_left")) for names, is_left in ((left, True), (right, False))]
-    entries = materialize(union_all(sides).where(F.col("entry.name").rlike(_CLEAN_NAME)).distinct(), "names")
-    members = _rare_first(entries).withColumns(
-        {"bucket": F.xxhash64(F.lit(0), *(F.col("entry")[name] for name in within)), "position": F.lit(0)}
-    )
+    sides = [left.select("name", F.lit(True).alias("is_left")), right.select("name", F.lit(False).alias("is_left"))]
+    entries = materialize(union_all(sides).where(F.col("name").rlike(_CLEAN_NAME)).distinct(), "names")
+    members = _rare_first(entries).withColumns({"bucket": F.lit(0).cast("long"), "position": F.lit(0)})
 
     matches = []
     for shared in count(1):
@@ -62,24 +54,18 @@ def similar_names(
         members = join_spread(members, buckets, ["bucket"], "inner")
         # A name so short that the trigrams shared so far could be enough may have no further one to split by.
         could_be_enough = _least_overlap(threshold) <= shared
-        matches.append(_match(members.where(~F.col("split") | could_be_enough), shared, threshold, within))
+        matches.append(_match(members.where(~F.col("split") | could_be_enough), shared, threshold))
         if not splits:
             break
         members = members.where("split")
 
-    pairs = union_all(matches).distinct()
-    return pairs.select(
-        *(F.col("left")[name].alias(name) for name in within),
-        F.col("left.name").alias("left_name"),
-        F.col("right.name").alias("right_name"),
-        "similarity",
-    )
+    return union_all(matches).distinct().toDF("left_name", "right_name", "similarity")
 
 
 def _rare_first(entries: DataFrame) -> DataFrame:
     """Add ``grams``: the entry's distinct trigrams, each as its rank from the rarest, in ascending order."""
     # There are only 50,653 possible trigrams, which bounds both what is collected and what is sent to the tasks.
-    counted = entries.select(F.explode(trigrams("entry.name")).alias("gram")).groupBy("gram").count().toArrow()
+    counted = entries.select(F.explode(trigrams("name")).alias("gram")).groupBy("gram").count().toArrow()
     frequencies = np.zeros(_TRIGRAMS, np.int64)
     frequencies[_trigram_codes(counted["gram"].to_pylist())[1]] = counted["count"].to_numpy()
     ranks = np.argsort(np.argsort(frequencies, kind="stable")).astype(np.int32)
@@ -89,7 +75,7 @@ def _rare_first(entries: DataFrame) -> DataFrame:
         rows, grams = np.divmod(np.unique(rows * _TRIGRAMS + ranks[codes]), _TRIGRAMS)
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(names) + 1)), grams.astype(np.int32))
 
-    return entries.withColumn("grams", F.arrow_udf(ranked, "array<int>")("entry.name"))
+    return entries.withColumn("grams", F.arrow_udf(ranked, "array<int>")("name"))
 
 
 def _trigram_codes(names: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +97,7 @@ def _split_buckets(members: DataFrame, shared: int, threshold: float) -> DataFra
     latest = F.least(F.size("grams") - _least_overlap(threshold) + shared, F.size("grams"))
     positions = F.when(F.col("position") < latest, F.sequence(F.col("position") + 1, latest))
     parent = F.col("bucket").alias("parent")
-    onward = members.select("entry", "is_left", "grams", parent, F.explode(positions).alias("position"))
+    onward = members.select("name", "is_left", "grams", parent, F.explode(positions).alias("position"))
     return onward.withColumn("bucket", F.xxhash64("parent", F.element_at("grams", F.col("position"))))
 
 
@@ -137,19 +123,17 @@ def _plan_buckets(members: DataFrame, shared: int, threshold: float, pairs_per_m
     return settle(buckets.join(after, "bucket", "left"), F.coalesce(2 * F.col("work") < F.col("pairs"), F.lit(False)))
 
 
-def _match(members: DataFrame, shared: int, threshold: float, within: Sequence[str]) -> DataFrame:
+def _match(members: DataFrame, shared: int, threshold: float) -> DataFrame:
     """The similar pairs in each bucket. Only those with enough trigrams left to reach the threshold are compared."""
 
     def side(name: str, rows: DataFrame) -> DataFrame:
         rest = (F.size("grams") - F.col("position")).alias(f"{name}_rest")
-        return rows.select("bucket", "tiles", F.col("entry").alias(name), F.col("grams").alias(f"{name}_grams"), rest)
+        return rows.select("bucket", "tiles", F.col("name").alias(name), F.col("grams").alias(f"{name}_grams"), rest)
 
     left, right = side("left", members.where("is_left")), side("right", members.where(~F.col("is_left")))
     pairs = join_tiled(left, right, ["bucket"], "left", "right", F.col("tiles"))
     sizes = F.size("left_grams") + F.size("right_grams")
     reachable = shared + F.least("left_rest", "right_rest") >= sizes * (threshold / (1 + threshold)) - _SLACK
-    for name in within:
-        reachable &= F.col("left")[name].eqNullSafe(F.col("right")[name])
     common = F.when(reachable, F.size(F.array_intersect("left_grams", "right_grams")))
     similar = pairs.where(common >= sizes * (threshold / (1 + threshold)) - _SLACK)
     return similar.select("left", "right", (common / (sizes - common)).alias("similarity"))
