@@ -25,8 +25,6 @@ from canteiro.scratch import materialize
 
 MIN_PERCENT = 80
 _BLANKS = " \n\t\v\f\r"
-# Sets up to this size are told apart well enough by 64 parities; larger ones get 128.
-_SMALL_SET = 72
 # The rarity level of the empty word between two blanks is fixed, so that its token is known and can be removed.
 _TOP_LEVEL = 127
 _SKETCH = ["set_no", "size", "whole", "half"]
@@ -36,7 +34,7 @@ def remove_repeated_lines(
     docs: DataFrame,
     min_percent: int = MIN_PERCENT,
     rarity_bits: int | None = None,
-    waves: int = 1,
+    waves: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -140,7 +138,7 @@ def _distinct_sets(texts: DataFrame, bits: int, percent: int) -> DataFrame:
         "doc",
         "line_no",
         size.alias("size"),
-        F.when(size > _SMALL_SET, parities(lambda word: F.shiftright(word, 6).bitwiseAND(1))).alias("half"),
+        parities(lambda word: F.shiftright(word, 6).bitwiseAND(1)).alias("half"),
         F.array(*map(F.xxhash64, marks)).alias("marks"),
         F.transform(F.slice("tokens", 1, prefix), lambda token: F.hash(token)).alias("prefix"),
     )
@@ -165,23 +163,24 @@ def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefix_pairs(sets: DataFrame, percent: int, in_wave: Column) -> DataFrame:
-    """All pairs that pass the filters, unless both sets are ``settled``."""
+    """All pairs that pass the filters, unless the later set is known to be ``settled`` already."""
     place = F.col("place")
-    entries = sets.select(*_SKETCH, "settled", "prefix", F.posexplode("prefix").alias("place", "token")).where(in_wave)
-    entries = entries.withColumn("previous", F.get("prefix", place - 1)).drop("prefix")
+    entries = sets.select(*_SKETCH, "doc.id", "settled", "prefix", F.posexplode("prefix").alias("place", "token"))
+    entries = entries.where(in_wave).withColumn("previous", F.get("prefix", place - 1)).drop("prefix")
     # Against sets at least as large as itself, a shorter prefix will do.
     indexed = place <= F.col("size") - _divide_up(F.col("size") * 2 * percent, 100 + percent)
     probes, index = entries.where(~F.col("settled")).alias("a"), entries.where(F.col("settled") | indexed).alias("b")
 
     a_size, b_size = F.col("a.size").cast("long"), F.col("b.size").cast("long")
     b_is_smaller = (b_size < a_size) | ((b_size == a_size) & (F.col("b.set_no") < F.col("a.set_no")))
+    b_may_be_earlier = F.coalesce(F.col("b.id") <= F.col("a.id"), F.lit(True))
     most_shared = F.least(a_size - F.col("a.place"), b_size - F.col("b.place"))
     met_before = F.coalesce(F.col("a.previous") == F.col("b.previous"), F.lit(False))
     passes = (
         (F.col("a.token") == F.col("b.token"))
         & _could_match(percent)
         & (most_shared * (100 + percent) >= (a_size + b_size) * percent)
-        & (b_is_smaller | F.col("b.settled"))
+        & F.when(F.col("b.settled"), b_may_be_earlier).otherwise(b_is_smaller)
         & ~met_before
     )
     return _as_pairs(probes.hint("merge").join(index, passes))
@@ -190,11 +189,11 @@ def _prefix_pairs(sets: DataFrame, percent: int, in_wave: Column) -> DataFrame:
 def _could_match(percent: int) -> Column:
     """The length and bitmap filters for the sets ``a`` and ``b``.
 
-    Every token flips one bit of ``whole``, and in a large set every other token also one of ``half``.
+    Every token flips one bit of ``whole``, and every other one also of ``half``, which makes 128 parities in all.
     """
     a_size, b_size = F.col("a.size").cast("long"), F.col("b.size").cast("long")
     whole, half = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("whole", "half"))
-    least_difference = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.bit_count(whole))
+    least_difference = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
     similar_size = F.least(a_size, b_size) * 100 >= F.greatest(a_size, b_size) * percent
     return (least_difference * (100 + percent) <= (a_size + b_size) * (100 - percent)) & similar_size
 
