@@ -7,6 +7,7 @@ has at most ``capacity`` entries. Executors then deal the pieces to the planned
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from canteiro.arguments import require_at_least
 from canteiro.functions.names import named
 from canteiro.llm.batches import offsets_of, ranges, sliced, to_binary
 from canteiro.llm.documents import text_of, unpack_row, whole_row
-from canteiro.llm.tokenizing import DocumentEncoder, ship_vocabulary
+from canteiro.llm.tokenizing import DocumentEncoder, per_worker
 from canteiro.operators.sizing import shuffle_partitions
 from canteiro.scratch import materialize
 
@@ -39,12 +40,11 @@ def cut_pieces(
     repeated document gives its pieces again.
     """
     require_at_least(1, capacity=capacity)
-    vocabulary = ship_vocabulary(docs.sparkSession, tokenizer_file)
+    encoder = per_worker(docs.sparkSession, tokenizer_file, partial(DocumentEncoder, end_id=end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DocumentEncoder(vocabulary.value, end_id)
         for batch in sliced(batches):
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             sizes = np.diff(offsets)
             counts = -(-sizes // capacity)
             row, piece = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from canteiro.llm.batches import from_binary, slices
 from canteiro.llm.documents import text_of
-from canteiro.llm.tokenizing import ChunkMemo, ship_vocabulary
+from canteiro.llm.tokenizing import ChunkMemo, per_worker
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A character in no piece. Text after it is encoded as if it stood alone, but without a leading space.
@@ -37,13 +37,12 @@ def with_prefix_counts(docs: DataFrame, model_file: str, text_col: str = "text")
     No begin or end token is counted. A null or empty text gives ``[0]``. Rows are handled one by one, so repeats and
     other columns pass through. Raises ``ValueError`` for a model that the recurrence does not fit.
     """
-    model = ship_vocabulary(docs.sparkSession, model_file)
-    PrefixCounter(model.value).verify()
+    counter = per_worker(docs.sparkSession, model_file, PrefixCounter)
+    counter().verify()
 
     @F.arrow_udf("array<int>")
     def prefix_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(model.value)
-        return (counter.count(texts[rows]) for texts in batches for rows in slices(texts))
+        return (counter().count(texts[rows]) for texts in batches for rows in slices(texts))
 
     return docs.withColumn("prefix_counts", prefix_counts(text_of(text_col)))
 

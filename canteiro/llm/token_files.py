@@ -16,6 +16,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from typing import BinaryIO
 
@@ -29,7 +30,7 @@ from canteiro.functions.names import named
 from canteiro.llm.batches import offsets_of, sliced, to_binary
 from canteiro.llm.documents import text_of
 from canteiro.llm.pfor import BLOCK, PERCENTILE, decode_blocks, encode_blocks
-from canteiro.llm.tokenizing import DocumentEncoder, ship_vocabulary
+from canteiro.llm.tokenizing import DocumentEncoder, per_worker
 from canteiro.operators.ordering import running_total
 from canteiro.operators.sizing import shuffle_partitions
 from canteiro.scratch import materialize, scratch_scope, write_and_read
@@ -63,14 +64,14 @@ def write_token_files(
     folder = storage.location
     if storage.exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder}/manifest")
-    vocabulary = ship_vocabulary(spark, tokenizer_file)
+    encoder = per_worker(spark, tokenizer_file, partial(DocumentEncoder, end_id=end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = sliced(batches)
         for first in batches:
             file_no = TaskContext.get().partitionId()
             name = f"{file_no // 1000:04d}/{file_no:07d}-{uuid.uuid4().hex}.pfor"
-            content = _FileContent(DocumentEncoder(vocabulary.value, end_id), percentile)
+            content = _FileContent(encoder(), percentile)
             n_bytes, _ = write_file(f"{folder}/{name}", content.pieces(chain([first], batches)))
             counts = {"n_docs": content.n_docs, "n_tokens": content.n_tokens, "n_bytes": n_bytes}
             yield pa.RecordBatch.from_pylist([{"file_no": file_no, "name": name, **counts}])

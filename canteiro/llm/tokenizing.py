@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, asking the library only once for each distinct word of a task."""
+"""Token ids from a ``tokenizers`` file, asking the library only about words that a worker has not met lately."""
 
 from __future__ import annotations
 
@@ -7,16 +7,18 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from canteiro.llm.batches import from_binary, offsets_of, ranges, to_binary
 
+T = TypeVar("T")
+
 _MEMO_BYTES = 32 * 2**20
 _CHUNKS_PER_CALL = 4_096
 
@@ -31,9 +33,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """A vocabulary file's bytes, a few megabytes, so that executors need no copy of their own."""
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+def per_worker(spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:
+    """A function for tasks that gives ``build`` of a vocabulary file's bytes, so executors need no copy of the file.
+
+    The few megabytes are broadcast. A worker keeps a broadcast between tasks, and with it what was built and learnt.
+    """
+    shipped = spark.sparkContext.broadcast({"vocabulary": Path(path).read_bytes()})
+
+    def instance() -> T:
+        if "built" not in shipped.value:
+            shipped.value["built"] = build(shipped.value["vocabulary"])
+        return shipped.value["built"]
+
+    return instance
 
 
 class ChunkMemo:
