@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 2 * 2**20
+# So much text at a time keeps the working arrays in the processor's cache.
+_CACHE_BYTES = 2**17
 _SHORT_WORD_BYTES = 32
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -66,6 +68,11 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     All short words are hashed together, eight bytes at a step. The rare long ones go to xxHash one by one.
     """
+    hashes, offsets = zip(*(_hash_words(texts[rows]) for rows in slices(texts, _CACHE_BYTES)))
+    return np.concatenate(hashes), offsets_of(np.concatenate([np.diff(part) for part in offsets]))
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = from_binary(pc.ascii_lower(texts))
     data, offsets = np.insert(data, np.append(offsets, [len(data)] * 7), ord(" ")), offsets + np.arange(len(offsets))
     blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)

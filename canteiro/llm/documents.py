@@ -15,6 +15,11 @@ def text_of(text_col: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(text_col)), F.lit(""))
 
 
+def raw_text_of(text_col: str) -> Column:
+    """The text, empty if null, for steps that take it as bytes and so need not pay for validating it."""
+    return F.coalesce(named(text_col), F.lit(""))
+
+
 def word_count(text_col: str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long")

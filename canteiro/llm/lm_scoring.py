@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from canteiro.arguments import require_at_least
 from canteiro.functions.names import named
 from canteiro.llm.batches import chain_hash, from_binary, sliced
-from canteiro.llm.documents import text_of
+from canteiro.llm.documents import raw_text_of
 from canteiro.llm.parcels import Shard, shard_of
 from canteiro.llm.pitman_yor import FEATURES, FREQUENT_FEATURES, PARCELS, SLICE_BYTES, LanguageModel, token_pairs
 from canteiro.llm.staging import workspace
@@ -55,7 +55,7 @@ def score_documents(
         """Questions about the wave's rare features, and the settled sums of its frequent ones, which travel along."""
         for batch in sliced(batches, SLICE_BYTES):
             keys, rows, n_tokens = _features_of(batch["text"])
-            due, readers = shard_of(keys, shards) % waves == wave, batch["reader"].to_numpy()
+            due, readers = np.flatnonzero(shard_of(keys, shards) % waves == wave), batch["reader"].to_numpy()
             keys, rows = keys[due], rows[due]
             sums, rare = _add_up(frequent.value, keys, rows, len(batch))
             settled = dict(zip(_SETTLED, (readers, n_tokens * (wave == 0), *sums)))
@@ -65,7 +65,7 @@ def score_documents(
             ]
             yield from pa.concat_tables(map(pa.table, parcels), promote_options="default").to_batches()
 
-    texts = docs.select(named(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+    texts = docs.select(named(id_col).alias("doc_id"), raw_text_of(text_col).alias("text"))
     texts = texts.withColumn("reader", F.xxhash64("doc_id", "text"))
     layout = ", ".join(["reader long", *(f"{name} double" for name in _SUMS)])
     with workspace(spark, "scores") as keep:
@@ -99,7 +99,7 @@ def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys of all words and pairs, the row that each is from, and every row's number of tokens."""
     contexts, tokens, n_tokens = token_pairs(texts)
     keys = np.column_stack([tokens, chain_hash(contexts, tokens)]).ravel()
-    return keys, np.repeat(np.arange(len(texts)), 2 * n_tokens), n_tokens
+    return keys, np.repeat(np.arange(len(texts), dtype=np.int32), 2 * n_tokens), n_tokens
 
 
 def _answer(shards: int, shard: Shard) -> pa.RecordBatch:

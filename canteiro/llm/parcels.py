@@ -19,7 +19,10 @@ from canteiro.llm.batches import from_binary, to_binary
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Even ranges of 64-bit hashes, so that sorted hashes are also sorted by shard."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.min_scalar_type(shards))
+    scaled = hashes >> np.uint64(32)
+    scaled *= np.uint64(shards)
+    scaled >>= np.uint64(32)
+    return scaled.astype(np.min_scalar_type(shards))
 
 
 class Parcels:
@@ -74,7 +77,7 @@ class Shard:
     """The parcels of one shard. ``shard[name]`` is their arrays of that name, in the order of their senders."""
 
     def __init__(self, parcels: Parcels, table: pa.Table):
-        self._parcels, self._table = parcels, table
+        self._parcels, self._table, self._opened = parcels, table, {}
         self._order = np.argsort(table["sender"].to_numpy(), kind="stable")
         self.number = table["shard"][0].as_py()
 
@@ -93,4 +96,6 @@ class Shard:
         return self._parcels.wrap(askers, np.full(len(askers), self.number), np.unique(offsets), answers)
 
     def _open(self, name: str) -> tuple[np.ndarray, np.ndarray]:
-        return from_binary(self._table[name].take(self._order), self._parcels.types[name])
+        if name not in self._opened:
+            self._opened[name] = from_binary(self._table[name].take(self._order), self._parcels.types[name])
+        return self._opened[name]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from canteiro.arguments import require_at_least
 from canteiro.functions.names import named
 from canteiro.llm.batches import chain_hash, hash_words, sliced
-from canteiro.llm.documents import text_of
+from canteiro.llm.documents import raw_text_of
 from canteiro.llm.parcels import Parcels, Shard, shard_of
 from canteiro.llm.seating import Restaurant
 from canteiro.llm.staging import RollingTable
@@ -112,7 +112,7 @@ def train_language_model(docs: DataFrame, sampler: Sampler = Sampler(), text_col
     Words are runs without ASCII white space, with A to Z in lower case. A null or empty text is one end token. Without
     rows, the model knows no word and gives the unknown one probability 1.
     """
-    spark, texts = docs.sparkSession, docs.select(text_of(text_col).alias("text"))
+    spark, texts = docs.sparkSession, docs.select(raw_text_of(text_col).alias("text"))
     size = docs.agg(F.sum(F.octet_length(named(text_col)))).first()[0] or 1
     sweep = _Sweep(sampler, math.ceil(size / sampler.shard_bytes))
     each, meet = PARCELS.each, PARCELS.meet

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _TABULATED = 512
-_CELLS_PER_STEP = 2**19
+_CELLS_PER_STEP = 2**15
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,14 @@ class Restaurant:
         self, customers: np.ndarray, others: np.ndarray, parent: np.ndarray, rng: np.random.Generator
     ) -> np.ndarray:
         """Each dish's new number of tables. Dishes are handled together in classes of similar size."""
-        tables, stirling = np.ones_like(customers), self._log_stirling()
+        tables, stirling = np.ones_like(customers), self._log_stirling().T.copy()
         for width in 2 ** np.arange(1, _TABULATED.bit_length()):
             dishes, step = np.flatnonzero((width // 2 < customers) & (customers <= width)), _CELLS_PER_STEP // width
             for some in np.split(dishes, range(step, len(dishes), step)):
-                opening = np.log(self.new_table_mass(others[some, None] + np.arange(width)) * parent[some, None])
-                log_odds = stirling[customers[some], 1 : width + 1] + opening.cumsum(axis=1)
-                cumulative = np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).cumsum(axis=1)
-                tables[some] += (cumulative < rng.random((len(some), 1)) * cumulative[:, -1:]).sum(axis=1)
+                opening = np.log(self.new_table_mass(others[some] + np.arange(width)[:, None]) * parent[some])
+                log_odds = stirling[1 : width + 1].take(customers[some], axis=1) + opening.cumsum(axis=0)
+                cumulative = np.exp(log_odds - log_odds.max(axis=0), dtype=np.float32).cumsum(axis=0)
+                tables[some] += (cumulative < rng.random(len(some), np.float32) * cumulative[-1]).sum(axis=0)
         crowded = customers > _TABULATED
         tables[crowded] = self._draw_crowded(customers[crowded], others[crowded], parent[crowded], rng)
         return tables

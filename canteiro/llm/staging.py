@@ -24,6 +24,7 @@ _COMPACT = {
     "parquet.page.size.row.check.min": 1,
     "parquet.block.size": 16 * 2**20,
     "parquet.enable.dictionary": False,
+    "parquet.compression.codec.zstd.level": 1,
 }
 
 
