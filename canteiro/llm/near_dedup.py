@@ -257,6 +257,7 @@ def _compare(leaves: DataFrame, evidence: DataFrame, search: ChosenPath) -> Data
                 yield pa.RecordBatch.from_pylist(merged_rows, layout)
                 merged_rows = []
         yield pa.RecordBatch.from_pylist(merged_rows, layout)
+        pa.default_memory_pool().release_unused()
 
     least_agreement = search.least_agreement
     lists = leaves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("member", "group"))).alias("members"))

@@ -18,7 +18,7 @@ from canteiro.arguments import require_at_least
 from canteiro.functions.names import named
 from canteiro.llm.batches import offsets_of, ranges, sliced, to_binary
 from canteiro.llm.documents import text_of, unpack_row, whole_row
-from canteiro.llm.tokenizing import DocumentEncoder, per_worker
+from canteiro.llm.tokenizing import ENCODE_BYTES, DocumentEncoder, per_worker
 from canteiro.operators.sizing import shuffle_partitions
 from canteiro.scratch import materialize
 
@@ -43,7 +43,7 @@ def cut_pieces(
     encoder = per_worker(docs.sparkSession, tokenizer_file, partial(DocumentEncoder, end_id=end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, ENCODE_BYTES):
             ids, offsets = encoder().encode(batch["text"])
             sizes = np.diff(offsets)
             counts = -(-sizes // capacity)

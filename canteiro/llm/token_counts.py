@@ -29,6 +29,7 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A character in no piece. Text after it is encoded as if it stood alone, but without a leading space.
 _BARRIER = "\U0010ffff"
 _CACHED_STEPS = 2**17
+_MEMO_BYTES = 32 * 2**20
 
 
 def with_prefix_counts(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
@@ -85,7 +86,7 @@ class PrefixCounter:
         self._barrier_tokens = len(library.encode(_BARRIER))
         self._advance = lru_cache(_CACHED_STEPS)(self._pieces_ending)
         self._cost = lru_cache(2 * _CACHED_STEPS)(self._tokens_after)
-        self._memo = ChunkMemo(self._increments)
+        self._memo = ChunkMemo(self._increments, _MEMO_BYTES)
 
     def count(self, texts: pa.Array) -> pa.ListArray:
         """The counts of all prefixes of each text. The empty prefix takes the place of the model's leading space."""

@@ -30,7 +30,7 @@ from canteiro.functions.names import named
 from canteiro.llm.batches import offsets_of, sliced, to_binary
 from canteiro.llm.documents import text_of
 from canteiro.llm.pfor import BLOCK, PERCENTILE, decode_blocks, encode_blocks
-from canteiro.llm.tokenizing import DocumentEncoder, per_worker
+from canteiro.llm.tokenizing import ENCODE_BYTES, DocumentEncoder, per_worker
 from canteiro.operators.ordering import running_total
 from canteiro.operators.sizing import shuffle_partitions
 from canteiro.scratch import materialize, scratch_scope, write_and_read
@@ -67,7 +67,7 @@ def write_token_files(
     encoder = per_worker(spark, tokenizer_file, partial(DocumentEncoder, end_id=end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = sliced(batches)
+        batches = sliced(batches, ENCODE_BYTES)
         for first in batches:
             file_no = TaskContext.get().partitionId()
             name = f"{file_no // 1000:04d}/{file_no:07d}-{uuid.uuid4().hex}.pfor"

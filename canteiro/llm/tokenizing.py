@@ -19,7 +19,8 @@ from canteiro.llm.batches import from_binary, offsets_of, ranges, to_binary
 
 T = TypeVar("T")
 
-_MEMO_BYTES = 32 * 2**20
+ENCODE_BYTES = 2**20
+_MEMO_BYTES = 12 * 2**20
 _CHUNKS_PER_CALL = 4_096
 
 # The bytes with which a white space character, ASCII or not, can begin in UTF-8.
@@ -49,13 +50,13 @@ def per_worker(spark: SparkSession, path: str, build: Callable[[bytes], T]) -> C
 
 
 class ChunkMemo:
-    """Maps texts to numbers chunk by chunk, and remembers the numbers of recent chunks in bounded memory.
+    """Maps texts to numbers chunk by chunk, and remembers the numbers of recent chunks in about ``max_bytes``.
 
     ``compute`` gets new chunks in sorted order and gives a sequence of numbers for each.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int):
+        self._compute, self._max_bytes = compute, max_bytes
         self._forget()
 
     def expand(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +71,7 @@ class ChunkMemo:
         return self._values[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(bounds, offsets)]
 
     def _find(self, chunks: pa.Array) -> np.ndarray:
-        if self._chunks.nbytes + self._values.nbytes > _MEMO_BYTES:
+        if self._chunks.nbytes + self._values.nbytes > self._max_bytes:
             self._forget()
         places = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
         entries = np.full(len(chunks), -1)
@@ -120,13 +121,15 @@ class DocumentEncoder:
         )
         self._opens_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *(token.content.encode()[0] for token in added)])
         self._alphabet = _byte_alphabet()
-        self._memo = ChunkMemo(self._ids)
+        self._memo = ChunkMemo(self._ids, _MEMO_BYTES)
         self._end_id = end_id
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Values (little-endian unsigned 32-bit) and offsets of the texts' ids."""
         data, offsets = from_binary(texts)
         ids, offsets = self._memo.expand(data, offsets, self._safe_cuts(data, offsets))
+        # Arrow would keep its freed memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids.astype("<u4"), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
