@@ -4,10 +4,13 @@ The join follows PPJoin (Xiao et al., 2008). With each line's words ordered from
 share one of their first few (prefix filter), be of similar size (length filter) and have enough words left after the
 shared one (positional filter). Parity bitmaps (Sandes et al., 2020) bound the difference of two sets from below. All
 four only discard pairs that cannot match, and the rest are verified on their full sets.
+
+Texts are read twice: to turn their words into 64-bit hashes, and to cut the lines. All other steps use the hashes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -25,16 +28,23 @@ from canteiro.scratch import materialize
 
 MIN_PERCENT = 80
 _BLANKS = " \n\t\v\f\r"
-# The rarity level of the empty word between two blanks is fixed, so that its token is known and can be removed.
-_TOP_LEVEL = 127
 _SKETCH = ["set_no", "size", "whole", "half"]
+_DIGEST = ["digest_0", "digest_1"]
+# Up to this size, 64 parities tell nearly all unlike sets apart. Larger sets get 128.
+_SMALL_SET = 48
+# A dictionary stores a word's hash in two or three bytes. A line may be huge, so sizes are checked from the first row.
+_WORD_LISTS = {
+    "parquet.dictionary.page.size": 4 * 2**20,
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def remove_repeated_lines(
     docs: DataFrame,
     min_percent: int = MIN_PERCENT,
     rarity_bits: int | None = None,
-    waves: int = 2,
+    waves: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -56,28 +66,38 @@ def remove_repeated_lines(
     require_at_least(1, rarity_bits=rarity_bits, waves=waves)
     spark, key = docs.sparkSession, document_key(id_col, text_col).alias("doc")
     texts = docs.select(key, named(text_col).alias("text"))
-    with workspace(spark, "kept-lines") as keep:
+    with workspace(spark, "removed-lines") as keep:
+        lines = materialize(_hashed_lines(texts), "lines", _WORD_LISTS)
+        judged = _with_first_copy(lines)
+        firsts = judged.where(F.col("first").isNull() | (F.col("first.set_no") == F.col("set_no")))
+        copies = judged.where((F.col("first.doc") != F.col("doc")) | (F.col("first.line_no") != F.col("line_no")))
         with workspace(spark, "line-sets") as save:
-            sets = save(_distinct_sets(texts, rarity_bits, min_percent))
+            sets = save(_describe_sets(firsts, _rarity_table(lines, rarity_bits), rarity_bits, min_percent))
         with workspace(spark, "settled-lines") as save:
-            settled = save(_later_matches(_pivot_pairs(sets, min_percent), sets, texts, min_percent))
-        marked = join_measured(sets, settled.withColumn("settled", F.lit(True)), ["set_no"]).fillna(False, ["settled"])
+            settled = save(_later_matches(_pivot_pairs(sets, min_percent), lines, min_percent))
+        flags = settled.select("set_no", F.lit(True).alias("settled"))
+        marked = join_measured(sets, flags, ["set_no"]).fillna(False, ["settled"])
         pairs = []
         for wave in range(waves):
             with workspace(spark, "line-pairs") as save:
                 pairs.append(save(_prefix_pairs(marked, min_percent, F.pmod("token", F.lit(waves)) == wave)))
-        matched = _later_matches(union_all(pairs), sets, texts, min_percent)
-        firsts = join_measured(marked.where(~F.col("settled")), matched, ["set_no"], "left_anti")
-        kept = keep(firsts.groupBy("doc").agg(F.collect_list("line_no").alias("kept")))
+        matched = _later_matches(union_all(pairs), lines, min_percent)
+        going = union_all([part.select("doc", "line_no") for part in (copies, settled, matched)])
+        removed = keep(going.groupBy("doc").agg(F.collect_set("line_no").alias("removed")))
+
+    rows = join_measured(docs.select(whole_row(docs), key), removed, ["doc"], extra_bytes=4 * F.size("removed"))
+    return _cut_lines(rows, text_col)
 
-    rows = join_measured(docs.select(whole_row(docs), key), kept, ["doc"], extra_bytes=4 * F.size("kept"))
-    lines = F.col("lines")
-    wordless = F.array_compact(F.transform(lines, lambda line, number: F.when(~_has_word(line), number)))
-    staying = F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), wordless))
-    rows = rows.withColumn("lines", F.split(F.col("row")[text_col], "\n")).withColumn("kept", staying)
-    text = F.array_join(F.transform("kept", lambda number: lines[number]), "\n")
-    n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "kept"))
-    return unpack_row(rows, **{text_col: text}, n_lines=n_lines, n_removed=n_lines - n_kept)
+
+def _cut_lines(rows: DataFrame, text_col: str) -> DataFrame:
+    """Unpack ``row``, without the lines whose numbers are in ``removed``."""
+    original, lines = F.col("row")[text_col], F.col("lines")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    text = F.when(F.col("removed").isNull(), original).otherwise(shortened)
+    n_lines, n_removed = (F.coalesce(F.array_size(name), F.lit(0)).cast("long") for name in ("lines", "removed"))
+    rows = rows.withColumn("lines", F.split(original, "\n"))
+    return unpack_row(rows, **{text_col: text}, n_lines=n_lines, n_removed=n_removed)
 
 
 def _has_word(line: Column) -> Column:
@@ -91,20 +111,41 @@ def _plain(text: Column) -> Column:
     return F.lower(F.when(reduce(or_, map(text.contains, rare)), spaced).otherwise(text))
 
 
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """One row per line with words: a unique ``set_no``, its place, its distinct ``words`` and their 128-bit digest."""
+    lines = texts.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    hashed = lines.where(_has_word(F.col("line"))).select("doc", "line_no", words.alias("words"))
+    digest = [F.xxhash64(F.lit(seed), "words").alias(name) for seed, name in enumerate(_DIGEST)]
+    return hashed.select(F.monotonically_increasing_id().alias("set_no"), "*", *digest)
+
+
+def _with_first_copy(lines: DataFrame) -> DataFrame:
+    """Add the place of the ``first`` line with the same words and the number of ``copies``; null for unique lines."""
+    repeated = lines.groupBy(_DIGEST[0]).count().where(F.col("count") > 1).drop("count")
+    members = join_measured(lines.drop("words"), repeated, repeated.columns, "left_semi")
+    groups = members.groupBy(_DIGEST).agg(F.min(_place()).alias("first"), F.count("*").alias("copies"))
+    return join_measured(lines, groups, _DIGEST, extra_bytes=64)
+
+
+def _place() -> Column:
+    """What orders lines from earlier to later."""
+    return F.struct("doc", "line_no", "set_no")
+
+
 def _bucket(word: Column, bits: int) -> Column:
-    return F.hash(word).bitwiseAND(2**bits - 1)
+    return word.bitwiseAND(F.lit(2**bits - 1).cast("long")).cast("int")
 
 
-def _rarity_table(texts: DataFrame, bits: int) -> Column:
-    """One array of ``2 ** bits`` bytes: the logarithm of how often the words of each bucket occur in the corpus.
+def _rarity_table(lines: DataFrame, bits: int) -> Column:
+    """One array of ``2 ** bits`` bytes: the logarithm of how many of the ``lines`` hold the words of each bucket.
 
     Any fixed order of words keeps the join exact, so words may share a bucket, and no join with a vocabulary is needed.
     """
-    lines = texts.select(F.explode(F.split(_plain(F.col("text")), "\n")).alias("line"))
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    buckets = words.select(_bucket(F.col("word"), bits).alias("id"))
-    counts = buckets.union(texts.sparkSession.range(2**bits)).groupBy("id").count()
-    level = F.when(F.col("id") == _bucket(F.lit(""), bits), _TOP_LEVEL).otherwise(F.floor(2 * F.log2("count")))
+    buckets = lines.select(F.explode("words").alias("word")).select(_bucket(F.col("word"), bits).alias("id"))
+    counts = buckets.groupBy("id").count().join(lines.sparkSession.range(2**bits), "id", "right")
+    level = F.coalesce(F.floor(2 * F.log2("count")), F.lit(0))
     levels = F.sort_array(F.collect_list(F.col("id") * 128 + level))
     pages = counts.groupBy(F.shiftright("id", 12).alias("page")).agg(
         F.transform(levels, lambda level: (level % 128).cast("byte")).alias("levels")
@@ -112,40 +153,38 @@ def _rarity_table(texts: DataFrame, bits: int) -> Column:
     return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"])).scalar()
 
 
-def _distinct_sets(texts: DataFrame, bits: int, percent: int) -> DataFrame:
-    """One row per distinct set: its first line, its number of ``copies``, and all that the filters need of it."""
+def _describe_sets(lines: DataFrame, rarity: Column, bits: int, percent: int) -> DataFrame:
+    """Each line's place, its number of ``copies``, and all that the filters need of its set."""
 
-    def token(word: Column, level: Column) -> Column:
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+    def token(word: Column) -> Column:
+        # Spark sorts an array as plain numbers only if it knows that none is null.
+        level = F.coalesce(F.get("rarity", _bucket(word, bits)), F.lit(0).cast("byte"))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
     def parities(counted: Callable[[Column], Column]) -> Column:
         def flip(so_far: Column, word: Column) -> Column:
-            return so_far.bitwiseXOR(F.call_function("shiftleft", counted(word), word.bitwiseAND(63).cast("int")))
+            return so_far.bitwiseXOR(F.call_function("shiftleft", counted(word), _bucket(word, 6)))
 
         return F.aggregate("words", F.lit(0).cast("long"), flip)
 
-    lines = texts.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
     # The table must be named once, by the very next projection. Only then does Spark inline it instead of copying it
     # into every row.
-    worded = lines.where(_has_word(F.col("line"))).withColumn("rarity", _rarity_table(texts, bits))
-    tokens = F.transform(F.split("line", " "), lambda word: token(word, F.get("rarity", _bucket(word, bits))))
-    distinct = F.array_remove(F.array_distinct(tokens), token(F.lit(""), F.lit(_TOP_LEVEL)))
-    ordered = worded.select("doc", "line_no", distinct.alias("words")).withColumn("tokens", F.sort_array("words"))
+    rated = lines.withColumn("rarity", rarity)
+    ordered = rated.select(*lines.columns, F.sort_array(F.transform("words", token)).alias("tokens"))
     size = F.size("tokens")
-    prefix = size - _divide_up(size * percent, 100) + 1
+    prefix = size - _divide_up(size.cast("long") * percent, 100) + 1
     marks = [F.slice("words", 1, 4), F.slice("words", F.greatest(size - 3, F.lit(1)), 4), F.slice("tokens", prefix, 3)]
-    first = F.struct(
+    return ordered.select(
+        "set_no",
         "doc",
         "line_no",
+        F.coalesce("copies", F.lit(1)).alias("copies"),
         size.alias("size"),
-        parities(lambda word: F.shiftright(word, 6).bitwiseAND(1)).alias("half"),
+        parities(lambda _: F.lit(1).cast("long")).alias("whole"),
+        F.when(size > _SMALL_SET, parities(lambda word: F.shiftrightunsigned(word, 63))).alias("half"),
         F.array(*map(F.xxhash64, marks)).alias("marks"),
         F.transform(F.slice("tokens", 1, prefix), lambda token: F.hash(token)).alias("prefix"),
     )
-    whole = parities(lambda _: F.lit(1).cast("long")).alias("whole")
-    described = ordered.select(F.xxhash64("tokens").alias("digest"), whole, first.alias("first"))
-    sets = described.groupBy("digest", "whole").agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-    return sets.select(F.monotonically_increasing_id().alias("set_no"), "whole", "copies", "first.*")
 
 
 def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -164,12 +203,17 @@ def _pivot_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
 def _prefix_pairs(sets: DataFrame, percent: int, in_wave: Column) -> DataFrame:
     """All pairs that pass the filters, unless the later set is known to be ``settled`` already."""
-    place = F.col("place")
-    entries = sets.select(*_SKETCH, "doc.id", "settled", "prefix", F.posexplode("prefix").alias("place", "token"))
-    entries = entries.where(in_wave).withColumn("previous", F.get("prefix", place - 1)).drop("prefix")
-    # Against sets at least as large as itself, a shorter prefix will do.
-    indexed = place <= F.col("size") - _divide_up(F.col("size") * 2 * percent, 100 + percent)
-    probes, index = entries.where(~F.col("settled")).alias("a"), entries.where(F.col("settled") | indexed).alias("b")
+    place, size, settled = F.col("place"), F.col("size").cast("long"), F.col("settled")
+    # A set that is not settled is found only by sets at least as large as itself.
+    smallest_match = F.when(settled, _divide_up(size * percent, 100)).otherwise(size)
+    largest_match = (size - place) * (100 + percent) / percent - size
+    banded = sets.select(*_SKETCH, "doc.id", "settled", "prefix", _size_band(smallest_match).alias("band"))
+    entries = banded.select("*", F.posexplode("prefix").alias("place", "token")).where(in_wave)
+    entries = entries.withColumn("previous", F.get("prefix", place - 1)).drop("prefix")
+    # The band of the probing set is part of the key, so sets of very different sizes never meet.
+    bands, key = F.explode(F.sequence("band", _size_band(largest_match))), F.hash("token", "band")
+    probes = entries.where(~settled).withColumn("key", key).alias("a")
+    index = entries.where(largest_match >= smallest_match).withColumn("band", bands).withColumn("key", key).alias("b")
 
     a_size, b_size = F.col("a.size").cast("long"), F.col("b.size").cast("long")
     b_is_smaller = (b_size < a_size) | ((b_size == a_size) & (F.col("b.set_no") < F.col("a.set_no")))
@@ -177,7 +221,7 @@ def _prefix_pairs(sets: DataFrame, percent: int, in_wave: Column) -> DataFrame:
     most_shared = F.least(a_size - F.col("a.place"), b_size - F.col("b.place"))
     met_before = F.coalesce(F.col("a.previous") == F.col("b.previous"), F.lit(False))
     passes = (
-        (F.col("a.token") == F.col("b.token"))
+        (F.col("a.key") == F.col("b.key"))
         & _could_match(percent)
         & (most_shared * (100 + percent) >= (a_size + b_size) * percent)
         & F.when(F.col("b.settled"), b_may_be_earlier).otherwise(b_is_smaller)
@@ -186,14 +230,19 @@ def _prefix_pairs(sets: DataFrame, percent: int, in_wave: Column) -> DataFrame:
     return _as_pairs(probes.hint("merge").join(index, passes))
 
 
+def _size_band(size: Column) -> Column:
+    """A number that rises by one each time ``size`` grows by half."""
+    return F.floor(F.ln(size) / math.log(1.5))
+
+
 def _could_match(percent: int) -> Column:
     """The length and bitmap filters for the sets ``a`` and ``b``.
 
-    Every token flips one bit of ``whole``, and every other one also of ``half``, which makes 128 parities in all.
+    Every token flips one bit of ``whole``. In a large set every other one also flips a bit of ``half``.
     """
     a_size, b_size = F.col("a.size").cast("long"), F.col("b.size").cast("long")
     whole, half = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in ("whole", "half"))
-    least_difference = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+    least_difference = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.bit_count(whole))
     similar_size = F.least(a_size, b_size) * 100 >= F.greatest(a_size, b_size) * percent
     return (least_difference * (100 + percent) <= (a_size + b_size) * (100 - percent)) & similar_size
 
@@ -202,26 +251,17 @@ def _as_pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.col("a.set_no").alias("one"), F.col("b.set_no").alias("other")).distinct()
 
 
-def _later_matches(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``set_no`` of the later set of each pair that truly matches. Only the lines in ``pairs`` are read again."""
-    pairs = materialize(pairs, "candidates")
+def _later_matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The place of the later line of each pair whose full sets truly match."""
+    pairs = materialize(pairs.distinct(), "candidates")
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("set_no")).distinct()
-    places = join_measured(sets.select("set_no", "doc", "line_no"), wanted, ["set_no"], "left_semi")
-    per_doc = places.groupBy("doc").agg(F.collect_list(F.struct("line_no", "set_no")).alias("wanted"))
-    found = join_measured(texts, per_doc, ["doc"], "inner", extra_bytes=32 * F.size("wanted"))
-
-    def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda place: place.withField("line", F.get(lines, place["line_no"])))
-
-    lines = found.select("doc", F.inline_outer(F.transform(F.array(F.split("text", "\n")), pick)[0]))
-    words = F.array_remove(F.array_distinct(F.split(_plain(F.col("line")), " ")), "")
-    whole = F.struct(F.struct("doc", "line_no", "set_no").alias("place"), words.alias("tokens"))
-    full = materialize(lines.select("set_no", whole.alias("set")).dropDuplicates(["set_no"]), "full-sets")
+    found = join_measured(lines.drop(*_DIGEST), wanted, ["set_no"], "left_semi")
+    full = found.select("set_no", F.struct(_place().alias("place"), "words"))
 
     both = pairs.join(full.toDF("one", "a"), "one").join(full.toDF("other", "b"), "other")
-    shared = F.size(F.array_intersect("a.tokens", "b.tokens")).cast("long")
-    similar = shared * (100 + percent) >= (F.size("a.tokens").cast("long") + F.size("b.tokens")) * percent
-    return both.where(similar).select(F.greatest("a.place", "b.place")["set_no"].alias("set_no")).distinct()
+    shared = F.size(F.array_intersect("a.words", "b.words")).cast("long")
+    similar = shared * (100 + percent) >= (F.size("a.words").cast("long") + F.size("b.words")) * percent
+    return both.where(similar).select(F.greatest("a.place", "b.place").alias("later")).select("later.*").distinct()
 
 
 def _divide_up(dividend: Column, divisor: int) -> Column:
