@@ -32,12 +32,6 @@ _SKETCH = ["set_no", "size", "whole", "half"]
 _DIGEST = ["digest_0", "digest_1"]
 # Up to this size, 64 parities tell nearly all unlike sets apart. Larger sets get 128.
 _SMALL_SET = 48
-# A dictionary stores a word's hash in two or three bytes. A line may be huge, so sizes are checked from the first row.
-_WORD_LISTS = {
-    "parquet.dictionary.page.size": 4 * 2**20,
-    "parquet.block.size": 16 * 2**20,
-    "parquet.page.size.row.check.min": 1,
-}
 
 
 def remove_repeated_lines(
@@ -67,7 +61,8 @@ def remove_repeated_lines(
     spark, key = docs.sparkSession, document_key(id_col, text_col).alias("doc")
     texts = docs.select(key, named(text_col).alias("text"))
     with workspace(spark, "removed-lines") as keep:
-        lines = materialize(_hashed_lines(texts), "lines", _WORD_LISTS)
+        with workspace(spark, "lines") as save:
+            lines = save(_hashed_lines(texts))
         judged = _with_first_copy(lines)
         firsts = judged.where(F.col("first").isNull() | (F.col("first.set_no") == F.col("set_no")))
         copies = judged.where((F.col("first.doc") != F.col("doc")) | (F.col("first.line_no") != F.col("line_no")))
