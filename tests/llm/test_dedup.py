@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -82,6 +82,18 @@ def test_no_filter_loses_a_repeated_line(spark, percent, broadcast):
         assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), lines_by_hand(rows, percent))
 
 
+def test_lines_of_any_size_match_right_up_to_the_threshold(spark):
+    rows = []
+    for size in [*range(5, 130), 400, 3_000]:
+        for case, (too_few, longer_first) in enumerate(product((0, 1), repeat=2)):
+            words = [f"s{size}c{case}w{n}" for n in range(size)]
+            # The words that only the longer line has are its rarest, which is the hardest case for every filter.
+            pair = [" ".join(words[size // 5 + too_few :]), " ".join(words)]
+            rows += enumerate(reversed(pair) if longer_first else pair, len(rows))
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), lines_by_hand(rows, 80))
+
+
 def near_copies_by_hand(rows):
     word_lists = [words_of(text) for _, text in rows]
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in word_lists]
