@@ -1,11 +1,12 @@
 """Streams that keep the raw, base and company tables current.
 
-Their state is the stored table itself. Each batch is compared with the latest snapshot and writes only what is new,
+Their state is the stored table itself. Each batch is compared with the latest snapshot and changes only what is new,
 so lateness, order and replays do not matter and a commit's size follows the batch rather than the table.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from canteiro.functions.names import named
 from canteiro.operators.conform import conform_schema
 from canteiro.operators.latest import last_per_key
 from canteiro.operators.merge import Delta, upsert_newest
 from canteiro.operators.register import CUTOFF, filter_since
+from canteiro.operators.sizing import estimated_bytes, small_task_session
 from canteiro.plans.enrich import (
     FIRST_PASS,
     KEY,
@@ -35,6 +38,9 @@ from canteiro.sources.store import Store
 from canteiro.sources.tables import read_table, working_store
 from canteiro.streaming.runner import CATCH_UP, Trigger, replay_table, start_batches
 
+# A batch whose last areas take up this share of the base's stored size is cheaper to apply by writing the base anew.
+_REWRITE_SHARE = 0.02
+
 
 def start_enrichment(
     works: DataFrame,
@@ -74,6 +80,9 @@ def start_base_upkeep(
 
     It starts as the kept ``works`` without areas, sorted by id within files, and remembers the ``load_ord`` that each
     row's area came with. After that, ``works`` is not read again.
+
+    A small batch stores only the rows that it changes. A large one replaces the table in a single join, which spares
+    every later batch and reader from shuffling all the superseded rows again.
     """
     if "live_base" not in store.snapshot():
         blanks = {field.name: F.lit(None).cast(field.dataType) for field in areas.schema if field.name != "work_id"}
@@ -82,8 +91,13 @@ def start_base_upkeep(
 
     def commit(batch: DataFrame) -> None:
         before = store.snapshot()
-        updated = materialize(rows_with_later_area(before.read("live_base"), batch), "updated-base-rows")
-        store.merge({"live_base": Delta(updated, ["work_id"], updated.select("work_id").distinct())}, before)
+        base = replace(before, spark=small_task_session(store.spark, before.read("live_base"))).read("live_base")
+        newest = _last_areas(batch)
+        if estimated_bytes(newest) >= _REWRITE_SHARE * estimated_bytes(base):
+            store.publish({"live_base": _with_later_areas(base, newest)}, before)
+        else:
+            updated = materialize(rows_with_later_area(base, newest), "updated-base-rows")
+            store.merge({"live_base": Delta(updated, ["work_id"], updated.select("work_id").distinct())}, before)
 
     return start_batches(areas, commit, checkpoint, trigger)
 
@@ -93,12 +107,25 @@ def rows_with_later_area(base: DataFrame, areas: DataFrame) -> DataFrame:
 
     The batch is reduced and written first, so Spark knows its size and can stream the base past it without a shuffle.
     """
-    newest = materialize(last_per_key(areas, ["work_id"], ["load_ord"]), "batch-areas")
+    newest = _last_areas(areas)
     works = base.withColumn("_applied", F.col("load_ord")).drop(*newest.drop("work_id").columns)
     is_later = F.col("_applied").isNull() | (F.col("load_ord") > F.col("_applied"))
     return works.join(newest, "work_id").where(is_later).select(*base.columns)
 
 
+def _last_areas(areas: DataFrame) -> DataFrame:
+    return materialize(last_per_key(areas, ["work_id"], ["load_ord"]), "batch-areas")
+
+
+def _with_later_areas(base: DataFrame, newest: DataFrame) -> DataFrame:
+    """All rows of ``base``, with their work's one record in ``newest`` where that is later. Both sides may be large."""
+    area, names = F.col("_area"), newest.drop("work_id").columns
+    offered = newest.select("work_id", F.struct(*map(named, names)).alias("_area"))
+    is_later = area.isNotNull() & (F.col("load_ord").isNull() | (area["load_ord"] > F.col("load_ord")))
+    later = {name: F.when(is_later, area[name]).otherwise(named(name)) for name in names}
+    return base.hint("merge").join(offered, "work_id", "left").withColumns(later).select(*map(named, base.columns))
+
+
 def start_company_upserts(
     incoming: DataFrame, checkpoint: str, store: Store, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:

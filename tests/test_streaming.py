@@ -125,3 +125,15 @@ def test_earlier_areas_that_come_late_overwrite_nothing(spark, awkward_dir, stor
     deliver(start, areas.where(later))
     deliver(start, areas.where(~later))
     assert_matches_sql(store.read("live_base").drop("load_ord"), awkward_dir, read_sql("base_rows"))
+
+
+def test_a_large_batch_leaves_no_superseded_rows_and_a_small_one_stores_only_its_own(spark, store, deliver):
+    areas = spark.range(0, 20_000, 1, 2).selectExpr("id AS load_ord", "string(id) AS work_id", "'first' AS area")
+    works = areas.selectExpr("work_id", "'2021-01-01' AS registered_on", "sha1(work_id) AS work_name")
+    start = partial(tables.start_base_upkeep, store=store, works=works)
+    deliver(start, areas.where("load_ord > 0"))
+    (rewritten,) = store.snapshot().part_versions("live_base")
+
+    deliver(start, spark.sql("VALUES (20000L, '1', NULL), (0L, '2', 'earlier')").toDF(*areas.columns))
+    assert store.snapshot().part_versions("live_base")[0] == rewritten
+    assert_rows(store.read("live_base").groupBy("area").count(), [("first", 19_998), (None, 2)])
