@@ -21,7 +21,7 @@ from canteiro.functions.encodings import decode_text, name_encoding
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import materialize, new_folder, write_and_read
 from canteiro.sources.csv_blocks import BLOCK_COLUMNS, file_blocks, split_block
-from canteiro.sources.task_io import expand_rows, read_file
+from canteiro.sources.task_io import expand_rows, in_small_batches, read_file
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +74,11 @@ def load_csv(files: DataFrame, keys: Sequence[str]) -> CsvLoad:
 
 
 def stage_blocks(blocks: DataFrame) -> DataFrame:
-    """Write blocks to scratch space, so that their files are read only once."""
-    return materialize(blocks, "csv-blocks", _BLOCK_STORAGE)
+    """Write blocks to scratch space, so that their files are read only once.
+
+    The files, and later the blocks in any plan that starts from the result, reach Python workers in small batches.
+    """
+    return materialize(in_small_batches(blocks), "csv-blocks", _BLOCK_STORAGE)
 
 
 def blocks_of(files: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:

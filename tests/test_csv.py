@@ -4,6 +4,7 @@ import csv
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -216,3 +217,14 @@ def test_inference_agrees_with_the_strict_loader_on_sound_deliveries(spark, samp
     strict = load_csv_files(spark, sample_dir)
     inferred = load_csv_unknown_dialect(spark, sample_dir).join(strict.select("file_id"), "file_id", "left_semi")
     assert_rows(inferred.select(*strict.columns), rows_of(strict))
+
+
+def test_workers_get_the_blocks_of_a_large_file_a_few_at_a_time(spark):
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    before, content = spark.conf.getAll, b"a;b\n" + b"1234567;1234567\n" * 500_000
+    load = load_csv(as_files(spark, [content]), ["file_id"])
+    sizes = [size for (size,) in rows_of(load.blocks.mapInArrow(measure, "size long"))]
+    assert max(sizes) < 2 * 2**20 and sum(sizes) > len(content)
+    assert spark.conf.getAll == before
