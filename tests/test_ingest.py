@@ -24,9 +24,10 @@ from canteiro.plans.stages import (
     transform,
 )
 from canteiro.schemas import TABLES
-from canteiro.sources.archives import ArchiveLimits, archives_in_folder, extract_members
+from canteiro.sources.archives import ArchiveLimits, archives_in_folder, extract_members, open_archive
 from canteiro.sources.downloads import DownloadPolicy, download_archives
 from canteiro.sources.fetch import Answer
+from canteiro.sources.task_io import expand_rows
 from tests.support import assert_rows, plan_of, tamper, zip_bytes
 
 WORKS = "Obra;Data de registro;NI do responsável;Nota\n01;2021-03-04;00.000.001/0001-99;a\n02;2019-01-01;;b\n"
@@ -236,3 +237,16 @@ def test_the_command_line_refuses_what_cannot_work(store, arguments, exit_code):
     with pytest.raises(SystemExit) as stopped:
         cli.main([store.root, *arguments.split()])
     assert stopped.value.code == exit_code
+
+
+def test_a_large_archive_in_a_cell_is_read_where_it_lies(spark):
+    def inspect(file):
+        with open_archive(file) as (size, archive):
+            unpacked = archive and len(archive.read("obras.csv"))
+        yield {"copied": isinstance(file["content"], bytes), "size": size, "unpacked": unpacked}
+
+    whole = zip_bytes(("obras.csv", "1\n" * 2**20), method=zipfile.ZIP_STORED)
+    # The second archive is a made-up corruption: its directory is cut off.
+    archives = spark.createDataFrame([(1, whole), (2, whole[:-100]), (3, None)], "archive_id int, content binary")
+    seen = expand_rows(archives, inspect, "copied boolean, size long, unpacked long", ["archive_id"])
+    assert_rows(seen, [(1, False, len(whole), 2**21), (2, False, len(whole) - 100, None), (3, False, None, None)])
