@@ -10,9 +10,11 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from canteiro.functions.encodings import decode_text, name_encoding
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import materialize, new_folder, write_and_read
 from canteiro.sources.csv_blocks import BLOCK_COLUMNS, file_blocks, split_block
-from canteiro.sources.task_io import expand_rows, in_small_batches, read_file
+from canteiro.sources.task_io import BATCH_BYTES, expand_rows, in_small_batches, read_file
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +35,7 @@ _BLOCK_STORAGE = {
     "parquet.page.size.row.check.max": 64,
     "parquet.enable.dictionary": False,
 }
-_BLOCKS_PER_BATCH = 32
+_BLOCK_OVERHEAD_BYTES = 4 * 2**10
 
 
 @dataclass(frozen=True, eq=False)
@@ -139,15 +141,18 @@ def explode_cells(records: DataFrame, *columns: str) -> DataFrame:
 
 def _split(data: Column, encoding: Column, width: Column) -> Column:
     """The fields of every record in a sound block; no records for a null one."""
-
-    @F.arrow_udf("array<array<string>>")
-    def split(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        nothing = pa.array([], pa.list_(pa.string()))
-        for columns in batches:
-            for start in range(0, len(columns[0]), _BLOCKS_PER_BATCH):
-                blocks = zip(*(column[start : start + _BLOCKS_PER_BATCH].to_pylist() for column in columns))
-                records = [split_block(*block) if block[0] else nothing for block in blocks]
-                offsets = pa.array(accumulate(map(len, records), initial=0), pa.int32())
-                yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(records))
-
-    return split(data, encoding, "delimiter", width)
+    return F.arrow_udf(_split_batches, "array<array<string>>")(data, encoding, "delimiter", width)
+
+
+def _split_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Split about ``BATCH_BYTES`` of blocks at a time, since their fields take several times the room."""
+    nothing = pa.array([], pa.list_(pa.string()))
+    for columns in batches:
+        sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy().astype(np.int64) + _BLOCK_OVERHEAD_BYTES
+        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BATCH_BYTES, prepend=-1)).tolist()
+        for start, end in pairwise([*firsts, len(sizes)]):
+            blocks = zip(*(column[start:end].to_pylist() for column in columns))
+            records = [split_block(*block) if block[0] else nothing for block in blocks]
+            offsets = pa.array(accumulate(map(len, records), initial=0), pa.int32())
+            yield pa.ListArray.from_arrays(offsets, pa.concat_arrays(records))
+    pa.default_memory_pool().release_unused()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from canteiro.plans.base import base_from_csv_folders
 from canteiro.plans.deliveries import load_csv_files, load_csv_unknown_dialect
-from canteiro.sources import csv_blocks
+from canteiro.sources import csv_blocks, csv_files
 from canteiro.sources.csv_dialects import load_inferring_dialect
 from canteiro.sources.csv_files import explode_cells, load_csv
 from canteiro.sources.csv_folders import MalformedCsv, read_csv_folders
@@ -228,3 +228,11 @@ def test_workers_get_the_blocks_of_a_large_file_a_few_at_a_time(spark):
     sizes = [size for (size,) in rows_of(load.blocks.mapInArrow(measure, "size long"))]
     assert max(sizes) < 2 * 2**20 and sum(sizes) > len(content)
     assert spark.conf.getAll == before
+
+
+def test_fields_leave_a_worker_in_small_batches_however_many_blocks_arrive():
+    blocks = [b"1234567;1234567\n" * 2**14] * 40 + [None]
+    columns = pa.array(blocks), *(pa.repeat(value, len(blocks)) for value in ("utf-8", ";", 2))
+    batches = list(csv_files._split_batches(iter([columns])))
+    assert max(batch.nbytes for batch in batches) < 3 * 2**20
+    assert [len(records) for batch in batches for records in batch] == [2**14] * 40 + [0]
