@@ -39,6 +39,7 @@ from canteiro.sources.csv_files import CsvLoad, describe_files, explode_cells, n
 from canteiro.sources.filesystem import FileSystem, exactly
 from canteiro.sources.store import MAX_PARTS, MissingTable, Rotation, Snapshot, Store
 from canteiro.sources.tables import read_table, working_store
+from canteiro.sources.task_io import in_small_batches
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +75,7 @@ class IngestReport:
 
 def stage_archives(archives: DataFrame, limits: ArchiveLimits = ArchiveLimits()) -> StagedArchives:
     """Validate every archive, unpack those that pass, and refuse any with a damaged or malformed member."""
-    verdicts = materialize(validate_archives(list_entries(archives), limits), "archive-verdicts")
+    verdicts = materialize(validate_archives(in_small_batches(list_entries(archives)), limits), "archive-verdicts")
     blocks = stage_blocks(member_blocks(archives, limits))
 
     archive = ["archive_id", "feed_id", "landed_at"]

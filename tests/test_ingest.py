@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from canteiro import cli
-from canteiro.plans.ingest import extract_outcomes, ingest, read_raw_table, retire_superseded
+from canteiro.plans.dumps import changed_rows
+from canteiro.plans.ingest import extract_outcomes, ingest, read_raw_table, retire_superseded, stage_archives
 from canteiro.plans.stages import (
     DumpLayout,
     ExtractFailed,
@@ -24,7 +25,13 @@ from canteiro.plans.stages import (
     transform,
 )
 from canteiro.schemas import TABLES
-from canteiro.sources.archives import ArchiveLimits, archives_in_folder, extract_members, open_archive
+from canteiro.sources.archives import (
+    ArchiveLimits,
+    archives_in_folder,
+    extract_members,
+    open_archive,
+    validate_archives,
+)
 from canteiro.sources.downloads import DownloadPolicy, download_archives
 from canteiro.sources.fetch import Answer
 from canteiro.sources.task_io import expand_rows
@@ -250,3 +257,18 @@ def test_a_large_archive_in_a_cell_is_read_where_it_lies(spark):
     archives = spark.createDataFrame([(1, whole), (2, whole[:-100]), (3, None)], "archive_id int, content binary")
     seen = expand_rows(archives, inspect, "copied boolean, size long, unpacked long", ["archive_id"])
     assert_rows(seen, [(1, False, len(whole), 2**21), (2, False, len(whole) - 100, None), (3, False, None, None)])
+
+
+def test_dumps_are_listed_and_compared_in_small_batches(spark, monkeypatch):
+    def validate(entries, limits):
+        listed.append(entries)
+        return validate_archives(entries, limits)
+
+    listed = []
+    monkeypatch.setattr("canteiro.plans.ingest.validate_archives", validate)
+    dumps = [(n, 1, datetime(2026, 1, n), 0, zip_bytes(("obras.csv", f"Obra;Nome\n7;{n}\n"))) for n in (1, 2)]
+    layout = "archive_id long, feed_id long, landed_at timestamp_ntz, announced_bytes long, content binary"
+    changes = changed_rows(stage_archives(spark.createDataFrame(dumps, layout)).load)
+    assert_rows(changes, [(2, "7", 1, "changed")])
+    bounds = [rows.sparkSession.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") for rows in (*listed, changes)]
+    assert bounds == [str(2**20)] * 2
