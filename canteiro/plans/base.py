@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from canteiro.functions.numbers import amount
 from canteiro.operators.latest import left_join_latest
 from canteiro.operators.register import CUTOFF, filter_since, filter_valid_keys
+from canteiro.operators.sizing import small_task_session
 from canteiro.operators.skew import join_spread
 from canteiro.scratch import scratch_scope
 from canteiro.sources.csv_folders import read_csv_folders
-from canteiro.sources.store import Store
-from canteiro.sources.tables import read_table, working_store
+from canteiro.sources.store import Snapshot, Store
+from canteiro.sources.tables import working_store
 
 
 def base_rows(
@@ -25,6 +27,12 @@ def base_rows(
     return left_join_latest(filter_since(works, cutoff).drop("load_ord"), areas, keys, "load_ord")
 
 
+def stored_base_rows(raw: Snapshot, cutoff: date = CUTOFF) -> DataFrame:
+    """:func:`base_rows` of the stored ``works`` and ``work_areas``, in tasks that each sort a bounded share of them."""
+    raw = replace(raw, spark=small_task_session(raw.spark, raw.read("works"), raw.read("work_areas")))
+    return base_rows(raw.read("works"), raw.read("work_areas"), cutoff)
+
+
 def base_amounts(works: DataFrame, areas: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The base rows with only the last area's ``amount``, for reports that need no more of it.
 
@@ -43,12 +51,13 @@ def owner_totals(works: DataFrame, areas: DataFrame, cutoff: date = CUTOFF) -> D
 
 def base_from_csv_folders(store: Store, works_folder: str, areas_folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Publish two folders of CSV dumps together as the raw ``works`` and ``work_areas``, then store their base."""
+    folders = {"works": works_folder, "work_areas": areas_folder}
     with scratch_scope(store.spark):
-        raw = store.publish(read_csv_folders(store.spark, {"works": works_folder, "work_areas": areas_folder}))
-    return store.replace_table("base", base_rows(raw.read("works"), raw.read("work_areas"), cutoff))
+        raw = store.publish(read_csv_folders(small_task_session(store.spark), folders))
+    return store.replace_table("base", stored_base_rows(raw, cutoff))
 
 
 def build_base(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Build and store the base table."""
-    base = base_rows(read_table(spark, data_dir, "works"), read_table(spark, data_dir, "work_areas"), cutoff)
-    return working_store(spark, data_dir).replace_table("base", base)
+    store = working_store(spark, data_dir, "works", "work_areas")
+    return store.replace_table("base", stored_base_rows(store.snapshot(), cutoff))

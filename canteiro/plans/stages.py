@@ -21,7 +21,7 @@ from canteiro.operators.lookups import FIRST_ATTEMPTS, RETRY_ATTEMPTS
 from canteiro.operators.merge import union_all
 from canteiro.operators.register import CUTOFF
 from canteiro.operators.skew import join_spread
-from canteiro.plans.base import base_rows
+from canteiro.plans.base import base_rows, stored_base_rows
 from canteiro.plans.enrich import (
     FIRST_PASS,
     REPLAY_TIME,
@@ -158,7 +158,7 @@ def transform(store: Store, settings: Settings = Settings()) -> DataFrame:
     if "raw_tables" in raw:
         base = feed_base_rows(raw, settings.cutoff, settings.layout)
     else:
-        base = base_rows(raw.read("works"), raw.read("work_areas"), settings.cutoff)
+        base = stored_base_rows(raw, settings.cutoff)
     return store.publish({"base": base}, raw).read("base")
 
 

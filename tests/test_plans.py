@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from canteiro.operators import sizing
 from canteiro.plans import analytics, quality, responses
-from canteiro.plans.base import base_rows
+from canteiro.plans.base import base_rows, stored_base_rows
 from canteiro.session import session_settings
-from canteiro.sources.tables import read_table
+from canteiro.sources.tables import read_table, working_store
 from canteiro.streaming.tables import rows_with_later_area
 from tests.support import plan_of
 
@@ -61,3 +62,11 @@ def test_a_batch_of_areas_neither_reads_the_works_nor_shuffles_the_base(spark, s
     updated = rows_with_later_area(base, areas.where("load_ord < 500"))
     assert not re.search("Aggregate|Exchange hashpartitioning", plan_of(updated))
     assert not [path for path in updated.inputFiles() if "works.parquet" in path]
+
+
+def test_larger_raw_tables_make_more_tasks_rather_than_larger_sorts(spark, sample_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.estimated_bytes(read_table(spark, sample_dir, "work_areas")) // 20)
+    base = stored_base_rows(working_store(spark, sample_dir, "works", "work_areas").snapshot())
+    assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(base)))) >= 40
+    assert read_table(base.sparkSession, sample_dir, "work_areas").rdd.getNumPartitions() >= 20
+    assert sizing.shuffle_partitions(spark) == 8
