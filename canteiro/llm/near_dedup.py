@@ -18,7 +18,7 @@ from itertools import accumulate, groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canteiro.arguments import require_at_least
@@ -32,6 +32,8 @@ from canteiro.scratch import materialize, materialize_measuring
 # Toward the size of a node, a set counts once more for every so many shingles.
 _SHINGLES_PER_LOAD = 4_096
 _MEMBERS_PER_BATCH = 10_000
+# One slicing links up a mass within its slices, and the next ones link the slices with each other.
+_SLICINGS = 3
 
 
 @dataclass(frozen=True)
@@ -147,15 +149,15 @@ class _Forest:
         """``member`` and ``group`` of all sets that have a link.
 
         A mass of near copies would never branch apart. So crowded nodes are first compared in random slices, which
-        links up such a mass, and branching goes on only while many members lie outside a node's largest group.
+        links up such a mass, and branching goes on only while many members lie outside a node's largest group. The
+        same mass crowds every tree, so a set takes part in only a few slicings. All crowded nodes are searched after.
         """
         roots = F.explode(F.sequence(F.lit(1), F.lit(self.search.trees)))
         nodes = self._branch(self.sets.withColumn("node", roots)).select("node", "member", "load")
         loads = nodes.groupBy("node").agg(F.count("*").alias("members"), self._slices(F.sum("load")).alias("slices"))
         shared = join_measured(nodes, loads.where(F.col("members") > 1).drop("members"), ["node"], "inner")
         shared, seen = materialize_measuring(shared, "nodes", crowded=F.count_if(F.col("slices") > 1))
-        in_slices = F.xxhash64("node", _own_slice("slices")).alias("node")
-        groups = _components(self._links(shared.select(in_slices, "member", F.col("member").alias("group"))))
+        groups = _components(self._links(_first_leaves(shared)))
         if not seen["crowded"]:
             return groups
 
@@ -217,6 +219,14 @@ def _own_slice(slices: str) -> Column:
     return F.pmod(F.xxhash64("node", "member"), F.col(slices))
 
 
+def _first_leaves(nodes: DataFrame) -> DataFrame:
+    """All small nodes, and each member's slice of its first crowded ones, which similar members mostly share."""
+    crowded, place = F.col("slices") > 1, F.row_number().over(Window.partitionBy("member").orderBy("node"))
+    sliced_nodes = nodes.where(crowded).withColumn("place", place).where(F.col("place") <= _SLICINGS).drop("place")
+    leaf = F.xxhash64("node", _own_slice("slices")).alias("node")
+    return nodes.where(~crowded).union(sliced_nodes).select(leaf, "member", F.col("member").alias("group"))
+
+
 def _tiles(nodes: DataFrame) -> DataFrame:
     """Every member goes to all tiles of one column, and every outsider also to all tiles of one row."""
 

@@ -8,7 +8,7 @@ from itertools import combinations, product
 
 import pytest
 
-from canteiro.llm import queries
+from canteiro.llm import near_dedup, queries
 from canteiro.llm.exact_dedup import find_exact_copies
 from canteiro.llm.line_dedup import remove_repeated_lines
 from canteiro.llm.near_dedup import ChosenPath, drop_near_copies, find_near_copies
@@ -133,3 +133,23 @@ def test_more_recall_or_depth_takes_more_trees():
     assert ChosenPath(min_percent=100).trees == 1
     with pytest.raises(ValueError):
         ChosenPath(recall=1)
+
+
+@pytest.fixture(scope="module")
+def mass_comparisons(spark):
+    """The number of leaf rows and a row of the evidence, for each comparison made to group 200 near copies."""
+    seen, compare, original = [], near_dedup._compare, prose(6, 300)
+
+    def watched(leaves, evidence, search):
+        seen.append((leaves.count(), evidence.drop("member", "text").first()))
+        return compare(leaves, evidence, search)
+
+    docs = documents(spark, [(n, f"{original} ending{n}") for n in range(200)])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(near_dedup, "_compare", watched)
+        assert_rows(find_near_copies(docs, ChosenPath(leaf_size=24)).select("component_id"), [(0,)] * 200)
+    return seen
+
+
+def test_a_mass_of_near_copies_is_not_compared_anew_in_every_tree(mass_comparisons):
+    assert sum(rows for rows, _ in mass_comparisons) < 200 * ChosenPath().trees / 2
