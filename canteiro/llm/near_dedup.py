@@ -114,7 +114,7 @@ def _group_documents(docs: DataFrame, search: ChosenPath, id_col: str, text_col:
         sets = materialize(distinct.withColumn("load", load), "shingle-sets")
         components = _Forest(sets, texts, search).components()
 
-        rows = join_measured(signed.drop("signature"), components, ["member"])
+        rows = join_measured(signed.drop("signature", "sketch"), components, ["member"])
         rows = materialize(rows.withColumn("group", F.coalesce("group", "member")), "grouped")
         groups = rows.groupBy("group").agg(F.min("doc").alias("first"), F.count("*").alias("size"))
         rows = join_measured(rows, groups.where(F.col("size") > 1), ["group"])
@@ -122,19 +122,25 @@ def _group_documents(docs: DataFrame, search: ChosenPath, id_col: str, text_col:
 
 
 def _sign(texts: DataFrame, search: ChosenPath) -> DataFrame:
-    """Each document's ``n_shingles``, ``signature`` and ``member``, a 128-bit digest that equal sets share."""
+    """Each document's ``n_shingles``, ``signature`` and ``member``, a 128-bit digest that equal sets share.
+
+    The ``sketch`` has the lowest byte of each MinHash value. Sketches agree wherever signatures do, so screening by
+    them loses no pair, and they are a quarter as much to send to every leaf.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(search.seed)
         for batch in sliced(batches):
             sets = shingle_sets(batch["text"], search.width)
             digests = pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary())
-            signatures = pa.array([hasher.signature(s) if len(s) else None for s in sets], pa.binary())
-            columns = [batch["doc"], pa.array(map(len, sets), pa.int64()), digests, signatures]
-            yield pa.record_batch(columns, ["doc", "n_shingles", "member", "signature"])
+            signatures = [hasher.signature(s) if len(s) else None for s in sets]
+            sketches = pa.array([signature and signature[::4] for signature in signatures], pa.binary())
+            sizes = pa.array(map(len, sets), pa.int64())
+            columns = [batch["doc"], sizes, digests, pa.array(signatures, pa.binary()), sketches]
+            yield pa.record_batch(columns, ["doc", "n_shingles", "member", "signature", "sketch"])
 
     layout = texts.select("doc").schema[:].add("n_shingles", "long").add("member", "binary").add("signature", "binary")
-    return texts.mapInArrow(sign, layout)
+    return texts.mapInArrow(sign, layout.add("sketch", "binary"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -161,9 +167,11 @@ class _Forest:
         if not seen["crowded"]:
             return groups
 
-        crowded = shared.where(F.col("slices") > 1).select("node", "member")
-        members = self.sets.select("member", "load", "signature").join(groups, "member", "left")
-        leaves = self._leaves(crowded.join(members.withColumn("group", F.coalesce("group", "member")), "member"))
+        # Branching once more from the roots finds the members of crowded nodes without shuffling their signatures.
+        members = join_measured(self.sets.select("member", "load", "signature"), groups, ["member"])
+        nodes = self._branch(members.withColumns({"group": F.coalesce("group", "member"), "node": roots}))
+        crowded = shared.where(F.col("slices") > 1).select("node").distinct()
+        leaves = self._leaves(join_measured(nodes, crowded, ["node"], "left_semi"))
         return _components(groups.union(self._links(leaves)))
 
     def _branch(self, nodes: DataFrame) -> DataFrame:
@@ -201,14 +209,14 @@ class _Forest:
         return leaves
 
     def _links(self, leaves: DataFrame) -> DataFrame:
-        """Compare all members of each leaf, first by signature alone, so that only promising ones need their texts."""
+        """Compare all members of each leaf, first by sketch alone, so that only promising ones need their texts."""
         with workspace(leaves.sparkSession, "links") as keep:
-            signatures = self.sets.select("member", "signature")
-            screened = _compare(leaves, signatures, self.search).withColumn("node", F.xxhash64("node", "leader"))
+            sketches = self.sets.select("member", "sketch")
+            screened = _compare(leaves, sketches, self.search).withColumn("node", F.xxhash64("node", "leader"))
             screened = materialize(screened, "promising")
             wanted = self.sets.join(screened.select("member").distinct(), "member").select("doc", "member")
             texts = join_measured(self.texts, wanted, ["doc"], "inner").drop("doc").dropDuplicates(["member"])
-            confirmed = _compare(screened, texts.join(signatures, "member"), self.search)
+            confirmed = _compare(screened, texts.join(sketches, "member"), self.search)
             return keep(confirmed.select("group", "leader").distinct())
 
     def _slices(self, load: Column) -> Column:
@@ -246,14 +254,14 @@ def _components(links: DataFrame) -> DataFrame:
 def _compare(leaves: DataFrame, evidence: DataFrame, search: ChosenPath) -> DataFrame:
     """The rows of ``leaves`` whose group merges with another of their node, with the merged group's ``leader``.
 
-    ``evidence`` has each member's ``signature`` and perhaps its ``text``. Nodes with the same members count once.
+    ``evidence`` has each member's ``sketch`` and perhaps its ``text``. Nodes with the same members count once.
     """
     layout = pa.schema({"node": pa.int64(), "member": pa.binary(), "group": pa.binary(), "leader": pa.binary()})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged_rows = []
         for node in _nodes(batches):
-            comparisons = [by_signature(from_binary(node["signature"], "<u4")[0], least_agreement)]
+            comparisons = [by_signature(from_binary(node["sketch"])[0], least_agreement)]
             if "text" in node.schema.names:
                 sets = [s for part in sliced([node]) for s in shingle_sets(part["text"], search.width)]
                 comparisons.append(by_full_set(sets, search.min_percent))

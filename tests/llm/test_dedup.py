@@ -12,6 +12,7 @@ from canteiro.llm import near_dedup, queries
 from canteiro.llm.exact_dedup import find_exact_copies
 from canteiro.llm.line_dedup import remove_repeated_lines
 from canteiro.llm.near_dedup import ChosenPath, drop_near_copies, find_near_copies
+from canteiro.llm.shingles import HASHES
 from canteiro.session import session_settings
 from canteiro.sql_text import read_sql
 from tests.llm.corpus import ODD_ROWS, documents, nulls_last, prose, words_of
@@ -153,3 +154,7 @@ def mass_comparisons(spark):
 
 def test_a_mass_of_near_copies_is_not_compared_anew_in_every_tree(mass_comparisons):
     assert sum(rows for rows, _ in mass_comparisons) < 200 * ChosenPath().trees / 2
+
+
+def test_leaves_get_one_byte_of_each_minhash_value(mass_comparisons):
+    assert {sum(map(len, evidence)) for _, evidence in mass_comparisons if evidence} == {HASHES}
